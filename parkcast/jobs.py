@@ -3,7 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
-from pkgutil import iter_modules
+from pkgutil import walk_packages
 
 from pyspark.sql import DataFrame
 
@@ -15,9 +15,9 @@ type Job = Callable[..., DataFrame]
 def all_jobs() -> dict[str, Job]:
     """Every public function of `(spark, data_dir)` in `plans` and `streaming`."""
     modules = (
-        import_module(f"{package.__name__}.{module.name}")
+        import_module(module.name)
         for package in (plans, streaming)
-        for module in iter_modules(package.__path__)
+        for module in walk_packages(package.__path__, f"{package.__name__}.")
     )
     return {
         name: function

@@ -107,8 +107,10 @@ def column_counts(rows: DataFrame, table: CsvTable) -> DataFrame:
     return rows.agg(F.array(*columns).alias("columns")).select(F.inline_outer("columns"))
 
 
-def time_values(records: DataFrame, tables: Sequence[CsvTable]) -> DataFrame:
-    """Every value of every date and timestamp column, beside its text."""
+def named_values(
+    records: DataFrame, tables: Sequence[CsvTable], types: Sequence[str] | None = None
+) -> DataFrame:
+    """Each data field as `raw_text`, with its `column_name` and `data_type`, for the `types`."""
     columns = _catalog(
         records,
         {"index": "int", "column_name": "string", "data_type": "string"},
@@ -116,21 +118,28 @@ def time_values(records: DataFrame, tables: Sequence[CsvTable]) -> DataFrame:
             (table, (index, name, kind))
             for table in tables
             for index, (name, kind) in enumerate(table.types.items())
-            if kind in TIME_TYPES
+            if types is None or kind in types
         ),
     )
-    values = (
-        F.when(F.col("data_type") == kind, convert(F.col("raw_text"), kind)).alias(f"{kind}_value")
-        for kind in TIME_TYPES
-    )
     return (
         records.where(_IS_DATA)
         .join(columns, TABLE)
         .withColumn("raw_text", _value("index"))
-        .select("file_name", "line_no", "column_name", "raw_text", *values)
+        .select("file_name", "line_no", "column_name", "data_type", "raw_text")
     )
 
 
+def time_values(
+    records: DataFrame, tables: Sequence[CsvTable], types: Sequence[str] = TIME_TYPES
+) -> DataFrame:
+    """Every value of every date or timestamp column, converted, beside its text."""
+    values = {
+        f"{kind}_value": F.when(F.col("data_type") == kind, convert(F.col("raw_text"), kind))
+        for kind in types
+    }
+    return named_values(records, tables, types).withColumns(values).drop("data_type")
+
+
 def inventory(lines: DataFrame) -> DataFrame:
     """Each table's `row_count` and role columns. Only the headers are split."""
     tables = describe(split_records(lines.where(f"NOT {_IS_DATA}")))

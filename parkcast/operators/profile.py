@@ -1,6 +1,6 @@
 """Rank unfamiliar tables as sources of weather, and summarise them. `values` are role values."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -24,20 +24,26 @@ _SKETCH_BITS = 14
 type NamedTables = Mapping[tuple[str, str], DataFrame]
 
 
-def inventory(tables: NamedTables) -> DataFrame:
-    """One row per (namespace, name): its `row_count` and the column found for each role."""
+def for_each(tables: NamedTables, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that `describe` gives for each (namespace, name), led by those two."""
     if not tables:
         raise InputError("There are no tables")
+    described = (
+        describe(table).select(*(F.lit(part).alias(key) for key, part in zip(TABLE, name)), "*")
+        for name, table in tables.items()
+    )
+    return reduce(DataFrame.unionByName, described)
+
 
-    def describe(name: tuple[str, str], table: DataFrame) -> DataFrame:
+def inventory(tables: NamedTables) -> DataFrame:
+    """Each table's `row_count` and the column found for each role."""
+
+    def describe(table: DataFrame) -> DataFrame:
         found = zip(ROLE_COLUMNS, role_columns(table.columns).values())
-        return table.agg(
-            *(F.lit(part).alias(key) for key, part in zip(TABLE, name)),
-            F.count("*").alias("row_count"),
-            *(F.lit(column).cast("string").alias(role) for role, column in found),
-        )
+        roles = (F.lit(column).cast("string").alias(role) for role, column in found)
+        return table.agg(F.count("*").alias("row_count"), *roles)
 
-    return reduce(DataFrame.unionByName, (describe(*named) for named in tables.items()))
+    return for_each(tables, describe)
 
 
 def rank(described: DataFrame) -> DataFrame:
