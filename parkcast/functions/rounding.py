@@ -8,6 +8,9 @@ value, as Python and JavaScript do, so that a report and the page showing it agr
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Beyond this, a double has no digits left to round away.
+_EXACT_INTEGERS = 2.0**53
+
 
 def whole(value: Column) -> Column:
     """The nearest integer, ties to even. Null if it doesn't fit 32 bits."""
@@ -17,14 +20,13 @@ def whole(value: Column) -> Column:
 def half_even(value: Column, places: int = 2) -> Column:
     """Round the exact binary value, ties to even: 2.675 gives 2.67 and 0.125 gives 0.12."""
     scale = 10.0**places
-    return _settle(value * scale, _scaling_error(value, scale)) / scale
+    return _nearest(value, scale, lean=_scaling_error(value, scale))
 
 
 def half_away(value: Column, places: int = 1) -> Column:
     """Round the exact binary value, ties away from zero: 0.25 gives 0.3 and 0.15 gives 0.1."""
     scale = 10.0**places
-    lean = F.coalesce(F.nullifzero(_scaling_error(value, scale)), value)
-    return _settle(value * scale, lean) / scale
+    return _nearest(value, scale, lean=F.coalesce(F.nullifzero(_scaling_error(value, scale)), value))
 
 
 def scaled_half_away(value: Column, places: int = 2) -> Column:
@@ -39,8 +41,12 @@ def _scaling_error(value: Column, scale: float) -> Column:
     return (head * scale - value * scale) + (value - head) * scale
 
 
-def _settle(scaled: Column, lean: Column) -> Column:
-    """Round to a whole number. An exact half goes the way of `lean`, or to even if that is 0."""
+def _nearest(value: Column, scale: float, lean: Column) -> Column:
+    """Round to a multiple of 1/scale. A scaled half goes the way of `lean`, or to even for 0."""
+    scaled = value * scale
     nearest = F.rint(scaled)
-    on_half = F.abs(scaled - nearest) == 0.5
-    return F.when(on_half, F.rint(scaled + F.signum(lean) / 4)).otherwise(nearest)
+    return (
+        F.when(F.abs(scaled - nearest) == 0.5, F.rint(scaled + F.signum(lean) / 4) / scale)
+        .when(F.abs(scaled) < _EXACT_INTEGERS, nearest / scale)
+        .otherwise(value)
+    )

@@ -73,7 +73,8 @@ def _solve(cells: DataFrame, mean: float, penalty: float) -> dict[str, float]:
         maxIter=1000,
         tol=1e-10,
     )
-    return dict(zip(terms, regression.fit(encoder.transform(cases)).coefficients.tolist()))
+    coefficients = regression.fit(encoder.transform(cases)).coefficients
+    return dict(zip(terms, coefficients.toArray().tolist()))
 
 
 def _level(factor: str) -> Column:

@@ -38,7 +38,8 @@ class GeneralizedModel:
         if cases.isEmpty():
             return cls(family, None, {})
         model = GeneralizedLinearRegression(family=family, weightCol="weight").fit(cases)
-        return cls(family, model.intercept, dict(zip(features, model.coefficients.tolist())))
+        slopes = model.coefficients.toArray().tolist()
+        return cls(family, model.intercept, dict(zip(features, slopes)))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Self:

@@ -113,14 +113,8 @@ def detect_date_orders(records: DataFrame) -> DataFrame:
 
 
 def with_time_types(tables: Sequence[CsvTable], orders: DataFrame) -> list[CsvTable]:
-    """Retype the columns that hold dates in every file that has values for them."""
-    dated = (
-        orders.where("value_count > 0")
-        .groupBy(*TABLE, "index")
-        .agg(F.every(F.isnotnull("date_order")).alias("dated"), F.some("has_clock").alias("clock"))
-        .where("dated")
-        .collect()
-    )
+    """The tables with the type date or timestamp for each column that was found to hold such."""
+    dated = _time_columns(orders).collect()
     found = {tuple(row[:3]): "timestamp" if row.clock else "date" for row in dated}
 
     def retyped(table: CsvTable) -> dict[str, str]:
@@ -134,21 +128,35 @@ def with_time_types(tables: Sequence[CsvTable], orders: DataFrame) -> list[CsvTa
 
 def with_year_first_dates(records: DataFrame, orders: DataFrame) -> DataFrame:
     """Rewrite the fields of each file's date columns to the form that the loader reads."""
-    entry = F.when(F.isnotnull("date_order"), F.struct("index", F.struct("date_order", "has_clock")))
-    forms = orders.groupBy("file_name").agg(F.map_from_entries(F.collect_list(entry)).alias("forms"))
+    entry = F.struct("index", F.struct("date_order", "clock"))
+    forms = (
+        lookup(orders, _time_columns(orders), [*TABLE, "index"])
+        .groupBy("file_name")
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("forms"))
+    )
 
     def rewritten(field: Column, index: Column) -> Column:
         form = F.try_element_at("forms", index)
         text = F.coalesce(
             *(F.when(form["date_order"] == order, _year_first(field, order)) for order in DATE_ORDERS)
         )
-        midnight = F.when(form["has_clock"] & ~field.contains(":"), " 0:00").otherwise("")
+        midnight = F.when(form["clock"] & ~field.contains(":"), " 0:00").otherwise("")
         return F.coalesce(F.concat(text, midnight), field)
 
-    known = lookup(records, forms, ["file_name"])
+    known = lookup(records, forms, ["file_name"], "left")
     return known.withColumn("fields", F.transform("fields", rewritten)).drop("forms")
 
 
+def _time_columns(orders: DataFrame) -> DataFrame:
+    """The columns that hold dates in every file with values, and whether any has a `clock` time."""
+    return (
+        orders.where("value_count > 0")
+        .groupBy(*TABLE, "index")
+        .agg(F.every(F.isnotnull("date_order")).alias("dated"), F.some("has_clock").alias("clock"))
+        .where("dated")
+    )
+
+
 def _year_first(text: Column, order: str) -> Column:
     """A date of the given order as year-month-day, with a space before any clock time."""
     pattern = rf"^ *{DATE_ORDERS[order]}([ T](?<clock>[\d:]+))? *\z"

@@ -20,23 +20,20 @@ from parkcast.operators.weather import CONDITIONS
 PLAUSIBLE_HIGHS = range(20, 106)
 PLAUSIBLE_SPEEDS = range(36)
 COMPASS_BEARINGS = [round(22.5 * point) for point in range(len(COMPASS_16))]
-_COARSE_DEGREES = 5
 
 
-def exact_summary(days: DataFrame) -> DataFrame:
-    """The smallest summary that answers whole-number forecasts and tolerances exactly.
+def summarise(days: DataFrame) -> DataFrame:
+    """The smallest summary of `games.game_days` that answers whole-number forecasts exactly.
 
     All values strictly between two whole numbers match the same forecasts, so they are merged.
     """
-    temperature, speed = ((F.floor(name) + F.ceil(name)) / 2 for name in ("temp_f", "wind_mph"))
-    return _summarise(days, [temperature, speed, F.pmod("bearing", 360)])
-
-
-def coarse_summary(days: DataFrame) -> DataFrame:
-    """A much smaller summary that moves a day by up to 0.5 degrees, 0.5 mph and 2 of bearing."""
-    temperature, speed = (F.floor(name) + 0.5 for name in ("temp_f", "wind_mph"))
-    bearing = F.rint(F.col("bearing") / _COARSE_DEGREES).cast("int") * _COARSE_DEGREES
-    return _summarise(days, [temperature, speed, F.pmod(bearing, 360)])
+    merged = {name: (F.floor(name) + F.ceil(name)) / 2 for name in ("temp_f", "wind_mph")}
+    return (
+        days.dropna(subset=CONDITIONS)
+        .withColumns({**merged, "bearing": F.pmod("bearing", 360)})
+        .groupBy(CONDITIONS)
+        .agg(*outcomes.add_up(F.col("copies")))
+    )
 
 
 def with_pooled_summary(
@@ -82,14 +79,6 @@ def plausible_forecasts(
     )
 
 
-def _summarise(days: DataFrame, point: Sequence[Column]) -> DataFrame:
-    return (
-        days.dropna(subset=CONDITIONS)
-        .groupBy(*(value.alias(name) for name, value in zip(CONDITIONS, point)))
-        .agg(*outcomes.add_up(F.col("copies")))
-    )
-
-
 def _whole_numbers_near(value: str, reach: int) -> Column:
     low, high = F.ceil(F.col(value) - reach), F.floor(F.col(value) + reach)
     return F.when(low <= high, F.sequence(low, high))

@@ -190,7 +190,7 @@ def analog_days_approx(spark: SparkSession, data_dir: str, limit: int = 10) -> D
 def similar_games_all_parks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each forecast's similar games across all parks, for parks with little history."""
     inputs = Inputs(spark, data_dir)
-    summary = pooled.exact_summary(_days(inputs))
+    summary = pooled.summarise(_days(inputs))
     return pooled.with_pooled_summary(inputs.targets(), summary).select("target_id", *RESULTS)
 
 
@@ -198,7 +198,7 @@ def similarity_lookup_grid(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store the all-park answer for every plausible forecast, for a static page to look up."""
-    summary = pooled.exact_summary(_days(Inputs(spark, data_dir)))
+    summary = pooled.summarise(_days(Inputs(spark, data_dir)))
     grid = pooled.with_pooled_summary(pooled.plausible_forecasts(spark), summary)
     return Workspace(spark, out_dir).table("similarity_lookup").replace(grid)
 
@@ -206,13 +206,14 @@ def similarity_lookup_grid(
 def similar_games_estimate(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, reuse_summary: bool = False
 ) -> DataFrame:
-    """Estimate all-park answers from a small stored summary.
+    """Answer all-park questions from a stored summary that the range of the weather bounds.
 
-    With `reuse_summary`, the one already in `out_dir` is used and no game is read.
+    With `reuse_summary`, the one already in `out_dir` is used and no game is read. The answers are
+    then estimates, since they leave out the games loaded after it was made.
     """
     inputs = Inputs(spark, data_dir)
     table = Workspace(spark, out_dir).table("weather_summary")
-    summary = table.read() if reuse_summary else table.replace(pooled.coarse_summary(_days(inputs)))
+    summary = table.read() if reuse_summary else table.replace(pooled.summarise(_days(inputs)))
     return pooled.with_pooled_summary(inputs.targets(), summary).selectExpr(
         "target_id",
         "matched_game_count AS estimated_count",

@@ -16,12 +16,15 @@ from parkcast.operators.weather import CONDITIONS, PARK_DAY
 from parkcast.session import checkpoint, run_together
 from parkcast.sinks import catalog
 from parkcast.sinks.workspace import Workspace
-from parkcast.sources.inputs import Inputs
+from parkcast.sources.inputs import Inputs, with_declared_columns
 
 
 def load_raw_tables(inputs: Inputs, workspace: Workspace) -> dict[str, DataFrame]:
     """Replace `raw.gamestats` and `raw.gameday_weather`. Neither is touched if one is missing."""
-    sources = {"gamestats": inputs.games(), "gameday_weather": inputs.weather(as_stored=True)}
+    sources = {
+        name: with_declared_columns(inputs.read(name, as_stored=True), name)
+        for name in ("gamestats", "gameday_weather")
+    }
     for namespace in ("raw", "analytics"):
         catalog.create_namespace(workspace, namespace)
     loads = (partial(catalog.replace_table, workspace, "raw", *named) for named in sources.items())

@@ -6,11 +6,16 @@ as one file or a folder of files. The two tables of raw lines may also be the fi
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parkcast.errors import InputError
 from parkcast.files import Folder
 from parkcast.schemas import INPUT_TABLES, ddl
-from parkcast.sources.text_files import read_csv_folders, read_declared_csv, read_lines
+from parkcast.sources.text_files import read_csv, read_csv_folders, read_lines
+
+# CSV files kept for a single park need no ids. They get this site, and their rows are numbered.
+ONLY_SITE = 1
+_ROW_NUMBERS = ("game_id", "line_no", "target_id")
 
 # The tables of raw text, which is costly to parse, and the columns that tell their rows apart.
 _TEXT_TABLES = {
@@ -76,11 +81,15 @@ class Inputs:
     def read(self, name: str, as_stored: bool = False) -> DataFrame:
         """A table with its declared columns or, if `as_stored`, with those that its files have."""
         kind, path = self._locate(name)
+        declared = INPUT_TABLES[name]
         if kind == "csv":
-            return read_declared_csv(self.spark, path, INPUT_TABLES[name], as_stored)
+            table = read_csv(self.spark, path, declared)
+            if "site_id" in declared and "site_id" not in table.columns:
+                table = table.select(F.lit(ONLY_SITE).cast("bigint").alias("site_id"), "*")
+            return table if as_stored else with_declared_columns(table, name).select(*declared)
         if kind == "parquet" and as_stored:
             return self.spark.read.parquet(path)
-        return self.spark.read.load(path, kind, ddl(INPUT_TABLES[name]))
+        return self.spark.read.load(path, kind, ddl(declared))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A Parquet or JSON table of raw text as a stream of the files that arrive in it."""
@@ -109,3 +118,14 @@ class Inputs:
             if self.folder.has(f"{name}.{kind}"):
                 return kind, f"{self.folder.path}/{name}.{kind}"
         raise InputError(f"{self.folder.path} has no table {name} as {' or '.join(kinds)}")
+
+
+def with_declared_columns(table: DataFrame, name: str) -> DataFrame:
+    """Add the columns of input table `name` that are absent: row ids as numbers, the rest null."""
+    serial = F.monotonically_increasing_id() + 1
+    absent = {
+        column: serial if column in _ROW_NUMBERS else F.lit(None).cast(kind)
+        for column, kind in INPUT_TABLES[name].items()
+        if column not in table.columns
+    }
+    return table.withColumns(absent)

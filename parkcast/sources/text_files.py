@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from parkcast.errors import InputError
 from parkcast.functions.delimited import NULL_TOKEN
-from parkcast.operators.columns import convert, infer_types, normalize_columns
+from parkcast.operators.columns import clean_names, convert, infer_types, normalize_columns
 from parkcast.session import checkpoint
 
 CSV_OPTIONS = {"escape": '"', "nullValue": NULL_TOKEN, "emptyValue": NULL_TOKEN}
-ONLY_SITE = 1
-_ROW_NUMBERS = ("game_id", "line_no", "target_id")
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
@@ -59,25 +57,13 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
     Columns missing from `types` get the type that all their values fit, which costs one more pass.
     Empty fields and the text NULL are null.
     """
-    text = normalize_columns(spark.read.csv(path, header=True, enforceSchema=False, **CSV_OPTIONS))
-    if not text.columns or (types and types.keys().isdisjoint(text.columns)):
+    first_record = spark.read.csv(path, escape='"').first() or ()
+    header = [field or "" for field in first_record]
+    if not header or (types and types.keys().isdisjoint(clean_names(header))):
         raise InputError(f"{path} has no header")
+    # Spark checks that all files have the same header, but only if it needn't rename any column.
+    renames = len({name.lower() for name in header} - {"", NULL_TOKEN.lower()}) < len(header)
+    text = spark.read.csv(path, header=True, enforceSchema=renames, **CSV_OPTIONS)
+    text = normalize_columns(text.toDF(*header))
     types = {**infer_types(text.drop(*(types or ()))), **(types or {})}
     return text.select(*(convert(text[name], types[name]).alias(name) for name in text.columns))
-
-
-def read_declared_csv(
-    spark: SparkSession, path: str, declared: Mapping[str, str], as_stored: bool
-) -> DataFrame:
-    """An input table from CSV. Files kept for a single park need no site or row ids."""
-    table = read_csv(spark, path, declared)
-    if "site_id" in declared and "site_id" not in table.columns:
-        table = table.select(F.lit(ONLY_SITE).cast("bigint").alias("site_id"), "*")
-    if as_stored:
-        return table
-    absent = {
-        name: F.monotonically_increasing_id() + 1 if name in _ROW_NUMBERS else F.lit(None).cast(kind)
-        for name, kind in declared.items()
-        if name not in table.columns
-    }
-    return table.withColumns(absent).select(*declared)

@@ -48,10 +48,11 @@ def stream_latest_conditions(
         .select("station_id", "latest.*")
     )
 
-    def apply(changed: DataFrame, outputs: Workspace) -> None:
+    def apply(changed: DataFrame, _: Workspace) -> None:
         rows = changed.join(parks, "station_id")
         rows = rows.select("site_id", "station_id", "observation_id", "observed_at", *shown)
-        outputs.keyed("latest_conditions", "site_id").upsert(rows)
+        # Untagged: a replayed batch must run to rebuild the state, and it upserts the same rows.
+        workspace.keyed("latest_conditions", "site_id").upsert(rows)
 
     run_stream(latest, workspace, "latest_conditions", apply, pace)
     return workspace.keyed("latest_conditions", "site_id").read()
