@@ -33,8 +33,10 @@ class Dialect:
         return field.like(f"{self.quote}%{self.quote}")
 
     def fields(self, line: Column) -> Column:
-        """The line's fields as an array of text."""
-        return F.transform(self.raw_fields(line), lambda field: self._unquoted(field))
+        """The line's fields as an array of text. A line without quotes takes a faster route."""
+        unquoted = F.transform(self.raw_fields(line), lambda field: self._unquoted(field))
+        plain = F.split(line, re.escape(self.delimiter))
+        return F.when(line.contains(self.quote), unquoted).otherwise(plain)
 
     def _unquoted(self, field: Column) -> Column:
         inner = F.substring(field, 2, F.length(field) - 2)

@@ -4,7 +4,7 @@ A label is modelled as its overall mean plus one effect for the row's level of e
 model is a table of `factor`, `level` and `effect`, in which the mean is a factor of its own.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
@@ -17,11 +17,19 @@ from parkcast.session import checkpoint
 MEAN = "mean"
 # Up to this many levels, one pass and a dense solve beat iterating.
 _DIRECT_SOLVE_LEVELS = 1500
-_ALL_LEVELS = 2**31 - 1
+# MLlib collects and broadcasts one name and one number per level, so it takes no more than this.
+_BROADCAST_LEVELS = 1_000_000
+_MAX_ITERATIONS = 1000
 
 
-def fit(rows: DataFrame, factors: Sequence[str], label: str, penalty: float) -> DataFrame:
-    """The effects that minimise the squared errors plus `penalty` times the squared effects."""
+def fit(
+    rows: DataFrame, factors: Sequence[str], label: str, penalty: float, precision: float = 1e-10
+) -> DataFrame:
+    """The effects that minimise the squared errors plus `penalty` times the squared effects.
+
+    Iterating stops when a step gains less than the share `precision`. Single effects need a much
+    finer one than predictions do, since factors that go together can stand in for each other.
+    """
     terms = F.array(*(F.concat(F.lit(f"{name}="), _level(name)) for name in factors))
     cells = checkpoint(
         rows.groupBy(*factors)
@@ -29,10 +37,17 @@ def fit(rows: DataFrame, factors: Sequence[str], label: str, penalty: float) ->
         .where("weight > 0")
         .select(terms.alias("terms"), "label", "weight")
     )
-    mean = cells.selectExpr("sum(label * weight) / sum(weight)").first()[0]
-    effects = {} if mean is None else {f"{MEAN}=": mean, **_solve(cells, mean, penalty)}
-    table = pa.table({"term": list(effects), "effect": list(effects.values())})
-    return rows.sparkSession.createDataFrame(table, "term string, effect double").selectExpr(
+    mean, levels = (
+        _per_term(cells)
+        .selectExpr("sum(label * weight) / sum(weight)", "approx_count_distinct(term)")
+        .first()
+    )
+    model = _table(cells, {f"{MEAN}=": mean} if levels else {})
+    if levels:
+        solve = _solve_with_mllib if levels <= _BROADCAST_LEVELS else _solve_with_joins
+        centred = cells.withColumn("label", F.col("label") - mean)
+        model = model.union(solve(centred, float(penalty), precision))
+    return model.selectExpr(
         "split(term, '=', 2)[0] AS factor", "split(term, '=', 2)[1] AS level", "effect"
     )
 
@@ -54,27 +69,67 @@ def with_prediction(
     )
 
 
-def _solve(cells: DataFrame, mean: float, penalty: float) -> dict[str, float]:
-    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_ALL_LEVELS)
-    encoder = encoder.fit(cells)
+def _solve_with_mllib(cells: DataFrame, penalty: float, precision: float) -> DataFrame:
+    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=2**31 - 1).fit(cells)
     terms = encoder.vocabulary
     # The penalty enters as one extra case per level that asks for no effect. `regParam` would be
     # rescaled by the label's spread, and differently by each solver.
-    priors = (
-        cells.select(F.explode("terms").alias("term"))
-        .distinct()
-        .select(F.array("term").alias("terms"), F.lit(0.0).alias("label"), F.lit(float(penalty)))
-    )
-    cases = cells.withColumn("label", F.col("label") - mean).union(priors)
+    priors = _per_term(cells).select(F.array("term"), F.lit(0.0), F.lit(penalty)).distinct()
     regression = LinearRegression(
         weightCol="weight",
         fitIntercept=False,
         solver="normal" if len(terms) <= _DIRECT_SOLVE_LEVELS else "l-bfgs",
-        maxIter=1000,
-        tol=1e-10,
+        maxIter=_MAX_ITERATIONS,
+        tol=precision,
     )
-    coefficients = regression.fit(encoder.transform(cases)).coefficients
-    return dict(zip(terms, coefficients.toArray().tolist()))
+    coefficients = regression.fit(encoder.transform(cells.union(priors))).coefficients
+    return _table(cells, dict(zip(terms, coefficients.toArray())))
+
+
+def _solve_with_joins(cells: DataFrame, penalty: float, precision: float) -> DataFrame:
+    """Preconditioned conjugate gradients, with the effects spread over the cluster like the cells."""
+    state = checkpoint(
+        _per_term(cells)
+        .groupBy("term")
+        .agg(F.expr("sum(label * weight) AS residual"), (F.sum("weight") + penalty).alias("scale"))
+        .selectExpr("*", "0D AS effect", "residual / scale AS direction")
+    )
+    error = F.expr("sum(residual * residual / scale)")
+    initial = remaining = state.agg(error).first()[0]
+    for _ in range(_MAX_ITERATIONS):
+        if remaining <= initial * precision:
+            break
+        pull = (
+            _per_term(cells)
+            .join(state, "term")
+            .groupBy("terms")
+            .agg(F.expr("sum(direction * weight) AS pull"))
+            .transform(_per_term)
+            .groupBy("term")
+            .agg(F.sum("pull").alias("pull"))
+        )
+        pull_with_penalty = F.col("pull") + penalty * F.col("direction")
+        state = checkpoint(state.join(pull, "term").withColumn("pull", pull_with_penalty))
+        step = remaining / state.selectExpr("sum(direction * pull)").first()[0]
+        state = state.withColumns(
+            {
+                "effect": F.col("effect") + step * F.col("direction"),
+                "residual": F.col("residual") - step * F.col("pull"),
+            }
+        ).drop("pull")
+        before, remaining = remaining, state.agg(error).first()[0]
+        downhill = F.col("residual") / F.col("scale")
+        state = state.withColumn("direction", downhill + remaining / before * F.col("direction"))
+    return state.select("term", "effect")
+
+
+def _per_term(cells: DataFrame) -> DataFrame:
+    return cells.withColumn("term", F.explode("terms"))
+
+
+def _table(beside: DataFrame, effects: Mapping[str, float]) -> DataFrame:
+    table = pa.table({"term": list(effects), "effect": list(effects.values())})
+    return beside.sparkSession.createDataFrame(table, "term string, effect double")
 
 
 def _level(factor: str) -> Column:

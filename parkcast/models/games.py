@@ -115,7 +115,7 @@ def duration_cases(games: DataFrame) -> DataFrame:
 
 def duration_model(cases: DataFrame, penalty: float = 10) -> DataFrame:
     """The effect of each of the `DURATION_FACTORS` on a game's length."""
-    return effects.fit(cases, DURATION_FACTORS, "actual_minutes", penalty)
+    return effects.fit(cases, DURATION_FACTORS, "actual_minutes", penalty, precision=1e-5)
 
 
 def with_predicted_minutes(cases: DataFrame, model: DataFrame) -> DataFrame:

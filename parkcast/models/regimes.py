@@ -1,6 +1,6 @@
 """Recurring regimes of temperature and wind, by k-means over all parks' days."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -11,29 +11,36 @@ from parkcast.operators.weather import CONDITIONS, PARK_DAY
 from parkcast.session import checkpoint
 
 AXES = ["temp_f", "east_mph", "north_mph"]
-# The search stops when no centre moves further than this, in degrees and mph.
-_SETTLED = 0.05
+# The first fit runs on a grid with this many cells per standard deviation.
+_CELLS_PER_SPREAD = 12
+# Regimes are settled once this share of the days is nearest to its own regime's mean.
+_SETTLED = 0.98
 
 type Point = Sequence[float]
 
 
 def assign(days: DataFrame, regimes: int = 8, seed: int = 7) -> DataFrame:
     """Days with full conditions, with their `AXES` and `regime`, numbered from 1 by warmth."""
-    angle = F.radians(F.pmod("bearing", 360))
-    wind = {"east_mph": F.col("wind_mph") * F.sin(angle), "north_mph": F.col("wind_mph") * F.cos(angle)}
+    speed, angle = F.col("wind_mph"), F.radians(F.pmod("bearing", 360))
+    wind = {"east_mph": speed * F.sin(angle), "north_mph": speed * F.cos(angle)}
     points = checkpoint(days.select(*PARK_DAY, *CONDITIONS).dropna().withColumns(wind))
-    if points.isEmpty():
+    spread = points.agg(F.sqrt(sum(map(F.var_pop, AXES)))).first()[0]
+    if not spread:
         return points.withColumn("regime", F.lit(1))
 
-    vectors = points.select(array_to_vector(F.array(*AXES)).alias("features"))
-    model = KMeans(k=regimes, seed=seed, maxIter=100, tol=_SETTLED).fit(vectors)
-    centres = [centre.tolist() for centre in model.clusterCenters()]
-    coldest_first = _occupied(points, centres)
-    while len(coldest_first) < regimes and (outlier := _farthest(points, centres)):
-        centres = [*(centres[index] for index in coldest_first), outlier]
-        coldest_first = _occupied(points, centres)
-    regime = F.array_position(F.lit(coldest_first), _nearest(centres)["index"])
-    return points.withColumn("regime", regime.cast("int"))
+    # Carry on over the days themselves until no regime is empty and few days would still move.
+    # After the fit on the grid, the first check normally passes.
+    centres = dict(enumerate(_fit_on_grid(points, spread / _CELLS_PER_SPREAD, regimes, seed)))
+    while True:
+        own = _nearest(centres)["label"]
+        groups = describe(points.withColumn("regime", own)).collect()
+        means = {group.regime: [group[axis] for axis in AXES] for group in groups}
+        if len(means) < regimes and (outlier := _farthest(points, means)):
+            means[max(means) + 1] = outlier
+        elif _share(points, own == _nearest(means)["label"]) >= _SETTLED:
+            coldest_first = F.lit(sorted(means, key=means.get))
+            return points.withColumn("regime", F.array_position(coldest_first, own).cast("int"))
+        centres = means
 
 
 def describe(assigned: DataFrame) -> DataFrame:
@@ -42,23 +49,31 @@ def describe(assigned: DataFrame) -> DataFrame:
     return assigned.groupBy("regime").agg(*means, F.count("*").alias("days"))
 
 
-def _nearest(centres: Sequence[Point]) -> Column:
-    """The `squared` distance to the nearest centre and its `index`."""
+def _fit_on_grid(points: DataFrame, cell: float, regimes: int, seed: int) -> list[Point]:
+    """Centres for the days merged into weighted grid cells, whose number doesn't grow with them."""
+    cells = points.groupBy(*(F.floor(F.col(axis) / cell) for axis in AXES)).agg(
+        array_to_vector(F.array(*map(F.avg, AXES))).alias("features"), F.count("*").alias("days")
+    )
+    cells = checkpoint(cells.select("features", "days"))
+    kmeans = KMeans(k=regimes, weightCol="days", seed=seed, maxIter=100, tol=cell / 8)
+    return [centre.tolist() for centre in kmeans.fit(cells).clusterCenters()]
 
-    def option(index: int, centre: Point) -> Column:
-        gaps = (F.col(axis) - value for axis, value in zip(AXES, centre))
-        return F.struct(sum(gap * gap for gap in gaps).alias("squared"), F.lit(index).alias("index"))
 
-    return F.array_min(F.array(*(option(*numbered) for numbered in enumerate(centres))))
+def _nearest(centres: Mapping[int, Point]) -> Column:
+    """The `squared` distance to the nearest centre, and that centre's `label`."""
 
+    def option(label: int, centre: Point) -> Column:
+        squared = sum(F.pow(F.col(axis) - value, 2) for axis, value in zip(AXES, centre))
+        return F.struct(squared.alias("squared"), F.lit(label).alias("label"))
 
-def _occupied(points: DataFrame, centres: Sequence[Point]) -> list[int]:
-    """The indexes of the centres that have days, by their days' mean temperature."""
-    groups = points.groupBy(_nearest(centres)["index"]).agg(F.avg("temp_f")).collect()
-    return [index for index, _ in sorted(groups, key=lambda group: group[::-1])]
+    return F.array_min(F.array(*(option(*labelled) for labelled in centres.items())))
 
 
-def _farthest(points: DataFrame, centres: Sequence[Point]) -> Point | None:
+def _farthest(points: DataFrame, centres: Mapping[int, Point]) -> Point | None:
     """A point to restart an empty regime from; None if every point is a centre already."""
     squared = _nearest(centres)["squared"]
-    return points.where(squared > 1e-18).orderBy(squared.desc(), *AXES).select(AXES).first()
+    return points.where(squared > 1e-12).orderBy(squared.desc(), *AXES).select(AXES).first()
+
+
+def _share(rows: DataFrame, condition: Column) -> float:
+    return rows.agg(F.avg(condition.cast("int"))).first()[0]

@@ -1,5 +1,6 @@
 """Detect each CSV file's delimiter, quote and date order from all of its lines."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import replace
 from itertools import product
@@ -34,13 +35,14 @@ def detect_dialects(lines: DataFrame) -> DataFrame:
     line = F.col("line")
 
     def trial(preference: int, dialect: Dialect) -> Column:
-        quoted = F.size(F.filter(dialect.raw_fields(line), lambda raw: dialect.is_quoted(raw)))
+        raw = dialect.raw_fields(line)
+        has_quotes = line.contains(dialect.quote)
+        plain_width = F.size(F.split(line, re.escape(dialect.delimiter)))
+        quoted = F.size(F.filter(raw, lambda field: dialect.is_quoted(field)))
         return F.struct(
             F.lit(preference).alias("preference"),
-            F.when(line.contains(dialect.delimiter), F.size(dialect.raw_fields(line)))
-            .otherwise(1)
-            .alias("width"),
-            F.when(line.contains(dialect.quote), quoted).otherwise(0).alias("quoted"),
+            F.when(has_quotes, F.size(raw)).otherwise(plain_width).alias("width"),
+            F.when(has_quotes, quoted).otherwise(0).alias("quoted"),
         )
 
     trials = F.array(*(trial(*numbered) for numbered in enumerate(DIALECTS)))

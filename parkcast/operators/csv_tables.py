@@ -58,11 +58,11 @@ def describe(records: DataFrame) -> list[CsvTable]:
     field, is_data = F.col("field"), F.expr(_IS_DATA)
     columns = (
         records.select(*TABLE, "line_no", F.posexplode("fields").alias("index", "field"))
+        # As a key and not an aggregate, the header's text keeps the pass over all fields unsorted.
+        .groupBy(*TABLE, "index", F.when(~is_data, field).alias("header"))
+        .agg(fitting_types(F.when(is_data, field_value(field))).alias("fitting"))
         .groupBy(*TABLE, "index")
-        .agg(
-            F.max(F.when(~is_data, field)).alias("header"),
-            fitting_types(F.when(is_data, field_value(field))).alias("fitting"),
-        )
+        .agg(F.max("header").alias("header"), F.max("fitting").alias("fitting"))
         .where("header IS NOT NULL")
         .collect()
     )

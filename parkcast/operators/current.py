@@ -1,5 +1,7 @@
 """Current conditions: what a park's station and forecasts said at the moment of each refresh."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,16 +33,20 @@ def with_next_hour(refreshes: DataFrame) -> DataFrame:
 
 
 def with_latest_reading(
-    refreshes: DataFrame, parks: DataFrame, readings: DataFrame, details: DataFrame | None = None
+    refreshes: DataFrame,
+    parks: DataFrame,
+    readings: DataFrame,
+    shown: Sequence[str] = (),
+    details: DataFrame | None = None,
 ) -> DataFrame:
     """Add each refresh's park and station, and that station's last reading by `fetched_at`.
 
-    A refresh of an unlisted park keeps a null `timezone`. If given, `details` are the same
-    refreshes with columns that were costly to compute. They take the result, while the search
-    reads only the plain rows.
+    The reading brings its id, its time and the `shown` columns. A refresh of an unlisted park keeps
+    a null `timezone`. If given, `details` are the same refreshes with columns that were costly to
+    compute. They take the result, while the search reads only the plain rows.
     """
     parks = with_first_station(parks).select("site_id", *LOCATION, "station_id")
-    events = readings.select(*INSTANT, "observation_id", "updated_at", "description", *MEASUREMENTS)
+    events = readings.select(*INSTANT, "observation_id", *shown)
     probes = refreshes.join(parks, "site_id")
     answers = latest_events(probes, events, "station_id", "fetched_at", "observed_at")
     located = (refreshes if details is None else details).join(parks, "site_id", "left")
@@ -63,7 +69,8 @@ def current_conditions(refreshes: DataFrame, parks: DataFrame, readings: DataFra
         .when(F.isnull("outlook"), "unreadable forecast")
         .when(~F.col("has_hours"), "unreadable hourly forecast")
     )
-    return normalise(with_latest_reading(refreshes, parks, readings, details)).withColumns(
+    shown = ["updated_at", "description", *MEASUREMENTS]
+    return normalise(with_latest_reading(refreshes, parks, readings, shown, details)).withColumns(
         {
             "summary": condition_summary(F.col("description"), F.col("next_hour_summary")),
             "rain_chance_percent": rain_chance,

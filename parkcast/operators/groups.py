@@ -34,6 +34,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return left.join(right, [*keys, "_route"], how).drop("_route")
 
 
+def evenly(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Share rows among all tasks before a step that multiplies them.
+
+    Adaptive execution sizes tasks by their input, and would give a small input to a single one.
+    """
+    spark = rows.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
 def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
     """Each row `times` times over."""
     return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), times))).drop("_copy")

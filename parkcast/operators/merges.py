@@ -10,27 +10,38 @@ from parkcast.schemas import GAME_LOG_FIELDS, WEATHER_MEASURES
 LOG_ORDER = ["file_name", "line_no"]
 
 
-def merge_games(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """One game per `GAME_KEY`: the last logged one, whole, or else the last stored one.
-
-    An updated game keeps its stored `game_id`; an inserted one has none.
-    """
-    fields = ["site_id", *(name for name in GAME_LOG_FIELDS if name not in GAME_KEY)]
-    game = F.struct(*fields).alias("game")
-    candidates = stored.select(*GAME_KEY, "game_id", game).unionByName(
-        incoming.select(*GAME_KEY, *LOG_ORDER, game), allowMissingColumns=True
+def contested_games(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The `GAME_KEY`s that have several records, with the last stored id and the last log line."""
+    claims = stored.select(*GAME_KEY, "game_id").unionByName(
+        incoming.select(*GAME_KEY, F.struct(*LOG_ORDER).alias("line")), allowMissingColumns=True
     )
-    logged = F.isnotnull("file_name")
-    action = F.when(F.every(logged), "inserted").when(F.some(logged), "updated").otherwise("kept")
     return (
-        candidates.groupBy(GAME_KEY)
+        claims.groupBy(GAME_KEY)
         .agg(
-            F.max_by("game", F.struct(*LOG_ORDER, "game_id")).alias("game"),
-            F.max("game_id").alias("game_id"),
-            action.alias("action"),
+            F.count_if(F.isnull("line")).alias("stored_records"),
+            F.count("line").alias("logged_records"),
+            F.max("game_id").alias("last_id"),
+            F.max("line").alias("last_line"),
         )
-        .select("*", "game.*")
-        .select("game_id", "site_id", *GAME_LOG_FIELDS, "action")
+        .where("stored_records + logged_records > 1")
+    )
+
+
+def merge_games(stored: DataFrame, incoming: DataFrame, contested: DataFrame) -> DataFrame:
+    """One game per key: the last logged one, whole, or else the last stored one.
+
+    `contested_games` has settled the winners on the keys alone, so the wide records are only
+    filtered. While few keys are contested they aren't shuffled at all. An updated game keeps its
+    stored `game_id`; an inserted one has none.
+    """
+    uncontested = F.isnull("stored_records")
+    is_last_stored = F.isnull("last_line") & (F.col("game_id") == F.col("last_id"))
+    kept = stored.join(contested, GAME_KEY, "left").where(uncontested | is_last_stored)
+    is_last_logged = F.struct(*LOG_ORDER) == F.col("last_line")
+    logged = incoming.join(contested, GAME_KEY, "left").where(uncontested | is_last_logged)
+    action = F.when(F.col("stored_records") > 0, "updated").otherwise("inserted")
+    return kept.select("game_id", "site_id", *GAME_LOG_FIELDS, F.lit("kept").alias("action")).union(
+        logged.select("last_id", "site_id", *GAME_LOG_FIELDS, action)
     )
 
 

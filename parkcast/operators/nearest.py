@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parkcast.functions.wind import bearing_gap
-from parkcast.operators.groups import lookup, top_per
+from parkcast.operators.groups import evenly, lookup, top_per
 from parkcast.operators.similarity import is_complete
 from parkcast.operators.tolerance import DEFAULT_TOLERANCE, FORECAST, Tolerance
 from parkcast.operators.weather import CONDITIONS
@@ -53,12 +53,8 @@ def nearest(
     located = top_per(located, [*keys, *_AXES], ties, limit).drop("position")
     located = checkpoint(located.withColumn("_cell", _finest_cell(levels)))
 
-    open_cells = (
-        targets.where(is_complete())
-        .select(question)
-        .distinct()
-        .withColumn("_open", F.explode(F.lit(_top_cells(levels))))
-    )
+    asked = evenly(targets.where(is_complete()).select(question).distinct(), question)
+    open_cells = asked.withColumn("_open", F.explode(F.lit(_top_cells(levels))))
     for below in reversed(range(levels)):
         boxes = _boxes(located, keys, below)
         boxes = boxes.withColumn("_open", _ancestor(F.col("_cell"), min(below + 1, levels - 1)))

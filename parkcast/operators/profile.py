@@ -93,24 +93,23 @@ def daily_series(
 
 def column_profile(table: DataFrame) -> DataFrame:
     """One row per column: exact null counts and an estimate of its distinct values, in one pass."""
-    hashes = ", ".join(f"nvl2(`{name}`, xxhash64(`{name}`), NULL)" for name in table.columns)
-    sketch = F.hll_sketch_agg("hash", _SKETCH_BITS)
     figures = (
-        table.selectExpr(f"posexplode(array({hashes})) AS (index, hash)")
-        .groupBy("index")
-        .agg(
-            F.count_if(F.isnull("hash")).alias("null_count"),
-            F.count("hash").alias("non_null_count"),
-            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
+        F.expr(
+            f"struct(count(*) - count(`{name}`) AS null_count, count(`{name}`) AS non_null_count, "
+            f"hll_sketch_agg(nvl2(`{name}`, xxhash64(`{name}`), NULL), {_SKETCH_BITS}) AS sketch)"
         )
+        for name in table.columns
     )
-    names = F.posexplode(F.lit(table.columns)).alias("index", "column_name")
     return (
-        table.sparkSession.range(1)
-        .select(names)
-        .join(figures, "index", "left")
-        .select("column_name", (F.col("index") + 1).alias("position"), *figures.columns[1:])
-        .fillna(0)
+        table.agg(F.array(*figures).alias("columns"))
+        .select(F.posexplode_outer("columns").alias("index", "column"))
+        .select(
+            F.get(F.lit(table.columns), "index").alias("column_name"),
+            (F.col("index") + 1).alias("position"),
+            "column.null_count",
+            "column.non_null_count",
+            F.hll_sketch_estimate("column.sketch").alias("distinct_estimate"),
+        )
     )
 
 

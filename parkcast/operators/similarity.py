@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from parkcast.functions import outcomes
 from parkcast.functions.rounding import half_even
 from parkcast.operators.games import game_weather_pairs, with_totals
-from parkcast.operators.groups import lookup, repeat_rows, top_per
+from parkcast.operators.groups import evenly, lookup, repeat_rows, top_per
 from parkcast.operators.tolerance import (
     DEFAULT_TOLERANCE,
     DELTAS,
@@ -31,6 +31,7 @@ from parkcast.session import checkpoint
 QUESTION = ["site_id", *FORECAST]
 RESULTS = ["matched_game_count", *outcomes.OUTCOMES]
 RECENT_LIMIT = 10
+GAMES_PER_SLICE = 500
 SWEEP = [Tolerance(*setting) for setting in product((3, 5, 10), (3, 5, 10), (11, 22, 45))]
 WIDENING = [Tolerance(5 + 2 * step, 5 + step, 22 + 11 * step) for step in range(11)]
 
@@ -59,9 +60,31 @@ def all_matches(
     weather: DataFrame,
     tolerance: Tolerance = DEFAULT_TOLERANCE,
 ) -> DataFrame:
-    """Every target with every matching pair. Targets without a `site_id` match at all parks."""
-    keys = ["site_id"] if "site_id" in targets.columns else []
-    return join_within(targets, game_weather_pairs(games, weather), tolerance, keys)
+    """Every target with every matching pair. Targets without a `site_id` match at all parks.
+
+    Questions are matched with days, and only the matches are expanded to games and targets. A day
+    with very many games is cut into slices, so that many tasks share its part of the result.
+    """
+    keys = [name for name in ["site_id"] if name in targets.columns]
+    question = [*keys, *FORECAST]
+    crowded = (
+        games.groupBy(PARK_DAY)
+        .agg(F.ceil(F.count("*") / GAMES_PER_SLICE).alias("slices"))
+        .where("slices > 1")
+    )
+    slices = F.coalesce("slices", F.lit(1))
+
+    def sliced(rows: DataFrame, number: Column) -> DataFrame:
+        rows = lookup(rows, crowded, PARK_DAY, "left").withColumn("slice", number).drop("slices")
+        return evenly(rows, [*PARK_DAY, "slice"])
+
+    days = weather_days(weather).select(*PARK_DAY, *CONDITIONS)
+    hits = join_within(targets.select(question).distinct(), days, tolerance, keys)
+    pairs = game_weather_pairs(games, weather).drop(*CONDITIONS)
+    matches = sliced(hits, F.explode(F.sequence(F.lit(0), slices - 1))).join(
+        sliced(pairs, F.pmod(F.hash("game_id"), slices)), [*PARK_DAY, "slice"]
+    )
+    return targets.join(matches.drop("slice"), question)
 
 
 def with_summary(

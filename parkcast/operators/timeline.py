@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from parkcast.functions.times import DAY, epoch_second
 from parkcast.operators.groups import lookup
+from parkcast.session import checkpoint
 
 
 def latest_events(
@@ -32,21 +33,22 @@ def latest_events(
     if usable is not None:
         timeline = timeline.withColumn("event", F.when(usable, F.col("event")))
 
-    # Each day with a probe opens with the last event of all the days before it.
-    days = Window.partitionBy(key).orderBy("block")
-    days_before = days.rowsBetween(Window.unboundedPreceding, -1)
-    openings = (
-        timeline.groupBy(key, "block")
-        .agg(F.max("event").alias("event"), F.max("probed").alias("probed"))
-        .withColumn("event", F.last("event", ignorenulls=True).over(days_before))
-        .where("probed")
-        .drop("probed")
-    )
-    day_so_far = Window.partitionBy(key, "block").orderBy(F.asc_nulls_first("_second"))
+    # Only probed seconds and the close of each day leave the scan, and the events aren't read again.
+    day = Window.partitionBy(key, "block").orderBy("_second")
+    scanned = {
+        "event": F.last("event", ignorenulls=True).over(day),
+        "closes_day": F.lead("_second").over(day).isNull(),
+    }
+    marks = checkpoint(timeline.withColumns(scanned).where("probed OR closes_day"))
+
+    # A probe before its day's first event takes the last event of the days before.
+    days = Window.partitionBy(key).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.last("event", ignorenulls=True).over(days).alias("carried")
+    openings = marks.where("closes_day").select(key, "block", carried)
     return (
-        timeline.unionByName(openings, allowMissingColumns=True)
-        .withColumn("event", F.last("event", ignorenulls=True).over(day_so_far))
-        .where("probed")
+        marks.where("probed")
+        .join(openings, [key, "block"])
+        .withColumn("event", F.coalesce("event", "carried"))
         .select(key, "_second", "event.*")
     )
 

@@ -171,8 +171,9 @@ def games_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         logged = flag_keyless(parse_games(inputs.log_lines(), inputs.parks()))
         return workspace.screened("incoming_games").replace(logged)
 
-    merged = merges.merge_games(*run_together(spark, [stored_games, incoming_games]))
-    return table.replace(merged).select(
+    stored, incoming = run_together(spark, [stored_games, incoming_games])
+    contested = workspace.table("contested_games").replace(merges.contested_games(stored, incoming))
+    return table.replace(merges.merge_games(stored, incoming, contested)).select(
         *GAME_KEY,
         "action",
         "site_id",

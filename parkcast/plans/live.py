@@ -69,7 +69,7 @@ def observation_context(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     refreshes, readings = inputs.refreshes(), readings_of(inputs.observations())
     context = current.with_latest_reading(
-        refreshes, inputs.parks(), readings, current.with_next_hour(refreshes)
+        refreshes, inputs.parks(), readings, details=current.with_next_hour(refreshes)
     )
     return context.where("timezone IS NOT NULL").select(
         "refresh_id",
@@ -131,8 +131,8 @@ def weather_refresh_publish(
 def temperature_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how far each refresh's temperature lies from the park's average for the month."""
     inputs = Inputs(spark, data_dir)
-    readings = readings_of(inputs.observations())
-    context = current.with_latest_reading(inputs.read("forecast_refreshes"), inputs.parks(), readings)
+    refreshes, readings = inputs.read("forecast_refreshes"), readings_of(inputs.observations())
+    context = current.with_latest_reading(refreshes, inputs.parks(), readings, ["temperature_c"])
     compared = comparisons.with_month_baseline(
         stations.in_us_units(context.where("timezone IS NOT NULL")),
         F.coalesce("observed_at", "fetched_at"),

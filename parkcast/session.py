@@ -3,6 +3,7 @@
 import atexit
 import shutil
 import tempfile
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -49,12 +50,15 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
-    context = rows.sparkSession.sparkContext
-    folder = shared_dir(rows.sparkSession)
-    if folder not in (context.getCheckpointDir() or ""):
-        context.setCheckpointDir(folder)
-    return rows.checkpoint()
+    """Compute `rows` once into a new table in the shared folder, where they outlive any executor.
+
+    Unlike `DataFrame.checkpoint`, a table tells the planner its true size, so that a later join
+    broadcasts it only if it is small, and it lets each reader skip the columns it doesn't need.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_dir(spark)}/checkpoint-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

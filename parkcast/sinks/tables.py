@@ -9,6 +9,8 @@ import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,17 +24,39 @@ from parkcast.sinks.formats import PARQUET, FileFormat
 
 COMMIT_FILE = "_COMMITTED"
 ROWS = "rows"
-REPLACE, APPEND = "replace", "append"
+# Appends are merged in runs of this many, those runs in turn, and so on. A table that a stream
+# adds to every minute thus stays a few dozen folders, and each row is rewritten only a few times.
+MERGE_RUN = 16
+
+type Writer = Callable[[Folder], Mapping[str, StructType]]
 
 
 @dataclass(frozen=True)
 class Version:
-    """One committed write, in a folder named `<number>.<mode>.<tag>.<attempt>`."""
+    """A folder `<number>.<span>.<tag>.<attempt>` with write `number`, or `span` merged writes."""
 
+    folder: Folder
     number: int
-    mode: str
+    span: int
     tag: str
-    folder: Folder
+
+    @classmethod
+    def at(cls, folder: Folder) -> Self:
+        """The version that a folder's name describes."""
+        number, span, *tag, _ = folder.name.split(".")
+        return cls(folder, int(number), int(span), ".".join(tag))
+
+    def schemas(self) -> dict[str, StructType]:
+        """The schema of each part."""
+        return {part: StructType.fromJson(form) for part, form in self._record["schemas"].items()}
+
+    def builds_on(self) -> list[str]:
+        """The folders of the earlier versions that it adds to, newest first."""
+        return self._record["builds_on"]
+
+    @cached_property
+    def _record(self) -> dict:
+        return json.loads(self.folder.read_text(COMMIT_FILE))
 
 
 class StoredTable:
@@ -48,69 +72,94 @@ class StoredTable:
         self.tag = tag
 
     def versions(self) -> list[Version]:
-        """The versions that make up the table, newest first, back to the last replacement."""
-        live = []
+        """The versions that make up the table, newest first."""
         for name in self.folder.names_descending():
-            if name.count(".") == 3 and (self.folder / name).has(COMMIT_FILE):
-                number, mode, tag, _ = name.split(".")
-                live.append(Version(int(number), mode, tag, self.folder / name))
-                if mode == REPLACE:
-                    break
-        return live
+            if name[0].isdigit() and (self.folder / name).has(COMMIT_FILE):
+                latest = Version.at(self.folder / name)
+                return [latest, *(Version.at(self.folder / base) for base in latest.builds_on())]
+        return []
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
         return bool(self.versions())
 
-    def read(self, part: str = ROWS) -> DataFrame:
-        """The table's current rows."""
-        return self._read(self.versions(), part)
+    def read(self, part: str | None = None) -> DataFrame:
+        """The table's current rows, or those of one named part."""
+        return self._read(self.versions(), part) if part else self._rows(self.versions())
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the table's content and return them as stored."""
-        return self._store(REPLACE, rows, partition_by)
-
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add `rows` to the table and return them as stored."""
-        return self._store(APPEND, rows)
+        return self._rows([self._add_version(self._writer(rows, partition_by), replaces=True)])
 
     def replace_together(self, parts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several named parts in one commit, so that readers get all or none of them."""
-
-        def write(folder: Folder) -> dict[str, StructType]:
-            saves = [lambda name=name: self._save(parts[name], folder / name) for name in parts]
-            run_together(folder.spark, saves)
-            return {name: rows.schema for name, rows in parts.items()}
-
-        version = self._commit(REPLACE, write)
+        version = self._add_version(self._parts_writer(parts), replaces=True)
         return {name: self._read([version], name) for name in parts}
 
-    def _store(self, mode: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def append(
+        self, rows: DataFrame, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """Add `rows` and return them as stored. `condense` applies to earlier rows being merged."""
+        self._merge_full_runs(condense)
+        return self._rows([self._add_version(self._writer(rows), replaces=False)])
+
+    def _add_version(self, write: Writer, replaces: bool) -> Version:
+        live = self.versions()
+        if live and self._is_own(live[0]):
+            return live[0]
+        number = live[0].number + 1 if live else 1
+        return self._commit(number, 1, self.tag, write, [] if replaces else live)
+
+    def _merge_full_runs(self, condense: Callable[[DataFrame], DataFrame]) -> None:
+        while len(live := self.versions()) >= MERGE_RUN:
+            run, earlier = live[:MERGE_RUN], live[MERGE_RUN:]
+            if run[0].span != run[-1].span or self._is_own(run[0]):
+                return
+            parts = {part: condense(self._read(run, part)) for part in run[0].schemas()}
+            span = run[0].span * MERGE_RUN
+            self._commit(run[0].number, span, run[0].tag, self._parts_writer(parts), earlier)
+
+    def _is_own(self, version: Version) -> bool:
+        return bool(self.tag) and version.tag == self.tag
+
+    def _commit(
+        self, number: int, span: int, tag: str, write: Writer, bases: Sequence[Version]
+    ) -> Version:
+        """Let `write` fill a new folder, then record what it holds and what it builds on."""
+        folder = self.folder / f"{number:09d}.{span:09d}.{tag}.{uuid.uuid4().hex[:8]}"
+        record = {
+            "schemas": {part: schema.jsonValue() for part, schema in write(folder).items()},
+            "builds_on": [base.folder.name for base in bases],
+        }
+        folder.create_text(COMMIT_FILE, json.dumps(record))
+        return Version.at(folder)
+
+    def _writer(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Writer:
         def write(folder: Folder) -> dict[str, StructType]:
             self._save(rows, folder / ROWS, partition_by)
             return {ROWS: rows.schema}
 
-        return self._read([self._commit(mode, write)], ROWS)
+        return write
+
+    def _parts_writer(self, parts: Mapping[str, DataFrame]) -> Writer:
+        def write(folder: Folder) -> dict[str, StructType]:
+            saves = (partial(self._save, rows, folder / name) for name, rows in parts.items())
+            run_together(folder.spark, saves)
+            return {name: rows.schema for name, rows in parts.items()}
 
-    def _commit(self, mode: str, write: Callable[[Folder], Mapping[str, StructType]]) -> Version:
-        """Let `write` fill a new folder, then record the schemas of the parts that it wrote."""
-        latest = next(iter(self.versions()), None)
-        if latest and self.tag and latest.tag == self.tag:
-            return latest
-        number = latest.number + 1 if latest else 1
-        folder = self.folder / f"{number:09d}.{mode}.{self.tag}.{uuid.uuid4().hex[:8]}"
-        schemas = {part: schema.jsonValue() for part, schema in write(folder).items()}
-        folder.create_text(COMMIT_FILE, json.dumps(schemas))
-        return Version(number, mode, self.tag, folder)
+        return write
 
     def _save(self, rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> None:
         writer = rows.write.format(self.file_format.name).options(**self.file_format.options)
         writer.partitionBy(*partition_by).save(folder.path)
 
+    def _rows(self, versions: Sequence[Version]) -> DataFrame:
+        return self._read(versions, ROWS)
+
     def _read(self, versions: Sequence[Version], part: str) -> DataFrame:
         if not versions:
             raise InputError(f"Nothing has been stored in {self.folder.path}")
-        schema = StructType.fromJson(json.loads(versions[0].folder.read_text(COMMIT_FILE))[part])
+        schema = versions[0].schemas()[part]
         paths = [(version.folder / part).path for version in versions if version.folder.has(part)]
         reader = self.folder.spark.read.format(self.file_format.name).schema(schema)
         return reader.options(**self.file_format.options).load(paths)
@@ -121,26 +170,25 @@ class ScreenedTable(StoredTable):
 
     ACCEPTED, QUARANTINED = "screening=accepted", "screening=quarantined"
 
-    def read(self, part: str = ACCEPTED) -> DataFrame:
-        """The rows without a problem."""
-        return super().read(part).drop("problem")
-
     def quarantined(self) -> DataFrame:
         """The rows that were set aside, each with its `problem`."""
-        return super().read(self.QUARANTINED)
+        return self.read(self.QUARANTINED)
 
     def require_clean(self) -> None:
         """Fail if anything was quarantined."""
         if first := self.quarantined().select("problem").first():
             raise InputError(f"{first.problem}; see the quarantine in {self.folder.path}")
 
-    def _store(self, mode: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def _writer(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Writer:
         def write(folder: Folder) -> dict[str, StructType]:
-            screening = F.nvl2("problem", F.lit("quarantined"), F.lit("accepted"))
-            self._save(rows.withColumn("screening", screening), folder, ["screening", *partition_by])
+            verdict = F.nvl2("problem", F.lit("quarantined"), F.lit("accepted"))
+            self._save(rows.withColumn("screening", verdict), folder, ["screening", *partition_by])
             return {self.ACCEPTED: rows.schema, self.QUARANTINED: rows.schema}
 
-        return self._read([self._commit(mode, write)], self.ACCEPTED).drop("problem")
+        return write
+
+    def _rows(self, versions: Sequence[Version]) -> DataFrame:
+        return self._read(versions, self.ACCEPTED).drop("problem")
 
 
 class KeyedTable:
@@ -158,7 +206,7 @@ class KeyedTable:
         """The current row of every key. Filters on key columns reach the files."""
         rows = self.changes.read()
         if len(self.changes.versions()) > 1:
-            rows = latest_per(rows, self.keys, ["_change"])
+            rows = self._newest(rows)
         return rows.where("NOT _withdrawn").drop("_change", "_withdrawn")
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
@@ -169,4 +217,7 @@ class KeyedTable:
             gone = gone.join(rows, self.keys, "left_anti")
             changes = changes.unionByName(gone, allowMissingColumns=True)
         last_change = max((version.number for version in self.changes.versions()), default=0)
-        self.changes.append(changes.withColumn("_change", F.lit(last_change + 1)))
+        self.changes.append(changes.withColumn("_change", F.lit(last_change + 1)), self._newest)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return latest_per(changes, self.keys, ["_change"])

@@ -1,9 +1,10 @@
 """Build small inputs and compare results. All parks, teams and bodies here are made up."""
 
+import io
 import json
 import math
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
 
@@ -110,6 +111,12 @@ def evaluate(spark: SparkSession, function, kinds: str, cases: Iterable) -> list
     return [row[0] for row in table.select(function(*map(table.__getitem__, table.columns))).collect()]
 
 
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 def published(out_dir: str, name: str, part: str = "rows") -> list[dict]:
     """JSON lines of the newest committed version, read the way a consumer without Spark would."""
     newest = max((Path(out_dir) / name).glob("*/_COMMITTED")).parent

@@ -139,9 +139,10 @@ def test_models_survive_too_little_history(spark, tmp_path, days):
     assert predicted == (None if len(days) == 1 else pytest.approx(170))
 
 
-@pytest.mark.parametrize("direct_levels", [1500, 0], ids=["direct", "iterative"])
-def test_park_run_effects_are_the_ridge_minimum(spark, data_dir, monkeypatch, direct_levels):
-    monkeypatch.setattr(effects, "_DIRECT_SOLVE_LEVELS", direct_levels)
+@pytest.mark.parametrize("exceeded", [None, "_DIRECT_SOLVE_LEVELS", "_BROADCAST_LEVELS"])
+def test_every_solver_finds_the_ridge_minimum(spark, data_dir, monkeypatch, exceeded):
+    if exceeded:
+        monkeypatch.setattr(effects, exceeded, 0)
     columns = ["site_id", "home_team", "visiting_team", "home_score", "visiting_score"]
     games = sql_result("totalled_games", data_dir).to_pandas()[columns].dropna()
     cases = pd.DataFrame(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from parkcast.errors import InputError
 from parkcast.session import checkpoint, shared_dir
-from parkcast.sinks import catalog
+from parkcast.sinks import catalog, tables
 from parkcast.sinks.formats import CSV_EMPTY_NULLS, CSV_NULL_TOKENS
 from parkcast.sinks.workspace import Workspace
 from tests.support import frame, published, rows_of
@@ -81,6 +81,22 @@ def test_upserts_update_insert_and_withdraw(spark, workspace):
     assert rows_of(table.read()) == [(1, "a"), (2, None), (3, "back"), (4, "d")]
 
 
+def test_many_appends_are_merged_without_changing_the_rows(spark, workspace, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_RUN", 2)
+    for number in [0, 1, 1, 2, 3, 3, 4, 4]:
+        batch = workspace.tagged(f"batch-{number}")
+        rows = frame(spark, "key int, value int, problem string", [(number % 2, number, None)])
+        bad = rows.withColumn("problem", F.when(F.col("value") == 1, "bad"))
+        assert batch.screened("log").append(bad).count() == (number != 1)
+        batch.keyed("latest", "key").upsert(rows)
+    log = workspace.screened("log")
+    assert [version.span for version in log.versions()] == [1, 4]
+    assert rows_of(log.read(), "value") == [(0,), (2,), (3,), (4,)]
+    assert rows_of(log.quarantined(), "value") == [(1,)]
+    assert rows_of(workspace.keyed("latest", "key").read(), "key", "value") == [(0, 4), (1, 3)]
+    assert workspace.table("latest").read().count() == 3
+
+
 def test_a_stopped_run_is_continued_and_a_finished_one_is_not(spark, workspace):
     with pytest.raises(PySparkException), workspace.resumable("job") as run:
         run.table("first").replace(spark.range(1))
@@ -112,9 +128,9 @@ def test_catalog_tables_are_replaced_under_safe_names(spark, workspace, out_dir)
 
 def test_checkpoints_and_default_outputs_go_to_the_configured_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
-    before = set(Path(folder).glob("*/rdd-*"))
+    before = set(Path(folder).glob("checkpoint-*"))
     assert checkpoint(spark.range(3)).count() == 3
-    assert set(Path(folder).glob("*/rdd-*")) > before
+    assert set(Path(folder).glob("checkpoint-*")) > before
     assert Workspace(spark).root.path.startswith(folder)
 
 
