@@ -70,7 +70,9 @@ def with_prediction(
 
 
 def _solve_with_mllib(cells: DataFrame, penalty: float, precision: float) -> DataFrame:
-    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=2**31 - 1).fit(cells)
+    encoder = CountVectorizer(
+        inputCol="terms", outputCol="features", vocabSize=2**31 - 1
+    ).fit(cells)
     terms = encoder.vocabulary
     # The penalty enters as one extra case per level that asks for no effect. `regParam` would be
     # rescaled by the label's spread, and differently by each solver.
@@ -87,7 +89,7 @@ def _solve_with_mllib(cells: DataFrame, penalty: float, precision: float) -> Dat
 
 
 def _solve_with_joins(cells: DataFrame, penalty: float, precision: float) -> DataFrame:
-    """Preconditioned conjugate gradients, with the effects spread over the cluster like the cells."""
+    """Preconditioned conjugate gradients, with the effects held in a DataFrame."""
     state = checkpoint(
         _per_term(cells)
         .groupBy("term")

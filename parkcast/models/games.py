@@ -12,7 +12,15 @@ from parkcast.operators.weather import daily_fahrenheit
 from parkcast.schemas import SIDES
 
 HIGH_SCORING_RUNS = 10
-DURATION_FACTORS = ["season", "site_id", "visiting_team", "game_number", "day_night", "rain", "wind"]
+DURATION_FACTORS = [
+    "season",
+    "site_id",
+    "visiting_team",
+    "game_number",
+    "day_night",
+    "rain",
+    "wind",
+]
 
 
 def out_wind(speed: str = "wind_mph", bearing: str = "bearing") -> Column:
@@ -154,7 +162,7 @@ def park_run_effects(games: DataFrame, penalty: float = 50) -> DataFrame:
 def with_expected_mean(targets: DataFrame, days: DataFrame, min_days: int = 20) -> DataFrame:
     """Add the daily mean temperature that goes with each forecast high.
 
-    It comes from a line fitted to the park's own `weather_days`, or to all parks' if it has too few.
+    It lies on a line fitted to the park's own `weather_days`, or to all parks' if it has too few.
     """
     days = days.withColumn("high_f", daily_fahrenheit(F.col("temperature_2m_max")))
     pooled = least_squares.fit(days, [], {"slope": "high_f"}, "temp_f")

@@ -140,7 +140,10 @@ def with_year_first_dates(records: DataFrame, orders: DataFrame) -> DataFrame:
     def rewritten(field: Column, index: Column) -> Column:
         form = F.try_element_at("forms", index)
         text = F.coalesce(
-            *(F.when(form["date_order"] == order, _year_first(field, order)) for order in DATE_ORDERS)
+            *(
+                F.when(form["date_order"] == order, _year_first(field, order))
+                for order in DATE_ORDERS
+            )
         )
         midnight = F.when(form["clock"] & ~field.contains(":"), " 0:00").otherwise("")
         return F.coalesce(F.concat(text, midnight), field)

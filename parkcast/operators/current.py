@@ -17,7 +17,7 @@ COMFORT_RATINGS = ["Excellent", "Good", "Fair", "Rough"]
 
 
 def with_next_hour(refreshes: DataFrame) -> DataFrame:
-    """Add the first forecast hour's summary and rain chance, and whether there is an hourly list."""
+    """Add the first forecast hour's summary and rain chance, and whether hours are listed."""
     first = F.get("hours", 0)
     return (
         with_hours(refreshes)

@@ -42,7 +42,11 @@ CURRENT = [
     "rain_chance_percent",
     "comfort",
 ]
-WIND_KEYS = {"wind_speed_mph": "speedMph", "wind_cardinal": "directionCardinal", "wind_label": "label"}
+WIND_KEYS = {
+    "wind_speed_mph": "speedMph",
+    "wind_cardinal": "directionCardinal",
+    "wind_label": "label",
+}
 # The profile's cards: figure, title, unit and description.
 CARDS = [
     ("avg_temp", "Average Temperature", "F", "Mean temperature over all records"),

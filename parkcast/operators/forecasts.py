@@ -37,7 +37,7 @@ def weekday_label(period: Column) -> Column:
 
 
 def paired_days(periods: Column) -> Column:
-    """The daytime periods, each with a `low`: the next period's if that is a night, else its own."""
+    """The daytime periods, each with a `low`: the next period's if that is night, else its own."""
 
     def with_low(period: Column, index: Column) -> Column:
         following = F.get(periods, index + 1)

@@ -54,7 +54,9 @@ def rank(described: DataFrame) -> DataFrame:
     roles_found = F.size(F.array_compact(F.array(*ROLE_COLUMNS)))
     score = roles_found * POINTS_PER_ROLE + F.least("row_count", F.lit(POINTS_PER_ROLE - 1))
     preference = F.nullifzero(F.array_position(F.lit(PREFERRED_NAMESPACES), F.col("schema_name")))
-    order = Window.orderBy(F.desc("score"), preference.asc_nulls_last(), "table_name", "schema_name")
+    order = Window.orderBy(
+        F.desc("score"), preference.asc_nulls_last(), "table_name", "schema_name"
+    )
     scored = described.withColumn("score", score.cast("int"))
     return scored.withColumn("position", F.row_number().over(order))
 

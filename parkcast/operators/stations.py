@@ -97,7 +97,7 @@ def park_days(readings: DataFrame, parks: DataFrame) -> DataFrame:
 
 
 def station_hours(readings: DataFrame) -> DataFrame:
-    """Figures per station and UTC hour. A reading is late if fetched over an hour after its time."""
+    """Figures per station and UTC hour. A late reading was fetched over an hour after its time."""
     measured = ["observation_id", *INSTANT, "fetched_at", "temperature_c", "humidity", "wind_kmh"]
     return (
         readings.select(measured)

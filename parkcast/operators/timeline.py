@@ -33,7 +33,7 @@ def latest_events(
     if usable is not None:
         timeline = timeline.withColumn("event", F.when(usable, F.col("event")))
 
-    # Only probed seconds and the close of each day leave the scan, and the events aren't read again.
+    # Only probed seconds and the close of each day leave the scan, so events are read once.
     day = Window.partitionBy(key, "block").orderBy("_second")
     scanned = {
         "event": F.last("event", ignorenulls=True).over(day),

@@ -73,7 +73,9 @@ def game_baseline_incremental(
 
     portions = [games]
     if seasons_per_commit:
-        seasons = sorted(row[0] for row in games.select(F.year("date")).dropna().distinct().collect())
+        seasons = sorted(
+            row[0] for row in games.select(F.year("date")).dropna().distinct().collect()
+        )
         portions = [
             games.where(F.col("date").between(date(group[0], 1, 1), date(group[-1], 12, 31)))
             for group in batched(seasons, seasons_per_commit)

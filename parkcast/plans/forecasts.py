@@ -81,7 +81,7 @@ def scheduled_game_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rain_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stretches of each hourly forecast in which rain is likely enough to threaten play."""
+    """Find the stretches of forecast hours in which rain is likely enough to threaten play."""
     return forecasts.rain_windows(Inputs(spark, data_dir).refreshes())
 
 

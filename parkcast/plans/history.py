@@ -44,7 +44,9 @@ def store_schedule_weather(inputs: Inputs, workspace: Workspace, strict: bool =
     return weather
 
 
-def gamelog_typed_games(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def gamelog_typed_games(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Turn raw game log lines into a stored, typed game table and return its main columns."""
     games = store_logged_games(Inputs(spark, data_dir), Workspace(spark, out_dir))
     return with_totals(games).select(
@@ -117,7 +119,9 @@ def weather_backfill_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.backfill_ranges(inputs.games(), inputs.weather())
 
 
-def season_to_baselines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def season_to_baselines(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Take a season from raw logs, schedules and archive responses to published baselines.
 
     Games and weather don't depend on each other and run side by side. After a stop, the job

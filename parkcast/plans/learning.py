@@ -67,7 +67,9 @@ def high_scoring_classifier(
     return scored
 
 
-def game_duration_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def game_duration_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Predict the length of the held-out last season's games from what is known beforehand."""
     workspace = Workspace(spark, out_dir)
     cases = checkpoint(models.duration_cases(played_games(Inputs(spark, data_dir))))

@@ -31,7 +31,10 @@ def publish_live(inputs: Inputs, workspace: Workspace) -> dict[str, DataFrame]:
     succeeded = workspace.screened("refreshes").replace(refresh_conditions(inputs))
     newest = latest_per(succeeded, ["site_id"], ["fetched_at", "refresh_id"])
     today = newest.select("refresh_id", "site_id", "fetched_at", *LOCATION, "today.*")
-    parts = {"conditions": documents.conditions(newest), "forecast": documents.today_forecast(today)}
+    parts = {
+        "conditions": documents.conditions(newest),
+        "forecast": documents.today_forecast(today),
+    }
     live = workspace.documents("live")
     if live.exists():
         for kind, stamp in _GENERATED_AT.items():
@@ -45,7 +48,9 @@ def observation_readings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Normalise every station observation: US units, feels-like temperature and wind labels."""
-    readings = stations.normalise(parse_observations(Inputs(spark, data_dir).observations())).select(
+    readings = stations.normalise(
+        parse_observations(Inputs(spark, data_dir).observations())
+    ).select(
         "observation_id",
         "station_id",
         "observed_at",
@@ -109,7 +114,11 @@ def weather_refresh_publish(
     return (
         inputs.parks()
         .join(counts, "site_id", "left")
-        .join(conditions.select("site_id", "temperature_f", "comfort", "wind_label"), "site_id", "left")
+        .join(
+            conditions.select("site_id", "temperature_f", "comfort", "wind_label"),
+            "site_id",
+            "left",
+        )
         .join(documents.targets_from(live["forecast"]), "site_id", "left")
         .fillna(0, ["refreshes", "failed"])
         .select(

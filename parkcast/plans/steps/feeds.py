@@ -23,7 +23,13 @@ def observation_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observation_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every reading's measurements in whole US units, before any gap is filled."""
-    columns = ["temperature_f", "heat_index_f", "wind_chill_f", "humidity_percent", "wind_speed_mph"]
+    columns = [
+        "temperature_f",
+        "heat_index_f",
+        "wind_chill_f",
+        "humidity_percent",
+        "wind_speed_mph",
+    ]
     converted = stations.in_us_units(_readings(spark, data_dir))
     return converted.select("observation_id", *columns).distinct()
 

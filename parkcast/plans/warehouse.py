@@ -115,7 +115,9 @@ def csv_dialect_detection(
     records = stage_records(workspace, records)
     orders = checkpoint(csv_dialects.detect_date_orders(records))
     tables = csv_dialects.with_time_types(csv_tables.describe(records), orders)
-    columns = load_csv_tables(workspace, csv_dialects.with_year_first_dates(records, orders), tables)
+    columns = load_csv_tables(
+        workspace, csv_dialects.with_year_first_dates(records, orders), tables
+    )
     return (
         orders.withColumn("position", F.col("index") + 1)
         .join(columns, [*TABLE, "position"])

@@ -4,6 +4,7 @@ import hashlib
 
 from pyspark.sql import DataFrame
 
+from parkcast.errors import InputError
 from parkcast.operators.columns import clean_name
 from parkcast.sinks.tables import ROWS
 from parkcast.sinks.workspace import Workspace
@@ -27,9 +28,12 @@ def replace_table(workspace: Workspace, namespace: str, name: str, rows: DataFra
     spark = workspace.spark
     create_namespace(workspace, namespace)
     namespace, name = identifier(namespace), identifier(name)
+    qualified = f"`{namespace}`.`{name}`"
+    taken = spark.catalog.tableExists(qualified)
+    if taken and spark.catalog.getTable(qualified).tableType != "EXTERNAL":
+        raise InputError(f"{qualified} isn't an external table, so replacing it would destroy it")
     table = workspace.table(f"{namespace}/{name}")
     schema = table.replace(rows).schema
-    qualified = f"`{namespace}`.`{name}`"
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
     location = (table.versions()[0].folder / ROWS).path
     return spark.catalog.createTable(qualified, location, "parquet", schema)

@@ -7,11 +7,12 @@ as one file or a folder of files. The two tables of raw lines may also be the fi
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from parkcast.errors import InputError
 from parkcast.files import Folder
 from parkcast.schemas import INPUT_TABLES, ddl
-from parkcast.sources.text_files import read_csv, read_csv_folders, read_lines
+from parkcast.sources.text_files import read_csv, read_csv_folders, read_lines, split_lines
 
 # CSV files kept for a single park need no ids. They get this site, and their rows are numbered.
 ONLY_SITE = 1
@@ -94,13 +95,22 @@ class Inputs:
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A Parquet or JSON table of raw text as a stream of the files that arrive in it."""
         kind, _ = self._locate(name, ("parquet", "json"))
-        reader = self.spark.readStream
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self._stream_reader(files_per_batch)
         # As a pattern, the path may name a single file as well as a folder.
         pattern = f"{self.folder.path}/{{{name}.{kind}}}"
         return self._for_parsing(name, reader.load(pattern, kind, ddl(INPUT_TABLES[name])))
 
+    def log_stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """Game log lines as a stream. From raw files they have no `line_no` yet."""
+        if self.folder.has("gamelogs"):
+            reader = self._stream_reader(files_per_batch)
+            return split_lines(reader, (self.folder / "gamelogs").path, "*.txt")
+        return self.stream("gamelog_lines", files_per_batch)
+
+    def _stream_reader(self, files_per_batch: int | None) -> DataStreamReader:
+        reader = self.spark.readStream
+        return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
     def _for_parsing(self, name: str, stream: DataFrame | None = None) -> DataFrame:
         """Share a few well-compressed files among all cores before their text is parsed.
 

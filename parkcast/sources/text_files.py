@@ -2,8 +2,9 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from parkcast.errors import InputError
 from parkcast.functions.delimited import NULL_TOKEN
@@ -14,23 +15,30 @@ CSV_OPTIONS = {"escape": '"', "nullValue": NULL_TOKEN, "emptyValue": NULL_TOKEN}
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """`file_name`, `line_no` and `line` of all matching files under a folder.
-
-    Large files are still read in splits. Lines are numbered within their split, then shifted by
-    the lines of the splits before it, so no file passes through a single task.
-    """
-    text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=pattern)
+    """`file_name`, `line_no` and `line` of all matching files under a folder."""
+    text = split_lines(spark.read, folder, pattern)
     if text.isEmpty():
         raise InputError(f"{folder} has no lines in files like {pattern}")
-    split = ["file_name", "split_start"]
-    lines = checkpoint(
-        text.selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS serial",
-            "value AS line",
-        )
+    return number_lines(text)
+
+
+def split_lines(reader: DataFrameReader | DataStreamReader, folder: str, pattern: str) -> DataFrame:
+    """Each `line` of the matching files, with its file and the split of it that it was read in."""
+    return reader.text(folder, recursiveFileLookup=True, pathGlobFilter=pattern).selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS split_start",
+        "value AS line",
     )
+
+
+def number_lines(text: DataFrame) -> DataFrame:
+    """Give `split_lines`, still in the order of reading, their `line_no` in their file.
+
+    Lines are numbered within their split, then shifted by the lines of the splits before it, so no
+    large file passes through a single task.
+    """
+    split = ["file_name", "split_start"]
+    lines = checkpoint(text.withColumn("serial", F.monotonically_increasing_id()))
     lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("split_start"))
     shifts = lines.groupBy(split).agg((lines_so_far - F.max("serial")).alias("shift"))
     return lines.join(shifts, split).selectExpr(

@@ -12,6 +12,7 @@ from parkcast.operators.merges import LOG_ORDER
 from parkcast.sinks.workspace import Workspace
 from parkcast.sources.gamelogs import parse_games
 from parkcast.sources.inputs import Inputs
+from parkcast.sources.text_files import number_lines
 from parkcast.streaming.runner import CATCH_UP, Pace, run_stream
 
 
@@ -28,7 +29,8 @@ def stream_game_baselines(
     parks = inputs.parks()
 
     def apply(batch: DataFrame, outputs: Workspace) -> None:
-        records = with_totals(flag_keyless(parse_games(batch, parks))).select(
+        lines = batch if "line_no" in batch.columns else number_lines(batch)
+        records = with_totals(flag_keyless(parse_games(lines, parks))).select(
             *GAME_KEY,
             *LOG_ORDER,
             "site_id",
@@ -51,8 +53,7 @@ def stream_game_baselines(
         standing = table.read().join(changes, PARK_MONTH, "left_semi")
         table.upsert(changes.unionByName(standing).groupBy(PARK_MONTH).agg(*outcomes.add_up()))
 
-    lines = inputs.stream("gamelog_lines", pace.files_per_batch)
-    run_stream(lines, workspace, "game_baselines", apply, pace)
+    run_stream(inputs.log_stream(pace.files_per_batch), workspace, "game_baselines", apply, pace)
     game_count = F.col("games").alias("game_count")
     totals = workspace.keyed(*months).read().where("games > 0")
     return totals.select(*PARK_MONTH, game_count, *outcomes.means(scaled_half_away))

@@ -14,8 +14,24 @@ ZONES = ["America/St_Johns", "Pacific/Guam", "America/New_York", "Asia/Kathmandu
 SITES = [1, 1, 1, 2, 2, 3, 4, 5, 99]
 STATIONS = ["S1", "S1", "S2", "S3", "s1"]
 STARTS = [datetime(2025, 3, 8, 20), datetime(2025, 6, 30, 16)]
-BAD_BODIES = [None, "", " ", "<html>Busy</html>", '{"status": 500}', "[]", "null", '{"properties": {']
-BAD_TIMES = [None, "", "soon", "2025-02-30T10:00:00Z", "2025-03-09T24:00:00Z", "2025-03-09T02:30:00"]
+BAD_BODIES = [
+    None,
+    "",
+    " ",
+    "<html>Busy</html>",
+    '{"status": 500}',
+    "[]",
+    "null",
+    '{"properties": {',
+]
+BAD_TIMES = [
+    None,
+    "",
+    "soon",
+    "2025-02-30T10:00:00Z",
+    "2025-03-09T24:00:00Z",
+    "2025-03-09T02:30:00",
+]
 BEARINGS = [0, 1, 11, 12, 22, 23, 112, 180, 202, 224, 225, 292, 337, 338, 359, 360]
 CELSIUS = [12.8, 15.0, 17.2, 17.8, 20.0, 22.2, 22.8, 22.9, 25.0, 28.9, -17.8, -20.5]
 KMH = [0.0, 8.0, 8.1, 16.1, 24.1, 24.3, 32.2, 90.0]
@@ -82,7 +98,12 @@ class _Draw(random.Random):
 
     def date_text(self) -> str | None:
         day = self.new_day()
-        odd = [f"{day}", f" {day:%Y/%m/%d} ", f"{day.year}/{day.month}/{day.day}", f"{day:%Y/%m-%d}"]
+        odd = [
+            f"{day}",
+            f" {day:%Y/%m/%d} ",
+            f"{day.year}/{day.month}/{day.day}",
+            f"{day:%Y/%m-%d}",
+        ]
         return self.choice([f"{day:%Y/%m/%d}"] * 14 + odd + [None, "", "TBD", "2025/02/30"])
 
     def damaged(self, body: str) -> str | None:
@@ -149,19 +170,28 @@ class _Draw(random.Random):
             park_id=self.choice([f"PRK{site:02d}"] * 6 + ["prk01"]),
             home_line_score=self.choice(["010", "00x"]),
             game_time_minutes=self.choice([150, 171, 200, ""]),
-            **{f"{side}_{name}": self.choice(number) for side in SIDES for name in ("score", "home_runs")},
+            **{
+                f"{side}_{name}": self.choice(number)
+                for side in SIDES
+                for name in ("score", "home_runs")
+            },
         )
 
     def archive_response(self, response_id: int) -> dict:
         days = [str(self.new_day()) for _ in range(self.randrange(6))]
-        arrays = {name: [self.measure(name) for _ in range(len(days) + 1)] for name in WEATHER_MEASURES}
+        arrays = {
+            name: [self.measure(name) for _ in range(len(days) + 1)] for name in WEATHER_MEASURES
+        }
         if self.random() < 0.7:
             steady = ("temperature_2m_mean", "windspeed_10m_max", "wind_direction_10m_dominant")
             arrays |= dict.fromkeys(steady, [self.choice([20, 20, None])] * len(days))
         if self.random() < 0.3:
-            arrays[self.choice(["rain_sum", "wind_direction_10m_dominant"])] = self.choice([None, [1]])
+            lacking = self.choice(["rain_sum", "wind_direction_10m_dominant"])
+            arrays[lacking] = self.choice([None, [1]])
         fetched_at = datetime(2025, 8, 1) + timedelta(minutes=20 * self.randrange(12))
-        row = support.archive_response(response_id, str(fetched_at), days, self.choice(SITES), **arrays)
+        row = support.archive_response(
+            response_id, str(fetched_at), days, self.choice(SITES), **arrays
+        )
         return row | {"body": self.damaged(row["body"])}
 
     def observation(self, observation_id: int) -> dict:
@@ -190,7 +220,9 @@ class _Draw(random.Random):
                 self.pick([True, True, False]),
                 name=self.pick(["Today", ""]),
                 shortForecast=self.pick(["Sunny", ""]),
-                windSpeed=self.pick(["10 mph", "5 to 10 mph", "10 to 15 mph", "7.5 mph", "Calm", "0"]),
+                windSpeed=self.pick(
+                    ["10 mph", "5 to 10 mph", "10 to 15 mph", "7.5 mph", "Calm", "0"]
+                ),
                 windDirection=self.pick(["N", "NNW", " ssw\t", "SSW", "NNE", "VAR", "", "S W"]),
             )
             for _ in range(self.randrange(9))
@@ -199,7 +231,9 @@ class _Draw(random.Random):
             {
                 "startTime": self.time_text(moment + timedelta(hours=ahead)),
                 "shortForecast": self.pick(["Drizzle", ""]),
-                "probabilityOfPrecipitation": self.maybe({"value": self.pick([0, 30.5, 31, 60.5, 61.5, 99])}),
+                "probabilityOfPrecipitation": self.maybe(
+                    {"value": self.pick([0, 30.5, 31, 60.5, 61.5, 99])}
+                ),
             }
             for ahead in range(self.randrange(9))
         ]
@@ -224,15 +258,19 @@ def _csv_lines() -> list[dict]:
             "raw",
             "mixed",
             header,
-            '2024/1/5,1.005,1,true,010,,"""",-0,50,2024-01-05 3:4,0,9223372036854775807',
-            ' 2024-02-29 ,1.015,2,FALSE,5,"",a\\,7,51.5,2024/01/05 23:59:60,0.5,9223372036854775808',
+            f'2024/1/5,1.005,1,true,010,,"""",-0,50,2024-01-05 3:4,0,{2**63 - 1}',
+            f' 2024-02-29 ,1.015,2,FALSE,5,"",a\\,7,51.5,2024/01/05 23:59:60,0.5,{2**63}',
             '2024/02-01,NULL,x,"NULL",6,,"a,b",+1,,2024-01-05T03:04:00,,1',
         ),
         *support.csv_file(
             "raw", "mixed", header, "2023-02-29,,3,,7,,,1,49,2025-03-09 02:30:00,-1,2", part=1
         ),
-        *support.csv_file("zeta", "clock", "timestamp,temp,precip", "2024/12/31 23:59,warm,1", "0,,"),
-        *support.csv_file("alpha", "clock", "date,attempts,precip", "20240105,3,true", "20240106,4,"),
+        *support.csv_file(
+            "zeta", "clock", "timestamp,temp,precip", "2024/12/31 23:59,warm,1", "0,,"
+        ),
+        *support.csv_file(
+            "alpha", "clock", "date,attempts,precip", "20240105,3,true", "20240106,4,"
+        ),
         *support.csv_file("main", "only header", "Due Date,Precip,humidity"),
         *support.csv_file("analytics", "../One.Column", "humidity_alarm", "1", "", "0"),
     ]

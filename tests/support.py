@@ -108,7 +108,9 @@ def evaluate(spark: SparkSession, function, kinds: str, cases: Iterable) -> list
     """A column function's value for each case, which is one argument or a tuple of them."""
     schema = ", ".join(f"arg{index} {kind}" for index, kind in enumerate(kinds.split(", ")))
     table = frame(spark, schema, (case if isinstance(case, tuple) else (case,) for case in cases))
-    return [row[0] for row in table.select(function(*map(table.__getitem__, table.columns))).collect()]
+    return [
+        row[0] for row in table.select(function(*map(table.__getitem__, table.columns))).collect()
+    ]
 
 
 def physical_plan(result: DataFrame) -> str:
@@ -218,7 +220,9 @@ def refresh(refresh_id: int, fetched_at: str, periods=(), hours=(), site_id=1, *
     }
 
 
-def archive_response(response_id: int, fetched_at: str, days: list[str], site_id=1, **arrays) -> dict:
+def archive_response(
+    response_id: int, fetched_at: str, days: list[str], site_id=1, **arrays
+) -> dict:
     daily = {"time": days, **dict.fromkeys(WEATHER_MEASURES, [1] * len(days)), **arrays}
     return {
         "response_id": response_id,

@@ -161,7 +161,11 @@ def test_game_baseline_document(exported):
 
     document = exported[1, "game_baseline"]
     assert list(document) == ["generated_at", "source", "summary", "metrics", "metadata"]
-    assert document["summary"] == {"game_count": 2, "date_min": "2023-06-01", "date_max": "2024-07-01"}
+    assert document["summary"] == {
+        "game_count": 2,
+        "date_min": "2023-06-01",
+        "date_max": "2024-07-01",
+    }
     assert document["metrics"] == {
         "all_games": {"game_count": 2, "averages": averages(8)},
         "by_month": [

@@ -15,7 +15,11 @@ from parkcast.functions.means import exact_mean, mean_of_tenths
 from parkcast.operators import weather
 from tests.support import evaluate, frame
 
-NEAR_TIES = [thousandths / 2000 for thousandths in range(-9000, 9000)] + [2.675, 172.175, 1e15 + 0.5]
+NEAR_TIES = [thousandths / 2000 for thousandths in range(-9000, 9000)] + [
+    2.675,
+    172.175,
+    1e15 + 0.5,
+]
 
 # Each function with its argument types and the value expected for each input.
 EXAMPLES = [
@@ -36,15 +40,35 @@ EXAMPLES = [
     (
         wind.cardinal_degrees,
         "string",
-        {" ssw\t": 202, "NNE": 22, "ENE": 68, "N": 0, "VAR": None, "S W": None, "": None, None: None},
+        {
+            " ssw\t": 202,
+            "NNE": 22,
+            "ENE": 68,
+            "N": 0,
+            "VAR": None,
+            "S W": None,
+            "": None,
+            None: None,
+        },
     ),
     (
         wind.speed_from_text,
         "string",
-        {"5 to 10 mph": 8, "10 to 15 mph": 12, "7.5 mph": 6, "Calm": None, "9" * 30: None, None: None},
+        {
+            "5 to 10 mph": 8,
+            "10 to 15 mph": 12,
+            "7.5 mph": 6,
+            "Calm": None,
+            "9" * 30: None,
+            None: None,
+        },
     ),
     (wind.bearing_gap, "int, int", {(350, 10): 20, (360, 0): 0, (0, 180): 180, (5, None): None}),
-    (conditions.code_description, "string", {"61": "Slight rain", "3.0": "Unknown", None: "Unknown"}),
+    (
+        conditions.code_description,
+        "string",
+        {"61": "Slight rain", "3.0": "Unknown", None: "Unknown"},
+    ),
     (
         conditions.feels_like,
         "int, int, int",
@@ -72,7 +96,9 @@ EXAMPLES = [
         {
             " 2020/7/4 ": date(2020, 7, 4),
             "2024-02-29": date(2024, 2, 29),
-            **dict.fromkeys(["2020/02/30", "2020/07-04", "20/7/4", "0000-01-01", "2020-07-04T", ""]),
+            **dict.fromkeys(
+                ["2020/02/30", "2020/07-04", "20/7/4", "0000-01-01", "2020-07-04T", ""]
+            ),
         },
     ),
     (
@@ -96,7 +122,9 @@ EXAMPLES = [
             "2025-03-09T02:30:00Z": datetime(2025, 3, 9, 2, 30),
             "2025-12-31T23:45:00-00:30": datetime(2026, 1, 1, 0, 15),
             "2025-07-01T05:00:00+05:45": datetime(2025, 6, 30, 23, 15),
-            **dict.fromkeys(["2025-07-01T05:00:00", "2025-02-29T05:00:00Z", "2025-07-01T05:00:60Z"]),
+            **dict.fromkeys(
+                ["2025-07-01T05:00:00", "2025-02-29T05:00:00Z", "2025-07-01T05:00:60Z"]
+            ),
         },
     ),
     (times.month_name, "int", {0: "All", 7: "July", None: None}),
@@ -136,7 +164,10 @@ def test_exact_mean_copes_with_numbers_too_large_for_decimals(spark):
 def test_fields_read_back_what_a_csv_writer_wrote(spark, dialect):
     draw = random.Random(5)
     records = [
-        ["".join(draw.choices("a,|\t\"'\\ é", k=draw.randrange(5))) for _ in range(draw.randint(2, 6))]
+        [
+            "".join(draw.choices("a,|\t\"'\\ é", k=draw.randrange(5)))
+            for _ in range(draw.randint(2, 6))
+        ]
         for _ in range(500)
     ]
     text = io.StringIO()

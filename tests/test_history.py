@@ -72,7 +72,9 @@ def test_season_chain_resumes_after_a_stop(spark, awkward_dir, out_dir, monkeypa
     finished = commits(out_dir)
 
     resumed = history.season_to_baselines(spark, awkward_dir, out_dir)
-    assert [path.parts[-3] for path in commits(out_dir) if path not in finished] == ["game_baseline"]
+    assert [path.parts[-3] for path in commits(out_dir) if path not in finished] == [
+        "game_baseline"
+    ]
     assert_matches_sql(resumed, "season_to_baselines", awkward_dir)
     assert rows_of(history.season_to_baselines(spark, awkward_dir, out_dir)) == rows_of(resumed)
 

@@ -58,8 +58,15 @@ def test_read_csv_types_columns_on_all_their_values(spark, tmp_path):
 
 
 def test_read_csv_names_empty_and_repeated_headers(spark, tmp_path):
-    table = read_csv(spark, write(tmp_path / "a.csv", "Date,DATE,,NULL", "2020-07-04,2020-07-04,1,2"))
-    assert table.dtypes == [("date", "date"), ("date_2", "string"), ("column", "bigint"), ("null", "bigint")]
+    table = read_csv(
+        spark, write(tmp_path / "a.csv", "Date,DATE,,NULL", "2020-07-04,2020-07-04,1,2")
+    )
+    assert table.dtypes == [
+        ("date", "date"),
+        ("date_2", "string"),
+        ("column", "bigint"),
+        ("null", "bigint"),
+    ]
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
@@ -81,12 +88,16 @@ def test_every_log_field_is_what_a_csv_reader_sees(spark, awkward_dir):
         line = lines[file_name, line_no]
         expected = [None if field in ("", "NULL") else field for field in next(csv.reader([line]))]
         assert fields == (expected + [None] * 161)[:161]
-        assert (problem, kept_line) == (("too many fields", line) if len(expected) > 161 else (None, None))
+        assert (problem, kept_line) == (
+            ("too many fields", line) if len(expected) > 161 else (None, None)
+        )
 
 
 def test_log_files_become_typed_games_and_round_trip_through_csv(spark, tmp_path, out_dir):
     record = support.log_record(date="2025/7/1", park_id="PRK01", additional_info=' a "b", c\\ ')
-    write(tmp_path / "gamelogs" / "gl.txt", record, "", support.log_record(3), support.log_record(162))
+    write(
+        tmp_path / "gamelogs" / "gl.txt", record, "", support.log_record(3), support.log_record(162)
+    )
     data = write_tables(tmp_path, ballparks=[support.park(1)])
     exported = history.csv_export(spark, data, out_dir)
 
@@ -107,7 +118,12 @@ def test_a_folder_without_logs_is_an_error(spark, tmp_path):
 
 
 def test_warehouse_loads_one_parks_csv_files_again_and_again(spark, tmp_path, out_dir):
-    write(tmp_path / "gamestats.csv", "Date,Home Team,home_score", "2020/07/24,A,3", "2020/07/24,A,NULL")
+    write(
+        tmp_path / "gamestats.csv",
+        "Date,Home Team,home_score",
+        "2020/07/24,A,3",
+        "2020/07/24,A,NULL",
+    )
     with pytest.raises(InputError, match="no table gameday_weather"):
         warehouse.warehouse_load(spark, str(tmp_path), out_dir)
     write(tmp_path / "gameday_weather.csv", "date,temperature_2m_max", *["2020/07/24,25.5"] * 6)
@@ -134,7 +150,12 @@ def test_warehouse_keeps_all_rows_values_and_types(spark, awkward_dir):
 
 
 def test_enrichment_adds_nothing_for_absent_sources(spark, tmp_path):
-    write(tmp_path / "gameday_weather.csv", "site_id,date,rain_sum,Note", "1,2020/07/24,4.0,wet", "1,,,")
+    write(
+        tmp_path / "gameday_weather.csv",
+        "site_id,date,rain_sum,Note",
+        "1,2020/07/24,4.0,wet",
+        "1,,,",
+    )
     enriched = history.weather_enrich(spark, str(tmp_path))
     assert enriched.columns == ["site_id", "date", "rain_sum", "rain_sum_inches", "note"]
     assert rows_of(enriched, "rain_sum_inches", "note") == [(None, None), (0.157, "wet")]
@@ -152,7 +173,10 @@ def test_baselines_use_a_humidity_column_if_there_is_one(spark, tmp_path, out_di
     header = "date,temperature_2m_mean,windspeed_10m_max,humidity,Relative Humidity"
     write(tmp_path / "gameday_weather.csv", header, "2020/07/24,20,0,1,50", "2020/07/25,,0,1,50.25")
     report = baselines.weather_baseline_report(spark, str(tmp_path), out_dir)
-    assert rows_of(report, "month", "temperature", "humidity") == [("All", 68, 50.12), ("July", 68, 50.12)]
+    assert rows_of(report, "month", "temperature", "humidity") == [
+        ("All", 68, 50.12),
+        ("July", 68, 50.12),
+    ]
     [document] = published(out_dir, "documents/weather_baseline")
     assert document["metadata"]["columns"]["humidity"] == "relative_humidity"
 
@@ -166,8 +190,13 @@ def test_csv_folders_become_catalog_tables(spark, tmp_path):
         ("gate", "string", 2, 2),
         ("scan_datetime", "timestamp", 2, 1),
     ]
-    assert rows_of(spark.table("staging.gate_scans")) == [(None, "12"), (datetime(2024, 1, 5, 3, 4), "007")]
-    as_json = [json.loads(text) for (text,) in rows_of(table_steps.csv_ingest(spark, str(tmp_path)), "row")]
+    assert rows_of(spark.table("staging.gate_scans")) == [
+        (None, "12"),
+        (datetime(2024, 1, 5, 3, 4), "007"),
+    ]
+    as_json = [
+        json.loads(text) for (text,) in rows_of(table_steps.csv_ingest(spark, str(tmp_path)), "row")
+    ]
     assert as_json == [
         {"scan_datetime": "2024-01-05T03:04:00.000", "gate": "007"},
         {"scan_datetime": None, "gate": "12"},
@@ -178,13 +207,26 @@ def test_files_in_different_dialects_load_as_one_table(spark, tmp_path):
     files = [
         ["When,Note,Seen", '2024-03-04,"a, b; c",2024-03-04T05:06', "2024/3/25,it's,2024-03-25"],
         ["When;Note;Seen", '04.03.2024;"a, b; c";4.3.2024 5:06', "25.03.2024;it's;25.3.2024 0:00"],
-        ["When|Note|Seen", "3/4/2024|'a, b; c'|3/4/2024 05:06:00", "3/25/2024|'it''s'|3/25/2024 0:0"],
-        ["When\tNote\tSeen", "2024.03.04\ta, b; c\t2024-03-04 05:06", "2024.03.25\tit's\t2024-03-25"],
+        [
+            "When|Note|Seen",
+            "3/4/2024|'a, b; c'|3/4/2024 05:06:00",
+            "3/25/2024|'it''s'|3/25/2024 0:0",
+        ],
+        [
+            "When\tNote\tSeen",
+            "2024.03.04\ta, b; c\t2024-03-04 05:06",
+            "2024.03.25\tit's\t2024-03-25",
+        ],
         ["When;Note;Seen", "25/03/2024;it's;25/03/2024"],
     ]
     lines = [row for n, file in enumerate(files) for row in csv_file("raw", "diary", *file, part=n)]
     detected = warehouse.csv_dialect_detection(spark, write_tables(tmp_path, csv_lines=lines))
-    assert [row[1:] for row in rows_of(detected.where("position = 1"), "file_name", "delimiter", "quote", "date_order")] == [
+    assert [
+        row[1:]
+        for row in rows_of(
+            detected.where("position = 1"), "file_name", "delimiter", "quote", "date_order"
+        )
+    ] == [
         (",", '"', "year-month-day"),
         (";", '"', "day-month-year"),
         ("|", "'", "month-day-year"),

@@ -61,7 +61,9 @@ def test_outcome_regressions_equal_least_squares(spark, data_dir):
         games = played_games(data_dir).dropna(subset=[*features, label])
         expected, residual, *_ = np.linalg.lstsq(design(games, features), games[label])
         assert count == len(games)
-        assert [*coefficients, rmse] == pytest.approx([*expected, (residual[0] / count) ** 0.5], 1e-8)
+        assert [*coefficients, rmse] == pytest.approx(
+            [*expected, (residual[0] / count) ** 0.5], 1e-8
+        )
 
 
 def test_park_wind_models_equal_least_squares(spark, data_dir):
@@ -73,7 +75,9 @@ def test_park_wind_models_equal_least_squares(spark, data_dir):
             fit = np.linalg.lstsq(design(own, features), own.total_home_runs)[0]
             expected.append([site, len(own), *fit, np.hypot(*fit[2:])])
     assert expected
-    np.testing.assert_allclose(rows_of(learning.park_wind_models(spark, data_dir)), expected, atol=1e-9)
+    np.testing.assert_allclose(
+        rows_of(learning.park_wind_models(spark, data_dir)), expected, atol=1e-9
+    )
 
 
 def test_a_fit_that_is_not_unique_is_null(spark):
@@ -108,7 +112,9 @@ def test_home_run_model_is_the_poisson_maximum(spark, data_dir, out_dir):
     assert [stored.intercept, *stored.slopes.values()] == pytest.approx(weights)
 
 
-def test_high_scoring_classifier_is_the_logistic_maximum_on_earlier_seasons(spark, data_dir, out_dir):
+def test_high_scoring_classifier_is_the_logistic_maximum_on_earlier_seasons(
+    spark, data_dir, out_dir
+):
     def logistic(linear):
         return 1 / (1 + np.exp(-linear))
 
@@ -116,13 +122,19 @@ def test_high_scoring_classifier_is_the_logistic_maximum_on_earlier_seasons(spar
     games = played_games(data_dir).dropna(subset=[*features, "total_runs"]).sort_values("game_id")
     games["label"] = games.total_runs >= 10
     training, test = (games[(games.season == games.season.max()) == held] for held in (False, True))
-    weights = newton(design(training, features), training.label.to_numpy(), logistic, lambda p: p * (1 - p))
+    weights = newton(
+        design(training, features), training.label.to_numpy(), logistic, lambda p: p * (1 - p)
+    )
     chance = logistic(design(test, features) @ weights)
 
     result = learning.high_scoring_classifier(spark, data_dir, out_dir)
-    np.testing.assert_allclose(rows_of(result), np.column_stack([test.game_id, test.label, chance]), 1e-6)
+    np.testing.assert_allclose(
+        rows_of(result), np.column_stack([test.game_id, test.label, chance]), 1e-6
+    )
     [report] = published(out_dir, "reports/high_scoring_model")
-    assert report["log_loss"] == pytest.approx(-np.log(np.where(test.label, chance, 1 - chance)).mean())
+    assert report["log_loss"] == pytest.approx(
+        -np.log(np.where(test.label, chance, 1 - chance)).mean()
+    )
 
 
 @pytest.mark.parametrize("days", [["2024-07-01"], ["2023-07-01", "2023-07-02", "2024-07-01"]])
@@ -165,13 +177,19 @@ def test_every_solver_finds_the_ridge_minimum(spark, data_dir, monkeypatch, exce
 def test_duration_model_beats_the_average_on_the_held_out_season(spark, sample_dir, out_dir):
     games = played_games(sample_dir).dropna(subset="game_time_minutes")
     held_out = games.season == games.season.max()
-    average_error = (games[held_out].game_time_minutes - games[~held_out].game_time_minutes.mean()).abs()
+    average_error = (
+        games[held_out].game_time_minutes - games[~held_out].game_time_minutes.mean()
+    ).abs()
     scored = learning.game_duration_model(spark, sample_dir, out_dir).toPandas()
     error = (scored.actual_minutes - scored.predicted_minutes).abs().mean(skipna=False)
 
     assert sorted(scored.game_id) == sorted(games[held_out].game_id)
     assert error < 0.9 * average_error.mean()
-    expected = {"test_games": len(scored), "model_error": error, "average_error": average_error.mean()}
+    expected = {
+        "test_games": len(scored),
+        "model_error": error,
+        "average_error": average_error.mean(),
+    }
     assert published(out_dir, "reports/duration_model") == [pytest.approx(expected)]
 
 
@@ -195,7 +213,9 @@ def test_regimes_are_tight_stable_and_ordered_by_warmth(spark, data_dir, out_dir
     days = learning.weather_regimes(spark, data_dir, out_dir).toPandas()
     known = sql_result("weather_days", data_dir).to_pandas()[["temp_f", "wind_mph", "bearing"]]
     angle = np.radians(days.bearing)
-    points = np.column_stack([days.temp_f, days.wind_mph * np.sin(angle), days.wind_mph * np.cos(angle)])
+    points = np.column_stack(
+        [days.temp_f, days.wind_mph * np.sin(angle), days.wind_mph * np.cos(angle)]
+    )
     means = np.array([points[days.regime == regime].mean(axis=0) for regime in range(1, 9)])
     squared = ((points[:, None] - means) ** 2).sum(axis=2)
 
@@ -225,9 +245,15 @@ def test_regimes_with_few_distinct_days(spark, tmp_path, distinct):
 
 def test_percentiles_are_values_of_nearly_the_right_rank(spark, data_dir):
     readings = sql_result("readings", data_dir).to_pandas()
-    names = {"temperature_c": "temperature", "humidity": "relativeHumidity", "wind_kmh": "windSpeed"}
+    names = {
+        "temperature_c": "temperature",
+        "humidity": "relativeHumidity",
+        "wind_kmh": "windSpeed",
+    }
     values = readings.rename(columns=names).melt("station_id", list(names.values())).dropna()
-    groups = {key: np.sort(group) for key, group in values.groupby(["station_id", "variable"]).value}
+    groups = {
+        key: np.sort(group) for key, group in values.groupby(["station_id", "variable"]).value
+    }
     estimates = live.reading_percentiles_approx(spark, data_dir).collect()
     assert len(estimates) == len(groups)
     for station, measure, count, *found in estimates:

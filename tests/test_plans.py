@@ -50,7 +50,12 @@ def test_the_search_joins_on_weather_cells_and_reads_few_game_columns(spark, sam
 
 
 @pytest.mark.parametrize(
-    "job", [observed_daily_weather, reading_percentiles_approx, scheduled_game_forecasts, rain_windows]
+    "job", [
+        observed_daily_weather,
+        reading_percentiles_approx,
+        scheduled_game_forecasts,
+        rain_windows,
+    ]
 )
 def test_each_body_is_parsed_once(spark, sample_dir, job):
     assert physical_plan(job(spark, sample_dir)).count("from_json(") == 1

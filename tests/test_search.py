@@ -12,7 +12,13 @@ from parkcast.operators.nearest import nearest
 from parkcast.operators.tolerance import Tolerance, join_within
 from tests.support import frame, game, input_frame, rows_of, target, weather
 
-TOLERANCES = [Tolerance(), Tolerance(0, 0, 0), Tolerance(3, 10, 60), Tolerance(25, 15, 132), Tolerance(9, 9, 200)]
+TOLERANCES = [
+    Tolerance(),
+    Tolerance(0, 0, 0),
+    Tolerance(3, 10, 60),
+    Tolerance(25, 15, 132),
+    Tolerance(9, 9, 200),
+]
 DAYS = "site_id bigint, day int, temp_f double, wind_mph double, bearing int"
 
 
@@ -20,11 +26,18 @@ def random_search(seed: int):
     """Days in tenths and whole-number targets, some equal to a day and some far from all."""
     draw = random.Random(seed)
     points = [
-        (draw.choice([1, 1, 2]), draw.randrange(500, 800, 2), draw.randrange(0, 250, 5), draw.randrange(361))
+        (
+            draw.choice([1, 1, 2]),
+            draw.randrange(500, 800, 2),
+            draw.randrange(0, 250, 5),
+            draw.randrange(361),
+        )
         for _ in range(400)
     ]
     points += [(1, 600, 100, 360)] * 15 + [(1, -900, 3000, 0), (3, 650, 50, 180)]
-    asked = [(site, heat // 10, wind // 10, turn) for site, heat, wind, turn in draw.sample(points, 40)]
+    asked = [
+        (site, heat // 10, wind // 10, turn) for site, heat, wind, turn in draw.sample(points, 40)
+    ]
     asked += [(1, 60, 10, 0), (1, -200, 0, 359), (2, 500, 400, 90), (3, 0, 0, 0), (4, 65, 5, 5)]
     return points, asked
 
@@ -36,7 +49,9 @@ def gaps(point, question) -> tuple[Fraction, Fraction, int]:
 
 
 def frames(spark, points, asked):
-    days = [(site, n, heat / 10, wind / 10, turn) for n, (site, heat, wind, turn) in enumerate(points)]
+    days = [
+        (site, n, heat / 10, wind / 10, turn) for n, (site, heat, wind, turn) in enumerate(points)
+    ]
     targets = [target(n, *forecast, site_id=site) for n, (site, *forecast) in enumerate(asked)]
     return input_frame(spark, "forecast_targets", targets), frame(spark, DAYS, days)
 
@@ -49,10 +64,14 @@ def test_the_grid_join_finds_each_match_once(spark, tolerance):
         (target_id, day)
         for target_id, question in enumerate(asked)
         for day, point in enumerate(points)
-        if point[0] == question[0] and all(gap <= most for gap, most in zip(gaps(point, question), limits))
+        if point[0] == question[0] and all(
+            gap <= most for gap, most in zip(gaps(point, question), limits)
+        )
     ]
     assert expected
-    assert rows_of(join_within(*frames(spark, points, asked), tolerance), "target_id", "day") == expected
+    assert rows_of(
+        join_within(*frames(spark, points, asked), tolerance), "target_id", "day"
+    ) == expected
 
 
 @pytest.mark.parametrize("levels", [1, 2, 5])
@@ -62,7 +81,13 @@ def test_nearest_is_exact_at_any_depth(spark, keys, levels):
     expected = []
     for target_id, question in enumerate(asked):
         ranked = sorted(
-            (sum((Fraction(gap) / unit) ** 2 for gap, unit in zip(gaps(point, question), (5, 5, 22))), day)
+            (
+                sum(
+                    (Fraction(gap) / unit) ** 2
+                    for gap, unit in zip(gaps(point, question), (5, 5, 22))
+                ),
+                day,
+            )
             for day, point in enumerate(points)
             if not keys or point[0] == question[0]
         )
@@ -80,20 +105,28 @@ def test_pooled_sums_equal_a_search_of_all_parks(spark, tolerance):
         for day, (site, heat, wind, turn) in zip(dates, points)
     ]
     days = input_frame(spark, "gameday_weather", rows + rows[::3])
-    games = input_frame(spark, "gamestats", [game(n, day, n % 7, points[n][0]) for n, day in enumerate(dates)])
+    games = input_frame(
+        spark, "gamestats", [game(n, day, n % 7, points[n][0]) for n, day in enumerate(dates)]
+    )
     targets = frames(spark, points, asked)[0].drop("site_id")
 
     matches = similarity.all_matches(targets, games, days, tolerance)
     summary = pooled.summarise(game_days(games, days))
-    counted = pooled.with_pooled_summary(targets, summary, tolerance).where("matched_game_count > 0")
-    assert rows_of(counted, "target_id", "matched_game_count") == rows_of(matches.groupBy("target_id").count())
+    counted = pooled.with_pooled_summary(targets, summary, tolerance).where(
+        "matched_game_count > 0"
+    )
+    assert rows_of(counted, "target_id", "matched_game_count") == rows_of(
+        matches.groupBy("target_id").count()
+    )
 
 
 @pytest.mark.parametrize("dedupe, expected", [(False, (5, 6.8)), (True, (3, 7.33))])
 def test_a_doubleheader_counts_four_times_unless_weather_is_deduplicated(spark, dedupe, expected):
     games = [game(1, "2024-07-01", 4), game(2, "2024-07-01", 8), game(3, "2024-07-02", 10)]
     rows = [weather("2024-07-01"), weather("2024-07-01"), weather("2024-07-02")]
-    days = game_days(input_frame(spark, "gamestats", games), input_frame(spark, "gameday_weather", rows))
+    days = game_days(
+        input_frame(spark, "gamestats", games), input_frame(spark, "gameday_weather", rows)
+    )
     targets = input_frame(spark, "forecast_targets", [target(1)])
     summary = similarity.with_summary(targets, days, dedupe_weather=dedupe)
     assert rows_of(summary, "matched_game_count", "runs") == [expected]
@@ -117,7 +150,10 @@ def moments():
         return day + timedelta(hours=draw.choice([0, 2, 3, 21]), seconds=draw.choice([-1, 0, 1]))
 
     fractions = [timedelta(0), timedelta(microseconds=1)]
-    probes = [(n, draw.choice(["a", "b", "c", None]), moment() + draw.choice(fractions)) for n in range(300)]
+    probes = [
+        (n, draw.choice(["a", "b", "c", None]), moment() + draw.choice(fractions))
+        for n in range(300)
+    ]
     return probes, [(draw.choice("ab"), moment(), draw.randrange(99)) for _ in range(40)]
 
 
@@ -136,7 +172,9 @@ def test_the_as_of_join_finds_the_latest_event(spark, moments):
     ]
     asked, seen = timeline_frames(spark, probes, events)
     answers = timeline.latest_events(asked, seen, "key", "at", "seen")
-    assert rows_of(timeline.with_answers(asked, answers, "key", "at"), "probe", "seen", "value") == expected
+    assert rows_of(
+        timeline.with_answers(asked, answers, "key", "at"), "probe", "seen", "value"
+    ) == expected
 
 
 def test_the_peak_ahead_covers_exactly_its_span(spark, moments):
@@ -145,5 +183,7 @@ def test_the_peak_ahead_covers_exactly_its_span(spark, moments):
     for probe, key, at in probes:
         inside = [e for e in events if e[0] == key and at <= e[1] < at + timedelta(hours=3)]
         expected.append((probe, *(max((e[part] for e in inside), default=None) for part in (2, 1))))
-    found = timeline.with_peak_ahead(*timeline_frames(spark, probes, events), "key", "at", "seen", "value", 10800)
+    found = timeline.with_peak_ahead(
+        *timeline_frames(spark, probes, events), "key", "at", "seen", "value", 10800
+    )
     assert rows_of(found, "probe", "peak", "last_at") == expected

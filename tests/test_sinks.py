@@ -109,12 +109,18 @@ def test_a_stopped_run_is_continued_and_a_finished_one_is_not(spark, workspace):
 
 
 @pytest.mark.parametrize("file_format, token", [(CSV_EMPTY_NULLS, ""), (CSV_NULL_TOKENS, "NULL")])
-def test_csv_exports_round_trip_and_report_their_rows(spark, workspace, out_dir, file_format, token):
+def test_csv_exports_round_trip_and_report_their_rows(
+    spark, workspace, out_dir, file_format, token
+):
     rows = [(None, 1), (' say "hi", \\ ', None)]
     table = frame(spark, "text string, number int", rows).coalesce(1)
     assert rows_of(workspace.export("notes", table, file_format)) == rows
     [file] = Path(out_dir).glob("exports/notes/*/rows/*.csv")
-    assert file.read_text().splitlines() == ["text,number", f"{token},1", f'" say ""hi"", \\ ",{token}']
+    assert file.read_text().splitlines() == [
+        "text,number",
+        f"{token},1",
+        f'" say ""hi"", \\ ",{token}',
+    ]
     assert published(out_dir, "reports/notes") == [{"rows_written": 2}]
 
 
@@ -126,6 +132,13 @@ def test_catalog_tables_are_replaced_under_safe_names(spark, workspace, out_dir)
     assert len(list(Path(out_dir, "tables", "scratch").iterdir())) == 2
 
 
+def test_a_managed_table_is_never_dropped(spark, workspace):
+    spark.range(2).write.saveAsTable("default.precious")
+    with pytest.raises(InputError, match="isn't an external table"):
+        catalog.replace_table(workspace, "default", "precious", spark.range(5))
+    assert spark.table("default.precious").count() == 2
+
+
 def test_checkpoints_and_default_outputs_go_to_the_configured_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     before = set(Path(folder).glob("checkpoint-*"))

@@ -128,4 +128,21 @@ def test_a_correction_can_take_a_months_only_game_away(spark, tmp_path, out_dir)
     add_file(tmp_path, "gamelog_lines", support.numbered("a_fix.txt", [record("ELSEWHERE")]))
     assert games.stream_game_baselines(spark, data, out_dir).count() == 0
     quarantined = Workspace(spark, out_dir).screened("game_record_log").quarantined()
-    assert rows_of(quarantined, "line_no", "problem") == [(2, "too many fields"), (3, "incomplete key")]
+    assert rows_of(quarantined, "line_no", "problem") == [
+        (2, "too many fields"),
+        (3, "incomplete key"),
+    ]
+
+
+def test_raw_log_files_are_picked_up_as_they_arrive(spark, tmp_path, out_dir):
+    def deliver(file_name, *minutes):
+        game = {"date": "2025/07/01", "game_number": 0, "home_team": "T", "park_id": "PRK01"}
+        records = (support.log_record(**game, game_time_minutes=length) for length in minutes)
+        (tmp_path / "gamelogs" / file_name).write_text("\n".join(records))
+        return rows_of(games.stream_game_baselines(spark, data, out_dir), "game_time_minutes")
+
+    data = write_tables(tmp_path, ballparks=[support.park(1)])
+    (tmp_path / "gamelogs").mkdir()
+    assert deliver("b.txt", 200, 150) == [(150,)]
+    assert deliver("a.txt", 99) == [(150,)]
+    assert deliver("b_fix.txt", 160) == [(160,)]
