@@ -79,7 +79,7 @@ def speed_from_text(text: Column) -> Column:
 
 
 def bearing_gap(first: Column, second: Column) -> Column:
-    """The angle between two bearings of 0 to 360, the short way round."""
+    """The angle between two bearings of 0 to 360, the short way around."""
     gap = F.abs(first - second)
     return F.least(gap, 360 - gap)
 

@@ -11,8 +11,12 @@ from parkcast.functions.times import loose_date, loose_timestamp
 
 # One bit for each type that text can have, most specific first.
 _TYPE_BITS = {"bigint": 1, "double": 2, "boolean": 4}
+# What the names of text columns that hold dates or timestamps look like.
+_TIME_NAMES = {"date": "(^|_)date$", "timestamp": "(timestamp|datetime)(?!.*_date$)"}
 # A leading zero marks a code, such as a line score, and not a number.
 _PLAIN_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?\z"
+_WORD = "[a-z0-9]+"
+_BEFORE_LEADING_DIGIT = "^(?=[0-9])"
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -31,8 +35,8 @@ def accepted(rows: DataFrame) -> DataFrame:
 
 def clean_name(name: str) -> str:
     """A header as a lower-case identifier: 'Temp (F)' gives 'temp_f' and '2B' gives 'col_2b'."""
-    cleaned = "_".join(re.findall("[a-z0-9]+", name.lower())) or "column"
-    return re.sub("^(?=[0-9])", "col_", cleaned)
+    cleaned = "_".join(re.findall(_WORD, name.lower())) or "column"
+    return re.sub(_BEFORE_LEADING_DIGIT, "col_", cleaned)
 
 
 def clean_names(names: Iterable[str]) -> list[str]:
@@ -44,6 +48,21 @@ def clean_names(names: Iterable[str]) -> list[str]:
     return list(taken)
 
 
+def clean_header(header: Column) -> Column:
+    """`clean_names` for headers that are data: arrays of text."""
+
+    def with_next(taken: Column, field: Column) -> Column:
+        words = F.array_join(F.regexp_extract_all(F.lower(field), F.lit(_WORD), 0), "_")
+        name = F.regexp_replace(F.nullif(words, F.lit("")), _BEFORE_LEADING_DIGIT, "col_")
+        options = F.transform(
+            F.sequence(F.lit(1), F.size(taken) + 1),
+            lambda n: F.concat_ws("_", F.coalesce(name, F.lit("column")), F.when(n > 1, n)),
+        )
+        return F.array_append(taken, F.array_except(options, taken)[0])
+
+    return F.aggregate(header, F.array().cast("array<string>"), with_next)
+
+
 def normalize_columns(table: DataFrame) -> DataFrame:
     """The table under clean, distinct column names."""
     return table.toDF(*clean_names(table.columns))
@@ -59,22 +78,20 @@ def fitting_types(text: Column) -> Column:
     )
 
 
-def column_type(name: str, fitting: int | None = None) -> str:
+def column_type(name: Column, fitting: Column) -> Column:
     """A text column's type: the first that fits its values, else the one that its name implies."""
-    for kind, bit in _TYPE_BITS.items():
-        if bit & (fitting or 0):
-            return kind
-    if re.search("(^|_)date$", name):
-        return "date"
-    return "timestamp" if re.search("timestamp|datetime", name) else "string"
+    by_values = (F.when(fitting.bitwiseAND(bit) > 0, kind) for kind, bit in _TYPE_BITS.items())
+    by_name = (F.when(name.rlike(pattern), kind) for kind, pattern in _TIME_NAMES.items())
+    return F.coalesce(*by_values, *by_name, F.lit("string"))
 
 
 def infer_types(table: DataFrame) -> dict[str, str]:
     """The type of each text column, judged on all its values in one pass."""
     if not table.columns:
         return {}
-    fitting = table.agg(*(fitting_types(table[name]) for name in table.columns)).first()
-    return {name: column_type(name, bits) for name, bits in zip(table.columns, fitting)}
+    fitting = F.array(*(fitting_types(table[name]) for name in table.columns))
+    types = table.agg(F.zip_with(F.lit(table.columns), fitting, column_type)).first()[0]
+    return dict(zip(table.columns, types))
 
 
 def convert(text: Column, kind: str) -> Column:
@@ -87,7 +104,7 @@ def convert(text: Column, kind: str) -> Column:
         case "timestamp":
             return loose_timestamp(text)
         case "int":
-            return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast(kind))
+            return F.when(F.rlike(text, F.lit(r"^-?[0-9]+\z")), text.try_cast(kind))
         case "array<string>":
             return F.from_json(text, kind)
         case _:
@@ -105,5 +122,7 @@ def coerce_timestamps(table: DataFrame) -> DataFrame:
 
 
 def _coerce_by_name(table: DataFrame, kind: str) -> DataFrame:
-    names = [name for name, held in table.dtypes if held == "string" and column_type(name) == kind]
-    return table.withColumns({name: convert(table[name], kind) for name in names})
+    texts = [name for name, held in table.dtypes if held == "string"]
+    return table.withColumns(
+        {name: convert(table[name], kind) for name in texts if re.search(_TIME_NAMES[kind], name)}
+    )

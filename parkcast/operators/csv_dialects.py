@@ -1,8 +1,6 @@
 """Detect each CSV file's delimiter, quote and date order from all of its lines."""
 
 import re
-from collections.abc import Sequence
-from dataclasses import replace
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +9,6 @@ from pyspark.sql import functions as F
 from parkcast.functions.delimited import Dialect, field_value
 from parkcast.functions.times import loose_date, loose_timestamp
 from parkcast.operators.columns import with_column_once
-from parkcast.operators.csv_tables import CsvTable
 from parkcast.operators.groups import lookup, top_per
 from parkcast.operators.profile import TABLE
 
@@ -74,7 +71,7 @@ def split_records(lines: DataFrame, dialects: DataFrame) -> DataFrame:
         )
         for dialect in DIALECTS
     )
-    known = lookup(lines, dialects, ["file_name"])
+    known = lines.join(dialects, "file_name")
     return with_column_once(known, "fields", F.coalesce(*options)).drop("line")
 
 
@@ -114,18 +111,14 @@ def detect_date_orders(records: DataFrame) -> DataFrame:
     )
 
 
-def with_time_types(tables: Sequence[CsvTable], orders: DataFrame) -> list[CsvTable]:
-    """The tables with the type date or timestamp for each column that was found to hold such."""
-    dated = _time_columns(orders).collect()
-    found = {tuple(row[:3]): "timestamp" if row.clock else "date" for row in dated}
-
-    def retyped(table: CsvTable) -> dict[str, str]:
-        return {
-            name: found.get((table.schema_name, table.table_name, index), kind)
-            for index, (name, kind) in enumerate(table.types.items())
-        }
-
-    return [replace(table, types=retyped(table)) for table in tables]
+def with_time_types(columns: DataFrame, orders: DataFrame) -> DataFrame:
+    """Described columns with the type date or timestamp for each that was found to hold such."""
+    found = F.when(F.col("clock"), "timestamp").when(F.col("dated"), "date")
+    return (
+        columns.join(_time_columns(orders), [*TABLE, "index"], "left")
+        .withColumn("data_type", F.coalesce(found, "data_type"))
+        .select(columns.columns)
+    )
 
 
 def with_year_first_dates(records: DataFrame, orders: DataFrame) -> DataFrame:

@@ -1,15 +1,13 @@
 """Many CSV tables of unknown schema, held as lines and worked on together.
 
 *Records* are lines split into an array of `fields`; a file's first record is its header. One pass
-over them types every column of every table. Only that catalog, a name and a type per column, is
-collected.
+over them names and types every column of every table. That description, `columns`, is a DataFrame
+too, so profiling takes the same few passes however many tables there are.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,15 +18,16 @@ from parkcast.functions.rounding import half_even
 from parkcast.operators import profile
 from parkcast.operators.baselines import ALL_MONTHS, overall_and_monthly
 from parkcast.operators.columns import (
-    clean_names,
+    clean_header,
     column_type,
     convert,
     fitting_types,
     with_column_once,
 )
-from parkcast.operators.profile import ROLE_COLUMNS, TABLE
-from parkcast.operators.roles import humidity_column, role_columns
-from parkcast.schemas import ddl
+from parkcast.operators.groups import ordered_list
+from parkcast.operators.profile import TABLE
+from parkcast.operators.roles import HUMIDITY_NAMES, ROLE_NAMES, match_rank
+from parkcast.session import checkpoint
 
 NUMBER_TYPES = ("bigint", "double")
 TIME_TYPES = ("date", "timestamp")
@@ -43,36 +42,22 @@ class CsvTable:
     table_name: str
     types: Mapping[str, str]
 
-    def index_of(self, column: str | None, types: Sequence[str]) -> int | None:
-        """The place of a column among the fields, if it has one of the types."""
-        return list(self.types).index(column) if self.types.get(column) in types else None
-
 
 def split_records(lines: DataFrame) -> DataFrame:
     """Comma-separated lines as records."""
     return with_column_once(lines, "fields", CSV.fields(F.col("line"))).drop("line")
 
 
-def describe(records: DataFrame) -> list[CsvTable]:
-    """Every table's columns, each typed on all its values."""
-    field, is_data = F.col("field"), F.expr(_IS_DATA)
-    columns = (
-        records.select(*TABLE, "line_no", F.posexplode("fields").alias("index", "field"))
-        # As a key and not an aggregate, the header's text keeps the pass over all fields unsorted.
-        .groupBy(*TABLE, "index", F.when(~is_data, field).alias("header"))
-        .agg(fitting_types(F.when(is_data, field_value(field))).alias("fitting"))
-        .groupBy(*TABLE, "index")
-        .agg(F.max("header").alias("header"), F.max("fitting").alias("fitting"))
-        .where("header IS NOT NULL")
-        .collect()
-    )
-    tables = []
-    for name, group in groupby(sorted(columns), key=lambda column: column[:2]):
-        found = list(group)
-        names = clean_names(column.header for column in found)
-        types = {name: column_type(name, column.fitting) for name, column in zip(names, found)}
-        tables.append(CsvTable(*name, types))
-    return tables
+def describe(records: DataFrame) -> DataFrame:
+    """Every table's columns: `index`, `column_name` and the `data_type` that all values fit."""
+    return checkpoint(_columns(records))
+
+
+def table_schemas(columns: DataFrame) -> list[CsvTable]:
+    """The schema of each described table, as creating it needs."""
+    typed = ordered_list("index", F.struct("column_name", "data_type"))
+    tables = columns.groupBy(TABLE).agg(typed).collect()
+    return [CsvTable(*name, dict(types)) for *name, types in tables]
 
 
 def table_key(schema_name: Column, table_name: Column) -> Column:
@@ -90,37 +75,16 @@ def typed_rows(records: DataFrame, table: CsvTable) -> DataFrame:
     return records.where(own).where(_IS_DATA).select(*values)
 
 
-def column_counts(rows: DataFrame, table: CsvTable) -> DataFrame:
-    """One row per column of a loaded table, with its type and counts of rows and values."""
-    columns = (
-        F.struct(
-            F.lit(table.schema_name).alias("schema_name"),
-            F.lit(table.table_name).alias("table_name"),
-            F.lit(position).alias("position"),
-            F.lit(name).alias("column_name"),
-            F.lit(kind).alias("data_type"),
-            F.count("*").alias("row_count"),
-            F.count(rows[name]).alias("non_null_count"),
-        )
-        for position, (name, kind) in enumerate(table.types.items(), start=1)
+def column_counts(rows: DataFrame) -> DataFrame:
+    """For each column `index` of a loaded table, its `row_count` and `non_null_count`."""
+    values = F.array(*map(F.count, rows.columns)).alias("values")
+    return rows.agg(F.count("*").alias("row_count"), values).select(
+        "row_count", F.posexplode_outer("values").alias("index", "non_null_count")
     )
-    return rows.agg(F.array(*columns).alias("columns")).select(F.inline_outer("columns"))
 
 
-def named_values(
-    records: DataFrame, tables: Sequence[CsvTable], types: Sequence[str] | None = None
-) -> DataFrame:
-    """Each data field as `raw_text`, with its `column_name` and `data_type`, for the `types`."""
-    columns = _catalog(
-        records,
-        {"index": "int", "column_name": "string", "data_type": "string"},
-        (
-            (table, (index, name, kind))
-            for table in tables
-            for index, (name, kind) in enumerate(table.types.items())
-            if types is None or kind in types
-        ),
-    )
+def named_values(records: DataFrame, columns: DataFrame) -> DataFrame:
+    """Each data field of the given columns as `raw_text`, with its column's name and type."""
     return (
         records.where(_IS_DATA)
         .join(columns, TABLE)
@@ -130,99 +94,100 @@ def named_values(
 
 
 def time_values(
-    records: DataFrame, tables: Sequence[CsvTable], types: Sequence[str] = TIME_TYPES
+    records: DataFrame, columns: DataFrame, types: Sequence[str] = TIME_TYPES
 ) -> DataFrame:
     """Every value of every date or timestamp column, converted, beside its text."""
-    values = {
-        f"{kind}_value": F.when(F.col("data_type") == kind, convert(F.col("raw_text"), kind))
-        for kind in types
-    }
-    return named_values(records, tables, types).withColumns(values).drop("data_type")
+    data_type, text = F.col("data_type"), F.col("raw_text")
+    values = {f"{kind}_value": F.when(data_type == kind, convert(text, kind)) for kind in types}
+    named = named_values(records, columns.where(data_type.isin(*types)))
+    return named.withColumns(values).drop("data_type")
 
 
 def inventory(lines: DataFrame) -> DataFrame:
     """Each table's `row_count` and role columns. Only the headers are split."""
-    tables = describe(split_records(lines.where(f"NOT {_IS_DATA}")))
-    if not tables:
+    if lines.isEmpty():
         raise InputError("There are no tables")
-    roles = _catalog(
-        lines,
-        dict.fromkeys(ROLE_COLUMNS, "string"),
-        ((table, role_columns(table.types).values()) for table in tables),
-    )
+    roles = _roles(_columns(split_records(lines.where(f"NOT {_IS_DATA}"))))
+    names = (F.col(f"{role}.column_name").alias(f"{role}_column") for role in ROLE_NAMES)
     counts = lines.groupBy(TABLE).agg(F.count_if(F.expr(_IS_DATA)).alias("row_count"))
-    return counts.join(roles, TABLE)
+    return counts.join(roles.select(*TABLE, *names), TABLE)
 
 
-def summaries(records: DataFrame, tables: Sequence[CsvTable]) -> DataFrame:
+def summaries(records: DataFrame, columns: DataFrame) -> DataFrame:
     """`profile.summary` of every table, also of one without rows."""
-    places = _role_places(records, tables)
-    figures = profile.summary(_role_values(records, places), TABLE)
-    precip_days = F.when(F.isnotnull("precipitation_at"), F.zeroifnull("precip_days"))
+    roles = _roles(columns)
+    figures = profile.summary(_role_values(records, roles), TABLE)
+    precip_days = F.when(_holds("precipitation", *NUMBER_TYPES), F.zeroifnull("precip_days"))
     return (
-        places.join(figures, TABLE, "left")
+        roles.join(figures, TABLE, "left")
         .withColumns({"record_count": F.zeroifnull("record_count"), "precip_days": precip_days})
         .select(figures.columns)
     )
 
 
-def humidity_baselines(records: DataFrame, tables: Sequence[CsvTable]) -> DataFrame:
+def humidity_baselines(records: DataFrame, columns: DataFrame) -> DataFrame:
     """Every table's overall and monthly row count and mean humidity."""
-    places = _role_places(records, tables)
+    roles = _roles(columns)
     figures = [
         F.count("*").alias("record_count"),
         half_even(exact_mean(F.col("humidity"))).alias("humidity"),
     ]
-    baselines = overall_and_monthly(_role_values(records, places), figures, TABLE)
+    baselines = overall_and_monthly(_role_values(records, roles), figures, TABLE)
     return (
-        places.join(baselines, TABLE, "left")
+        roles.select(*TABLE, F.col("humidity.column_name").alias("humidity_column"))
+        .join(baselines, TABLE, "left")
         .fillna({"month_number": ALL_MONTHS, "record_count": 0})
         .select(*TABLE, "month_number", "humidity_column", "record_count", "humidity")
     )
 
 
-_MEASURE_ROLES = ("temperature", "wind", "precipitation", "humidity")
+def _columns(records: DataFrame) -> DataFrame:
+    field, is_data = F.col("field"), F.expr(_IS_DATA)
+    names = F.posexplode(clean_header(F.col("found.header"))).alias("index", "column_name")
+    data_type = column_type(F.col("column_name"), F.get("found.fitting", "index"))
+    return (
+        records.select(*TABLE, "line_no", F.posexplode("fields").alias("index", "field"))
+        # As a key and not an aggregate, the header's text keeps the pass over all fields unsorted.
+        .groupBy(*TABLE, "index", F.when(~is_data, field).alias("header"))
+        .agg(fitting_types(F.when(is_data, field_value(field))).alias("fitting"))
+        .groupBy(*TABLE, "index")
+        .agg(F.max("header").alias("header"), F.max("fitting").alias("fitting"))
+        .where("header IS NOT NULL")
+        .groupBy(TABLE)
+        .agg(ordered_list("index", F.struct("header", "fitting")).alias("found"))
+        .select("*", names)
+        .select(*TABLE, "index", "column_name", data_type.alias("data_type"))
+    )
 
 
-def _role_places(records: DataFrame, tables: Sequence[CsvTable]) -> DataFrame:
-    """Per table, where among the fields each role lies, if a column of a fitting type has it."""
+def _roles(columns: DataFrame) -> DataFrame:
+    """Per table and role, the `index`, name and type of the column that has it, or null."""
+    ranks = {role: match_rank(F.col("column_name"), names) for role, names in ROLE_NAMES.items()}
+    ranks["humidity"] = match_rank(F.col("column_name"), HUMIDITY_NAMES, partly=False)
 
-    def places(table: CsvTable) -> list:
-        found = {**role_columns(table.types), "humidity": humidity_column(table.types)}
-        return [
-            found["humidity"],
-            *(table.index_of(found["date"], [kind]) for kind in TIME_TYPES),
-            *(table.index_of(found[role], NUMBER_TYPES) for role in _MEASURE_ROLES),
-        ]
+    def best(rank: Column) -> Column:
+        return F.min(F.when(rank.isNotNull(), F.struct(rank, "index", "column_name", "data_type")))
 
-    indexes = {f"{role}_at": "int" for role in (*TIME_TYPES, *_MEASURE_ROLES)}
-    rows = ((table, places(table)) for table in tables)
-    return _catalog(records, {"humidity_column": "string", **indexes}, rows)
+    return columns.groupBy(TABLE).agg(*(best(rank).alias(role) for role, rank in ranks.items()))
 
 
-def _role_values(records: DataFrame, places: DataFrame) -> DataFrame:
+def _role_values(records: DataFrame, roles: DataFrame) -> DataFrame:
     """Role values of all tables at once. Measures stay text, which adds up exactly."""
-    days = (convert(_value(f"{kind}_at"), kind).cast("date") for kind in TIME_TYPES)
-    return (
-        records.where(_IS_DATA)
-        .join(places, TABLE)
-        .select(
-            *TABLE,
-            F.coalesce(*days).alias("date"),
-            *(_value(f"{role}_at").alias(role) for role in _MEASURE_ROLES),
-        )
+    days = (
+        F.when(_holds("date", kind), convert(_value("date.index"), kind).cast("date"))
+        for kind in TIME_TYPES
     )
+    measures = (
+        F.when(_holds(role, *NUMBER_TYPES), _value(f"{role}.index")).alias(role)
+        for role in ("temperature", "wind", "precipitation", "humidity")
+    )
+    located = records.where(_IS_DATA).join(roles, TABLE)
+    return located.select(*TABLE, F.coalesce(*days).alias("date"), *measures)
 
 
-def _value(index: int | str) -> Column:
-    return field_value(F.get("fields", index))
+def _holds(role: str, *types: str) -> Column:
+    return F.col(f"{role}.data_type").isin(*types)
 
 
-def _catalog(
-    beside: DataFrame, columns: Mapping[str, str], rows: Iterable[tuple[CsvTable, Iterable]]
-) -> DataFrame:
-    """Facts about tables as a DataFrame. Arrow tells Spark its size, so a join can broadcast it."""
-    columns = {**dict.fromkeys(TABLE, "string"), **columns}
-    flat = [(table.schema_name, table.table_name, *facts) for table, facts in rows]
-    arrays = {name: [row[index] for row in flat] for index, name in enumerate(columns)}
-    return beside.sparkSession.createDataFrame(pa.table(arrays), ddl(columns))
+def _value(index: int | str) -> Column:
+    return field_value(F.get("fields", index))

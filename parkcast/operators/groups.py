@@ -41,7 +41,8 @@ def evenly(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     spark = rows.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+    # In their given order, Spark would drop the keys' shuffle as a repeat of an aggregate's.
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *reversed(keys))
 
 
 def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:

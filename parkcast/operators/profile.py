@@ -68,13 +68,16 @@ def best_table(tables: NamedTables) -> tuple[str, str]:
 
 def summary(values: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Row count, date range, mean temperature and wind, and the rows with precipitation."""
+    wet = F.lit(None).cast("bigint")
+    if "precipitation" in values.columns:
+        wet = F.count_if(F.col("precipitation").cast("double") > 0)
     return values.groupBy(*keys).agg(
         F.count("*").alias("record_count"),
         F.min("date").alias("date_min"),
         F.max("date").alias("date_max"),
         half_even(exact_mean(F.col("temperature"))).alias("avg_temp"),
         half_even(exact_mean(F.col("wind"))).alias("avg_wind_speed"),
-        F.sum((F.col("precipitation").cast("double") > 0).cast("int")).alias("precip_days"),
+        wet.alias("precip_days"),
     )
 
 

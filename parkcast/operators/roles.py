@@ -53,6 +53,14 @@ def humidity_column(columns: Iterable[str]) -> str | None:
     return _best_match(list(columns), HUMIDITY_NAMES, partly=False)
 
 
+def match_rank(column_name: Column, names: Sequence[str], partly: bool = True) -> Column:
+    """The same choice for cleaned names that are data: the lowest rank wins; null is no match."""
+    tests = [column_name == name for name in names]
+    if partly:
+        tests += [column_name.contains(name) for name in names]
+    return F.nullifzero(F.array_position(F.array(*tests), True))
+
+
 def number_in(table: DataFrame, name: str | None) -> Column:
     """The column if the table has it and it is numeric, else null."""
     usable = name and isinstance(table.schema[name].dataType, NumericType)
@@ -62,21 +70,19 @@ def number_in(table: DataFrame, name: str | None) -> Column:
 def role_values(table: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The keys and one column per role, null where the table has none of a fitting type.
 
-    Missing precipitation is 0 in a table that records any, and null only in one that doesn't.
+    Precipitation is left out in that case, since a null there would be counted as a dry day.
     """
     found = role_columns(table.columns)
     kinds = {role: table.schema[name].dataType for role, name in found.items() if name}
     dated = isinstance(kinds.get("date"), DateType | TimestampNTZType | TimestampType)
-    rain = number_in(table, found["precipitation"])
+    values = {
+        "date": (table[found["date"]] if dated else F.lit(None)).cast("date"),
+        "temperature": number_in(table, found["temperature"]),
+        "wind": number_in(table, found["wind"]),
+    }
     if isinstance(kinds.get("precipitation"), NumericType):
-        rain = F.zeroifnull(rain)
-    return table.select(
-        *keys,
-        (table[found["date"]] if dated else F.lit(None)).cast("date").alias("date"),
-        number_in(table, found["temperature"]).alias("temperature"),
-        number_in(table, found["wind"]).alias("wind"),
-        rain.alias("precipitation"),
-    )
+        values["precipitation"] = table[found["precipitation"]]
+    return table.select(*keys, *(value.alias(role) for role, value in values.items()))
 
 
 def _best_match(columns: Sequence[str], names: Sequence[str], partly: bool) -> str | None:

@@ -86,6 +86,6 @@ def weather_days(weather: DataFrame, temperature: str = MEAN_TEMPERATURE) -> Dat
 
     The table repeats a day's row for each scheduled game, so a doubleheader has two copies.
     """
-    measures = [F.max(name).alias(name) for name in weather.columns if name in WEATHER_MEASURES]
-    days = weather.groupBy(PARK_DAY).agg(F.count("*").alias("copies"), *measures)
-    return with_conditions(days, temperature)
+    measures = [name for name in weather.columns if name in WEATHER_MEASURES]
+    days = weather.groupBy(PARK_DAY).agg(F.count("*"), *map(F.max, measures))
+    return with_conditions(days.toDF(*PARK_DAY, "copies", *measures), temperature)

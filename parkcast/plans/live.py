@@ -140,10 +140,11 @@ def weather_refresh_publish(
 def temperature_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how far each refresh's temperature lies from the park's average for the month."""
     inputs = Inputs(spark, data_dir)
-    refreshes, readings = inputs.read("forecast_refreshes"), readings_of(inputs.observations())
-    context = current.with_latest_reading(refreshes, inputs.parks(), readings, ["temperature_c"])
+    refreshes = inputs.read("forecast_refreshes")
+    readings = stations.in_us_units(readings_of(inputs.observations()))
+    context = current.with_latest_reading(refreshes, inputs.parks(), readings, ["temperature_f"])
     compared = comparisons.with_month_baseline(
-        stations.in_us_units(context.where("timezone IS NOT NULL")),
+        context.where("timezone IS NOT NULL"),
         F.coalesce("observed_at", "fetched_at"),
         weather_baselines(inputs.weather()).select("site_id", "month_number", "temperature"),
         "baseline",

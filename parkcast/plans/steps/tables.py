@@ -21,7 +21,7 @@ def csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     records = stage_records(Workspace(spark, out_dir), csv_tables.split_records(lines))
     typed = {
         (table.schema_name, table.table_name): csv_tables.typed_rows(records, table)
-        for table in csv_tables.describe(records)
+        for table in csv_tables.table_schemas(csv_tables.describe(records))
     }
     return profile.for_each(typed, profile.as_json)
 

@@ -1,12 +1,10 @@
 """Load files into named tables that SQL users can query."""
 
-from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkcast.errors import InputError
 from parkcast.functions.times import month_name
 from parkcast.operators import csv_dialects, csv_tables, profile
 from parkcast.operators.csv_tables import CsvTable
@@ -31,20 +29,18 @@ def load_raw_tables(inputs: Inputs, workspace: Workspace) -> dict[str, DataFrame
     return dict(zip(sources, run_together(workspace.spark, loads)))
 
 
-def load_csv_tables(
-    workspace: Workspace, records: DataFrame, tables: Sequence[CsvTable]
-) -> DataFrame:
-    """Replace each table with its typed records, and count the values of its stored columns."""
-    if not tables:
-        raise InputError("There are no tables")
+def load_csv_tables(workspace: Workspace, records: DataFrame, columns: DataFrame) -> DataFrame:
+    """Replace each described table with its typed records, and count its stored values."""
 
-    def load(table: CsvTable) -> DataFrame:
-        rows = csv_tables.typed_rows(records, table)
-        stored = catalog.replace_table(workspace, table.schema_name, table.table_name, rows)
-        return csv_tables.column_counts(stored, table)
+    def load(table: CsvTable) -> tuple[tuple[str, str], DataFrame]:
+        name = (table.schema_name, table.table_name)
+        return name, catalog.replace_table(workspace, *name, csv_tables.typed_rows(records, table))
 
-    counts = run_together(workspace.spark, (partial(load, table) for table in tables))
-    return reduce(DataFrame.unionByName, counts)
+    loads = (partial(load, table) for table in csv_tables.table_schemas(columns))
+    counts = profile.for_each(dict(run_together(workspace.spark, loads)), csv_tables.column_counts)
+    return columns.join(counts, [*TABLE, "index"]).selectExpr(
+        *TABLE, "index + 1 AS position", "column_name", "data_type", "row_count", "non_null_count"
+    )
 
 
 def stage_records(workspace: Workspace, records: DataFrame) -> DataFrame:
@@ -111,16 +107,16 @@ def csv_dialect_detection(
     """
     workspace = Workspace(spark, out_dir)
     lines = Inputs(spark, data_dir).csv_lines()
-    records = csv_dialects.split_records(lines, csv_dialects.detect_dialects(lines))
-    records = stage_records(workspace, records)
+    dialects = checkpoint(csv_dialects.detect_dialects(lines))
+    records = stage_records(workspace, csv_dialects.split_records(lines, dialects))
     orders = checkpoint(csv_dialects.detect_date_orders(records))
-    tables = csv_dialects.with_time_types(csv_tables.describe(records), orders)
-    columns = load_csv_tables(
-        workspace, csv_dialects.with_year_first_dates(records, orders), tables
+    columns = csv_dialects.with_time_types(csv_tables.describe(records), orders)
+    loaded = load_csv_tables(
+        workspace, csv_dialects.with_year_first_dates(records, orders), columns
     )
     return (
         orders.withColumn("position", F.col("index") + 1)
-        .join(columns, [*TABLE, "position"])
+        .join(loaded, [*TABLE, "position"])
         .select(
             *TABLE,
             "file_name",

@@ -1,10 +1,9 @@
 """Build small inputs and compare results. All parks, teams and bodies here are made up."""
 
-import io
 import json
 import math
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
@@ -114,9 +113,7 @@ def evaluate(spark: SparkSession, function, kinds: str, cases: Iterable) -> list
 
 
 def physical_plan(result: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain()
-    return text.getvalue()
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def published(out_dir: str, name: str, part: str = "rows") -> list[dict]:

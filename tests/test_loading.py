@@ -9,7 +9,8 @@ import pytest
 
 from parkcast.cli import main
 from parkcast.errors import InputError
-from parkcast.operators import columns
+from parkcast.operators import columns, csv_tables
+from parkcast.operators.roles import role_columns
 from parkcast.operators.weather import enrich
 from parkcast.plans import baselines, history, profiles, warehouse
 from parkcast.plans.steps import games as game_steps
@@ -19,7 +20,7 @@ from parkcast.sinks.workspace import Workspace
 from parkcast.sources.inputs import Inputs
 from parkcast.sources.text_files import read_csv, read_lines
 from tests import support
-from tests.support import csv_file, frame, published, rows_of, settings, write_tables
+from tests.support import csv_file, evaluate, frame, published, rows_of, settings, write_tables
 
 
 def write(path, *lines):
@@ -34,10 +35,27 @@ def test_declared_schemas_are_those_of_the_files(spark, sample_dir, name):
     assert inputs.read(name).dtypes == inputs.read(name, as_stored=True).dtypes
 
 
-def test_clean_names():
+def test_schemas_and_header_lines_get_the_same_clean_names(spark):
     headers = ["Game Date", "2B", "%%", "", "Temp (F)", "temp_f", "a", "A", "a_2", " Entrée "]
     expected = "game_date col_2b column column_2 temp_f temp_f_2 a a_2 a_2_2 entr_e"
     assert columns.clean_names(headers) == expected.split()
+    assert evaluate(spark, columns.clean_header, "array<string>", [headers]) == [expected.split()]
+
+
+@pytest.mark.parametrize(
+    "names, expected",
+    [
+        (["soil_temperature", "temp", "avg_temp"], "avg_temp"),
+        (["soil_temperature", "temp"], "temp"),
+        (["attempts", "air_temperature", "soil_temperature"], "air_temperature"),
+        (["attempts", "temp_f"], "attempts"),
+        (["heat"], None),
+    ],
+)
+def test_schemas_and_header_lines_get_the_same_roles(spark, names, expected):
+    lines = support.input_frame(spark, "csv_lines", csv_file("raw", "any", ",".join(names)))
+    assert role_columns(names)["temperature"] == expected
+    assert rows_of(csv_tables.inventory(lines), "temperature_column") == [(expected,)]
 
 
 def test_only_text_columns_with_a_time_name_are_coerced(spark):
