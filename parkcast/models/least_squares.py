@@ -10,6 +10,8 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parkcast.operators.columns import all_known
+
 # A feature is redundant if the others leave less than this share of its size unexplained.
 _REDUNDANT = 1e-12
 
@@ -22,7 +24,7 @@ def fit(rows: DataFrame, keys: Sequence[str], features: Mapping[str, str], label
     """
     columns = [*features.values(), label]
     last = len(features)
-    complete = ~F.array_contains(F.array(*map(F.isnull, columns)), True)
+    complete = all_known(columns)
     values = [F.when(complete, F.col(name)) for name in columns]
     moments = rows.groupBy(*keys).agg(
         F.count_if(complete).alias("cases"),

@@ -2,7 +2,9 @@
 
 import re
 from collections.abc import Iterable
+from functools import reduce
 from itertools import chain, count
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +30,19 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
+def all_known(names: Iterable[str]) -> Column:
+    """Whether none of the columns is null, in a form that reaches a Parquet scan."""
+    return reduce(and_, map(F.isnotnull, names))
+
+
+def with_problem(rows: DataFrame, condition: Column, problem: str) -> DataFrame:
+    """Give a `problem` to the rows that meet the condition and have none yet."""
+    found = F.when(condition, problem)
+    return rows.withColumn(
+        "problem", F.coalesce("problem", found) if "problem" in rows.columns else found
+    )
+
+
 def accepted(rows: DataFrame) -> DataFrame:
     """The rows that have no `problem`."""
     return rows.where("problem IS NULL").drop("problem")
@@ -70,7 +85,8 @@ def normalize_columns(table: DataFrame) -> DataFrame:
 
 def fitting_types(text: Column) -> Column:
     """An aggregate for `column_type`: which types fit all non-null values; null without any."""
-    is_integer = text.try_cast("bigint").isNotNull().cast("int")
+    # A cast that fails costs an exception, so fractions don't get that far.
+    is_integer = (~text.contains(".") & text.try_cast("bigint").isNotNull()).cast("int")
     return F.bit_and(
         F.when(text.rlike(_PLAIN_NUMBER), _TYPE_BITS["double"] + is_integer * _TYPE_BITS["bigint"])
         .when(text.rlike(r"(?i)^(true|false)\z"), _TYPE_BITS["boolean"])

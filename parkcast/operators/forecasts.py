@@ -123,10 +123,12 @@ def daily_forecasts(refreshes: DataFrame, parks: DataFrame) -> DataFrame:
         "dates",
         F.transform("days", lambda day: _start_date(day, zone)),
     )
-    period = F.try_element_at("days", F.array_position("dates", F.col("date")).cast("int"))
+    first = F.try_element_at("days", F.array_position("dates", F.col("date")).cast("int"))
+    period = F.col("period")
     return (
         dated.withColumn("date", F.explode(F.array_distinct("dates")))
         .where("date IS NOT NULL")
+        .withColumn("period", first)
         .select(
             *_REFRESH,
             "date",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parkcast.functions import outcomes
+from parkcast.operators.columns import all_known, with_problem
 from parkcast.operators.groups import lookup, repeat_rows, top_per
 from parkcast.operators.weather import MEAN_TEMPERATURE, PARK_DAY, weather_days, with_conditions
 
@@ -27,9 +28,7 @@ def with_totals(games: DataFrame) -> DataFrame:
 
 def flag_keyless(games: DataFrame) -> DataFrame:
     """Give a `problem` to games that lack part of the `GAME_KEY` and have none yet."""
-    keyless = F.when(F.array_contains(F.array(*map(F.isnull, GAME_KEY)), True), "incomplete key")
-    earlier = F.col("problem") if "problem" in games.columns else F.lit(None)
-    return games.withColumn("problem", F.coalesce(earlier, keyless))
+    return with_problem(games, ~all_known(GAME_KEY), "incomplete key")
 
 
 def game_weather_pairs(games: DataFrame, weather: DataFrame) -> DataFrame:

@@ -27,9 +27,9 @@ _BITS_PER_LEVEL = 2
 
 
 def levels_for(days: int, limit: int) -> int:
-    """How many levels leave about `limit` days in each finest cell, given the days searched."""
+    """How many levels leave a few times `limit` days in a finest cell, given the days searched."""
     children = 2 ** (_BITS_PER_LEVEL * len(_AXES))
-    return 1 + math.ceil(math.log(max(days / limit, 1), children))
+    return math.ceil(math.log(max(days / limit, 2), children))
 
 
 def nearest(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from parkcast.functions import outcomes
 from parkcast.functions.rounding import half_even
+from parkcast.operators.columns import all_known, with_problem
 from parkcast.operators.games import game_weather_pairs, with_totals
 from parkcast.operators.groups import evenly, lookup, repeat_rows, top_per
 from parkcast.operators.tolerance import (
@@ -38,15 +39,12 @@ WIDENING = [Tolerance(5 + 2 * step, 5 + step, 22 + 11 * step) for step in range(
 
 def is_complete() -> Column:
     """Whether a target has all three forecast values. Zero is a value."""
-    high, speed, bearing = map(F.isnotnull, FORECAST)
-    return high & speed & bearing
+    return all_known(FORECAST)
 
 
 def flag_incomplete(targets: DataFrame) -> DataFrame:
     """Give a `problem` to targets that can't be looked up and have none yet."""
-    earlier = F.col("problem") if "problem" in targets.columns else F.lit(None)
-    incomplete = F.when(~is_complete(), "incomplete forecast")
-    return targets.withColumn("problem", F.coalesce(earlier, incomplete))
+    return with_problem(targets, ~is_complete(), "incomplete forecast")
 
 
 def questions(targets: DataFrame) -> DataFrame:
@@ -161,9 +159,8 @@ def with_run_spread(
 
     The quartiles come from a histogram of run totals, so no task holds a question's games.
     """
-    scores = with_totals(games).dropna(subset="total_runs").groupBy(*PARK_DAY, "total_runs").count()
     histogram = (
-        join_within(questions(targets), scores.join(weather_days(weather), PARK_DAY), tolerance)
+        join_within(questions(targets), _daily_scores(games, weather), tolerance)
         .groupBy(*QUESTION, "total_runs")
         .agg(F.sum("count").alias("count"))
     )
@@ -244,9 +241,7 @@ def backtest(
     in the same calendar month. Only games that have both are scored. Games of one day share their
     predictions, so these are made per day.
     """
-    scores = with_totals(games).dropna(subset="total_runs").groupBy(*PARK_DAY, "total_runs").count()
-    scores = scores.join(weather_days(weather).dropna(subset=CONDITIONS), PARK_DAY)
-    scores = checkpoint(scores.select(*PARK_DAY, *CONDITIONS, "total_runs", "count"))
+    scores = checkpoint(_daily_scores(games, weather))
     runs, count = F.col("total_runs"), F.col("count")
 
     as_forecasts = scores.select("site_id", *CONDITIONS, "date").distinct().toDF(*QUESTION, "day")
@@ -278,6 +273,13 @@ def backtest(
     )
 
 
+def _daily_scores(games: DataFrame, weather: DataFrame) -> DataFrame:
+    """For park days with full conditions, the `count` of games with each number of `total_runs`."""
+    scores = with_totals(games).groupBy(*PARK_DAY, "total_runs").count()
+    days = weather_days(weather).select(*PARK_DAY, *CONDITIONS)
+    return scores.join(days, PARK_DAY).dropna()
+
+
 def _first_sufficient_step(
     asked: DataFrame, days: DataFrame, steps: Sequence[Tolerance], enough: int
 ) -> DataFrame:

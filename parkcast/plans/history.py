@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from parkcast.functions.times import padded_date
 from parkcast.operators import archive, merges
 from parkcast.operators.baselines import ALL_MONTHS, PARK_MONTH
-from parkcast.operators.columns import accepted
+from parkcast.operators.columns import all_known
 from parkcast.operators.games import GAME_KEY, flag_keyless, with_totals
 from parkcast.operators.weather import enrich
 from parkcast.plans.baselines import publish_game_baselines, publish_weather_baselines
@@ -167,9 +167,9 @@ def games_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     def stored_games() -> DataFrame:
         if table.exists():
             return table.read()
-        loaded = flag_keyless(inputs.games())
-        workspace.screened("loaded_games").replace(loaded.where("problem IS NOT NULL"))
-        return accepted(loaded)
+        loaded, has_key = inputs.games(), all_known(GAME_KEY)
+        workspace.screened("loaded_games").replace(flag_keyless(loaded.where(~has_key)))
+        return loaded.where(has_key)
 
     def incoming_games() -> DataFrame:
         logged = flag_keyless(parse_games(inputs.log_lines(), inputs.parks()))

@@ -28,7 +28,8 @@ def publish_live(inputs: Inputs, workspace: Workspace) -> dict[str, DataFrame]:
 
     Both kinds change in one commit. A park that has no newer good refresh keeps what it had.
     """
-    succeeded = workspace.screened("refreshes").replace(refresh_conditions(inputs))
+    screen = workspace.screened("refreshes")
+    succeeded = screen.read() if screen.is_done() else screen.replace(refresh_conditions(inputs))
     newest = latest_per(succeeded, ["site_id"], ["fetched_at", "refresh_id"])
     today = newest.select("refresh_id", "site_id", "fetched_at", *LOCATION, "today.*")
     parts = {

@@ -83,6 +83,10 @@ class StoredTable:
         """Whether any write has been committed."""
         return bool(self.versions())
 
+    def is_done(self) -> bool:
+        """Whether the write under this table's tag has been committed."""
+        return any(map(self._is_own, self.versions()[:1]))
+
     def read(self, part: str | None = None) -> DataFrame:
         """The table's current rows, or those of one named part."""
         return self._read(self.versions(), part) if part else self._rows(self.versions())
@@ -108,7 +112,7 @@ class StoredTable:
         if live and self._is_own(live[0]):
             return live[0]
         number = live[0].number + 1 if live else 1
-        return self._commit(number, 1, self.tag, write, [] if replaces else live)
+        return self._commit(number, 1, self.tag or "untagged", write, [] if replaces else live)
 
     def _merge_full_runs(self, condense: Callable[[DataFrame], DataFrame]) -> None:
         while len(live := self.versions()) >= MERGE_RUN:

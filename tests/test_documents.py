@@ -266,6 +266,7 @@ def test_dashboard_resumes_after_a_stop(spark, awkward_dir, out_dir, monkeypatch
         dashboard.dashboard_refresh(spark, awkward_dir, out_dir)
     finished = set(Path(out_dir).rglob("_COMMITTED"))
 
+    monkeypatch.setattr(live, "refresh_conditions", stop)
     page = dashboard.dashboard_refresh(spark, awkward_dir, out_dir)
     [added] = set(Path(out_dir).rglob("_COMMITTED")) - finished
     assert added.parts[-3] == "park_similarity"
