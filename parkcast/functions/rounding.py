@@ -26,9 +26,8 @@ def half_even(value: Column, places: int = 2) -> Column:
 def half_away(value: Column, places: int = 1) -> Column:
     """Round the exact binary value, ties away from zero: 0.25 gives 0.3 and 0.15 gives 0.1."""
     scale = 10.0**places
-    return _nearest(
-        value, scale, lean=F.coalesce(F.nullifzero(_scaling_error(value, scale)), value)
-    )
+    error = _scaling_error(value, scale)
+    return _nearest(value, scale, lean=F.coalesce(F.nullifzero(error), value))
 
 
 def scaled_half_away(value: Column, places: int = 2) -> Column:

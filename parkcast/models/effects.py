@@ -70,9 +70,8 @@ def with_prediction(
 
 
 def _solve_with_mllib(cells: DataFrame, penalty: float, precision: float) -> DataFrame:
-    encoder = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=2**31 - 1
-    ).fit(cells)
+    one_hot = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=2**31 - 1)
+    encoder = one_hot.fit(cells)
     terms = encoder.vocabulary
     # The penalty enters as one extra case per level that asks for no effect. `regParam` would be
     # rescaled by the label's spread, and differently by each solver.

@@ -136,9 +136,7 @@ def request_spans(schedule: DataFrame) -> DataFrame:
 def schedule_weather(schedule: DataFrame, days: DataFrame) -> DataFrame:
     """Each dated schedule row with the measures of its day in `current_days`, or a `problem`."""
     measures = [name for name in days.columns if name not in (*PARK_DAY, "response_id", "entries")]
-    days = days.select(
-        "site_id", days["date"].cast("string").alias("iso_date"), "entries", *measures
-    )
+    days = days.selectExpr("site_id", "string(date) AS iso_date", "entries", *measures)
     return lookup(scheduled_dates(schedule), days, ["site_id", "iso_date"], "left").select(
         *schedule.columns,
         *measures,

@@ -24,7 +24,7 @@ from parkcast.operators.columns import (
     fitting_types,
     with_column_once,
 )
-from parkcast.operators.groups import ordered_list
+from parkcast.operators.groups import lookup, ordered_list
 from parkcast.operators.profile import TABLE
 from parkcast.operators.roles import HUMIDITY_NAMES, ROLE_NAMES, match_rank
 from parkcast.session import checkpoint
@@ -181,7 +181,7 @@ def _role_values(records: DataFrame, roles: DataFrame) -> DataFrame:
         F.when(_holds(role, *NUMBER_TYPES), _value(f"{role}.index")).alias(role)
         for role in ("temperature", "wind", "precipitation", "humidity")
     )
-    located = records.where(_IS_DATA).join(roles, TABLE)
+    located = lookup(records.where(_IS_DATA), roles, TABLE)
     return located.select(*TABLE, F.coalesce(*days).alias("date"), *measures)
 
 

@@ -28,6 +28,7 @@ TODAY = [
     "wind_direction_degrees",
 ]
 _REFRESH = ["refresh_id", "site_id", "fetched_at"]
+_RETRY_BLOCK_BITS = 12
 
 
 def weekday_label(period: Column) -> Column:
@@ -166,13 +167,14 @@ def accuracy(forecasts: DataFrame, actual_days: DataFrame, close_f: int = 5) ->
 def revisions(forecasts: DataFrame) -> DataFrame:
     """How the high in `daily_forecasts` for each park and date moved from refresh to refresh.
 
-    Runs of refreshes are summarised per hour first and those summaries chained after, so a park
-    that refreshes constantly never has all its forecasts for a date in one window.
+    Retries of one moment are summarised first, then each hour, and only then the whole date. So a
+    park that refreshes or retries constantly never has all its forecasts in one window.
     """
     single = forecasts.select(
         *PARK_DAY,
         hour_start(F.col("fetched_at")).alias("hour"),
         "fetched_at",
+        F.shiftright("refresh_id", _RETRY_BLOCK_BITS).alias("id_block"),
         "refresh_id",
         F.lit(1).alias("forecasts"),
         F.col("high_f").alias("first_high_f"),
@@ -180,7 +182,8 @@ def revisions(forecasts: DataFrame) -> DataFrame:
         F.lit(0).alias("changes"),
         F.lit(None).cast("int").alias("largest_change_f"),
     )
-    hourly = _chain(single, [*PARK_DAY, "hour"], ["fetched_at", "refresh_id"])
+    retries = _chain(single, [*PARK_DAY, "hour", "fetched_at", "id_block"], ["refresh_id"])
+    hourly = _chain(retries, [*PARK_DAY, "hour"], ["fetched_at", "id_block"])
     return _chain(hourly, PARK_DAY, ["hour"])
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from parkcast.functions.times import padded_date
 from parkcast.operators import archive, merges
 from parkcast.operators.baselines import ALL_MONTHS, PARK_MONTH
-from parkcast.operators.columns import all_known
+from parkcast.operators.columns import accepted, all_known
 from parkcast.operators.games import GAME_KEY, flag_keyless, with_totals
 from parkcast.operators.weather import enrich
 from parkcast.plans.baselines import publish_game_baselines, publish_weather_baselines

@@ -49,9 +49,8 @@ def observation_readings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Normalise every station observation: US units, feels-like temperature and wind labels."""
-    readings = stations.normalise(
-        parse_observations(Inputs(spark, data_dir).observations())
-    ).select(
+    parsed = parse_observations(Inputs(spark, data_dir).observations())
+    readings = stations.normalise(parsed).select(
         "observation_id",
         "station_id",
         "observed_at",
@@ -112,14 +111,11 @@ def weather_refresh_publish(
         .agg(F.count("*").alias("refreshes"), F.count("problem").alias("failed"))
     )
     conditions = live["conditions"].select("site_id", *documents.conditions_columns())
+    conditions = conditions.select("site_id", "temperature_f", "comfort", "wind_label")
     return (
         inputs.parks()
         .join(counts, "site_id", "left")
-        .join(
-            conditions.select("site_id", "temperature_f", "comfort", "wind_label"),
-            "site_id",
-            "left",
-        )
+        .join(conditions, "site_id", "left")
         .join(documents.targets_from(live["forecast"]), "site_id", "left")
         .fillna(0, ["refreshes", "failed"])
         .select(

@@ -18,15 +18,6 @@ from parkcast.sources.text_files import read_csv, read_csv_folders, read_lines,
 ONLY_SITE = 1
 _ROW_NUMBERS = ("game_id", "line_no", "target_id")
 
-# The tables of raw text, which is costly to parse, and the columns that tell their rows apart.
-_TEXT_TABLES = {
-    "archive_responses": ["response_id"],
-    "station_observations": ["observation_id"],
-    "forecast_refreshes": ["refresh_id"],
-    "gamelog_lines": ["file_name", "line_no"],
-    "csv_lines": ["file_name", "line_no"],
-}
-
 
 class Inputs:
     """Reads the tables under `data_dir`. Asking for one that is missing raises `InputError`."""
@@ -108,7 +99,8 @@ class Inputs:
         return self.stream("gamelog_lines", files_per_batch)
 
     def _stream_reader(self, files_per_batch: int | None) -> DataStreamReader:
-        reader = self.spark.readStream
+        # By default, a file that is dated a week before the newest one would be skipped.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
     def _for_parsing(self, name: str, stream: DataFrame | None = None) -> DataFrame:
@@ -119,9 +111,7 @@ class Inputs:
         table = self.read(name)
         rows = table if stream is None else stream
         cores = self.spark.sparkContext.defaultParallelism
-        if table.rdd.getNumPartitions() >= cores:
-            return rows
-        return rows.repartition(cores, *_TEXT_TABLES[name])
+        return rows.repartition(cores) if table.rdd.getNumPartitions() < cores else rows
 
     def _locate(self, name: str, kinds=("parquet", "csv", "json")) -> tuple[str, str]:
         for kind in kinds:

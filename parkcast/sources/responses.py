@@ -115,9 +115,8 @@ def _with_section(rows: DataFrame, body: str, key: str, fields: Mapping[str, str
     nested = F.concat(F.lit('{"document":'), body, F.lit("}"))
     schema = f"document struct<{key} struct<{ddl(fields)}>>, corrupt string"
     parsed = with_column_once(rows, key, F.from_json(nested, schema, _STRICT_JSON))
-    return parsed.withColumn(
-        key, F.when(F.isnull(f"{key}.corrupt"), F.col(f"{key}.document.{key}"))
-    )
+    is_valid = F.isnull(f"{key}.corrupt")
+    return parsed.withColumn(key, F.when(is_valid, F.col(f"{key}.document.{key}")))
 
 
 def _problem(section: str, otherwise: str) -> Column:

@@ -115,9 +115,8 @@ def stream_heat_spells(
         pieces = stations.hot_hours(arrived.history(), counted=F.col("batch") == outputs.tag)
         table = outputs.keyed(*spells)
         if table.exists():
-            stored = table.read().join(
-                arrived.rows.select("station_id").distinct(), "station_id", "left_semi"
-            )
+            touched = arrived.rows.select("station_id").distinct()
+            stored = table.read().join(touched, "station_id", "left_semi")
             merged = stations.merge_spells(pieces.unionByName(stored))
             table.upsert(merged.subtract(stored), stored.subtract(merged))
         else:

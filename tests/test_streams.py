@@ -1,5 +1,6 @@
 """Streams give the batch answer whatever the order, the batching and the restarts."""
 
+import os
 import random
 from pathlib import Path
 
@@ -41,6 +42,9 @@ def test_late_rows_restarts_and_replays(spark, tmp_path, out_dir, name):
     for record in Path(out_dir).glob("streams/*/commits/*"):
         record.unlink()
     list(deliver)
+    for feed in FEEDS:
+        add_file(tmp_path, feed, [])
+        os.utime(tmp_path / f"{feed}.parquet" / "part-0002.parquet", (0, 0))
     assert_matches_sql(STREAMS[name](spark, data, out_dir, Pace(files_per_batch=1)), name, data)
 
 
