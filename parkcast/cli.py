@@ -26,6 +26,7 @@ OPTIONS = {
     "dedupe_weather": ("--dedupe-weather", {"action": "store_true", "help": "count games once"}),
     "as_of": ("--as-of", {"type": datetime.fromisoformat, "help": "time stamp of the documents"}),
     "limit": ("--limit", {"type": int, "help": "length of the ranking"}),
+    "namespaces": ("--namespaces", {"nargs": "+", "help": "catalog namespaces to look in"}),
     "reuse_forecasts": ("--reuse-forecasts", {"action": "store_true", "help": "skip stage one"}),
     "reuse_summary": ("--reuse-summary", {"action": "store_true", "help": "read no games"}),
     "seasons_per_commit": ("--seasons-per-commit", {"type": int, "help": "size of each step"}),

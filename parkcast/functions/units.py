@@ -15,6 +15,16 @@ def mph(kmh: Column) -> Column:
     return kmh * MILES_PER_KILOMETRE
 
 
+def celsius_at(degrees_fahrenheit: float) -> float:
+    """A bound in Fahrenheit as one on a Celsius column."""
+    return (degrees_fahrenheit - 32) * 5 / 9
+
+
+def kmh_at(miles_per_hour: float) -> float:
+    """A bound in mph as one on a km/h column."""
+    return miles_per_hour / MILES_PER_KILOMETRE
+
+
 def inches_from_mm(millimetres: Column) -> Column:
     """Millimetres, the unit of rain, as inches."""
     return millimetres / 25.4

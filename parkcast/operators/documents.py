@@ -18,6 +18,7 @@ from parkcast.operators.groups import lookup, ordered_list
 from parkcast.operators.profile import SERIES
 from parkcast.operators.similarity import QUESTION
 from parkcast.operators.tolerance import DEFAULT_TOLERANCE, DELTAS, Tolerance
+from parkcast.schemas import INPUT_TABLES, ddl
 
 SCHEMA_VERSION = 1
 # The provider that live documents credit.
@@ -95,6 +96,13 @@ def today_forecast(forecasts: DataFrame, provider: Mapping[str, str] = PROVIDER)
     )
 
 
+def today_forecast_schema() -> str:
+    """The part of a forecast document that `targets_from` needs."""
+    kinds = INPUT_TABLES["forecast_targets"]
+    fields = {"generatedAt": "string", **{_camel_case(name): kinds[name] for name in TODAY}}
+    return f"refresh_id bigint, site_id bigint, todayForecast struct<{ddl(fields)}>"
+
+
 def targets_from(forecast_documents: DataFrame) -> DataFrame:
     """Forecast documents as targets for the similarity search."""
     return forecast_documents.select(

@@ -8,7 +8,7 @@ A forecast's high is compared with a day's mean temperature, and its wind with t
 strongest. Build `days` from `temperature_2m_max` to compare highs with highs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from parkcast.functions import outcomes
 from parkcast.functions.rounding import half_even
+from parkcast.functions.units import celsius_at, kmh_at
 from parkcast.operators.columns import all_known, with_problem
 from parkcast.operators.games import game_weather_pairs, with_totals
 from parkcast.operators.groups import evenly, lookup, repeat_rows, top_per
@@ -26,7 +27,13 @@ from parkcast.operators.tolerance import (
     Tolerance,
     join_within,
 )
-from parkcast.operators.weather import CONDITIONS, PARK_DAY, weather_days
+from parkcast.operators.weather import (
+    CONDITIONS,
+    MEAN_TEMPERATURE,
+    PARK_DAY,
+    WIND_SPEED,
+    weather_days,
+)
 from parkcast.session import checkpoint
 
 QUESTION = ["site_id", *FORECAST]
@@ -52,6 +59,32 @@ def questions(targets: DataFrame) -> DataFrame:
     return targets.where(is_complete()).select(QUESTION).distinct()
 
 
+def reachable_history(
+    targets: DataFrame,
+    games: DataFrame,
+    weather: DataFrame,
+    tolerance: Tolerance = DEFAULT_TOLERANCE,
+) -> tuple[DataFrame, DataFrame]:
+    """Games and weather without the parks, temperatures and winds that no target can match.
+
+    The bounds are constants on the stored metric columns, so they reach the scans. For one
+    forecast or a few, most of a long history is then never read.
+    """
+    extremes = (F.array(F.min(name), F.max(name)) for name in QUESTION[:3])
+    sites, highs, speeds = targets.where(is_complete()).agg(*extremes).first()
+    if None in sites:
+        return games.limit(0), weather.limit(0)
+
+    def around(name: str, span: list[int], reach: int, metric: Callable[[float], float]) -> Column:
+        # One more unit covers the rounding that comes before the exact test.
+        return F.col(name).between(metric(span[0] - reach - 1), metric(span[1] + reach + 1))
+
+    at_parks = F.col("site_id").between(*sites)
+    warmth = around(MEAN_TEMPERATURE, highs, tolerance.temperature, celsius_at)
+    wind = around(WIND_SPEED, speeds, tolerance.speed, kmh_at)
+    return games.where(at_parks), weather.where(at_parks & warmth & wind)
+
+
 def all_matches(
     targets: DataFrame,
     games: DataFrame,

@@ -37,7 +37,8 @@ def publish_similarity(
     complete = screen.replace(similarity.flag_incomplete(targets))
     if strict:
         screen.require_clean()
-    games, weather = inputs.games(), inputs.weather()
+    history = inputs.games(), inputs.weather()
+    games, weather = similarity.reachable_history(complete, *history, tolerance)
     summaries = similarity.with_summary(complete, game_days(games, weather), tolerance)
     recent = similarity.recent_matches(complete, games, weather, tolerance)
     published = documents.similarity(summaries, recent, targets.columns[0], tolerance, as_of)

@@ -1,4 +1,5 @@
 -- uses: csv_table_load
+-- `roles` lists the names that a column may have in each role, best first.
 WITH roles (role, names) AS (
     VALUES
     ('date', ['date', 'game_date', 'observation_date', 'record_date', 'timestamp', 'datetime']),

@@ -1,3 +1,4 @@
+-- The lists are the WMO code names, the compass points and the 16 field-relative wind labels.
 SELECT site_id, date, weather_code,
        coalesce(MAP {
            0: 'Clear sky', 1: 'Mainly clear', 2: 'Partly cloudy', 3: 'Overcast',

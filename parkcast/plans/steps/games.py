@@ -24,15 +24,14 @@ def repair_ragged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def gamelog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all game logs and count each file's games, rejected records and dates covered."""
     inputs = Inputs(spark, data_dir)
-    sound = F.isnull("problem")
     return (
         gamelogs.parse_games(inputs.log_lines(), inputs.parks())
         .groupBy("file_name")
         .agg(
-            F.count_if(sound).alias("games"),
+            F.count_if(F.isnull("problem")).alias("games"),
             F.count("problem").alias("rejected"),
-            F.min(F.when(sound, F.col("date"))).alias("date_min"),
-            F.max(F.when(sound, F.col("date"))).alias("date_max"),
+            F.min("date").alias("date_min"),
+            F.max("date").alias("date_max"),
         )
     )
 

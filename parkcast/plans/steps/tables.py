@@ -1,5 +1,7 @@
 """Steps of loading, checking, profiling and exporting tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,8 +76,13 @@ def table_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.for_each(tables, lambda table: profile.as_json(profile.sample(table)))
 
 
-def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the weather columns of each raw table, and rank the tables as weather sources."""
+def profile_tables(spark: SparkSession, data_dir: str, namespaces: Sequence[str] = ()) -> DataFrame:
+    """Find the weather columns of each raw table, and rank the tables as weather sources.
+
+    Given `namespaces`, it ranks the catalog tables in those instead.
+    """
+    if namespaces:
+        return profile.rank(profile.inventory(catalog.tables_in(spark, namespaces)))
     return profile.rank(profile.inventory(raw_tables(Inputs(spark, data_dir))))
 
 

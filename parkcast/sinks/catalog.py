@@ -1,8 +1,9 @@
 """Stored tables under names that SQL users can query."""
 
 import hashlib
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from parkcast.errors import InputError
 from parkcast.operators.columns import clean_name
@@ -37,3 +38,13 @@ def replace_table(workspace: Workspace, namespace: str, name: str, rows: DataFra
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
     location = (table.versions()[0].folder / ROWS).path
     return spark.catalog.createTable(qualified, location, "parquet", schema)
+
+
+def tables_in(spark: SparkSession, namespaces: Iterable[str]) -> dict[tuple[str, str], DataFrame]:
+    """The tables and lasting views of the namespaces, by namespace and name."""
+    return {
+        (namespace, table.name): spark.table(f"`{namespace}`.`{table.name}`")
+        for namespace in namespaces
+        for table in spark.catalog.listTables(namespace)
+        if not table.isTemporary
+    }

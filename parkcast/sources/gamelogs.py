@@ -16,7 +16,7 @@ def repair_ragged_rows(lines: DataFrame, names: Iterable[str] = GAME_LOG_FIELDS)
     """Split non-empty lines into named text fields.
 
     A short record is padded with nulls. One with too many fields can't be aligned with the names,
-    so it gets a `problem` and keeps its `line`.
+    so its fields stay null; it gets a `problem` and keeps its `line`.
     """
     fields = dict.fromkeys(names, "string")
     records = with_column_once(
@@ -24,7 +24,8 @@ def repair_ragged_rows(lines: DataFrame, names: Iterable[str] = GAME_LOG_FIELDS)
         "problem",
         F.when(CSV.field_count(F.col("line")) > len(fields), "too many fields"),
     )
-    records = with_column_once(records, "record", F.from_csv("line", ddl(fields), CSV_OPTIONS))
+    aligned = F.when(F.isnull("problem"), F.col("line"))
+    records = with_column_once(records, "record", F.from_csv(aligned, ddl(fields), CSV_OPTIONS))
     return records.selectExpr(
         "file_name", "line_no", "record.*", "problem", "nvl2(problem, line, NULL) AS line"
     )

@@ -2,7 +2,8 @@
 
 Each table is `<name>.parquet`, `<name>.csv` (with a header) or `<name>.json` (one row per line),
 as one file or a folder of files. The two tables of raw lines may also be the files themselves:
-`gamelogs/*.txt` and `csv/<namespace>/<table>/*.csv`.
+`gamelogs/*.txt` and `csv/<namespace>/<table>/*.csv`. Targets may be forecast documents, one per
+file, in `today_forecast.json`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from parkcast.errors import InputError
 from parkcast.files import Folder
+from parkcast.operators import documents
 from parkcast.schemas import INPUT_TABLES, ddl
 from parkcast.sources.text_files import read_csv, read_csv_folders, read_lines, split_lines
 
@@ -44,7 +46,12 @@ class Inputs:
 
     def targets(self) -> DataFrame:
         """Published forecasts to look up in history."""
-        return self.read("forecast_targets")
+        if not self.folder.has("today_forecast.json"):
+            return self.read("forecast_targets")
+        path = (self.folder / "today_forecast.json").path
+        published = self.spark.read.json(path, documents.today_forecast_schema(), multiLine=True)
+        targets = documents.targets_from(published).fillna({"site_id": ONLY_SITE})
+        return _as_declared(targets, "forecast_targets")
 
     def archive(self) -> DataFrame:
         """Stored responses of the daily weather archive."""
@@ -78,7 +85,7 @@ class Inputs:
             table = read_csv(self.spark, path, declared)
             if "site_id" in declared and "site_id" not in table.columns:
                 table = table.select(F.lit(ONLY_SITE).cast("bigint").alias("site_id"), "*")
-            return table if as_stored else with_declared_columns(table, name).select(*declared)
+            return table if as_stored else _as_declared(table, name)
         if kind == "parquet" and as_stored:
             return self.spark.read.parquet(path)
         return self.spark.read.load(path, kind, ddl(declared))
@@ -129,3 +136,7 @@ def with_declared_columns(table: DataFrame, name: str) -> DataFrame:
         if column not in table.columns
     }
     return table.withColumns(absent)
+
+
+def _as_declared(table: DataFrame, name: str) -> DataFrame:
+    return with_declared_columns(table, name).select(*INPUT_TABLES[name])

@@ -13,6 +13,7 @@ from parkcast.operators import columns, csv_tables
 from parkcast.operators.roles import role_columns
 from parkcast.operators.weather import enrich
 from parkcast.plans import baselines, history, profiles, warehouse
+from parkcast.plans.similarity import similarity_report
 from parkcast.plans.steps import games as game_steps
 from parkcast.plans.steps import tables as table_steps
 from parkcast.schemas import GAME_LOG_FIELDS, INPUT_TABLES
@@ -105,10 +106,40 @@ def test_every_log_field_is_what_a_csv_reader_sees(spark, awkward_dir):
     for file_name, line_no, *fields, problem, kept_line in records:
         line = lines[file_name, line_no]
         expected = [None if field in ("", "NULL") else field for field in next(csv.reader([line]))]
-        assert fields == (expected + [None] * 161)[:161]
-        assert (problem, kept_line) == (
-            ("too many fields", line) if len(expected) > 161 else (None, None)
-        )
+        if len(expected) > 161:
+            assert (fields, problem, kept_line) == ([None] * 161, "too many fields", line)
+        else:
+            assert (fields, problem, kept_line) == ((expected + [None] * 161)[:161], None, None)
+
+
+def test_huge_log_records_neither_fail_nor_lose_text(spark, tmp_path):
+    note = "long, " * 200_000
+    lines = support.numbered("a.txt", [support.log_record(additional_info=note), "," * 30_000])
+    records = game_steps.repair_ragged_rows(spark, write_tables(tmp_path, gamelog_lines=lines))
+    assert rows_of(records, "problem", "additional_info") == [
+        (None, note),
+        ("too many fields", None),
+    ]
+
+
+def test_one_parks_plain_files_are_enough_for_the_search(spark, tmp_path):
+    header = "date,temperature_2m_mean,windspeed_10m_max,wind_direction_10m_dominant"
+    write(tmp_path / "gameday_weather.csv", header, "2020/07/24,20,16.1,5", "2020/07/25,20,16.1,90")
+    games = ["date,home_score,visiting_score", "2020/07/24,3,4", "2020/07/25,1,0"]
+    write(tmp_path / "gamestats.csv", *games)
+    today = {"highTemperatureF": 73, "windSpeedMph": 5, "windDirectionDegrees": 343}
+    write(tmp_path / "today_forecast.json", json.dumps({"todayForecast": today}, indent=2))
+    assert rows_of(
+        similarity_report(spark, str(tmp_path)), "matched_game_count", "runs"
+    ) == [(1, 7)]
+
+
+def test_a_schedule_file_and_json_responses_are_enough_to_build_weather(spark, tmp_path):
+    write(tmp_path / "game_dates.csv", "date", "2025/07/01", "", "2025/07/01")
+    response = support.archive_response(1, "2025-08-01", ["2025-07-01"], rain_sum=[2.5])
+    write(tmp_path / "archive_responses.json", json.dumps(response, default=datetime.isoformat))
+    built = history.gameday_weather_build(spark, str(tmp_path), strict=True)
+    assert rows_of(built, "date", "rain_sum") == [("2025/07/01", 2.5)] * 2
 
 
 def test_log_files_become_typed_games_and_round_trip_through_csv(spark, tmp_path, out_dir):
@@ -284,6 +315,16 @@ def test_no_tables_is_an_error(spark, tmp_path, job):
         job(spark, write_tables(tmp_path))
 
 
+def test_catalog_tables_can_be_ranked(spark, tmp_path):
+    lines = csv_file("trial", "gauge", "date,temp", "2024-07-01,3") + csv_file(
+        "trial", "seats", "n"
+    )
+    data = write_tables(tmp_path, csv_lines=lines)
+    warehouse.csv_table_load(spark, data)
+    ranked = table_steps.profile_tables(spark, data, ["trial"])
+    assert rows_of(ranked, "position", "table_name", "score") == [(1, "gauge", 21), (2, "seats", 0)]
+
+
 def test_raw_tables_are_ranked_and_sampled(spark, awkward_dir):
     ranked = table_steps.profile_tables(spark, awkward_dir)
     assert rows_of(ranked, "position", "table_name", "score", "temperature_column") == [

@@ -13,7 +13,8 @@ from parkcast.plans.forecasts import forecast_outlook, rain_windows, scheduled_g
 from parkcast.plans.live import observed_daily_weather, reading_percentiles_approx
 from parkcast.plans.steps.feeds import today_period
 from parkcast.plans.steps.games import similar_game_summary
-from tests.support import assert_matches_sql, physical_plan, settings
+from parkcast.sources.inputs import Inputs
+from tests.support import assert_matches_sql, input_frame, physical_plan, settings, target
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -66,6 +67,16 @@ def test_work_within_a_forecast_needs_no_shuffle(spark, sample_dir, job):
     assert "ENSURE_REQUIREMENTS" not in physical_plan(job(spark, sample_dir))
 
 
+def test_one_forecasts_bounds_reach_the_scans(spark, sample_dir):
+    inputs = Inputs(spark, sample_dir)
+    targets = input_frame(spark, "forecast_targets", [target(1, high=74, site_id=7)])
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        history = similarity.reachable_history(targets, inputs.games(), inputs.weather())
+        games, weather = map(physical_plan, history)
+    assert "LessThanOrEqual(site_id,7)" in games
+    assert "GreaterThanOrEqual(temperature_2m_mean,20.0)" in weather
+
+
 def test_slicing_crowded_days_changes_no_match(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(similarity, "GAMES_PER_SLICE", 2)
     matches = similarity_jobs.similar_games(spark, awkward_dir)
