@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkcast.functions import outcomes
-from parkcast.operators import comparisons, documents, forecasts, pooled, similarity
+from parkcast.operators import comparisons, documents, forecasts, pooled, sensitivity, similarity
 from parkcast.operators.baselines import game_baselines
 from parkcast.operators.games import game_days, games_in_weather
 from parkcast.operators.groups import lookup
@@ -138,26 +138,26 @@ def doubleheader_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each forecast's averages change when a game counts once, not per weather row."""
     inputs = Inputs(spark, data_dir)
     targets = inputs.targets().select("target_id", *QUESTION)
-    return similarity.with_counting_bias(targets, _days(inputs)).drop(*QUESTION)
+    return sensitivity.with_counting_bias(targets, _days(inputs)).drop(*QUESTION)
 
 
 def similar_games_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the range and uncertainty of runs in each forecast's similar games."""
     inputs = Inputs(spark, data_dir)
     targets = inputs.targets().select("target_id", *QUESTION)
-    return similarity.with_run_spread(targets, inputs.games(), inputs.weather()).drop(*QUESTION)
+    return sensitivity.with_run_spread(targets, inputs.games(), inputs.weather()).drop(*QUESTION)
 
 
 def tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per park how many forecasts find similar games under 27 tolerance settings."""
     inputs = Inputs(spark, data_dir)
-    return similarity.sweep(inputs.targets(), _days(inputs))
+    return sensitivity.sweep(inputs.targets(), _days(inputs))
 
 
 def adaptive_tolerance_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Widen the tolerances step by step until each forecast has 30 similar games."""
     inputs = Inputs(spark, data_dir)
-    found = similarity.with_widened_search(inputs.targets(), _days(inputs))
+    found = sensitivity.with_widened_search(inputs.targets(), _days(inputs))
     return found.select("target_id", "last_round", "reached", "games", *outcomes.means()).drop(
         "game_time_minutes"
     )
@@ -166,7 +166,7 @@ def adaptive_tolerance_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def similarity_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test per park whether similar-weather games predict runs better than the month does."""
     inputs = Inputs(spark, data_dir)
-    return similarity.backtest(inputs.games(), inputs.weather())
+    return sensitivity.backtest(inputs.games(), inputs.weather())
 
 
 def nearest_weather_games(spark: SparkSession, data_dir: str) -> DataFrame:
