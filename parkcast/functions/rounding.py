@@ -18,36 +18,31 @@ def whole(value: Column) -> Column:
 
 
 def half_even(value: Column, places: int = 2) -> Column:
-    """Round the exact binary value, ties to even: 2.675 gives 2.67 and 0.125 gives 0.12."""
+    """Round the exact binary value, ties to even: 2.675 gives 2.67 and 0.125 gives 0.12.
+
+    Scaling settles nearly every value. Only one that lands on a half goes through `format_number`,
+    which is exact but slow.
+    """
     scale = 10.0**places
-    return _nearest(value, scale, lean=_scaling_error(value, scale))
+    scaled = value * scale
+    nearest = F.rint(scaled)
+    is_clear = (F.abs(scaled - nearest) < 0.5) & (F.abs(scaled) < _EXACT_INTEGERS)
+    rounded = F.when(is_clear, nearest / scale)
+    if (smallest_half := 0.5 / scale) < 0.001:
+        # Java prints this one value as 5.0E-4 or the like, and then misjudges its side of the tie.
+        settled = F.signum(value) * round(smallest_half, places)
+        rounded = rounded.when(F.abs(value) == smallest_half, settled)
+    as_text = F.call_function("format_number", value, F.lit(f"0.{'0' * places}"))
+    return rounded.otherwise(as_text.try_cast("double"))
 
 
 def half_away(value: Column, places: int = 1) -> Column:
     """Round the exact binary value, ties away from zero: 0.25 gives 0.3 and 0.15 gives 0.1."""
-    scale = 10.0**places
-    error = _scaling_error(value, scale)
-    return _nearest(value, scale, lean=F.coalesce(F.nullifzero(error), value))
+    is_exact_tie = F.abs(value) * 2 ** (places + 1) % 2 == 1
+    return F.when(is_exact_tie, F.round(value, places)).otherwise(half_even(value, places))
 
 
 def scaled_half_away(value: Column, places: int = 2) -> Column:
     """Scale in floating point, then round ties away from zero: 0.125 gives 0.13."""
     scale = 10.0**places
     return F.round(value * scale) / scale
-
-
-def _scaling_error(value: Column, scale: float) -> Column:
-    """What `value * scale` loses, found by splitting `value` into parts that scale exactly."""
-    head = value.cast("float").cast("double")
-    return (head * scale - value * scale) + (value - head) * scale
-
-
-def _nearest(value: Column, scale: float, lean: Column) -> Column:
-    """Round to a multiple of 1/scale. A scaled half goes the way of `lean`, or to even for 0."""
-    scaled = value * scale
-    nearest = F.rint(scaled)
-    return (
-        F.when(F.abs(scaled - nearest) == 0.5, F.rint(scaled + F.signum(lean) / 4) / scale)
-        .when(F.abs(scaled) < _EXACT_INTEGERS, nearest / scale)
-        .otherwise(value)
-    )

@@ -36,7 +36,7 @@ OUT_TO_CENTER_BEARING = 202.5
 def sector(bearing: Column, sectors: int) -> Column:
     """Which of `sectors` equal sectors holds the bearing. Sector 0 is centred on north."""
     width = 360 / sectors
-    return (F.floor((F.pmod(bearing, 360) + width / 2) / width) % sectors).cast("int")
+    return F.pmod(F.floor((bearing + width / 2) / width), sectors).cast("int")
 
 
 def sector_label(bearing: Column, labels: Sequence[str]) -> Column:

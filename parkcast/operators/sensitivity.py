@@ -4,6 +4,7 @@ Targets, questions and `days` are those of `similarity`.
 """
 
 from collections.abc import Sequence
+from dataclasses import astuple, fields
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +14,7 @@ from parkcast.functions import outcomes
 from parkcast.operators.games import with_totals
 from parkcast.operators.groups import lookup
 from parkcast.operators.similarity import QUESTION, is_complete, questions
-from parkcast.operators.tolerance import DEFAULT_TOLERANCE, Tolerance, join_within
+from parkcast.operators.tolerance import DEFAULT_TOLERANCE, DELTAS, Tolerance, join_within
 from parkcast.operators.weather import CONDITIONS, PARK_DAY, weather_days
 from parkcast.session import checkpoint
 
@@ -78,16 +79,26 @@ def with_run_spread(
 def sweep(targets: DataFrame, days: DataFrame, settings: Sequence[Tolerance] = SWEEP) -> DataFrame:
     """Per park and setting: its complete `targets`, those with a match and all their `matches`.
 
-    One join at the widest tolerance serves every setting.
+    One join at the widest tolerance serves every setting. Its matches are first counted by the
+    narrowest limit that admits each of their deltas, and only those counts meet the settings.
     """
     asked = targets.where(is_complete()).groupBy(QUESTION).agg(F.count("*").alias("targets"))
-    pairs = F.col("games") * F.col("copies")
-    counts = F.array(*(F.sum(F.when(setting.admits(), pairs)) for setting in settings))
-    found = join_within(asked, days, _widest(settings)).groupBy(QUESTION).agg(counts.alias("pairs"))
-    columns = {
-        f"{measure}_tolerance": F.lit([getattr(setting, measure) for setting in settings])
-        for measure in ("temperature", "speed", "bearing")
-    }
+    limits = [list(values) for values in zip(*map(astuple, settings))]
+    narrowest = (
+        F.coalesce(*(F.when(F.col(delta) <= limit, limit) for limit in sorted(set(values))))
+        for delta, values in zip(DELTAS, limits)
+    )
+    per_setting = F.array(*(F.sum(F.when(each.admits(), F.col("pairs"))) for each in settings))
+    found = (
+        join_within(asked, days, Tolerance(*map(max, limits)))
+        .withColumns(dict(zip(DELTAS, narrowest)))
+        .groupBy(*QUESTION, *DELTAS)
+        .agg(F.sum(F.col("games") * F.col("copies")).alias("pairs"))
+        .groupBy(QUESTION)
+        .agg(per_setting.alias("pairs"))
+    )
+    names = (f"{measure.name}_tolerance" for measure in fields(Tolerance))
+    columns = dict(zip(names, map(F.lit, limits)))
     return (
         asked.join(found, QUESTION, "left")
         .withColumns({**columns, "pairs": F.coalesce("pairs", F.array())})
@@ -192,11 +203,3 @@ def _first_sufficient_step(
         .withColumns({"last_round": last_round, "reached": reached})
         .drop("step")
     )
-
-
-def _widest(settings: Sequence[Tolerance]) -> Tolerance:
-    return Tolerance(
-        max(setting.temperature for setting in settings),
-        max(setting.speed for setting in settings),
-        max(setting.bearing for setting in settings),
-    )

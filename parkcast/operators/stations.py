@@ -28,7 +28,7 @@ def readings_of(observations: DataFrame) -> DataFrame:
 
 def station_id(url: Column) -> Column:
     """The last segment of a station's URL."""
-    return F.substring_index(F.rtrim(url, F.lit("/")), "/", -1)
+    return F.regexp_extract(url, r"([^/]*)/*\z", 1)
 
 
 def with_first_station(parks: DataFrame) -> DataFrame:

@@ -86,6 +86,7 @@ def weather_days(weather: DataFrame, temperature: str = MEAN_TEMPERATURE) -> Dat
 
     The table repeats a day's row for each scheduled game, so a doubleheader has two copies.
     """
-    measures = [name for name in weather.columns if name in WEATHER_MEASURES]
-    days = weather.groupBy(PARK_DAY).agg(F.count("*"), *map(F.max, measures))
-    return with_conditions(days.toDF(*PARK_DAY, "copies", *measures), temperature)
+    measures = [*(name for name in weather.columns if name in WEATHER_MEASURES), *CONDITIONS]
+    # Converted before the aggregate, the conditions are plain columns to every later filter.
+    days = with_conditions(weather, temperature).groupBy(PARK_DAY)
+    return days.agg(F.count("*"), *map(F.max, measures)).toDF(*PARK_DAY, "copies", *measures)

@@ -165,6 +165,8 @@ class StoredTable:
             raise InputError(f"Nothing has been stored in {self.folder.path}")
         schema = versions[0].schemas()[part]
         paths = [(version.folder / part).path for version in versions if version.folder.has(part)]
+        if not paths:
+            return self.folder.spark.createDataFrame([], schema).limit(0)
         reader = self.folder.spark.read.format(self.file_format.name).schema(schema)
         return reader.options(**self.file_format.options).load(paths)
 

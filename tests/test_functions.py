@@ -2,6 +2,7 @@
 
 import csv
 import io
+import math
 import random
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
@@ -142,6 +143,12 @@ def test_half_even_equals_pythons_round(spark, places):
     assert rounded == [round(value, places) for value in NEAR_TIES]
 
 
+def test_half_even_on_the_doubles_next_to_a_tie(spark):
+    ties = [(2 * hundredths + 1) / 200 for hundredths in range(-300, 30000, 7)]
+    values = [math.nextafter(tie, side) for tie in ties for side in (-math.inf, tie, math.inf)]
+    assert evaluate(spark, rounding.half_even, "double", values) == [round(v, 2) for v in values]
+
+
 def test_half_away_rounds_the_exact_value(spark):
     expected = [float(Decimal(v).quantize(Decimal("0.1"), ROUND_HALF_UP)) for v in NEAR_TIES]
     assert evaluate(spark, rounding.half_away, "double", NEAR_TIES) == expected

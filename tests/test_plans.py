@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from parkcast.operators import similarity
 from parkcast.operators.groups import latest_per, lookup
+from parkcast.operators.weather import enrich
 from parkcast.plans import similarity as similarity_jobs
 from parkcast.plans.forecasts import forecast_outlook, rain_windows, scheduled_game_forecasts
 from parkcast.plans.live import observed_daily_weather, reading_percentiles_approx
@@ -77,6 +78,12 @@ def test_one_forecasts_bounds_reach_the_scans(spark, sample_dir):
     assert "GreaterThanOrEqual(temperature_2m_mean,20.0)" in weather
 
 
+def test_enrichment_stays_small_enough_for_the_jvm_to_compile(spark, sample_dir, capsys):
+    enrich(Inputs(spark, sample_dir).weather()).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) <= 8000
+
+
 def test_slicing_crowded_days_changes_no_match(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(similarity, "GAMES_PER_SLICE", 2)
     matches = similarity_jobs.similar_games(spark, awkward_dir)
