@@ -15,6 +15,8 @@ AXES = ["temp_f", "east_mph", "north_mph"]
 _CELLS_PER_SPREAD = 12
 # Regimes are settled once this share of the days is nearest to its own regime's mean.
 _SETTLED = 0.98
+# Smaller distances are noise from summing equal values.
+_SAME_POINT = 1e-6
 
 type Point = Sequence[float]
 
@@ -25,7 +27,7 @@ def assign(days: DataFrame, regimes: int = 8, seed: int = 7) -> DataFrame:
     wind = {"east_mph": speed * F.sin(angle), "north_mph": speed * F.cos(angle)}
     points = checkpoint(days.select(*PARK_DAY, *CONDITIONS).dropna().withColumns(wind))
     spread = points.agg(F.sqrt(sum(map(F.var_pop, AXES)))).first()[0]
-    if not spread:
+    if spread is None or spread < _SAME_POINT:
         return points.withColumn("regime", F.lit(1))
 
     # Carry on over the days themselves until no regime is empty and few days would still move.
@@ -72,7 +74,7 @@ def _nearest(centres: Mapping[int, Point]) -> Column:
 def _farthest(points: DataFrame, centres: Mapping[int, Point]) -> Point | None:
     """A point to restart an empty regime from; None if every point is a centre already."""
     squared = _nearest(centres)["squared"]
-    return points.where(squared > 1e-12).orderBy(squared.desc(), *AXES).select(AXES).first()
+    return points.where(squared > _SAME_POINT**2).orderBy(squared.desc(), *AXES).select(AXES).first()
 
 
 def _share(rows: DataFrame, condition: Column) -> float:

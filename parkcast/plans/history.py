@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkcast.functions.times import padded_date
+from parkcast.functions.times import dashed
 from parkcast.operators import archive, merges
 from parkcast.operators.baselines import ALL_MONTHS, PARK_MONTH
 from parkcast.operators.columns import accepted, all_known
@@ -136,7 +136,7 @@ def season_to_baselines(
 
         def weather_chain() -> DataFrame:
             weather = store_schedule_weather(inputs, run).drop("line_no")
-            weather = enrich(weather.withColumn("date", padded_date(F.col("date"))))
+            weather = enrich(weather.withColumn("date", dashed(F.col("date")).cast("date")))
             return publish_weather_baselines(run, run.table("enriched_weather").replace(weather))
 
         games, weather = run_together(spark, [game_chain, weather_chain])
