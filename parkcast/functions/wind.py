@@ -67,7 +67,7 @@ def observed_cardinal(bearing: Column) -> Column:
 
 def cardinal_degrees(text: Column) -> Column:
     """The whole bearing of a compass point such as ' ssw'; null for any other text."""
-    point = F.upper(F.regexp_extract(text, r"(?U)^\s*(\S+)\s*\z", 1))
+    point = F.translate(F.regexp_extract(text, r"(?U)^\s*(\S+)\s*\z", 1), "nesw", "NESW")
     return whole((F.nullifzero(F.array_position(F.lit(COMPASS_16), point)) - 1) * 22.5)
 
 
