@@ -110,13 +110,18 @@ def _with_section(rows: DataFrame, body: str, key: str, fields: Mapping[str, str
     """Add the object under `key` in a JSON body as a column, null unless all the body is valid.
 
     By itself `from_json` returns what it read before an error and ignores text after the closing
-    brace. Nesting the body in an object and asking for corrupt records rules out both.
+    brace. So the body must be the only element of a nested list, in a record that isn't corrupt.
     """
-    nested = F.concat(F.lit('{"document":'), body, F.lit("}"))
-    schema = f"document struct<{key} struct<{ddl(fields)}>>, corrupt string"
+    nested = F.concat(F.lit('{"document":[['), body, F.lit("]]}"))
+    schema = f"document array<array<struct<{key} struct<{ddl(fields)}>>>>, corrupt string"
     parsed = with_column_once(rows, key, F.from_json(nested, schema, _STRICT_JSON))
-    is_valid = F.isnull(f"{key}.corrupt")
-    return parsed.withColumn(key, F.when(is_valid, F.col(f"{key}.document.{key}")))
+    lists = F.col(f"{key}.document")
+    is_alone = (F.array_size(lists) == 1) & (F.array_size(F.get(lists, 0)) == 1)
+    # A body could close both lists itself. Within an object, such brackets are an error.
+    in_object = F.json_array_length(F.concat(F.lit('[{"document":'), body, F.lit("}]")))
+    stays_inside = ~F.col(body).rlike(r"\]\s*\]") | in_object.isNotNull()
+    is_valid = F.isnull(f"{key}.corrupt") & is_alone & stays_inside
+    return parsed.withColumn(key, F.when(is_valid, lists[0][0][key]))
 
 
 def _problem(section: str, otherwise: str) -> Column:
