@@ -3,3 +3,7 @@
 
 class InputError(ValueError):
     """An input is missing, empty or too damaged for the job to give a trustworthy result."""
+
+
+class ConvergenceError(ArithmeticError):
+    """A model's fit did not settle, so its figures can't be trusted."""

@@ -4,22 +4,16 @@ A label is modelled as its overall mean plus one effect for the row's level of e
 model is a table of `factor`, `level` and `effect`, in which the mean is a factor of its own.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from parkcast.errors import ConvergenceError
 from parkcast.session import checkpoint
 
 MEAN = "mean"
-# Up to this many levels, one pass and a dense solve beat iterating.
-_DIRECT_SOLVE_LEVELS = 1500
-# MLlib collects and broadcasts one name and one number per level, so it takes no more than this.
-_BROADCAST_LEVELS = 1_000_000
-_MAX_ITERATIONS = 1000
+MAX_ITERATIONS = 1000
 
 
 def fit(
@@ -27,8 +21,9 @@ def fit(
 ) -> DataFrame:
     """The effects that minimise the squared errors plus `penalty` times the squared effects.
 
-    Iterating stops when a step gains less than the share `precision`. Single effects need a much
-    finer one than predictions do, since factors that go together can stand in for each other.
+    Iterating stops when the squared gradient is down to the share `precision`, and raises
+    `ConvergenceError` if it never is. Single effects need a much finer one than predictions do,
+    since factors that go together can stand in for each other.
     """
     terms = F.array(*(F.concat(F.lit(f"{name}="), _level(name)) for name in factors))
     cells = checkpoint(
@@ -37,69 +32,47 @@ def fit(
         .where("weight > 0")
         .select(terms.alias("terms"), "label", "weight")
     )
-    mean, levels = (
-        _per_term(cells)
-        .selectExpr("sum(label * weight) / sum(weight)", "approx_count_distinct(term)")
-        .first()
-    )
-    model = _table(cells, {f"{MEAN}=": mean} if levels else {})
-    if levels:
-        solve = _solve_with_mllib if levels <= _BROADCAST_LEVELS else _solve_with_joins
+    mean = cells.selectExpr("sum(label * weight) / sum(weight)").first()[0]
+    overall = F.lit(f"{MEAN}=").alias("term"), F.lit(mean).cast("double").alias("effect")
+    model = cells.sparkSession.range(0, 1, 1, 1).select(*overall).dropna()
+    if mean is not None:
         centred = cells.withColumn("label", F.col("label") - mean)
-        model = model.union(solve(centred, float(penalty), precision))
+        model = model.union(_solve(centred, float(penalty), precision))
     return model.selectExpr(
         "split(term, '=', 2)[0] AS factor", "split(term, '=', 2)[1] AS level", "effect"
     )
 
 
+def effect_of(model: DataFrame, factor: str, level: object = "") -> Column:
+    """One effect as a constant; null if the model lacks it."""
+    is_wanted = (F.col("factor") == factor) & (F.col("level") == str(level))
+    return model.where(is_wanted).agg(F.max("effect")).scalar()
+
+
 def with_prediction(
     rows: DataFrame, model: DataFrame, factors: Sequence[str], name: str
 ) -> DataFrame:
     """Distinct rows with the mean plus the effects of `factors`. An unseen level has no effect."""
-    levels = {MEAN: F.lit(""), **{factor: _level(factor) for factor in factors}}
-    terms = (
-        F.struct(F.lit(factor).alias("factor"), level.alias("level"))
-        for factor, level in levels.items()
-    )
+    terms = (F.struct(F.lit(each).alias("factor"), _level(each).alias("level")) for each in factors)
     return (
         rows.select("*", F.inline(F.array(*terms)))
         .join(model, ["factor", "level"], "left")
         .groupBy(*rows.columns)
         .agg(F.sum("effect").alias(name))
+        .withColumn(name, effect_of(model, MEAN) + F.zeroifnull(name))
     )
 
 
-def _solve_with_mllib(cells: DataFrame, penalty: float, precision: float) -> DataFrame:
-    one_hot = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=2**31 - 1)
-    encoder = one_hot.fit(cells)
-    terms = encoder.vocabulary
-    # The penalty enters as one extra case per level that asks for no effect. `regParam` would be
-    # rescaled by the label's spread, and differently by each solver.
-    priors = _per_term(cells).select(F.array("term"), F.lit(0.0), F.lit(penalty)).distinct()
-    regression = LinearRegression(
-        weightCol="weight",
-        fitIntercept=False,
-        solver="normal" if len(terms) <= _DIRECT_SOLVE_LEVELS else "l-bfgs",
-        maxIter=_MAX_ITERATIONS,
-        tol=precision,
-    )
-    coefficients = regression.fit(encoder.transform(cells.union(priors))).coefficients
-    return _table(cells, dict(zip(terms, coefficients.toArray())))
-
-
-def _solve_with_joins(cells: DataFrame, penalty: float, precision: float) -> DataFrame:
-    """Preconditioned conjugate gradients, with the effects held in a DataFrame."""
+def _solve(cells: DataFrame, penalty: float, precision: float) -> DataFrame:
+    """Preconditioned conjugate gradients. Only four sums leave the cluster in each step."""
     state = checkpoint(
         _per_term(cells)
         .groupBy("term")
         .agg(F.expr("sum(label * weight) AS residual"), (F.sum("weight") + penalty).alias("scale"))
         .selectExpr("*", "0D AS effect", "residual / scale AS direction")
     )
-    error = F.expr("sum(residual * residual / scale)")
-    initial = remaining = state.agg(error).first()[0]
-    for _ in range(_MAX_ITERATIONS):
-        if remaining <= initial * precision:
-            break
+    goal = None
+    for _ in range(MAX_ITERATIONS):
         pull = (
             _per_term(cells)
             .join(state, "term")
@@ -109,29 +82,38 @@ def _solve_with_joins(cells: DataFrame, penalty: float, precision: float) -> Dat
             .groupBy("term")
             .agg(F.sum("pull").alias("pull"))
         )
-        pull_with_penalty = F.col("pull") + penalty * F.col("direction")
-        state = checkpoint(state.join(pull, "term").withColumn("pull", pull_with_penalty))
-        step = remaining / state.selectExpr("sum(direction * pull)").first()[0]
+        sums = Observation()
+        state = checkpoint(
+            state.join(pull, "term")
+            .withColumn("pull", F.col("pull") + penalty * F.col("direction"))
+            .observe(
+                sums,
+                F.expr("sum(residual * residual / scale)").alias("error"),
+                F.expr("sum(direction * pull)").alias("curvature"),
+                F.expr("sum(residual * pull / scale)").alias("overlap"),
+                F.expr("sum(pull * pull / scale)").alias("strength"),
+            )
+        )
+        found = sums.get
+        goal = goal or found["error"] * precision
+        step = found["error"] and found["error"] / found["curvature"]
+        remaining = found["error"] - 2 * step * found["overlap"] + step**2 * found["strength"]
         state = state.withColumns(
             {
                 "effect": F.col("effect") + step * F.col("direction"),
                 "residual": F.col("residual") - step * F.col("pull"),
             }
         ).drop("pull")
-        before, remaining = remaining, state.agg(error).first()[0]
-        downhill = F.col("residual") / F.col("scale")
-        state = state.withColumn("direction", downhill + remaining / before * F.col("direction"))
-    return state.select("term", "effect")
+        if remaining <= goal:
+            return state.select("term", "effect")
+        turn = remaining / found["error"] * F.col("direction")
+        state = state.withColumn("direction", F.col("residual") / F.col("scale") + turn)
+    raise ConvergenceError(f"The effects did not settle in {MAX_ITERATIONS} steps")
 
 
 def _per_term(cells: DataFrame) -> DataFrame:
     return cells.withColumn("term", F.explode("terms"))
 
 
-def _table(beside: DataFrame, effects: Mapping[str, float]) -> DataFrame:
-    table = pa.table({"term": list(effects), "effect": list(effects.values())})
-    return beside.sparkSession.createDataFrame(table, "term string, effect double")
-
-
 def _level(factor: str) -> Column:
     return F.coalesce(F.col(factor).cast("string"), F.lit("unknown"))

@@ -133,8 +133,10 @@ def with_predicted_minutes(cases: DataFrame, model: DataFrame) -> DataFrame:
     the pace of the last season that the model knows.
     """
     seasons = model.where("factor = 'season'").agg(F.max(F.col("level").try_cast("int")))
-    paced = cases.withColumn("season", F.lit(seasons.first()[0]).cast("int"))
-    return effects.with_prediction(paced, model, DURATION_FACTORS, "predicted_minutes")
+    pace = effects.effect_of(model, "season", seasons.first()[0])
+    others = [factor for factor in DURATION_FACTORS if factor != "season"]
+    predicted = effects.with_prediction(cases, model, others, "predicted_minutes")
+    return predicted.withColumn("predicted_minutes", F.col("predicted_minutes") + pace)
 
 
 def park_run_effects(games: DataFrame, penalty: float = 50) -> DataFrame:

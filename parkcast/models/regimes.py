@@ -7,10 +7,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parkcast.errors import ConvergenceError
 from parkcast.operators.weather import CONDITIONS, PARK_DAY
 from parkcast.session import checkpoint
 
 AXES = ["temp_f", "east_mph", "north_mph"]
+MAX_PASSES = 200
 # The first fit runs on a grid with this many cells per standard deviation.
 _CELLS_PER_SPREAD = 12
 # Regimes are settled once this share of the days is nearest to its own regime's mean.
@@ -33,7 +35,7 @@ def assign(days: DataFrame, regimes: int = 8, seed: int = 7) -> DataFrame:
     # Carry on over the days themselves until no regime is empty and few days would still move.
     # After the fit on the grid, the first check normally passes.
     centres = dict(enumerate(_fit_on_grid(points, spread / _CELLS_PER_SPREAD, regimes, seed)))
-    while True:
+    for _ in range(MAX_PASSES):
         own = _nearest(centres)["label"]
         groups = describe(points.withColumn("regime", own)).collect()
         means = {group.regime: [group[axis] for axis in AXES] for group in groups}
@@ -43,6 +45,7 @@ def assign(days: DataFrame, regimes: int = 8, seed: int = 7) -> DataFrame:
             coldest_first = F.lit(sorted(means, key=means.get))
             return points.withColumn("regime", F.array_position(coldest_first, own).cast("int"))
         centres = means
+    raise ConvergenceError(f"The regimes did not settle in {MAX_PASSES} passes")
 
 
 def describe(assigned: DataFrame) -> DataFrame:
@@ -74,7 +77,8 @@ def _nearest(centres: Mapping[int, Point]) -> Column:
 def _farthest(points: DataFrame, centres: Mapping[int, Point]) -> Point | None:
     """A point to restart an empty regime from; None if every point is a centre already."""
     squared = _nearest(centres)["squared"]
-    return points.where(squared > _SAME_POINT**2).orderBy(squared.desc(), *AXES).select(AXES).first()
+    apart = points.where(squared > _SAME_POINT**2)
+    return apart.orderBy(squared.desc(), *AXES).select(AXES).first()
 
 
 def _share(rows: DataFrame, condition: Column) -> float:

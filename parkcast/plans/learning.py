@@ -78,7 +78,7 @@ def game_duration_model(
 
     predicted = models.with_predicted_minutes(test, model)
     scored = checkpoint(predicted.select("game_id", "actual_minutes", "predicted_minutes"))
-    average = model.where(F.col("factor") == effects.MEAN).select("effect").scalar()
+    average = effects.effect_of(model, effects.MEAN)
     workspace.report("duration_model").replace(
         scored.withColumn("average_minutes", average).selectExpr(
             "count(*) AS test_games",

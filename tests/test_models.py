@@ -6,7 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from parkcast.models import effects, least_squares
+from parkcast.errors import ConvergenceError
+from parkcast.models import least_squares
 from parkcast.models.generalized import GeneralizedModel
 from parkcast.plans import learning, live, profiles, similarity
 from parkcast.sinks.workspace import Workspace
@@ -151,10 +152,7 @@ def test_models_survive_too_little_history(spark, tmp_path, days):
     assert predicted == (None if len(days) == 1 else pytest.approx(170))
 
 
-@pytest.mark.parametrize("exceeded", [None, "_DIRECT_SOLVE_LEVELS", "_BROADCAST_LEVELS"])
-def test_every_solver_finds_the_ridge_minimum(spark, data_dir, monkeypatch, exceeded):
-    if exceeded:
-        monkeypatch.setattr(effects, exceeded, 0)
+def test_park_effects_are_the_penalised_minimum(spark, data_dir):
     columns = ["site_id", "home_team", "visiting_team", "home_score", "visiting_score"]
     games = sql_result("totalled_games", data_dir).to_pandas()[columns].dropna()
     cases = pd.DataFrame(
@@ -298,3 +296,16 @@ def test_estimates_lie_between_narrower_and_wider_exact_answers(spark, data_dir,
     without_games = write_tables(tmp_path / "targets", forecast_targets=targets)
     again = similarity.similar_games_estimate(spark, without_games, out_dir, reuse_summary=True)
     assert rows_of(again) == rows_of(result)
+
+
+@pytest.mark.parametrize(
+    "limit, steps, job",
+    [
+        ("effects.MAX_ITERATIONS", 2, learning.park_run_effects),
+        ("regimes.MAX_PASSES", 0, learning.weather_regimes),
+    ],
+)
+def test_a_fit_that_does_not_settle_is_an_error(spark, awkward_dir, monkeypatch, limit, steps, job):
+    monkeypatch.setattr(f"parkcast.models.{limit}", steps)
+    with pytest.raises(ConvergenceError):
+        job(spark, awkward_dir)
