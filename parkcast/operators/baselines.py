@@ -84,24 +84,20 @@ def trailing_baseline(games: DataFrame, days: int = 30) -> DataFrame:
     return totals.select(*PARK_DAY, "games", *outcomes.means())
 
 
-def add_seasons(games: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """Running totals per park and month after each season of `games`.
-
-    They carry on from `earlier`, this function's result for the seasons before, so the games of
-    those seasons aren't needed again.
-    """
-    seasons = (
+def season_totals(games: DataFrame) -> DataFrame:
+    """Outcome totals per park, month and season, with the `last_game_id` that each includes."""
+    return (
         with_totals(games.dropna(subset=PARK_DAY))
         .groupBy("site_id", F.month("date").alias("month_number"), F.year("date").alias("season"))
-        .agg(*outcomes.tally())
+        .agg(*outcomes.tally(), F.max("game_id").alias("last_game_id"))
     )
-    if earlier is not None:
-        standing = [F.max_by(name, "season").alias(name) for name in outcomes.TOTALS]
-        seasons = seasons.unionByName(
-            earlier.groupBy(PARK_MONTH).agg(*standing), allowMissingColumns=True
-        )
-    so_far = Window.partitionBy(PARK_MONTH).orderBy(F.asc_nulls_first("season"))
-    return seasons.withColumns(outcomes.add_up_over(so_far)).where("season IS NOT NULL")
+
+
+def running_totals(totals: DataFrame) -> DataFrame:
+    """Per park and month, the totals after each season, from any number of `season_totals`."""
+    so_far = Window.partitionBy(PARK_MONTH).orderBy("season")
+    seasons = totals.groupBy(*PARK_MONTH, "season").agg(*outcomes.add_up())
+    return seasons.withColumns(outcomes.add_up_over(so_far))
 
 
 def _by_month_number(rows: DataFrame, figures: Sequence[Column], keys: Sequence[str]) -> DataFrame:

@@ -59,17 +59,19 @@ def game_baseline_incremental(
     out_dir: str | None = None,
     seasons_per_commit: int | None = None,
 ) -> DataFrame:
-    """Add new seasons to the stored monthly baselines, and give the baseline after each season.
+    """Add new games to the stored monthly baselines, and give the baseline after each season.
 
-    Every stored row names its season, so the table itself records which seasons are applied and
-    can't disagree with that record. Only later seasons are read. They go in as one commit, or in
-    several if `seasons_per_commit` is set, so that a long backfill can be resumed.
+    The table holds totals by season, each with the greatest `game_id` in it, so it is its own
+    record of what is applied. Ids are given in the order of loading, so only new seasons and ids
+    beyond an applied season's are read; late games and new parks count like any others. They go in
+    as one commit, or in several if `seasons_per_commit` is set, so that a backfill can be resumed.
     """
-    table = Workspace(spark, out_dir).table("baselines_by_season")
+    table = Workspace(spark, out_dir).table("totals_by_season")
     games = Inputs(spark, data_dir).games()
-    applied = table.read().agg(F.max("season")).first()[0] if table.exists() else None
-    if applied is not None:
-        games = games.where(F.col("date") > date(applied, 12, 31))
+    if table.exists():
+        for season, last_id in table.read().groupBy("season").max("last_game_id").collect():
+            in_season = F.col("date").between(date(season, 1, 1), date(season, 12, 31))
+            games = games.where(~in_season | (F.col("game_id") > last_id))
 
     portions = [games]
     if seasons_per_commit:
@@ -81,9 +83,10 @@ def game_baseline_incremental(
             for group in batched(seasons, seasons_per_commit)
         ] or portions
     for portion in portions:
-        table.append(baselines.add_seasons(portion, table.read() if table.exists() else None))
+        table.append(baselines.season_totals(portion))
     game_count = F.col("games").alias("game_count")
-    return table.read().select(*PARK_MONTH, "season", game_count, *outcomes.means())
+    totals = baselines.running_totals(table.read())
+    return totals.select(*PARK_MONTH, "season", game_count, *outcomes.means())
 
 
 def _store(workspace: Workspace, name: str, rows: DataFrame) -> DataFrame:
