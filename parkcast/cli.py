@@ -29,6 +29,7 @@ OPTIONS = {
     "namespaces": ("--namespaces", {"nargs": "+", "help": "catalog namespaces to look in"}),
     "reuse_forecasts": ("--reuse-forecasts", {"action": "store_true", "help": "skip stage one"}),
     "reuse_summary": ("--reuse-summary", {"action": "store_true", "help": "read no games"}),
+    "reuse_history": ("--reuse-history", {"action": "store_true", "help": "skip the merges"}),
     "seasons_per_commit": ("--seasons-per-commit", {"type": int, "help": "size of each step"}),
     "pace": (
         "--every",
@@ -63,7 +64,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _add_arguments(parser: argparse.ArgumentParser, job: Job) -> None:
     accepted = inspect.signature(job).parameters
-    parser.add_argument("--data", dest="data_dir", required=True, help="folder of input tables")
+    parser.add_argument(
+        "--data", dest="data_dir", required=True, nargs="+", help="folders of inputs, best first"
+    )
     parser.add_argument(
         "--out", dest="out_dir", required="out_dir" in accepted, help="folder for the outputs"
     )

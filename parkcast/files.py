@@ -16,6 +16,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def address(self) -> str:
+        """The full path, with its scheme."""
+        store, path = self._resolve("")
+        return store.makeQualified(path).toString()
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name lies inside."""
         store, path = self._resolve(name)
@@ -38,8 +43,10 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Create a small file that appears whole or not at all."""
+        """Create or replace a small file, which appears whole or not at all."""
         store, path = self._resolve(name)
+        if store.getUri().getScheme() == "file":
+            store = store.getRawFileSystem()
         draft = path.suffix(".draft")
         stream = store.create(draft)
         try:
@@ -47,7 +54,12 @@ class Folder:
         finally:
             stream.close()
         if not store.rename(draft, path):
-            raise OSError(f"Could not create {self.path}/{name}")
+            # Unlike a local disk, HDFS renames onto an existing file only when asked to.
+            hadoop = self.spark._jvm.org.apache.hadoop.fs
+            options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(store.getUri(), store.getConf())
+            context.rename(draft, path, options)
 
     def _resolve(self, name: str):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")

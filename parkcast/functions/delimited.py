@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NULL_TOKEN = "NULL"
+UNBALANCED = "unbalanced quotes"
 
 
 @dataclass(frozen=True)
@@ -22,6 +23,12 @@ class Dialect:
         bare = F.regexp_replace(line, f"{quote}[^{quote}]*+{quote}", "")
         return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(self.delimiter))) + 1
 
+    def is_unbalanced(self, line: Column) -> Column:
+        """Whether a quoted field starts or ends outside the line, as after a quoted line break."""
+        delimiter, quote = re.escape(self.delimiter), re.escape(self.quote)
+        quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(self.quote)))
+        return (quotes % 2 == 1) & line.rlike(f"(^|{delimiter}){quote}|{quote}({delimiter}|$)")
+
     def raw_fields(self, line: Column) -> Column:
         """The line's fields with their quotes. A quote that encloses no whole field is text."""
         delimiter, quote = re.escape(self.delimiter), re.escape(self.quote)

@@ -104,13 +104,13 @@ def revision_history(responses: DataFrame, tracked: Iterable[str] = TRACKED_MEAS
     )
 
 
-def scheduled_dates(schedule: DataFrame) -> DataFrame:
+def scheduled_dates(schedule: DataFrame, required: bool = True) -> DataFrame:
     """The schedule's rows that have a date, with its dashed text as `iso_date`.
 
-    A schedule without any is taken for a broken export and raises `InputError`.
+    If they are `required`, a schedule without any is a broken export and raises `InputError`.
     """
     dated = schedule.where("date != ''")
-    if dated.isEmpty():
+    if required and dated.isEmpty():
         raise InputError("The schedule has no dates")
     return dated.withColumn("iso_date", dashed(F.col("date")))
 
@@ -133,11 +133,12 @@ def request_spans(schedule: DataFrame) -> DataFrame:
     )
 
 
-def schedule_weather(schedule: DataFrame, days: DataFrame) -> DataFrame:
+def schedule_weather(schedule: DataFrame, days: DataFrame, required: bool = True) -> DataFrame:
     """Each dated schedule row with the measures of its day in `current_days`, or a `problem`."""
     measures = [name for name in days.columns if name not in (*PARK_DAY, "response_id", "entries")]
     days = days.selectExpr("site_id", "string(date) AS iso_date", "entries", *measures)
-    return lookup(scheduled_dates(schedule), days, ["site_id", "iso_date"], "left").select(
+    dated = scheduled_dates(schedule, required)
+    return lookup(dated, days, ["site_id", "iso_date"], "left").select(
         *schedule.columns,
         *measures,
         F.when(F.isnull("entries"), "no weather for the date").alias("problem"),

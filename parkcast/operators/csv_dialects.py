@@ -1,6 +1,7 @@
 """Detect each CSV file's delimiter, quote and date order from all of its lines."""
 
 import re
+from collections.abc import Callable
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 
 from parkcast.functions.delimited import Dialect, field_value
 from parkcast.functions.times import loose_date, loose_timestamp
-from parkcast.operators.columns import with_column_once
+from parkcast.operators import csv_tables
 from parkcast.operators.groups import lookup, top_per
 from parkcast.operators.profile import TABLE
+from parkcast.session import checkpoint
 
 # Both lists are in order of preference, which settles what the content leaves open.
 DIALECTS = [Dialect(*pair) for pair in product(",;\t|", "\"'")]
@@ -19,8 +21,6 @@ DATE_ORDERS = {
     "month-day-year": r"(?<month>\d\d?)(?<mark>[/.-])(?<day>\d\d?)\k<mark>(?<year>\d{4})",
     "day-month-year": r"(?<day>\d\d?)(?<mark>[/.-])(?<month>\d\d?)\k<mark>(?<year>\d{4})",
 }
-# A column holds dates if at least this share of its values are real ones.
-DATE_SHARE = 0.8
 
 
 def detect_dialects(lines: DataFrame) -> DataFrame:
@@ -64,68 +64,91 @@ def detect_dialects(lines: DataFrame) -> DataFrame:
 
 def split_records(lines: DataFrame, dialects: DataFrame) -> DataFrame:
     """Lines as records, each split by its file's dialect."""
-    options = (
-        F.when(
-            (F.col("delimiter") == dialect.delimiter) & (F.col("quote") == dialect.quote),
-            dialect.fields(F.col("line")),
+
+    def by_dialect(read: Callable[[Dialect, Column], Column]) -> Column:
+        options = (
+            F.when(
+                (F.col("delimiter") == dialect.delimiter) & (F.col("quote") == dialect.quote),
+                read(dialect, F.col("line")),
+            )
+            for dialect in DIALECTS
         )
-        for dialect in DIALECTS
-    )
-    known = lines.join(dialects, "file_name")
-    return with_column_once(known, "fields", F.coalesce(*options)).drop("line")
+        return F.coalesce(*options)
+
+    fields, unbalanced = by_dialect(Dialect.fields), by_dialect(Dialect.is_unbalanced)
+    return csv_tables.as_records(lines.join(dialects, "file_name"), fields, unbalanced)
 
 
-def detect_date_orders(records: DataFrame) -> DataFrame:
+def detect_date_orders(records: DataFrame, columns: DataFrame) -> DataFrame:
     """Per file and column `index`: its `date_order`, null if it holds no dates, and the evidence.
 
-    `ambiguous` marks a column in which another order reads as many values, such as 03/04/2025.
+    A column holds dates if its name says so, or if all its values in all files are dates. A file's
+    order is the one that reads most of its values. Where several do, as with 03/04/2025, it is
+    marked `ambiguous` and follows the column's other files, and then the table's other columns.
+    `clock` says whether a date column has any time of day.
     """
-    value = F.col("value")
-    reads = (
-        F.count(F.coalesce(loose_date(text), loose_timestamp(text).cast("date")))
-        for text in (_year_first(F.col("candidate"), order) for order in DATE_ORDERS)
-    )
+    value, column = F.col("value"), [*TABLE, "index"]
     cells = (
         records.select("*", F.posexplode("fields").alias("index", "field"))
         .withColumn("value", F.when(F.col("line_no") > 1, field_value(F.col("field"))))
         .withColumn("candidate", F.when(value.rlike(r"^ *\d+[/.-]\d+[/.-]\d"), value))
     )
-    best = F.array_max("reads")
-    is_dated = (best > 0) & (best >= F.col("value_count") * DATE_SHARE)
-    order = F.get(F.lit(list(DATE_ORDERS)), F.array_position("reads", best).cast("int") - 1)
-    return (
-        cells.groupBy(*TABLE, "file_name", "delimiter", "quote", "index")
-        .agg(
+    reads = (F.count_if(_is_time(_year_first(F.col("candidate"), order))) for order in DATE_ORDERS)
+    files = checkpoint(
+        cells.groupBy(*column, "file_name", "delimiter", "quote").agg(
             F.count(value).alias("value_count"),
             (F.count_if(F.col("candidate").contains(":")) > 0).alias("has_clock"),
             F.array(*reads).alias("reads"),
         )
-        .withColumns(
-            {
-                "date_order": F.when(is_dated, order),
-                "dates_read": F.when(is_dated, best),
-                "ambiguous": F.when(is_dated, F.sort_array("reads", asc=False)[1] == best),
-            }
+    )
+    best = F.array_max("reads")
+    summed = F.array(*(F.sum(F.col("reads")[k]) for k in range(len(DATE_ORDERS))))
+    in_column = files.groupBy(column).agg(
+        summed.alias("column_reads"),
+        F.every(best == F.col("value_count")).alias("all_read"),
+        F.some(F.col("has_clock") & (best > 0)).alias("clock"),
+    )
+    is_named = F.col("data_type").isin(*csv_tables.TIME_TYPES)
+    is_dated = (best > 0) & (is_named | F.col("all_read"))
+    evidence = "reads", "column_reads", "table_reads"
+    merits = (
+        F.struct(
+            *(F.col(name)[k].alias(name) for name in evidence),
+            F.lit(-k).alias("preference"),
+            F.lit(order).alias("order"),
+        )
+        for k, order in enumerate(DATE_ORDERS)
+    )
+    return (
+        files.join(in_column, column)
+        .join(files.groupBy(TABLE).agg(summed.alias("table_reads")), TABLE)
+        .join(columns, column)
+        .select(
+            *files.drop("reads", "has_clock").columns,
+            F.when(is_dated, F.greatest(*merits)["order"]).alias("date_order"),
+            F.when(is_dated, best).alias("dates_read"),
+            F.when(is_dated, F.sort_array("reads", asc=False)[1] == best).alias("ambiguous"),
+            F.when(is_dated, F.col("clock")).alias("clock"),
         )
-        .drop("reads")
     )
 
 
 def with_time_types(columns: DataFrame, orders: DataFrame) -> DataFrame:
     """Described columns with the type date or timestamp for each that was found to hold such."""
-    found = F.when(F.col("clock"), "timestamp").when(F.col("dated"), "date")
+    found = F.when(F.col("clock"), "timestamp").when(~F.col("clock"), "date")
+    dated = orders.select(*TABLE, "index", "clock").dropna().distinct()
     return (
-        columns.join(_time_columns(orders), [*TABLE, "index"], "left")
+        columns.join(dated, [*TABLE, "index"], "left")
         .withColumn("data_type", F.coalesce(found, "data_type"))
         .select(columns.columns)
     )
 
 
 def with_year_first_dates(records: DataFrame, orders: DataFrame) -> DataFrame:
-    """Rewrite the fields of each file's date columns to the form that the loader reads."""
+    """Rewrite the dates in each file's date columns to the form that the loader reads."""
     entry = F.struct("index", F.struct("date_order", "clock"))
     forms = (
-        lookup(orders, _time_columns(orders), [*TABLE, "index"])
+        orders.where("date_order IS NOT NULL")
         .groupBy("file_name")
         .agg(F.map_from_entries(F.collect_list(entry)).alias("forms"))
     )
@@ -139,22 +162,26 @@ def with_year_first_dates(records: DataFrame, orders: DataFrame) -> DataFrame:
             )
         )
         midnight = F.when(form["clock"] & ~field.contains(":"), " 0:00").otherwise("")
-        return F.coalesce(F.concat(text, midnight), field)
+        real = F.filter(F.array(F.concat(text, midnight)), _is_time)
+        return F.coalesce(F.get(real, 0), field)
 
     known = lookup(records, forms, ["file_name"], "left")
     return known.withColumn("fields", F.transform("fields", rewritten)).drop("forms")
 
 
-def _time_columns(orders: DataFrame) -> DataFrame:
-    """The columns that hold dates in every file with values, and whether any has a `clock` time."""
+def unreadable_times(records: DataFrame, columns: DataFrame) -> DataFrame:
+    """The values of date and timestamp columns that loading turns into nulls, with a `problem`."""
     return (
-        orders.where("value_count > 0")
-        .groupBy(*TABLE, "index")
-        .agg(F.every(F.isnotnull("date_order")).alias("dated"), F.some("has_clock").alias("clock"))
-        .where("dated")
+        csv_tables.time_values(records, columns)
+        .where("raw_text IS NOT NULL AND date_value IS NULL AND timestamp_value IS NULL")
+        .selectExpr("file_name", "line_no", "column_name", "raw_text", "'not a date' AS problem")
     )
 
 
+def _is_time(text: Column) -> Column:
+    return loose_date(text).isNotNull() | loose_timestamp(text).isNotNull()
+
+
 def _year_first(text: Column, order: str) -> Column:
     """A date of the given order as year-month-day, with a space before any clock time."""
     pattern = rf"^ *{DATE_ORDERS[order]}([ T](?<clock>[\d:]+))? *\z"

@@ -5,14 +5,14 @@ over them names and types every column of every table. That description, `column
 too, so profiling takes the same few passes however many tables there are.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parkcast.errors import InputError
-from parkcast.functions.delimited import CSV, field_value
+from parkcast.functions.delimited import CSV, UNBALANCED, field_value
 from parkcast.functions.means import exact_mean
 from parkcast.functions.rounding import half_even
 from parkcast.operators import profile
@@ -45,19 +45,31 @@ class CsvTable:
 
 def split_records(lines: DataFrame) -> DataFrame:
     """Comma-separated lines as records."""
-    return with_column_once(lines, "fields", CSV.fields(F.col("line"))).drop("line")
+    return as_records(lines, CSV.fields(F.col("line")), CSV.is_unbalanced(F.col("line")))
+
+
+def as_records(lines: DataFrame, fields: Column, unbalanced: Column) -> DataFrame:
+    """Add `fields`. A line with `unbalanced` quotes gets a `problem` and keeps its text."""
+    flagged = {"problem": F.when(unbalanced, UNBALANCED), "line": F.when(unbalanced, F.col("line"))}
+    return with_column_once(lines, "fields", fields).withColumns(flagged)
 
 
 def describe(records: DataFrame) -> DataFrame:
-    """Every table's columns: `index`, `column_name` and the `data_type` that all values fit."""
+    """Every table's columns: `index`, `column_name` and the `data_type` that all values fit.
+
+    Files of one table whose headers name other columns raise `InputError`.
+    """
+    headers = records.where(f"NOT {_IS_DATA}").select(*TABLE, clean_header(F.col("fields")))
+    if mixed := headers.distinct().groupBy(TABLE).count().where("count > 1").first():
+        raise InputError(f"The files of {mixed.schema_name}.{mixed.table_name} differ in header")
     return checkpoint(_columns(records))
 
 
-def table_schemas(columns: DataFrame) -> list[CsvTable]:
-    """The schema of each described table, as creating it needs."""
+def table_schemas(columns: DataFrame) -> Iterator[CsvTable]:
+    """The schema of each described table, as creating it needs, fetched a few at a time."""
     typed = ordered_list("index", F.struct("column_name", "data_type"))
-    tables = columns.groupBy(TABLE).agg(typed).collect()
-    return [CsvTable(*name, dict(types)) for *name, types in tables]
+    tables = columns.groupBy(TABLE).agg(typed).toLocalIterator()
+    return (CsvTable(*name, dict(types)) for *name, types in tables)
 
 
 def table_key(schema_name: Column, table_name: Column) -> Column:
@@ -75,6 +87,27 @@ def typed_rows(records: DataFrame, table: CsvTable) -> DataFrame:
     return records.where(own).where(_IS_DATA).select(*values)
 
 
+def json_rows(records: DataFrame, columns: DataFrame) -> DataFrame:
+    """The typed data of all tables in one pass, each `row` as JSON text."""
+
+    def member(column: Column, index: Column) -> Column:
+        text = _value(index)
+        # A list of one value, less its brackets, is that value's JSON.
+        listed = F.coalesce(
+            *(
+                F.when(column["data_type"] == kind, F.to_json(F.array(convert(text, kind))))
+                for kind in ("string", "boolean", *NUMBER_TYPES, *TIME_TYPES)
+            )
+        )
+        value = F.regexp_extract(listed, r"(?s)^\[(.*)\]\z", 1)
+        return F.format_string('"%s":%s', column["column_name"], value)
+
+    typed = ordered_list("index", F.struct("column_name", "data_type")).alias("columns")
+    located = lookup(records.where(_IS_DATA), columns.groupBy(TABLE).agg(typed), TABLE)
+    members = F.array_join(F.transform("columns", member), ",")
+    return located.select(*TABLE, F.format_string("{%s}", members).alias("row"))
+
+
 def column_counts(rows: DataFrame) -> DataFrame:
     """For each column `index` of a loaded table, its `row_count` and `non_null_count`."""
     values = F.array(*map(F.count, rows.columns)).alias("values")
@@ -189,5 +222,5 @@ def _holds(role: str, *types: str) -> Column:
     return F.col(f"{role}.data_type").isin(*types)
 
 
-def _value(index: int | str) -> Column:
+def _value(index: int | str | Column) -> Column:
     return field_value(F.get("fields", index))

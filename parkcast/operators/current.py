@@ -1,6 +1,7 @@
 """Current conditions: what a park's station and forecasts said at the moment of each refresh."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +10,14 @@ from parkcast.functions.conditions import comfort, condition_summary
 from parkcast.functions.rounding import whole
 from parkcast.functions.times import local_date
 from parkcast.operators.forecasts import LOCATION, TODAY, outlook, with_today
+from parkcast.operators.groups import top_per
 from parkcast.operators.stations import INSTANT, normalise, with_first_station
 from parkcast.operators.timeline import latest_events, with_answers
+from parkcast.session import checkpoint
 from parkcast.sources.responses import MEASUREMENTS, with_hours, with_periods
 
 COMFORT_RATINGS = ["Excellent", "Good", "Fair", "Rough"]
+_SHOWN = ["updated_at", "description", *MEASUREMENTS]
 
 
 def with_next_hour(refreshes: DataFrame) -> DataFrame:
@@ -55,12 +59,45 @@ def with_latest_reading(
 
 def current_conditions(refreshes: DataFrame, parks: DataFrame, readings: DataFrame) -> DataFrame:
     """Each refresh with its conditions, `outlook` and `today`'s forecast, or a `problem`."""
-    zones = parks.select("site_id", "timezone")
-    forecast = with_today(with_periods(with_next_hour(refreshes)).join(zones, "site_id", "left"))
-    details = forecast.withColumns(
-        {"outlook": outlook(F.col("periods")), "today": F.struct(*TODAY)}
-    ).drop("periods", "timezone", *TODAY)
+    zoned = _parsed(refreshes).join(parks.select("site_id", "timezone"), "site_id", "left")
+    details = _with_forecasts(zoned).drop("timezone")
+    return _judged(with_latest_reading(refreshes, parks, readings, _SHOWN, details))
 
+
+def newest_conditions(refreshes: DataFrame, parks: DataFrame, readings: DataFrame) -> DataFrame:
+    """Enough rows of `current_conditions` to hold each park's newest refresh that succeeds.
+
+    Keys and reading times tell which refreshes can succeed. Of those, each park's newest is parsed
+    first, and ever more of the older ones only for the parks that still have no success.
+    """
+    keys = refreshes.select("refresh_id", "site_id", "fetched_at")
+    viable = with_latest_reading(keys, parks, readings, _SHOWN).where("observation_id IS NOT NULL")
+    waiting, bodies = checkpoint(viable), refreshes.drop("site_id", "fetched_at")
+    rounds, tried, depth = [], 0, 1
+    while True:
+        newest = top_per(waiting, ["site_id"], [F.desc("fetched_at"), F.desc("refresh_id")], depth)
+        due = newest.where(F.col("position") > tried).join(bodies, "refresh_id")
+        rounds.append(checkpoint(_judged(_with_forecasts(_parsed(due)))))
+        # A park with fewer failures than this round's places has a success, or nothing older.
+        failures = rounds[-1].where("problem IS NOT NULL").groupBy("site_id").count()
+        unresolved = failures.where(F.col("count") == depth - tried)
+        if unresolved.isEmpty():
+            return reduce(DataFrame.unionByName, rounds).drop("position")
+        waiting, tried, depth = waiting.join(unresolved, "site_id", "left_semi"), depth, 4 * depth
+
+
+def _parsed(refreshes: DataFrame) -> DataFrame:
+    return with_periods(with_next_hour(refreshes))
+
+
+def _with_forecasts(parsed: DataFrame) -> DataFrame:
+    """Reduce the periods of refreshes that have a `timezone` to what the documents show."""
+    shown = {"outlook": outlook(F.col("periods")), "today": F.struct(*TODAY)}
+    return with_today(parsed).withColumns(shown).drop("periods", *TODAY)
+
+
+def _judged(refreshes: DataFrame) -> DataFrame:
+    """Add the wording and the `problem` to refreshes that have their reading and forecasts."""
     rain_chance = F.zeroifnull(whole(F.col("next_hour_rain_chance")))
     problem = (
         F.when(F.isnull("timezone"), "unlisted park")
@@ -69,8 +106,7 @@ def current_conditions(refreshes: DataFrame, parks: DataFrame, readings: DataFra
         .when(F.isnull("outlook"), "unreadable forecast")
         .when(~F.col("has_hours"), "unreadable hourly forecast")
     )
-    shown = ["updated_at", "description", *MEASUREMENTS]
-    return normalise(with_latest_reading(refreshes, parks, readings, shown, details)).withColumns(
+    return normalise(refreshes).withColumns(
         {
             "summary": condition_summary(F.col("description"), F.col("next_hour_summary")),
             "rain_chance_percent": rain_chance,

@@ -1,6 +1,6 @@
 """Merge new and corrected records into stored ones. Each merged row names its `action`."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parkcast.operators.games import GAME_KEY
@@ -8,6 +8,7 @@ from parkcast.operators.weather import PARK_DAY, weather_days
 from parkcast.schemas import GAME_LOG_FIELDS, WEATHER_MEASURES
 
 LOG_ORDER = ["file_name", "line_no"]
+_ID_GROUPS = 4096
 
 
 def contested_games(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -27,24 +28,37 @@ def contested_games(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def merge_games(stored: DataFrame, incoming: DataFrame, contested: DataFrame) -> DataFrame:
+def merge_games(
+    stored: DataFrame, incoming: DataFrame, contested: DataFrame, last_id: int
+) -> DataFrame:
     """One game per key: the last logged one, whole, or else the last stored one.
 
     `contested_games` has settled the winners on the keys alone, so the wide records are only
-    filtered. While few keys are contested they aren't shuffled at all. An updated game keeps its
-    stored `game_id`; an inserted one has none.
+    filtered. An updated game keeps its stored `game_id`; inserted ones get those after `last_id`.
     """
     uncontested = F.isnull("stored_records")
     is_last_stored = F.isnull("last_line") & (F.col("game_id") == F.col("last_id"))
     kept = stored.join(contested, GAME_KEY, "left").where(uncontested | is_last_stored)
     is_last_logged = F.struct(*LOG_ORDER) == F.col("last_line")
     logged = incoming.join(contested, GAME_KEY, "left").where(uncontested | is_last_logged)
+    new = incoming.select(GAME_KEY).subtract(contested.where("stored_records > 0").select(GAME_KEY))
+    logged = logged.join(_numbered(new, last_id), GAME_KEY, "left")
     action = F.when(F.col("stored_records") > 0, "updated").otherwise("inserted")
     return kept.select("game_id", "site_id", *GAME_LOG_FIELDS, F.lit("kept").alias("action")).union(
-        logged.select("last_id", "site_id", *GAME_LOG_FIELDS, action)
+        logged.select(F.coalesce("last_id", "new_id"), "site_id", *GAME_LOG_FIELDS, action)
     )
 
 
+def _numbered(keys: DataFrame, last_id: int) -> DataFrame:
+    """Give distinct game keys a unique `new_id` above `last_id`, the same on every run.
+
+    Keys are numbered within hashed groups that take turns, so no task sees all of them.
+    """
+    group = F.pmod(F.xxhash64(*GAME_KEY), F.lit(_ID_GROUPS))
+    turn = F.row_number().over(Window.partitionBy(group).orderBy(GAME_KEY)).cast("bigint") - 1
+    return keys.withColumn("new_id", last_id + 1 + turn * _ID_GROUPS + group)
+
+
 def merge_weather(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """One row per park and day. An incoming measure wins, but a null never erases a known one."""
     measures = F.struct(*WEATHER_MEASURES)
@@ -62,3 +76,20 @@ def merge_weather(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         .withColumns(merged)
         .select(*PARK_DAY, action.alias("action"), *WEATHER_MEASURES)
     )
+
+
+def fill_gaps(days: DataFrame, archived: DataFrame, observed: DataFrame) -> DataFrame:
+    """Give days each `observed` measure from the archive or else the station, and its source."""
+    measures = [name for name in observed.columns if name in WEATHER_MEASURES]
+    columns = []
+    for name in measures:
+        sides = [(side, F.col(f"{side}.{name}")) for side in ("archive", "station")]
+        source = (F.when(value.isNotNull(), side) for side, value in sides)
+        columns.append(F.coalesce(*(value for _, value in sides)).alias(name))
+        columns.append(F.coalesce(*source, F.lit("missing")).alias(f"{name}_source"))
+    values = F.struct(*measures)
+    return (
+        days.join(archived.select(*PARK_DAY, values.alias("archive")), PARK_DAY, "left")
+        .join(observed.select(*PARK_DAY, "readings", values.alias("station")), PARK_DAY, "left")
+        .select(*PARK_DAY, F.zeroifnull("readings").alias("readings"), *columns)
+    )

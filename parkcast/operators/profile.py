@@ -118,11 +118,6 @@ def column_profile(table: DataFrame) -> DataFrame:
     )
 
 
-def sample(table: DataFrame, size: int = 5) -> DataFrame:
-    """A few rows from all over the table, the same on every run."""
-    return table.orderBy(F.xxhash64(*table.columns)).limit(size)
-
-
 def as_json(table: DataFrame) -> DataFrame:
     """Each row as JSON text in `row`, so that rows of different tables can be listed together."""
     return table.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row"))

@@ -10,14 +10,14 @@ strongest. Build `days` from `temperature_2m_max` to compare highs with highs.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parkcast.functions import outcomes
 from parkcast.functions.rounding import half_even
 from parkcast.functions.units import celsius_at, kmh_at
 from parkcast.operators.columns import all_known, with_problem
-from parkcast.operators.games import game_weather_pairs, with_totals
+from parkcast.operators.games import game_days, game_weather_pairs, with_totals
 from parkcast.operators.groups import evenly, lookup, repeat_rows, top_per
 from parkcast.operators.tolerance import (
     DEFAULT_TOLERANCE,
@@ -33,11 +33,13 @@ from parkcast.operators.weather import (
     WIND_SPEED,
     weather_days,
 )
+from parkcast.session import checkpoint
 
 QUESTION = ["site_id", *FORECAST]
 RESULTS = ["matched_game_count", *outcomes.OUTCOMES]
 RECENT_LIMIT = 10
 GAMES_PER_SLICE = 500
+_DETAILS = ["game_id", "date", *CONDITIONS, *outcomes.OUTCOMES.values()]
 
 
 def is_complete() -> Column:
@@ -154,7 +156,35 @@ def recent_matches(
     pairs = repeat_rows(
         contenders.join(weather_days(weather), PARK_DAY), F.least("copies", F.lit(limit))
     )
-    details = ["game_id", "date", *CONDITIONS, *outcomes.OUTCOMES.values()]
-    matches = join_within(questions(targets), pairs.select("site_id", *details), tolerance)
+    matches = join_within(questions(targets), pairs.select("site_id", *_DETAILS), tolerance)
     latest = top_per(matches, QUESTION, [F.desc("date"), "game_id"], limit)
-    return latest.select(*QUESTION, "position", *details, *DELTAS)
+    return latest.select(*QUESTION, "position", *_DETAILS, *DELTAS)
+
+
+def summary_and_recent(
+    targets: DataFrame,
+    games: DataFrame,
+    weather: DataFrame,
+    tolerance: Tolerance = DEFAULT_TOLERANCE,
+    limit: int = RECENT_LIMIT,
+) -> tuple[DataFrame, DataFrame]:
+    """The results of `with_summary` and `recent_matches`, from a single search.
+
+    Questions meet park days once. Only the totals and the latest `limit` days of each are stored,
+    and single games are looked up for those days alone.
+    """
+    matches = join_within(questions(targets), game_days(games, weather), tolerance)
+    own = Window.partitionBy(QUESTION)
+    totals = {name: F.sum(F.col(name) * F.col("copies")).over(own) for name in outcomes.TOTALS}
+    day = [*QUESTION, "date", "copies", *CONDITIONS, *DELTAS]
+    totalled = matches.select(*day, *outcomes.TOTALS).withColumns(totals)
+    latest = checkpoint(top_per(totalled, QUESTION, [F.desc("date")], limit))
+
+    answers = latest.where("position = 1").select(*QUESTION, *outcomes.TOTALS)
+    summaries = targets.join(answers, QUESTION, "left").select(*targets.columns, *results())
+    played = with_totals(games).join(latest.select(PARK_DAY).distinct(), PARK_DAY, "left_semi")
+    contenders = top_per(played, PARK_DAY, ["game_id"], limit).drop("position")
+    pairs = latest.select(day).join(contenders, PARK_DAY)
+    pairs = repeat_rows(pairs, F.least("copies", F.lit(limit)))
+    recent = top_per(pairs, QUESTION, [F.desc("date"), "game_id"], limit)
+    return summaries, recent.select(*QUESTION, "position", *_DETAILS, *DELTAS)

@@ -30,6 +30,17 @@ def by_field_wind(days: DataFrame) -> DataFrame:
     )
 
 
+def by_own_field_wind(totals: DataFrame, labelled: DataFrame) -> DataFrame:
+    """`by_field_wind` from `games.daily_totals` and the rows of `weather.with_field_wind`."""
+    groups = ["site_id", "field_wind", "center_field_bearing", "oriented"]
+    return (
+        totals.join(labelled.select(*groups, "date").dropna().distinct(), ["site_id", "date"])
+        .groupBy(groups)
+        .agg(*outcomes.add_up())
+        .select(*groups, "games", *outcomes.means())
+    )
+
+
 def by_condition(games: DataFrame) -> DataFrame:
     """Mean runs, length and attendance per named weather condition."""
     return games.groupBy(code_description(F.col("weather_code")).alias("description")).agg(

@@ -13,6 +13,7 @@ from parkcast.functions.wind import field_flow, observed_cardinal
 from parkcast.operators.columns import accepted
 from parkcast.operators.groups import latest_per
 from parkcast.operators.timeline import latest_events, with_answers
+from parkcast.operators.weather import BEARING, MEAN_TEMPERATURE, WIND_SPEED
 from parkcast.sources.responses import MEASUREMENTS, parse_observations
 
 INSTANT = ["station_id", "observed_at"]
@@ -73,25 +74,47 @@ def corrected(readings: DataFrame) -> DataFrame:
 
 
 def park_days(readings: DataFrame, parks: DataFrame) -> DataFrame:
-    """Daily figures of each park's station, by the park's own calendar.
+    """Daily figures of each park's station in US units, by the park's own calendar."""
+    temperature = fahrenheit(F.col("temperature_c"))
+    return _per_park_day(
+        readings,
+        parks,
+        F.min(temperature).alias("min_temp_f"),
+        F.avg(temperature).alias("mean_temp_f"),
+        F.max(temperature).alias("max_temp_f"),
+        F.avg("humidity").alias("mean_humidity"),
+        F.max(mph(F.col("wind_kmh"))).alias("max_wind_mph"),
+    )
+
+
+def daily_measures(readings: DataFrame, parks: DataFrame) -> DataFrame:
+    """What each park's station gives for the archive's daily temperatures and wind.
 
-    Parks that share a station and a zone share the work.
+    The bearing is that of the sum of the wind vectors, and null if they cancel out.
     """
+    angle = F.radians("bearing")
+    east, north = (F.sum(F.col("wind_kmh") * part(angle)) for part in (F.sin, F.cos))
+    degrees = F.round(F.round(F.pmod(F.degrees(F.atan2(east, north)), F.lit(360)), 6))
+    return _per_park_day(
+        readings,
+        parks,
+        F.max("temperature_c").alias("temperature_2m_max"),
+        F.min("temperature_c").alias("temperature_2m_min"),
+        F.avg("temperature_c").alias(MEAN_TEMPERATURE),
+        F.max("wind_kmh").alias(WIND_SPEED),
+        F.when(F.hypot(east, north) >= 1e-6, degrees.cast("int") % 360).alias(BEARING),
+    )
+
+
+def _per_park_day(readings: DataFrame, parks: DataFrame, *figures: Column) -> DataFrame:
+    """The count of `readings` and the figures. Parks that share a station and zone share work."""
     watch = ["station_id", "timezone"]
     parks = with_first_station(parks).select("site_id", *watch)
-    temperature = fahrenheit(F.col("temperature_c"))
     days = (
         corrected(readings)
         .join(parks.select(watch).distinct(), "station_id")
         .groupBy(*watch, local_date(F.col("observed_at"), F.col("timezone")).alias("date"))
-        .agg(
-            F.count("*").alias("readings"),
-            F.min(temperature).alias("min_temp_f"),
-            F.avg(temperature).alias("mean_temp_f"),
-            F.max(temperature).alias("max_temp_f"),
-            F.avg("humidity").alias("mean_humidity"),
-            F.max(mph(F.col("wind_kmh"))).alias("max_wind_mph"),
-        )
+        .agg(F.count("*").alias("readings"), *figures)
     )
     return parks.join(days, watch).drop(*watch)
 

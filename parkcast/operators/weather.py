@@ -16,6 +16,7 @@ CONDITIONS = ["temp_f", "wind_mph", "bearing"]
 MEAN_TEMPERATURE = "temperature_2m_mean"
 WIND_SPEED = "windspeed_10m_max"
 BEARING = "wind_direction_10m_dominant"
+ASSUMED_CENTER_FIELD = 22.5
 
 
 def daily_fahrenheit(celsius: Column) -> Column:
@@ -70,6 +71,21 @@ def enrich(
     return weather.select(*columns.values())
 
 
+def with_field_wind(weather: DataFrame, orientations: DataFrame) -> DataFrame:
+    """Add the park's `center_field_bearing` and the `field_wind` label that follows from it.
+
+    A park that isn't `oriented` is taken to face the way that the shared labels assume.
+    """
+    facing = F.coalesce("center_field_bearing", F.lit(ASSUMED_CENTER_FIELD))
+    return weather.join(orientations, "site_id", "left").withColumns(
+        {
+            "field_wind": wind.field_sector(F.col(BEARING) - facing + ASSUMED_CENTER_FIELD),
+            "oriented": F.isnotnull("center_field_bearing"),
+            "center_field_bearing": facing,
+        }
+    )
+
+
 def with_conditions(weather: DataFrame, temperature: str = MEAN_TEMPERATURE) -> DataFrame:
     """Add the three `CONDITIONS` that days are compared by, taking `temp_f` from `temperature`."""
     return weather.withColumns(

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from parkcast.operators import climate, splits
-from parkcast.operators.games import game_days, games_in_weather
-from parkcast.operators.weather import PARK_DAY, weather_days
+from parkcast.operators.games import daily_totals, game_days, games_in_weather
+from parkcast.operators.weather import PARK_DAY, weather_days, with_field_wind
+from parkcast.sinks.workspace import Workspace
 from parkcast.sources.inputs import Inputs
 
 
@@ -19,6 +20,16 @@ def outcomes_by_field_wind(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.by_field_wind(game_days(inputs.games(), inputs.weather()))
 
 
+def field_wind_by_orientation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Label the wind by the way that each park's own field faces, and compare outcomes by that."""
+    inputs = Inputs(spark, data_dir)
+    labelled = with_field_wind(inputs.weather(), inputs.read("park_orientations"))
+    stored = Workspace(spark, out_dir).table("field_wind").replace(labelled)
+    return splits.by_own_field_wind(daily_totals(inputs.games()), stored)
+
+
 def outcomes_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare runs, game length and attendance across named weather conditions."""
     return splits.by_condition(played_games(Inputs(spark, data_dir)))

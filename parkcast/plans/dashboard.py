@@ -3,7 +3,7 @@
 from datetime import UTC, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkcast.functions.times import instant
@@ -13,10 +13,19 @@ from parkcast.plans.live import publish_live
 from parkcast.plans.profiles import publish_profiles, raw_tables
 from parkcast.plans.similarity import publish_similarity
 from parkcast.session import run_together
+from parkcast.sinks import releases
 from parkcast.sinks.formats import JSON
 from parkcast.sinks.workspace import Workspace
 from parkcast.sources.inputs import Inputs
 
+# The name under which a page loads each document: its kind, its leading figure and its list.
+PAGE_DOCUMENTS = {
+    "weather": ("conditions", "current.temperatureF", "forecast"),
+    "forecast_similarity": ("similarity", "results.averages.runs", "matches"),
+    "weather_averages": ("weather_baseline", "metrics.all_days.temperature", "metrics.by_month"),
+    "ball_averages": ("game_baseline", "metrics.all_games.averages.runs", "metrics.by_month"),
+}
+
 
 def publish_pages(
     inputs: Inputs, workspace: Workspace, as_of: datetime | None = None
@@ -24,8 +33,8 @@ def publish_pages(
     """Publish each park's live documents, both baselines and similarity; return them by kind."""
 
     def live_then_similarity() -> None:
-        targets = documents.targets_from(publish_live(inputs, workspace)["forecast"])
-        publish_similarity(inputs, workspace, "park_similarity", targets, as_of=as_of)
+        targets = documents.targets_from(publish_live(inputs, workspace, every=False)["forecast"])
+        publish_similarity(inputs.history(), workspace, "park_similarity", targets, as_of=as_of)
 
     run_together(
         workspace.spark,
@@ -49,10 +58,11 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Refresh all page documents, and give what each park's page shows from them.
 
-    After a stop, the job continues from the stages that it finished.
+    After a stop, the job continues from the stages that it finished, unless the inputs changed.
     """
-    with Workspace(spark, out_dir).resumable("dashboard") as run:
-        pages = publish_pages(Inputs(spark, data_dir), run, as_of)
+    inputs = Inputs(spark, data_dir)
+    with Workspace(spark, out_dir).resumable("dashboard", _given(inputs), as_of) as run:
+        pages = publish_pages(inputs, run, as_of)
 
     page = pages["conditions"].select(
         "site_id",
@@ -90,6 +100,38 @@ def dashboard_refresh(
     )
 
 
+def park_page_release(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime | None = None
+) -> DataFrame:
+    """Release all parks' page documents behind `pages/current.json`, and list what each page finds.
+
+    Readers get the old release or the new one, and a stopped run leaves the old one in place.
+    """
+    inputs, workspace = Inputs(spark, data_dir), Workspace(spark, out_dir)
+    with workspace.resumable("release", _given(inputs), as_of) as run:
+        pages = publish_pages(inputs, run, as_of)
+        parks = inputs.parks().select("site_id")
+        for name, (kind, *_) in PAGE_DOCUMENTS.items():
+            whole = pages[kind].select("site_id", F.struct("*").alias(name))
+            parks = parks.join(whole, "site_id", "left")
+        releases.release(workspace.root / "pages", parks)
+
+    def finding(name: str, kind: str, headline: str, listed: str) -> Column:
+        is_live = "refresh_id" in pages[kind].columns
+        refresh = F.col(f"{name}.refresh_id") if is_live else F.lit(None)
+        return F.struct(
+            F.lit(name).alias("document"),
+            F.isnotnull(name).alias("found"),
+            refresh.cast("bigint").alias("refresh_id"),
+            F.col(f"{name}.{headline}").cast("double").alias("headline"),
+            F.array_size(f"{name}.{listed}").alias("entries"),
+        )
+
+    findings = (finding(name, *details) for name, details in PAGE_DOCUMENTS.items())
+    released = releases.read_current(workspace.root / "pages", parks.schema)
+    return released.select("site_id", F.inline(F.array(*findings)))
+
+
 def report_documents_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
@@ -100,7 +142,7 @@ def report_documents_export(
     """
     inputs = Inputs(spark, data_dir)
     as_of = as_of or _last_refresh(inputs)
-    with Workspace(spark, out_dir).resumable("export") as run:
+    with Workspace(spark, out_dir).resumable("export", _given(inputs), as_of) as run:
         pages, profiles = run_together(
             spark,
             [
@@ -120,6 +162,11 @@ def report_documents_export(
     return expected.join(texts, ["site_id", "kind"], "left")
 
 
+def _given(inputs: Inputs) -> tuple:
+    feeds = "forecast_refreshes", "station_observations"
+    return inputs.fingerprint("ballparks", *feeds, "gamestats", "gameday_weather")
+
+
 def _last_refresh(inputs: Inputs) -> datetime | None:
     latest = inputs.read("forecast_refreshes").agg(F.max("fetched_at")).first()[0]
     return latest and latest.replace(tzinfo=UTC)

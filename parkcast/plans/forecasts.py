@@ -6,15 +6,23 @@ from pyspark.sql import functions as F
 from parkcast.functions.times import instant
 from parkcast.operators import archive, documents, forecasts
 from parkcast.operators.columns import accepted
+from parkcast.operators.similarity import flag_incomplete
 from parkcast.sinks.workspace import Workspace
 from parkcast.sources.inputs import Inputs
 from parkcast.sources.responses import parse_archive, with_periods
 
 
-def publish_today_forecasts(inputs: Inputs, workspace: Workspace) -> DataFrame:
-    """Replace the forecast document of every refresh, and quarantine those that give none."""
+def publish_today_forecasts(
+    inputs: Inputs, workspace: Workspace, strict: bool = False
+) -> DataFrame:
+    """Replace the forecast document of every refresh, and quarantine those that give none.
+
+    If `strict`, any such refresh or incomplete forecast fails the job before anything is published.
+    """
     picked = forecasts.today_forecasts(inputs.refreshes(), inputs.parks())
-    usable = workspace.screened("today_forecasts").replace(picked)
+    if strict:
+        picked = flag_incomplete(picked)
+    usable = workspace.screened("today_forecasts").screen(picked, strict)
     return workspace.documents("today_forecast").replace(documents.today_forecast(usable))
 
 

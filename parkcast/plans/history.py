@@ -3,52 +3,82 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkcast.functions.times import dashed
-from parkcast.operators import archive, merges
+from parkcast.functions.times import dashed, padded_date
+from parkcast.operators import archive, merges, stations
 from parkcast.operators.baselines import ALL_MONTHS, PARK_MONTH
 from parkcast.operators.columns import accepted, all_known
 from parkcast.operators.games import GAME_KEY, flag_keyless, with_totals
-from parkcast.operators.weather import enrich
+from parkcast.operators.weather import PARK_DAY, enrich
 from parkcast.plans.baselines import publish_game_baselines, publish_weather_baselines
 from parkcast.schemas import GAME_LOG_FIELDS
-from parkcast.session import run_together
-from parkcast.sinks.formats import CSV_EMPTY_NULLS, CSV_NULL_TOKENS
+from parkcast.session import checkpoint, run_together
+from parkcast.sinks.formats import BY_SEASON, CSV_EMPTY_NULLS, CSV_NULL_TOKENS
+from parkcast.sinks.tables import StoredTable
 from parkcast.sinks.workspace import Workspace
-from parkcast.sources.gamelogs import parse_games
+from parkcast.sources.gamelogs import parse_games, repair_ragged_rows, with_sites
 from parkcast.sources.inputs import Inputs
 from parkcast.sources.responses import parse_archive
 
 
-def store_logged_games(inputs: Inputs, workspace: Workspace) -> DataFrame:
-    """Store the typed games of the logs, and quarantine over-long records."""
+def store_logged_games(inputs: Inputs, workspace: Workspace, strict: bool = False) -> DataFrame:
+    """Store the typed games of the logs, and quarantine records that can't be aligned."""
     games = parse_games(inputs.log_lines(), inputs.parks())
-    return workspace.screened("logged_games").replace(games).drop("line")
+    return workspace.screened("logged_games").screen(games, strict).drop("line")
 
 
 def store_archive_days(inputs: Inputs, workspace: Workspace, strict: bool = False) -> DataFrame:
     """Store the parsed archive responses, quarantine unusable ones and return the current days."""
-    table = workspace.screened("archive_responses")
-    responses = table.replace(parse_archive(inputs.archive()))
-    if strict:
-        table.require_clean()
-    return archive.current_days(responses)
+    responses = parse_archive(inputs.archive())
+    return archive.current_days(workspace.screened("archive_responses").screen(responses, strict))
 
 
 def store_schedule_weather(inputs: Inputs, workspace: Workspace, strict: bool = False) -> DataFrame:
     """Store the weather of every scheduled game, and quarantine dates that have none."""
     days = store_archive_days(inputs, workspace, strict)
-    table = workspace.screened("schedule_weather")
-    weather = table.replace(archive.schedule_weather(inputs.schedule(), days))
-    if strict:
-        table.require_clean()
-    return weather
+    weather = archive.schedule_weather(inputs.schedule(), days)
+    return workspace.screened("schedule_weather").screen(weather, strict)
+
+
+def store_merged_games(inputs: Inputs, workspace: Workspace) -> DataFrame:
+    """Merge the logs into the stored games, and return all games with this merge's `action`.
+
+    The first run starts from the loaded games. Later ones rewrite only the seasons in the logs.
+    """
+    table = workspace.table("games", BY_SEASON)
+    logged = flag_keyless(parse_games(inputs.log_lines(), inputs.parks()))
+    incoming = workspace.screened("incoming_games").replace(logged)
+    if table.exists():
+        seasons = BY_SEASON.slices_of(incoming)
+        known, stored = table.read(), table.read(slices=seasons)
+    else:
+        seasons, known, has_key = None, inputs.games(), all_known(GAME_KEY)
+        workspace.screened("loaded_games").replace(flag_keyless(known.where(~has_key)))
+        stored = known.where(has_key)
+    last_id = known.agg(F.max("game_id")).first()[0] or 0
+    contested = checkpoint(merges.contested_games(stored, incoming))
+    return _commit(table, merges.merge_games(stored, incoming, contested, last_id), seasons)
+
+
+def store_merged_weather(inputs: Inputs, workspace: Workspace) -> DataFrame:
+    """Merge the archive into the stored weather, and return all days with this merge's `action`.
+
+    The first run starts from the game-day weather. Later ones rewrite only the archive's seasons.
+    """
+    table = workspace.table("daily_weather", BY_SEASON)
+    incoming = store_archive_days(inputs, workspace)
+    seasons = BY_SEASON.slices_of(incoming) if table.exists() else None
+    stored = inputs.weather() if seasons is None else table.read(slices=seasons)
+    return _commit(table, merges.merge_weather(stored, incoming), seasons)
 
 
 def gamelog_typed_games(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Turn raw game log lines into a stored, typed game table and return its main columns."""
-    games = store_logged_games(Inputs(spark, data_dir), Workspace(spark, out_dir))
+    """Turn raw game log lines into a stored, typed game table and return its main columns.
+
+    If `strict`, a record that can't be aligned fails the job and leaves the earlier table.
+    """
+    games = store_logged_games(Inputs(spark, data_dir), Workspace(spark, out_dir), strict)
     return with_totals(games).select(
         "file_name",
         "line_no",
@@ -71,11 +101,18 @@ def gamelog_typed_games(
     )
 
 
-def csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Convert headerless game logs to CSV with a header and NULL for missing values."""
-    workspace = Workspace(spark, out_dir)
-    games = store_logged_games(Inputs(spark, data_dir), workspace)
-    return workspace.export("gamestats", games.select("site_id", *GAME_LOG_FIELDS), CSV_NULL_TOKENS)
+def csv_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Convert headerless game logs to CSV with a header and NULL for missing values.
+
+    Every other field keeps its text. If `strict`, a record that can't be aligned with the header
+    fails the job before any file is exported.
+    """
+    inputs, workspace = Inputs(spark, data_dir), Workspace(spark, out_dir)
+    records = with_sites(repair_ragged_rows(inputs.log_lines()), inputs.parks())
+    fields = workspace.screened("log_records").screen(records, strict)
+    return workspace.export("gamestats", fields["site_id", *GAME_LOG_FIELDS], CSV_NULL_TOKENS)
 
 
 def archive_request_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,10 +162,11 @@ def season_to_baselines(
     """Take a season from raw logs, schedules and archive responses to published baselines.
 
     Games and weather don't depend on each other and run side by side. After a stop, the job
-    continues from the stages that it finished.
+    continues from the stages that it finished, unless the inputs have changed.
     """
     inputs = Inputs(spark, data_dir)
-    with Workspace(spark, out_dir).resumable("season") as run:
+    given = inputs.fingerprint("gamelog_lines", "ballparks", "game_dates", "archive_responses")
+    with Workspace(spark, out_dir).resumable("season", given) as run:
 
         def game_chain() -> DataFrame:
             games = store_logged_games(inputs, run).dropna(subset=["site_id", "date"])
@@ -161,23 +199,7 @@ def games_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     The first run starts from the loaded games, and later ones from the table that it stored.
     """
-    inputs, workspace = Inputs(spark, data_dir), Workspace(spark, out_dir)
-    table = workspace.table("games")
-
-    def stored_games() -> DataFrame:
-        if table.exists():
-            return table.read()
-        loaded, has_key = inputs.games(), all_known(GAME_KEY)
-        workspace.screened("loaded_games").replace(flag_keyless(loaded.where(~has_key)))
-        return loaded.where(has_key)
-
-    def incoming_games() -> DataFrame:
-        logged = flag_keyless(parse_games(inputs.log_lines(), inputs.parks()))
-        return workspace.screened("incoming_games").replace(logged)
-
-    stored, incoming = run_together(spark, [stored_games, incoming_games])
-    contested = workspace.table("contested_games").replace(merges.contested_games(stored, incoming))
-    return table.replace(merges.merge_games(stored, incoming, contested)).select(
+    return store_merged_games(Inputs(spark, data_dir), Workspace(spark, out_dir)).select(
         *GAME_KEY,
         "action",
         "site_id",
@@ -195,7 +217,29 @@ def weather_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     The first run starts from the game-day weather, and later ones from the table that it stored.
     """
-    inputs, workspace = Inputs(spark, data_dir), Workspace(spark, out_dir)
-    table = workspace.table("daily_weather")
-    stored = table.read() if table.exists() else inputs.weather()
-    return table.replace(merges.merge_weather(stored, store_archive_days(inputs, workspace)))
+    return store_merged_weather(Inputs(spark, data_dir), Workspace(spark, out_dir))
+
+
+def station_weather_backfill(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Fill the gaps in played and scheduled days' weather from the park's station readings.
+
+    Each measure is stored with its source: `archive`, `station` or `missing`.
+    """
+    inputs = Inputs(spark, data_dir)
+    scheduled = inputs.schedule().select("site_id", padded_date(F.col("date")))
+    days = inputs.games().select(PARK_DAY).union(scheduled).dropna().distinct()
+    fetched = archive.current_days(accepted(parse_archive(inputs.archive())))
+    observed = stations.daily_measures(stations.readings_of(inputs.observations()), inputs.parks())
+    filled = merges.fill_gaps(days, merges.merge_weather(inputs.weather(), fetched), observed)
+    return Workspace(spark, out_dir).table("filled_weather", BY_SEASON).replace(filled)
+
+
+def _commit(table: StoredTable, merged: DataFrame, seasons: list[int] | None) -> DataFrame:
+    """Store the merged `seasons`, or all if None. The rows of other seasons count as kept."""
+    written = table.replace_slices(merged)
+    if seasons is None:
+        return written
+    action = F.when(F.year("date").isin(seasons), F.col("action")).otherwise("kept")
+    return table.read().withColumn("action", action)

@@ -17,20 +17,25 @@ from parkcast.sources.responses import parse_observations
 _GENERATED_AT = {"conditions": "generatedAt", "forecast": "todayForecast.generatedAt"}
 
 
-def refresh_conditions(inputs: Inputs) -> DataFrame:
-    """Every refresh with its current conditions, or with the `problem` that makes it fail."""
+def refresh_conditions(inputs: Inputs, every: bool = True) -> DataFrame:
+    """Refreshes with their conditions or `problem`: `every` one, or back to the last success."""
     readings = readings_of(inputs.observations())
+    if not every:
+        refreshes = inputs.read("forecast_refreshes")
+        return current.newest_conditions(refreshes, inputs.parks(), readings)
     return current.current_conditions(inputs.refreshes(), inputs.parks(), readings)
 
 
-def publish_live(inputs: Inputs, workspace: Workspace) -> dict[str, DataFrame]:
+def publish_live(inputs: Inputs, workspace: Workspace, every: bool) -> dict[str, DataFrame]:
     """Publish the `conditions` and `forecast` documents of each park's newest good refresh.
 
     Both kinds change in one commit. A park that has no newer good refresh keeps what it had.
+    With `every`, older refreshes are judged too, so that the quarantine lists all failures.
     """
     screen = workspace.screened("refreshes")
-    succeeded = screen.read() if screen.is_done() else screen.replace(refresh_conditions(inputs))
-    newest = latest_per(succeeded, ["site_id"], ["fetched_at", "refresh_id"])
+    if not screen.is_done():
+        screen.replace(refresh_conditions(inputs, every))
+    newest = latest_per(screen.read(), ["site_id"], ["fetched_at", "refresh_id"])
     today = newest.select("refresh_id", "site_id", "fetched_at", *LOCATION, "today.*")
     parts = {
         "conditions": documents.conditions(newest),
@@ -39,9 +44,12 @@ def publish_live(inputs: Inputs, workspace: Workspace) -> dict[str, DataFrame]:
     live = workspace.documents("live")
     if live.exists():
         for kind, stamp in _GENERATED_AT.items():
-            both = parts[kind].unionByName(live.read(kind))
+            # Of two documents for one refresh, the rebuilt one has seen any late reading.
+            rebuilt = parts[kind].withColumn("rebuilt", F.lit(True))
+            both = live.read(kind).withColumn("rebuilt", F.lit(False)).unionByName(rebuilt)
             both = both.withColumn("at", F.col(stamp).cast("timestamp_ntz"))
-            parts[kind] = latest_per(both, ["site_id"], ["at", "refresh_id"]).drop("at")
+            age = ["at", "refresh_id", "rebuilt"]
+            parts[kind] = latest_per(both, ["site_id"], age).drop("at", "rebuilt")
     return live.replace_together(parts)
 
 
@@ -102,7 +110,7 @@ def weather_refresh_publish(
 ) -> DataFrame:
     """Replace each park's two live documents, and show what every park now has."""
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, out_dir)
-    live = publish_live(inputs, workspace)
+    live = publish_live(inputs, workspace, every=True)
     refreshes = workspace.screened("refreshes")
     counts = (
         refreshes.read()

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from parkcast.functions import outcomes
 from parkcast.operators import comparisons, documents, forecasts, pooled, sensitivity, similarity
 from parkcast.operators.baselines import game_baselines
-from parkcast.operators.games import game_days, games_in_weather
-from parkcast.operators.groups import lookup
+from parkcast.operators.columns import accepted
+from parkcast.operators.games import GAME_KEY, flag_keyless, game_days, games_in_weather
+from parkcast.operators.groups import latest_per, lookup
+from parkcast.operators.ledger import game_day_targets, score_calls
+from parkcast.operators.merges import LOG_ORDER
 from parkcast.operators.nearest import levels_for, nearest
 from parkcast.operators.similarity import QUESTION, RESULTS
 from parkcast.operators.tolerance import DEFAULT_TOLERANCE, DELTAS, Tolerance
@@ -17,11 +20,12 @@ from parkcast.operators.weather import CONDITIONS, PARK_DAY, weather_days
 from parkcast.plans.forecasts import publish_today_forecasts
 from parkcast.session import checkpoint
 from parkcast.sinks.workspace import Workspace
+from parkcast.sources.gamelogs import parse_games
 from parkcast.sources.inputs import Inputs
 
 
 def publish_similarity(
-    inputs: Inputs,
+    history: tuple[DataFrame, DataFrame],
     workspace: Workspace,
     name: str,
     targets: DataFrame,
@@ -31,16 +35,15 @@ def publish_similarity(
 ) -> DataFrame:
     """Replace the documents `name`: one per complete target, filed under its first column.
 
-    Incomplete targets are quarantined or, if `strict`, fail the job before anything is published.
+    `history` is the games and their weather. Incomplete targets are quarantined or, if `strict`,
+    fail the job before anything is published.
     """
     screen = workspace.screened(f"{name}_targets")
-    complete = screen.replace(similarity.flag_incomplete(targets))
-    if strict:
-        screen.require_clean()
-    history = inputs.games(), inputs.weather()
+    complete = screen.screen(similarity.flag_incomplete(targets), strict)
+    if workspace.documents(name).is_done():
+        return workspace.documents(name).read()
     games, weather = similarity.reachable_history(complete, *history, tolerance)
-    summaries = similarity.with_summary(complete, game_days(games, weather), tolerance)
-    recent = similarity.recent_matches(complete, games, weather, tolerance)
+    summaries, recent = similarity.summary_and_recent(complete, games, weather, tolerance)
     published = documents.similarity(summaries, recent, targets.columns[0], tolerance, as_of)
     return workspace.documents(name).replace(published)
 
@@ -56,7 +59,7 @@ def similarity_report(
     """Publish for each forecast how past games at that park went in similar weather."""
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, out_dir)
     published = publish_similarity(
-        inputs, workspace, "similarity", inputs.targets(), tolerance, strict, as_of
+        inputs.history(), workspace, "similarity", inputs.targets(), tolerance, strict, as_of
     )
     return published.select(
         "target_id",
@@ -69,18 +72,25 @@ def similarity_report(
 
 
 def forecast_to_similar_games(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, reuse_forecasts: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    reuse_forecasts: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Go from raw forecast responses to published forecasts and on to their similar games.
 
     The second stage reads nothing of the first but its documents. With `reuse_forecasts` it runs
-    alone, on those already in `out_dir`.
+    alone, on those already in `out_dir`. If `strict`, an unusable refresh or incomplete forecast
+    fails the job before anything is published.
     """
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, out_dir)
     if not reuse_forecasts:
-        publish_today_forecasts(inputs, workspace)
+        publish_today_forecasts(inputs, workspace, strict)
     targets = documents.targets_from(workspace.documents("today_forecast").read())
-    published = publish_similarity(inputs, workspace, "refresh_similarity", targets)
+    published = publish_similarity(
+        inputs.history(), workspace, "refresh_similarity", targets, strict=strict
+    )
     matched = F.col("matched_game_count")
     status = F.when(matched > 0, "matched").when(matched == 0, "no_match").otherwise("incomplete")
     answers = published.select("refresh_id", *documents.similarity_columns())
@@ -92,16 +102,23 @@ def forecast_to_similar_games(
 def similar_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word the cards that compare similar-weather games with the park's average for the month."""
     inputs = Inputs(spark, data_dir)
-    targets = inputs.targets().where(similarity.is_complete())
-    targets = targets.join(inputs.parks().select("site_id", "timezone"), "site_id", "left")
-    months = game_baselines(inputs.games())
-    compared = comparisons.with_month_baseline(
-        similarity.with_summary(targets, _days(inputs)),
-        F.col("generated_at"),
-        months.select("site_id", "month_number", "month", *outcomes.OUTCOMES),
-        "baseline",
-    )
-    return comparisons.similarity_cards(compared, "target_id")
+    return _cards(inputs, _zoned_targets(inputs), "target_id")
+
+
+def game_prediction_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each newly logged game beside its day's cards, and say whether their calls came true."""
+    inputs = Inputs(spark, data_dir)
+    logged = accepted(flag_keyless(parse_games(inputs.log_lines(), inputs.parks())))
+    cards = _cards(inputs, game_day_targets(_zoned_targets(inputs)), *PARK_DAY, "target_id")
+    return score_calls(latest_per(logged, GAME_KEY, LOG_ORDER), cards)
+
+
+def similar_games_by_high(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise each forecast's similar games, comparing its high with past highs, not means."""
+    inputs = Inputs(spark, data_dir)
+    days = game_days(*inputs.history(), temperature="temperature_2m_max")
+    summaries = similarity.with_summary(inputs.targets().where(similarity.is_complete()), days)
+    return summaries.select("target_id", "site_id", *RESULTS)
 
 
 def similar_games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,3 +242,19 @@ def similar_games_estimate(
 
 def _days(inputs: Inputs) -> DataFrame:
     return game_days(inputs.games(), inputs.weather())
+
+
+def _zoned_targets(inputs: Inputs) -> DataFrame:
+    zones = inputs.parks().select("site_id", "timezone")
+    return inputs.targets().where(similarity.is_complete()).join(zones, "site_id", "left")
+
+
+def _cards(inputs: Inputs, targets: DataFrame, *keys: str) -> DataFrame:
+    months = game_baselines(inputs.games())
+    compared = comparisons.with_month_baseline(
+        similarity.with_summary(targets, _days(inputs)),
+        F.col("generated_at"),
+        months.select("site_id", "month_number", "month", *outcomes.OUTCOMES),
+        "baseline",
+    )
+    return comparisons.similarity_cards(compared, *keys)

@@ -92,9 +92,11 @@ def today_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return picked.select("refresh_id", "site_id", *forecasts.TODAY)
 
 
-def forecast_targets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def forecast_targets(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Publish today's forecasts, read them back as targets and mark the incomplete ones."""
-    published = publish_today_forecasts(Inputs(spark, data_dir), Workspace(spark, out_dir))
+    published = publish_today_forecasts(Inputs(spark, data_dir), Workspace(spark, out_dir), strict)
     return similarity.flag_incomplete(documents.targets_from(published))
 
 

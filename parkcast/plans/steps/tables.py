@@ -21,11 +21,7 @@ def csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """Type every CSV table and list all their rows, each as JSON text."""
     lines = Inputs(spark, data_dir).csv_lines()
     records = stage_records(Workspace(spark, out_dir), csv_tables.split_records(lines))
-    typed = {
-        (table.schema_name, table.table_name): csv_tables.typed_rows(records, table)
-        for table in csv_tables.table_schemas(csv_tables.describe(records))
-    }
-    return profile.for_each(typed, profile.as_json)
+    return csv_tables.json_rows(records, csv_tables.describe(records))
 
 
 def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +69,7 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show five rows of each raw table, as JSON text."""
     tables = raw_tables(Inputs(spark, data_dir))
-    return profile.for_each(tables, lambda table: profile.as_json(profile.sample(table)))
+    return profile.for_each(tables, lambda table: profile.as_json(table.limit(5)))
 
 
 def profile_tables(spark: SparkSession, data_dir: str, namespaces: Sequence[str] = ()) -> DataFrame:

@@ -1,18 +1,22 @@
 """Load files into named tables that SQL users can query."""
 
+import uuid
 from functools import partial, reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parkcast.errors import InputError
 from parkcast.functions.times import month_name
 from parkcast.operators import csv_dialects, csv_tables, profile
 from parkcast.operators.csv_tables import CsvTable
 from parkcast.operators.games import earliest_pairs, game_weather_pairs
 from parkcast.operators.profile import TABLE
 from parkcast.operators.weather import CONDITIONS, PARK_DAY
-from parkcast.session import checkpoint, run_together
+from parkcast.session import MAX_CONCURRENT_ACTIONS, checkpoint, run_together, shared_dir
 from parkcast.sinks import catalog
+from parkcast.sinks.formats import BY_SEASON
 from parkcast.sinks.workspace import Workspace
 from parkcast.sources.inputs import Inputs, with_declared_columns
 
@@ -25,28 +29,46 @@ def load_raw_tables(inputs: Inputs, workspace: Workspace) -> dict[str, DataFrame
     }
     for namespace in ("raw", "analytics"):
         catalog.create_namespace(workspace, namespace)
-    loads = (partial(catalog.replace_table, workspace, "raw", *named) for named in sources.items())
+    loads = (
+        partial(catalog.replace_table, workspace, "raw", name, rows, BY_SEASON)
+        for name, rows in sources.items()
+    )
     return dict(zip(sources, run_together(workspace.spark, loads)))
 
 
 def load_csv_tables(workspace: Workspace, records: DataFrame, columns: DataFrame) -> DataFrame:
-    """Replace each described table with its typed records, and count its stored values."""
+    """Replace each described table with its typed records, and count its stored values.
+
+    The counts of each few tables go to one shared folder, so no plan grows with their number.
+    """
+    spark = workspace.spark
+    folder = f"{shared_dir(spark)}/counts-{uuid.uuid4().hex}"
 
     def load(table: CsvTable) -> tuple[tuple[str, str], DataFrame]:
         name = (table.schema_name, table.table_name)
         return name, catalog.replace_table(workspace, *name, csv_tables.typed_rows(records, table))
 
-    loads = (partial(load, table) for table in csv_tables.table_schemas(columns))
-    counts = profile.for_each(dict(run_together(workspace.spark, loads)), csv_tables.column_counts)
-    return columns.join(counts, [*TABLE, "index"]).selectExpr(
+    for tables in batched(csv_tables.table_schemas(columns), MAX_CONCURRENT_ACTIONS):
+        loaded = dict(run_together(spark, (partial(load, table) for table in tables)))
+        profile.for_each(loaded, csv_tables.column_counts).write.parquet(folder, mode="append")
+    return columns.join(spark.read.parquet(folder), [*TABLE, "index"]).selectExpr(
         *TABLE, "index + 1 AS position", "column_name", "data_type", "row_count", "non_null_count"
     )
 
 
 def stage_records(workspace: Workspace, records: DataFrame) -> DataFrame:
-    """Store records in one folder per table, so that loading a table reads only its own."""
+    """Store records in one folder per table, so that loading a table reads only its own.
+
+    Lines with unbalanced quotes are quarantined.
+    """
     keyed = records.withColumn("table_key", csv_tables.table_key(*map(F.col, TABLE)))
-    return workspace.table("csv_records").replace(keyed, ["table_key"])
+    table = workspace.screened("csv_records")
+    staged = table.replace(keyed, ["table_key"]).drop("line")
+    if broken := table.quarantined().where("line_no = 1").first():
+        raise InputError(f"The header of {broken.file_name} has {broken.problem}")
+    if staged.isEmpty():
+        raise InputError("There are no tables")
+    return staged
 
 
 def warehouse_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -103,17 +125,19 @@ def csv_dialect_detection(
     """Load CSV files whose delimiter, quote and date order have to be found from their content.
 
     Files of one table may differ in all three. The result has a row for each file and column, with
-    what was detected and the type and counts of the stored column.
+    what was detected and the type and counts of the stored column. Values of a date column that
+    aren't dates are stored as null, and kept in the quarantine `csv_values`.
     """
     workspace = Workspace(spark, out_dir)
     lines = Inputs(spark, data_dir).csv_lines()
     dialects = checkpoint(csv_dialects.detect_dialects(lines))
     records = stage_records(workspace, csv_dialects.split_records(lines, dialects))
-    orders = checkpoint(csv_dialects.detect_date_orders(records))
-    columns = csv_dialects.with_time_types(csv_tables.describe(records), orders)
-    loaded = load_csv_tables(
-        workspace, csv_dialects.with_year_first_dates(records, orders), columns
-    )
+    described = csv_tables.describe(records)
+    orders = checkpoint(csv_dialects.detect_date_orders(records, described))
+    columns = csv_dialects.with_time_types(described, orders)
+    records = csv_dialects.with_year_first_dates(records, orders)
+    workspace.screened("csv_values").replace(csv_dialects.unreadable_times(records, columns))
+    loaded = load_csv_tables(workspace, records, columns)
     return (
         orders.withColumn("position", F.col("index") + 1)
         .join(loaded, [*TABLE, "position"])

@@ -123,6 +123,7 @@ INPUT_TABLES = {
         "table_name": "string",
         "line": "string",
     },
+    "park_orientations": {"site_id": "bigint", "center_field_bearing": "double"},
 }
 
 

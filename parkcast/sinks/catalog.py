@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parkcast.errors import InputError
 from parkcast.operators.columns import clean_name
+from parkcast.sinks.formats import Layout
 from parkcast.sinks.tables import ROWS
 from parkcast.sinks.workspace import Workspace
 
@@ -24,8 +25,13 @@ def create_namespace(workspace: Workspace, namespace: str) -> None:
     workspace.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION {{at}}", at=location)
 
 
-def replace_table(workspace: Workspace, namespace: str, name: str, rows: DataFrame) -> DataFrame:
-    """Store `rows`, then point the external table `namespace.name` at them, and return it."""
+def replace_table(
+    workspace: Workspace, namespace: str, name: str, rows: DataFrame, layout: Layout | None = None
+) -> DataFrame:
+    """Store `rows`, then point the external table `namespace.name` at them, and return it.
+
+    The name moves in one step. Only a change of columns needs it dropped and created anew.
+    """
     spark = workspace.spark
     create_namespace(workspace, namespace)
     namespace, name = identifier(namespace), identifier(name)
@@ -33,11 +39,16 @@ def replace_table(workspace: Workspace, namespace: str, name: str, rows: DataFra
     taken = spark.catalog.tableExists(qualified)
     if taken and spark.catalog.getTable(qualified).tableType != "EXTERNAL":
         raise InputError(f"{qualified} isn't an external table, so replacing it would destroy it")
-    table = workspace.table(f"{namespace}/{name}")
+    table = workspace.table(f"{namespace}/{name}", layout)
     schema = table.replace(rows).schema
+    location = (table.versions()[0].folder / ROWS).address()
+    if taken and spark.table(qualified).dtypes == rows.dtypes:
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION {{at}}", at=location)
+        return spark.table(qualified)
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    location = (table.versions()[0].folder / ROWS).path
-    return spark.catalog.createTable(qualified, location, "parquet", schema)
+    return spark.catalog.createTable(
+        qualified, location, "parquet", schema, recursiveFileLookup="true"
+    )
 
 
 def tables_in(spark: SparkSession, namespaces: Iterable[str]) -> dict[tuple[str, str], DataFrame]:

@@ -1,10 +1,15 @@
-"""File formats, with the options that make a write and a read round-trip."""
+"""File formats, with the options that make a write and a read round-trip, and folder layouts."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from parkcast.functions.delimited import NULL_TOKEN
 
+SLICE = "slice"
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -31,3 +36,25 @@ PARQUET = FileFormat("parquet")
 JSON = FileFormat("json", {"ignoreNullFields": "false"})
 CSV_EMPTY_NULLS = _csv("")
 CSV_NULL_TOKENS = _csv(NULL_TOKEN)
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A folder for each value of the SQL expression `slice_by`, with files sorted by `order`."""
+
+    slice_by: str
+    order: tuple[str, ...]
+
+    def arrange(self, rows: DataFrame, outer: Sequence[str] = ()) -> DataFrame:
+        """Rows with their `SLICE`, ready to write. A large slice is shared by several tasks."""
+        sliced = rows.withColumn(SLICE, F.expr(self.slice_by)).hint("rebalance", SLICE)
+        return sliced.sortWithinPartitions(*outer, SLICE, *self.order)
+
+    def slices_of(self, rows: DataFrame) -> list:
+        """The slices that rows lie in, which the calendar bounds."""
+        return [row[0] for row in rows.selectExpr(self.slice_by).distinct().collect()]
+
+
+BY_DAY = Layout("day", ("station_id",))
+BY_MONTH = Layout("trunc(date, 'month')", ("date",))
+BY_SEASON = Layout("year(date)", ("site_id", "date"))

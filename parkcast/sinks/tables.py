@@ -3,11 +3,14 @@
 Spark's overwrite mode deletes the old files before it writes the new ones. Here each write goes
 to a new folder, a version, which counts only once its commit file exists. Readers therefore see
 the old rows or the new ones, never a mix, and nothing is ever deleted. A table has one writer.
+
+A table with a `Layout` keeps each slice of time in a folder of its own, so that a job can read or
+replace just the days or seasons that it touches.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import Self
@@ -20,7 +23,7 @@ from parkcast.errors import InputError
 from parkcast.files import Folder
 from parkcast.operators.groups import latest_per
 from parkcast.session import run_together
-from parkcast.sinks.formats import PARQUET, FileFormat
+from parkcast.sinks.formats import PARQUET, SLICE, FileFormat, Layout
 
 COMMIT_FILE = "_COMMITTED"
 ROWS = "rows"
@@ -54,6 +57,15 @@ class Version:
         """The folders of the earlier versions that it adds to, newest first."""
         return self._record["builds_on"]
 
+    def slices(self, part: str) -> set[str] | None:
+        """The slices that a part holds, or None if it was written without a layout."""
+        held = self._record.get("slices", {}).get(part)
+        return None if held is None else set(held)
+
+    def hidden_slices(self, part: str) -> set[str]:
+        """The slices in which it takes the place of the earlier versions."""
+        return self.slices(part) if self._record.get("hides") else set()
+
     @cached_property
     def _record(self) -> dict:
         return json.loads(self.folder.read_text(COMMIT_FILE))
@@ -66,10 +78,17 @@ class StoredTable:
     makes a restarted job or a replayed micro-batch harmless.
     """
 
-    def __init__(self, folder: Folder, file_format: FileFormat = PARQUET, tag: str = ""):
+    def __init__(
+        self,
+        folder: Folder,
+        file_format: FileFormat = PARQUET,
+        tag: str = "",
+        layout: Layout | None = None,
+    ):
         self.folder = folder
         self.file_format = file_format
         self.tag = tag
+        self.layout = layout
 
     def versions(self) -> list[Version]:
         """The versions that make up the table, newest first."""
@@ -87,9 +106,10 @@ class StoredTable:
         """Whether the write under this table's tag has been committed."""
         return any(map(self._is_own, self.versions()[:1]))
 
-    def read(self, part: str | None = None) -> DataFrame:
-        """The table's current rows, or those of one named part."""
-        return self._read(self.versions(), part) if part else self._rows(self.versions())
+    def read(self, part: str | None = None, slices: Iterable | None = None) -> DataFrame:
+        """The table's current rows, or those of one named part, or of some of its slices."""
+        versions = self.versions()
+        return self._read(versions, part, slices) if part else self._rows(versions, slices)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the table's content and return them as stored."""
@@ -100,6 +120,22 @@ class StoredTable:
         version = self._add_version(self._parts_writer(parts), replaces=True)
         return {name: self._read([version], name) for name in parts}
 
+    def replace_slices(self, rows: DataFrame) -> DataFrame:
+        """Replace the slices that `rows` lie in, keep the others and return `rows` as stored."""
+        live = self.versions()
+        if self.is_done():
+            return self._rows(live[:1])
+        bases, covered = [], set()
+        for version in live:
+            if (held := version.slices(ROWS)) is None:
+                raise InputError(f"{self.folder.path} was stored without a layout")
+            if held - covered:
+                bases.append(version)
+            covered |= held
+        number = live[0].number + 1 if live else 1
+        tag = self.tag or "untagged"
+        return self._rows([self._commit(number, 1, tag, self._writer(rows), bases, hides=True)])
+
     def append(
         self, rows: DataFrame, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:
@@ -127,7 +163,7 @@ class StoredTable:
         return bool(self.tag) and version.tag == self.tag
 
     def _commit(
-        self, number: int, span: int, tag: str, write: Writer, bases: Sequence[Version]
+        self, number: int, span: int, tag: str, write: Writer, bases: Sequence[Version], hides=False
     ) -> Version:
         """Let `write` fill a new folder, then record what it holds and what it builds on."""
         folder = self.folder / f"{number:09d}.{span:09d}.{tag}.{uuid.uuid4().hex[:8]}"
@@ -135,6 +171,9 @@ class StoredTable:
             "schemas": {part: schema.jsonValue() for part, schema in write(folder).items()},
             "builds_on": [base.folder.name for base in bases],
         }
+        if self.layout:
+            held = {part: _slices_in(folder / part) for part in record["schemas"]}
+            record |= {"slices": held, "hides": hides}
         folder.create_text(COMMIT_FILE, json.dumps(record))
         return Version.at(folder)
 
@@ -154,23 +193,46 @@ class StoredTable:
         return write
 
     def _save(self, rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> None:
+        if self.layout:
+            rows, partition_by = self.layout.arrange(rows, partition_by), [*partition_by, SLICE]
         writer = rows.write.format(self.file_format.name).options(**self.file_format.options)
         writer.partitionBy(*partition_by).save(folder.path)
 
-    def _rows(self, versions: Sequence[Version]) -> DataFrame:
-        return self._read(versions, ROWS)
+    def _rows(self, versions: Sequence[Version], slices: Iterable | None = None) -> DataFrame:
+        return self._read(versions, ROWS, slices)
 
-    def _read(self, versions: Sequence[Version], part: str) -> DataFrame:
+    def _read(
+        self, versions: Sequence[Version], part: str, slices: Iterable | None = None
+    ) -> DataFrame:
         if not versions:
             raise InputError(f"Nothing has been stored in {self.folder.path}")
         schema = versions[0].schemas()[part]
-        paths = [(version.folder / part).path for version in versions if version.folder.has(part)]
+        paths = _paths(versions, part, None if slices is None else set(map(str, slices)))
         if not paths:
             return self.folder.spark.createDataFrame([], schema).limit(0)
         reader = self.folder.spark.read.format(self.file_format.name).schema(schema)
         return reader.options(**self.file_format.options).load(paths)
 
 
+def _slices_in(folder: Folder) -> list[str]:
+    names = (name.partition("=") for name in folder.names_descending())
+    return [value for key, _, value in names if key == SLICE]
+
+
+def _paths(versions: Sequence[Version], part: str, wanted: set[str] | None) -> list[str]:
+    """The folders that hold a part's current rows, or the `wanted` slices of them."""
+    paths, hidden = [], set()
+    for version in versions:
+        folder, held = version.folder / part, version.slices(part)
+        if held is not None:
+            shown = (held if wanted is None else held & wanted) - hidden
+            paths += [(folder / f"{SLICE}={name}").path for name in sorted(shown)]
+            hidden |= version.hidden_slices(part)
+        elif version.folder.has(part):
+            paths.append(folder.path)
+    return paths
+
+
 class ScreenedTable(StoredTable):
     """A table with a quarantine. One pass sends rows that have a `problem` there instead."""
 
@@ -180,10 +242,18 @@ class ScreenedTable(StoredTable):
         """The rows that were set aside, each with its `problem`."""
         return self.read(self.QUARANTINED)
 
-    def require_clean(self) -> None:
-        """Fail if anything was quarantined."""
-        if first := self.quarantined().select("problem").first():
-            raise InputError(f"{first.problem}; see the quarantine in {self.folder.path}")
+    def screen(self, rows: DataFrame, strict: bool) -> DataFrame:
+        """`replace`, but if `strict`, any `problem` fails the job and nothing is committed."""
+
+        def write(folder: Folder) -> Mapping[str, StructType]:
+            schemas = self._writer(rows)(folder)
+            if strict and folder.has(self.QUARANTINED):
+                path = (folder / self.QUARANTINED).path
+                problem = folder.spark.read.parquet(path).select("problem").first().problem
+                raise InputError(f"{problem}; see the rows in {path}")
+            return schemas
+
+        return self._rows([self._add_version(write, replaces=True)])
 
     def _writer(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Writer:
         def write(folder: Folder) -> dict[str, StructType]:
@@ -193,8 +263,8 @@ class ScreenedTable(StoredTable):
 
         return write
 
-    def _rows(self, versions: Sequence[Version]) -> DataFrame:
-        return self._read(versions, self.ACCEPTED).drop("problem")
+    def _rows(self, versions: Sequence[Version], slices: Iterable | None = None) -> DataFrame:
+        return self._read(versions, self.ACCEPTED, slices).drop("problem")
 
 
 class KeyedTable:
@@ -208,9 +278,9 @@ class KeyedTable:
         """Whether any upsert has been committed."""
         return self.changes.exists()
 
-    def read(self) -> DataFrame:
-        """The current row of every key. Filters on key columns reach the files."""
-        rows = self.changes.read()
+    def read(self, slices: Iterable | None = None) -> DataFrame:
+        """The current row of every key, or of those in some slices. The keys fix a row's slice."""
+        rows = self.changes.read(slices=slices)
         if len(self.changes.versions()) > 1:
             rows = self._newest(rows)
         return rows.where("NOT _withdrawn").drop("_change", "_withdrawn")

@@ -1,5 +1,6 @@
 """The output folder of a job: its tables, JSON documents, reports and finished runs."""
 
+import hashlib
 import logging
 import uuid
 from collections.abc import Iterator
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from parkcast.files import Folder
 from parkcast.session import shared_dir
-from parkcast.sinks.formats import JSON, PARQUET, FileFormat
+from parkcast.sinks.formats import JSON, PARQUET, FileFormat, Layout
 from parkcast.sinks.tables import KeyedTable, ScreenedTable, StoredTable
 
 log = logging.getLogger("parkcast")
@@ -24,17 +25,17 @@ class Workspace:
         self.root = Folder(spark, out_dir or f"{shared_dir(spark)}/parkcast-{uuid.uuid4().hex}")
         self.tag = tag
 
-    def table(self, name: str) -> StoredTable:
+    def table(self, name: str, layout: Layout | None = None) -> StoredTable:
         """A Parquet table."""
-        return StoredTable(self.root / "tables" / name, PARQUET, self.tag)
+        return StoredTable(self.root / "tables" / name, PARQUET, self.tag, layout)
 
-    def screened(self, name: str) -> ScreenedTable:
+    def screened(self, name: str, layout: Layout | None = None) -> ScreenedTable:
         """A Parquet table with a quarantine."""
-        return ScreenedTable(self.root / "screened" / name, PARQUET, self.tag)
+        return ScreenedTable(self.root / "screened" / name, PARQUET, self.tag, layout)
 
-    def keyed(self, name: str, *keys: str) -> KeyedTable:
+    def keyed(self, name: str, *keys: str, layout: Layout | None = None) -> KeyedTable:
         """A Parquet table that takes upserts."""
-        return KeyedTable(self.table(name), keys)
+        return KeyedTable(self.table(name, layout), keys)
 
     def documents(self, name: str) -> StoredTable:
         """JSON documents, one per line, with nulls kept and dates in ISO form."""
@@ -60,13 +61,15 @@ class Workspace:
         return Workspace(self.spark, self.root.path, tag)
 
     @contextmanager
-    def resumable(self, job: str) -> Iterator["Workspace"]:
+    def resumable(self, job: str, *given) -> Iterator["Workspace"]:
         """Run a job of several stages.
 
-        If the last run of `job` stopped early, this one continues it: stages whose tables were
-        committed are read instead of computed. After a finished run, the next starts afresh.
+        If the last run of `job` stopped early and was `given` the same, such as its arguments and
+        the fingerprint of its inputs, this one continues it: stages whose tables were committed
+        are read instead of computed. Any other run starts afresh.
         """
         runs = self.root / "runs" / job
         finished = next((int(name) for name in runs.names_descending() if name.isdigit()), 0)
-        yield self.tagged(f"{job}-{finished + 1}")
+        digest = hashlib.sha256(repr(given).encode()).hexdigest()[:16]
+        yield self.tagged(f"{job}-{finished + 1}-{digest}")
         runs.create_text(f"{finished + 1:09d}", "finished\n")

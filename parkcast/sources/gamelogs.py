@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parkcast.functions.delimited import CSV
+from parkcast.functions.delimited import CSV, UNBALANCED
 from parkcast.operators.columns import convert, with_column_once
 from parkcast.operators.groups import lookup
 from parkcast.schemas import GAME_LOG_FIELDS, ddl
@@ -15,15 +15,14 @@ from parkcast.sources.text_files import CSV_OPTIONS
 def repair_ragged_rows(lines: DataFrame, names: Iterable[str] = GAME_LOG_FIELDS) -> DataFrame:
     """Split non-empty lines into named text fields.
 
-    A short record is padded with nulls. One with too many fields can't be aligned with the names,
-    so its fields stay null; it gets a `problem` and keeps its `line`.
+    A short record is padded with nulls. One with too many fields or unbalanced quotes can't be
+    aligned with the names, so its fields stay null; it gets a `problem` and keeps its `line`.
     """
     fields = dict.fromkeys(names, "string")
-    records = with_column_once(
-        lines.where("line != ''"),
-        "problem",
-        F.when(CSV.field_count(F.col("line")) > len(fields), "too many fields"),
-    )
+    line = F.col("line")
+    too_long = CSV.field_count(line) > len(fields)
+    problem = F.when(CSV.is_unbalanced(line), UNBALANCED).when(too_long, "too many fields")
+    records = with_column_once(lines.where("line != ''"), "problem", problem)
     aligned = F.when(F.isnull("problem"), F.col("line"))
     records = with_column_once(records, "record", F.from_csv(aligned, ddl(fields), CSV_OPTIONS))
     return records.selectExpr(
@@ -41,6 +40,11 @@ def parse_games(lines: DataFrame, parks: DataFrame) -> DataFrame:
             if kind != "string"
         }
     )
+    return with_sites(games, parks)
+
+
+def with_sites(games: DataFrame, parks: DataFrame) -> DataFrame:
+    """Give log records the least `site_id` that has their `park_id`."""
     sites = parks.groupBy("park_id").agg(F.min("site_id").alias("site_id"))
     return lookup(games, sites, ["park_id"], "left").select(
         "file_name", "line_no", "site_id", *GAME_LOG_FIELDS, "problem", "line"

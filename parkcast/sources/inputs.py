@@ -2,10 +2,15 @@
 
 Each table is `<name>.parquet`, `<name>.csv` (with a header) or `<name>.json` (one row per line),
 as one file or a folder of files. The two tables of raw lines may also be the files themselves:
-`gamelogs/*.txt` and `csv/<namespace>/<table>/*.csv`. Targets may be forecast documents, one per
-file, in `today_forecast.json`.
+`gamelogs/*.txt` and `csv/<namespace>/<table>/*.csv`. Targets may be forecast documents in
+`today_forecast.json`, one to a line or one to a file.
+
+A job's output folder is a data folder too: its stored games, weather and forecasts stand in for
+those tables. Given several folders, each table comes from the first that has it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -14,19 +19,26 @@ from parkcast.errors import InputError
 from parkcast.files import Folder
 from parkcast.operators import documents
 from parkcast.schemas import INPUT_TABLES, ddl
-from parkcast.sources.text_files import read_csv, read_csv_folders, read_lines, split_lines
+from parkcast.session import checkpoint
+from parkcast.sinks.tables import StoredTable
+from parkcast.sinks.workspace import Workspace
+from parkcast.sources import text_files
 
 # CSV files kept for a single park need no ids. They get this site, and their rows are numbered.
 ONLY_SITE = 1
 _ROW_NUMBERS = ("game_id", "line_no", "target_id")
+_FORMATS = ("parquet", "csv", "json")
+# The raw files that a table may come as.
+_RAW = {"gamelog_lines": "gamelogs", "csv_lines": "csv", "forecast_targets": "today_forecast.json"}
 
 
 class Inputs:
     """Reads the tables under `data_dir`. Asking for one that is missing raises `InputError`."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str | Sequence[str]):
         self.spark = spark
-        self.folder = Folder(spark, data_dir)
+        paths = data_dir if isinstance(data_dir, list | tuple) else [data_dir]
+        self.folders = [Folder(spark, path) for path in paths]
 
     def parks(self) -> DataFrame:
         """One row per park."""
@@ -40,18 +52,17 @@ class Inputs:
         """Daily weather, repeated for every game scheduled that day."""
         return self.read("gameday_weather", as_stored)
 
+    def history(self) -> tuple[DataFrame, DataFrame]:
+        """The games and their weather."""
+        return self.games(), self.weather()
+
     def schedule(self) -> DataFrame:
         """Each park's game dates, as text."""
         return self.read("game_dates")
 
     def targets(self) -> DataFrame:
         """Published forecasts to look up in history."""
-        if not self.folder.has("today_forecast.json"):
-            return self.read("forecast_targets")
-        path = (self.folder / "today_forecast.json").path
-        published = self.spark.read.json(path, documents.today_forecast_schema(), multiLine=True)
-        targets = documents.targets_from(published).fillna({"site_id": ONLY_SITE})
-        return _as_declared(targets, "forecast_targets")
+        return self.read("forecast_targets")
 
     def archive(self) -> DataFrame:
         """Stored responses of the daily weather archive."""
@@ -67,44 +78,69 @@ class Inputs:
 
     def log_lines(self) -> DataFrame:
         """Numbered lines of headerless game logs."""
-        if self.folder.has("gamelogs"):
-            return read_lines(self.spark, (self.folder / "gamelogs").path, "*.txt")
+        kind, path = self._locate("gamelog_lines")
+        if kind == "raw":
+            return text_files.read_lines(self.spark, path, "*.txt")
         return self._for_parsing("gamelog_lines")
 
     def csv_lines(self) -> DataFrame:
         """Numbered lines of CSV files, with the table that each belongs to."""
-        if self.folder.has("csv"):
-            return read_csv_folders(self.spark, (self.folder / "csv").path)
+        kind, path = self._locate("csv_lines")
+        if kind == "raw":
+            return text_files.read_csv_folders(self.spark, path)
         return self._for_parsing("csv_lines")
 
     def read(self, name: str, as_stored: bool = False) -> DataFrame:
         """A table with its declared columns or, if `as_stored`, with those that its files have."""
-        kind, path = self._locate(name)
+        kind, source = self._locate(name)
         declared = INPUT_TABLES[name]
-        if kind == "csv":
-            table = read_csv(self.spark, path, declared)
+        if name == "forecast_targets" and kind not in _FORMATS:
+            return self._targets_in(source)
+        if kind == "stored":
+            table = source.read().drop("action")
+        elif kind == "csv":
+            table = text_files.read_csv(self.spark, source, declared)
             if "site_id" in declared and "site_id" not in table.columns:
                 table = table.select(F.lit(ONLY_SITE).cast("bigint").alias("site_id"), "*")
-            return table if as_stored else _as_declared(table, name)
-        if kind == "parquet" and as_stored:
-            return self.spark.read.parquet(path)
-        return self.spark.read.load(path, kind, ddl(declared))
+        elif kind == "parquet" and as_stored:
+            return self.spark.read.parquet(source)
+        else:
+            return self.spark.read.load(source, kind, ddl(declared))
+        return table if as_stored else _as_declared(table, name)
+
+    def fingerprint(self, *names: str) -> tuple:
+        """A value that changes when a file of these tables is added, removed or written again."""
+        sources = [self._locate(name)[1] for name in names]
+        paths = [source for source in sources if isinstance(source, str)]
+        versions = (source.versions()[0].folder.path for source in sources if source not in paths)
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return files.agg(digest).first()[0], *versions
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A Parquet or JSON table of raw text as a stream of the files that arrive in it."""
-        kind, _ = self._locate(name, ("parquet", "json"))
+        kind, path = self._locate(name, ("parquet", "json"))
         reader = self._stream_reader(files_per_batch)
         # As a pattern, the path may name a single file as well as a folder.
-        pattern = f"{self.folder.path}/{{{name}.{kind}}}"
+        pattern = f"{path.rpartition('/')[0]}/{{{name}.{kind}}}"
         return self._for_parsing(name, reader.load(pattern, kind, ddl(INPUT_TABLES[name])))
 
     def log_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Game log lines as a stream. From raw files they have no `line_no` yet."""
-        if self.folder.has("gamelogs"):
-            reader = self._stream_reader(files_per_batch)
-            return split_lines(reader, (self.folder / "gamelogs").path, "*.txt")
+        kind, path = self._locate("gamelog_lines")
+        if kind == "raw":
+            return text_files.split_lines(self._stream_reader(files_per_batch), path, "*.txt")
         return self.stream("gamelog_lines", files_per_batch)
 
+    def _targets_in(self, source: str | StoredTable) -> DataFrame:
+        """Forecast documents as targets. They are stored so that their numbers stay the same."""
+        if isinstance(source, StoredTable):
+            published = source.read()
+        else:
+            published = text_files.read_json(self.spark, source, documents.today_forecast_schema())
+        targets = documents.targets_from(published).fillna({"site_id": ONLY_SITE})
+        return checkpoint(_as_declared(targets, "forecast_targets"))
+
     def _stream_reader(self, files_per_batch: int | None) -> DataStreamReader:
         # By default, a file that is dated a week before the newest one would be skipped.
         reader = self.spark.readStream.option("maxFileAge", "36500d")
@@ -120,11 +156,35 @@ class Inputs:
         cores = self.spark.sparkContext.defaultParallelism
         return rows.repartition(cores) if table.rdd.getNumPartitions() < cores else rows
 
-    def _locate(self, name: str, kinds=("parquet", "csv", "json")) -> tuple[str, str]:
-        for kind in kinds:
-            if self.folder.has(f"{name}.{kind}"):
-                return kind, f"{self.folder.path}/{name}.{kind}"
-        raise InputError(f"{self.folder.path} has no table {name} as {' or '.join(kinds)}")
+    def _locate(self, name: str, kinds: Sequence[str] = _FORMATS) -> tuple[str, str | StoredTable]:
+        """A table's format, or `raw` or `stored`, and its path or the stored table."""
+        entries = {"raw": _RAW.get(name)} | {kind: f"{name}.{kind}" for kind in kinds}
+        for folder in self.folders:
+            for kind, entry in entries.items():
+                if entry and folder.has(entry):
+                    return kind, (folder / entry).path
+            for table in _stored_as(name, Workspace(self.spark, folder.path)):
+                if table.exists():
+                    return "stored", table
+        searched = ", ".join(folder.path for folder in self.folders)
+        raise InputError(f"{searched} has no table {name} as {' or '.join(kinds)}")
+
+
+def _stored_as(name: str, outputs: Workspace) -> list[StoredTable]:
+    """The outputs that can serve as an input table: merged first, then loaded, then one season."""
+    return {
+        "gamestats": [
+            outputs.table("games"),
+            outputs.table("raw/gamestats"),
+            outputs.screened("logged_games"),
+        ],
+        "gameday_weather": [
+            outputs.table("daily_weather"),
+            outputs.table("raw/gameday_weather"),
+            outputs.table("enriched_weather"),
+        ],
+        "forecast_targets": [outputs.documents("today_forecast")],
+    }.get(name, [])
 
 
 def with_declared_columns(table: DataFrame, name: str) -> DataFrame:

@@ -48,6 +48,30 @@ def number_lines(text: DataFrame) -> DataFrame:
     )
 
 
+def read_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The documents of files that have one to a line, or a single one over many lines.
+
+    Any other file raises `InputError`, since Spark would read only its first document.
+    """
+    file = F.col("_metadata.file_path").alias("file")
+    lines = spark.read.text(path).select(file, "value").where(F.col("value").rlike(r"\S"))
+    files = checkpoint(
+        lines.groupBy("file").agg(
+            F.every(F.col("value").rlike(r"(?s)^\s*\{.*\}\s*\z")).alias("by_line"),
+            F.count_if(F.col("value").startswith("{")).alias("documents"),
+        )
+    )
+    if mixed := files.where("NOT by_line AND documents > 1").first():
+        raise InputError(f"{mixed.file} has several documents, but not one whole one on each line")
+    listed = lines.join(files.where("by_line"), "file", "left_semi")
+    single = spark.read.json(path, schema, multiLine=True).select("*", file)
+    return (
+        single.join(files.where("NOT by_line"), "file", "left_semi")
+        .drop("file")
+        .unionByName(listed.select(F.inline(F.array(F.from_json("value", schema)))))
+    )
+
+
 def read_csv_folders(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of `<namespace>/<table>/*.csv` under a folder, with the table that each belongs to."""
     return read_lines(spark, folder, "*.csv").selectExpr(

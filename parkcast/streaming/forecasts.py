@@ -14,6 +14,7 @@ from parkcast.operators.timeline import with_peak_ahead
 from parkcast.operators.tolerance import FORECAST
 from parkcast.operators.weather import CONDITIONS
 from parkcast.session import checkpoint
+from parkcast.sinks.formats import BY_DAY
 from parkcast.sinks.workspace import Workspace
 from parkcast.sources.inputs import Inputs
 from parkcast.streaming.runner import CATCH_UP, Pace, run_stream
@@ -74,7 +75,7 @@ def stream_forecast_vs_observed(
     events = forecasts.dropna().unionByName(readings.dropna(), allowMissingColumns=True)
 
     def apply(batch: DataFrame, outputs: Workspace) -> None:
-        arrived = LoggedBatch(outputs.table("forecast_and_reading_log"), batch, "at")
+        arrived = LoggedBatch(outputs.table("forecast_and_reading_log", BY_DAY), batch, "at")
         watched = with_peak_ahead(
             arrived.history(before=1).where("refresh_id IS NOT NULL"),
             arrived.history(before=1, after=1).where("temperature_f IS NOT NULL"),

@@ -9,6 +9,7 @@ from parkcast.operators.baselines import PARK_MONTH
 from parkcast.operators.games import GAME_KEY, flag_keyless, with_totals
 from parkcast.operators.groups import latest_per, lookup
 from parkcast.operators.merges import LOG_ORDER
+from parkcast.sinks.formats import BY_MONTH
 from parkcast.sinks.workspace import Workspace
 from parkcast.sources.gamelogs import parse_games
 from parkcast.sources.inputs import Inputs
@@ -39,13 +40,12 @@ def stream_game_baselines(
             "problem",
             "line",
         )
-        log, table = outputs.screened("game_record_log"), outputs.keyed(*months)
+        log, table = outputs.screened("game_record_log", BY_MONTH), outputs.keyed(*months)
         arrived = log.append(records)
         if not table.exists():
             table.upsert(_monthly_totals(arrived))
             return
-        first, last = arrived.agg(F.min("date"), F.max("date")).first()
-        recent = log.read().where(F.col("date").between(first, last))
+        recent = log.read(slices=BY_MONTH.slices_of(arrived))
         rivals = lookup(recent, arrived.select(GAME_KEY).distinct(), GAME_KEY, "left_semi")
         withdrawn = _monthly_totals(rivals.where(F.col("batch") != outputs.tag))
         withdrawn = withdrawn.withColumns({name: -F.col(name) for name in outcomes.TOTALS})

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parkcast.operators.groups import lookup
-from parkcast.sinks.tables import StoredTable
+from parkcast.sinks.formats import BY_DAY
+from parkcast.sinks.tables import KeyedTable, StoredTable
 
 STATION_DAY = ["station_id", "day"]
 
 
 class LoggedBatch:
-    """Appends a batch to the log, with the UTC `day` of each event's `time`."""
+    """Appends a batch to a log laid out `BY_DAY`, with the UTC `day` of each event's `time`."""
 
     def __init__(self, log: StoredTable, events: DataFrame, time: str):
         self.rows = log.append(events.withColumn("day", F.col(time).cast("date")))
@@ -22,21 +23,24 @@ class LoggedBatch:
 
     def history(self, before: int = 0, after: int = 0) -> DataFrame:
         """All logged events on the batch's station days, and on so many days around them."""
-        return self.near(self._log.read(), before, after)
+        return self.rows if self.is_first else self.stored_near(self._log, before, after)
 
-    def near(self, rows: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
-        """The rows whose `STATION_DAY` is one of the batch's, or so many days around one.
+    def stored_near(
+        self, table: StoredTable | KeyedTable, before: int = 0, after: int = 0
+    ) -> DataFrame:
+        """`near` for a table that is laid out by day. The folders of other days aren't opened."""
+        shifts = range(-before, after + 1)
+        days = {day + timedelta(shift) for day in self._days for shift in shifts}
+        return self.near(table.read(slices=days), before, after)
 
-        The list of days goes down to the scan, which skips the files of other days.
-        """
+    def near(self, rows: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
+        """The rows whose `STATION_DAY` is one of the batch's, or so many days around one."""
         if self.is_first:
             return rows
-        shifts = range(-before, after + 1)
-        days = sorted({day + timedelta(shift) for day in self._days for shift in shifts})
-        around = F.explode(F.array(*(F.date_add("day", shift) for shift in shifts))).alias("day")
-        touched = self.rows.select("station_id", around).distinct()
-        return lookup(rows.where(F.col("day").isin(days)), touched, STATION_DAY, "left_semi")
+        around = F.array(*(F.date_add("day", shift) for shift in range(-before, after + 1)))
+        touched = self.rows.select("station_id", F.explode(around).alias("day")).distinct()
+        return lookup(rows, touched, STATION_DAY, "left_semi")
 
     @cached_property
     def _days(self) -> list:
-        return [row.day for row in self.rows.select("day").distinct().collect()]
+        return BY_DAY.slices_of(self.rows)

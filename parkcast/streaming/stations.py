@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from parkcast.operators import stations
 from parkcast.operators.stations import INSTANT, readings_of
+from parkcast.sinks.formats import BY_DAY
 from parkcast.sinks.workspace import Workspace
 from parkcast.sources.inputs import Inputs
 from parkcast.sources.responses import parse_observations
@@ -23,11 +24,12 @@ def stream_reading_ingest(
 
     def apply(batch: DataFrame, outputs: Workspace) -> None:
         parsed = parse_observations(batch).select("observation_id", *reading, "problem", "body")
-        arrived = LoggedBatch(outputs.screened("polled_observations"), parsed, "observed_at")
-        table = outputs.table("clean_readings")
+        log = outputs.screened("polled_observations", BY_DAY)
+        arrived = LoggedBatch(log, parsed, "observed_at")
+        table = outputs.table("clean_readings", BY_DAY)
         new = arrived.rows.select(*reading, "day").distinct()
         if table.exists():
-            new = new.subtract(arrived.near(table.read()).select(new.columns))
+            new = new.subtract(arrived.stored_near(table).select(new.columns))
         table.append(new)
 
     run_stream(_observations(spark, data_dir, pace), workspace, "reading_ingest", apply, pace)
@@ -67,7 +69,7 @@ def stream_station_hourly(
 
     def apply(batch: DataFrame, outputs: Workspace) -> None:
         readings = readings_of(batch).select("observation_id", *INSTANT, "fetched_at", *_VALUES)
-        arrived = LoggedBatch(outputs.table("hourly_log"), readings, "observed_at")
+        arrived = LoggedBatch(outputs.table("hourly_log", BY_DAY), readings, "observed_at")
         outputs.keyed(*hours).upsert(stations.station_hours(arrived.history()))
 
     run_stream(_observations(spark, data_dir, pace), workspace, "station_hourly", apply, pace)
@@ -87,11 +89,11 @@ def stream_wind_turns(
 
     def apply(batch: DataFrame, outputs: Workspace) -> None:
         readings = readings_of(batch).select("observation_id", *INSTANT, "wind_kmh", "bearing")
-        arrived = LoggedBatch(outputs.table("wind_log"), readings, "observed_at")
+        arrived = LoggedBatch(outputs.table("wind_log", BY_DAY), readings, "observed_at")
         turns = stations.wind_turns(arrived.history(before=1, after=1))
         turns = arrived.near(turns.withColumn("day", F.col("observed_at").cast("date")), after=1)
-        table = outputs.keyed(*alerts)
-        table.upsert(turns, arrived.near(table.read(), after=1) if table.exists() else None)
+        table = outputs.keyed(*alerts, layout=BY_DAY)
+        table.upsert(turns, arrived.stored_near(table, after=1) if table.exists() else None)
 
     run_stream(_observations(spark, data_dir, pace), workspace, "wind_turns", apply, pace)
     return workspace.keyed(*alerts).read().select(*INSTANT, "previous_at", "wind", "wind_kmh")
@@ -103,27 +105,34 @@ def stream_heat_spells(
     """Track spells of uncomfortable heat per station, merging those that a late reading joins.
 
     New hot readings are merged with the stored spells themselves, so a long spell is never
-    rescanned. The log only tells which instants were counted before.
+    rescanned. A spell is filed under each of its days, so only those near the batch are read. The
+    log only tells which instants were counted before.
     """
     workspace = Workspace(spark, out_dir)
-    spells = ("heat_spells", "station_id", "started_at")
+    spells = ("heat_spells", "day", "station_id", "started_at")
 
     def apply(batch: DataFrame, outputs: Workspace) -> None:
         hot = stations.hot_readings(readings_of(batch))
         hot = hot.select(*INSTANT, "feels_like_f", F.lit(outputs.tag).alias("batch"))
-        arrived = LoggedBatch(outputs.table("heat_log"), hot, "observed_at")
+        arrived = LoggedBatch(outputs.table("heat_log", BY_DAY), hot, "observed_at")
         pieces = stations.hot_hours(arrived.history(), counted=F.col("batch") == outputs.tag)
-        table = outputs.keyed(*spells)
+        table = outputs.keyed(*spells, layout=BY_DAY)
         if table.exists():
-            touched = arrived.rows.select("station_id").distinct()
-            stored = table.read().join(touched, "station_id", "left_semi")
-            merged = stations.merge_spells(pieces.unionByName(stored))
-            table.upsert(merged.subtract(stored), stored.subtract(merged))
+            nearby = arrived.stored_near(table, before=1, after=1)
+            stored = nearby.select(pieces.columns).distinct()
+            merged = stations.merge_spells(pieces.union(stored))
+            table.upsert(_by_day(merged.subtract(stored)), _by_day(stored.subtract(merged)))
         else:
-            table.upsert(stations.merge_spells(pieces))
+            table.upsert(_by_day(stations.merge_spells(pieces)))
 
     run_stream(_observations(spark, data_dir, pace), workspace, "heat_spells", apply, pace)
-    return workspace.keyed(*spells).read()
+    return workspace.keyed(*spells).read().where("day = date(started_at)").drop("day")
+
+
+def _by_day(spells: DataFrame) -> DataFrame:
+    offsets = F.sequence(F.lit(0), F.datediff("ended_at", "started_at"))
+    days = F.transform(offsets, lambda offset: F.date_add(F.col("started_at").cast("date"), offset))
+    return spells.withColumn("day", F.explode(days))
 
 
 def _observations(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:

@@ -63,6 +63,10 @@ def tables(seed: int = 11) -> dict[str, list[dict]]:
         "forecast_refreshes": [draw.refresh(number) for number in draw.sample(range(900), 160)],
         "forecast_targets": [draw.target(number) for number in range(120)],
         "csv_lines": _csv_lines(),
+        "park_orientations": [
+            {"site_id": site, "center_field_bearing": bearing}
+            for site, bearing in [(1, 201.3), (2, 360.0), (3, None), (99, 0.0), (77, 45.0)]
+        ],
     }
 
 
@@ -153,7 +157,8 @@ class _Draw(random.Random):
             self.pick([0, 5, 10, 10, 15, 120]),
             self.pick(BEARINGS),
             self.choice([*SITES, 7]),
-            generated_at=self.moment(),
+            generated_at=(moment := self.moment()),
+            forecast_date=f"{moment:%Y-%m-%dT%H}:00:00-05:00" if target_id % 9 else "soon",
         )
 
     def log_line(self) -> str:

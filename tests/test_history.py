@@ -6,11 +6,12 @@ import pytest
 
 from parkcast.errors import InputError
 from parkcast.operators import documents
-from parkcast.plans import baselines, history
+from parkcast.plans import baselines, history, season, similarity
 from parkcast.schemas import GAME_LOG_FIELDS
 from parkcast.sinks.workspace import Workspace
-from tests import awkward_data
+from tests import awkward_data, support
 from tests.support import (
+    add_file,
     archive_response,
     assert_matches_sql,
     published,
@@ -114,3 +115,81 @@ def test_incremental_baselines_need_only_the_new_seasons(spark, awkward_dir, tmp
     for data in (late, late, awkward_dir):
         result = baselines.game_baseline_incremental(spark, data, out_dir, seasons_per_commit=1)
         assert_matches_sql(result, "game_baseline_incremental", awkward_dir)
+
+
+def test_incremental_baselines_take_in_late_games_and_new_parks(spark, tmp_path, out_dir):
+    first = [support.game(1, "2023-07-01", 4), support.game(2, "2024-07-01", 8)]
+    data = write_tables(tmp_path, gamestats=first)
+    baselines.game_baseline_incremental(spark, data, out_dir)
+    late = [support.game(3, "2023-07-09", 12), support.game(4, "2020-05-01", 3, site_id=2)]
+    add_file(tmp_path, "gamestats", late)
+    for _ in range(2):
+        result = baselines.game_baseline_incremental(spark, data, out_dir)
+        assert rows_of(result, "site_id", "season", "game_count", "runs") == [
+            (1, 2023, 2, 8),
+            (1, 2024, 3, 8),
+            (2, 2020, 1, 3),
+        ]
+
+
+def logged(day: str, runs: int) -> str:
+    key = {"date": day, "game_number": 0, "home_team": "HOME1", "park_id": "PRK01"}
+    return support.log_record(**key, home_score=runs, visiting_score=0)
+
+
+def test_a_failed_run_leaves_nothing_stale_for_mended_inputs(spark, tmp_path, out_dir):
+    lines = support.numbered("a.txt", [logged("2025/07/01", 4)])
+    data = write_tables(tmp_path, ballparks=[support.park(1)], gamelog_lines=lines)
+    with pytest.raises(InputError, match="no dates"):
+        history.season_to_baselines(spark, data, out_dir)
+    add_file(tmp_path, "game_dates", schedule("2025/07/01"))
+    add_file(tmp_path, "archive_responses", [archive_response(1, "2025-08-01", ["2025-07-01"])])
+    add_file(tmp_path, "gamelog_lines", support.numbered("b.txt", [logged("2025/07/02", 6)]))
+    result = history.season_to_baselines(spark, data, out_dir)
+    assert rows_of(result, "game_count", "runs", "record_count") == [(2, 5, 1)]
+
+
+@pytest.fixture
+def new_season(tmp_path) -> str:
+    """Two loaded games and a logged one of 2025, all in the weather of the only forecast."""
+    alike = {
+        "temperature_2m_mean": [20.0],
+        "windspeed_10m_max": [16.1],
+        "wind_direction_10m_dominant": [200],
+    }
+    return write_tables(
+        tmp_path,
+        ballparks=[support.park(1)],
+        gamestats=[support.game(1, "2023-07-01", 2), support.game(2, "2024-07-01", 4)],
+        gameday_weather=[support.weather("2023-07-01"), support.weather("2024-07-01")],
+        gamelog_lines=support.numbered("a.txt", [logged("2025/07/01", 9)]),
+        archive_responses=[archive_response(1, "2025-08-01", ["2025-07-01"], **alike)],
+        forecast_targets=[support.target(1)],
+    )
+
+
+def test_reports_read_what_the_upserts_stored(spark, new_season, out_dir):
+    history.games_upsert(spark, new_season, out_dir)
+    history.weather_upsert(spark, new_season, out_dir)
+    report = similarity.similarity_report(spark, [out_dir, new_season], out_dir)
+    assert rows_of(report, "matched_game_count", "runs") == [(3, 5)]
+    assert published(out_dir, "documents/similarity")[0]["matches"][0]["date"] == "2025-07-01"
+    assert rows_of(baselines.game_baseline_report(spark, out_dir), "game_count") == [(3,), (3,)]
+
+
+def test_a_correction_rewrites_one_season_and_keeps_all_ids(spark, new_season, out_dir):
+    shown = "matched_game_count", "new_game_count", "runs", "month_runs"
+    table = Workspace(spark, out_dir).table("games")
+    answered = season.season_to_similarity(spark, new_season, out_dir)
+    assert rows_of(answered, *shown) == [(3, 1, 5, 5)]
+    ids = rows_of(table.read(), "date", "game_id")
+    assert [game_id for _, game_id in ids[:2]] == [1, 2] and ids[2][1] > 2
+
+    add_file(new_season, "gamelog_lines", support.numbered("a_fix.txt", [logged("2025/07/01", 12)]))
+    merged = history.games_upsert(spark, new_season, out_dir)
+    assert rows_of(merged, "home_score", "action") == [(2, "kept"), (4, "kept"), (12, "updated")]
+    written = Path(table.versions()[0].folder.path).rglob("*.parquet")
+    assert {file.parent.name for file in written} == {"slice=2025"}
+    assert rows_of(table.read(), "date", "game_id") == ids
+    reported = season.season_to_similarity(spark, new_season, out_dir, reuse_history=True)
+    assert rows_of(reported, *shown) == [(3, 1, 6, 6)]

@@ -3,6 +3,7 @@
 import csv
 import json
 from datetime import date, datetime
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -142,22 +143,54 @@ def test_a_schedule_file_and_json_responses_are_enough_to_build_weather(spark, t
     assert rows_of(built, "date", "rain_sum") == [("2025/07/01", 2.5)] * 2
 
 
-def test_log_files_become_typed_games_and_round_trip_through_csv(spark, tmp_path, out_dir):
-    record = support.log_record(date="2025/7/1", park_id="PRK01", additional_info=' a "b", c\\ ')
-    write(
-        tmp_path / "gamelogs" / "gl.txt", record, "", support.log_record(3), support.log_record(162)
-    )
+def test_log_files_round_trip_through_csv_with_their_text(spark, tmp_path, out_dir):
+    texts = {"date": "2025/02/30", "attendance": "about 9000", "additional_info": ' a "b", c\\ '}
+    record = support.log_record(park_id="PRK01", **texts)
+    broken = support.log_record(additional_info="two\nlines")
+    lines = record, "", support.log_record(3), support.log_record(162), broken
+    write(tmp_path / "gamelogs" / "gl.txt", *lines)
     data = write_tables(tmp_path, ballparks=[support.park(1)])
     exported = history.csv_export(spark, data, out_dir)
 
-    stored = Workspace(spark, out_dir).screened("logged_games")
-    assert exported.dtypes == [("site_id", "bigint"), *GAME_LOG_FIELDS.items()]
-    assert rows_of(exported) == rows_of(stored.read(), *exported.columns)
-    assert rows_of(exported, "site_id", "date", "additional_info") == [
-        (None, None, None),
-        (1, date(2025, 7, 1), ' a "b", c\\ '),
+    assert exported.columns == ["site_id", *GAME_LOG_FIELDS]
+    assert rows_of(exported, "site_id", *texts) == [(None,) * 4, (1, *texts.values())]
+    quarantined = Workspace(spark, out_dir).screened("log_records").quarantined()
+    assert rows_of(quarantined, "line_no", "problem", "line") == [
+        (4, "too many fields", support.log_record(162)),
+        *((5 + n, "unbalanced quotes", half) for n, half in enumerate(broken.split("\n"))),
     ]
-    assert rows_of(stored.quarantined(), "line_no", "line") == [(4, support.log_record(162))]
+
+
+def test_every_exported_field_is_what_a_csv_reader_saw(spark, awkward_dir, out_dir):
+    history.csv_export(spark, awkward_dir, out_dir)
+    given = csv.reader(row.line for row in Inputs(spark, awkward_dir).log_lines().collect())
+    padded = ((fields + [""] * 161)[:161] for fields in given if 0 < len(fields) <= 161)
+    files = (file.read_text().splitlines()[1:] for file in Path(out_dir).glob("exports/**/*.csv"))
+    exported = [fields[1:] for lines in files for fields in csv.reader(lines)]
+    assert sorted(exported) == sorted([field or "NULL" for field in fields] for fields in padded)
+
+
+@pytest.mark.parametrize("job", [history.gamelog_typed_games, history.csv_export])
+def test_a_strict_run_fails_on_a_long_record_before_it_publishes(spark, tmp_path, out_dir, job):
+    lines = support.numbered("a.txt", [support.log_record(), support.log_record(162)])
+    with pytest.raises(InputError, match="too many fields"):
+        job(spark, write_tables(tmp_path, gamelog_lines=lines), out_dir, strict=True)
+    assert not list(Path(out_dir).rglob("_COMMITTED"))
+
+
+def test_forecast_documents_are_read_by_line_or_by_file(spark, tmp_path):
+    def document(high, **style):
+        return json.dumps({"todayForecast": {"highTemperatureF": high}}, **style)
+
+    folder = tmp_path / "today_forecast.json"
+    write(folder / "lines.json", *map(document, range(497)), "")
+    write(folder / "indented.json", document(497, indent=2))
+    targets = Inputs(spark, str(tmp_path)).targets()
+    assert rows_of(targets, "high_temperature_f") == [(high,) for high in range(498)]
+    assert targets.select("target_id").distinct().count() == 498
+    write(folder / "two.json", document(1, indent=2), document(2, indent=2))
+    with pytest.raises(InputError, match="several documents"):
+        Inputs(spark, str(tmp_path)).targets()
 
 
 def test_a_folder_without_logs_is_an_error(spark, tmp_path):
@@ -294,6 +327,45 @@ def test_dates_that_read_both_ways_are_marked(spark, tmp_path):
     assert rows_of(detected, "date_order", "ambiguous") == [("month-day-year", True)]
 
 
+def test_detection_loses_neither_notes_nor_day_first_dates(spark, tmp_path, out_dir):
+    days = [*(f"{day}/03/2025" for day in (13, 14, 15)), "tbd", *[""] * 6]
+    remarks = [*["2025-01-01"] * 8, "see log", "windy"]
+    lines = csv_file("raw", "visits", "date,remark", *map(",".join, zip(days, remarks)))
+    lines += csv_file("raw", "visits", "date,remark", "03/05/2025,last", part=1)
+    warehouse.csv_dialect_detection(spark, write_tables(tmp_path, csv_lines=lines), out_dir)
+    stored = spark.table("raw.visits")
+    assert rows_of(stored, "remark") == sorted((remark,) for remark in [*remarks, "last"])
+    assert [f"{day:%m-%d}" for (day,) in rows_of(stored.dropna(), "date")] == [
+        "03-13",
+        "03-14",
+        "03-15",
+        "05-03",
+    ]
+    quarantined = Workspace(spark, out_dir).screened("csv_values").quarantined()
+    assert rows_of(quarantined, "line_no", "column_name", "raw_text") == [(5, "date", "tbd")]
+
+
+@pytest.mark.parametrize("job", [warehouse.csv_table_load, warehouse.csv_dialect_detection])
+def test_split_records_are_quarantined_and_clashing_headers_refused(spark, tmp_path, out_dir, job):
+    folder = tmp_path / "csv" / "raw" / "notes"
+    write(folder / "1.csv", "n,note", '1,"two', 'lines"', '2,5" of rain', '3,"a, b"')
+    job(spark, str(tmp_path), out_dir)
+    assert rows_of(spark.table("raw.notes")) == [(2, '5" of rain'), (3, "a, b")]
+    quarantined = Workspace(spark, out_dir).screened("csv_records").quarantined()
+    assert rows_of(quarantined, "line") == [('1,"two',), ('lines"',)]
+    write(folder / "2.csv", "note,n", "x,4")
+    with pytest.raises(InputError, match="differ in header"):
+        job(spark, str(tmp_path), out_dir)
+
+
+@pytest.mark.parametrize("job", [warehouse.csv_table_load, table_steps.csv_ingest])
+def test_no_plan_grows_with_the_number_of_tables(spark, tmp_path, job):
+    lines = [row for n in range(11) for row in csv_file("many", f"t{n}", "n", str(n))]
+    result = job(spark, write_tables(tmp_path, csv_lines=lines))
+    assert support.physical_plan(result).count("FileScan") == 2
+    assert result.count() == 11
+
+
 def test_detection_recognises_the_sample_files_as_plain_csv(spark, sample_dir):
     detected = warehouse.csv_dialect_detection(spark, sample_dir)
     assert rows_of(detected.select("delimiter", "quote").distinct()) == [(",", '"')]

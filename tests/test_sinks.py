@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from parkcast.errors import InputError
 from parkcast.session import checkpoint, shared_dir
 from parkcast.sinks import catalog, tables
-from parkcast.sinks.formats import CSV_EMPTY_NULLS, CSV_NULL_TOKENS
+from parkcast.sinks.formats import CSV_EMPTY_NULLS, CSV_NULL_TOKENS, Layout
 from parkcast.sinks.workspace import Workspace
 from tests.support import frame, published, rows_of
 
@@ -97,6 +97,37 @@ def test_many_appends_are_merged_without_changing_the_rows(spark, workspace, mon
     assert workspace.table("latest").read().count() == 3
 
 
+def test_merged_appends_keep_their_layout(spark, workspace, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_RUN", 2)
+    log = workspace.table("log", Layout("id % 3", ("id",)))
+    for start in (0, 3, 6):
+        log.append(spark.range(start, start + 3))
+    assert [version.span for version in log.versions()] == [1, 2]
+    assert rows_of(log.read(slices=[1])) == [(1,), (4,), (7,)]
+
+
+def test_replacing_slices_keeps_the_others_also_after_a_failure(spark, workspace):
+    table = workspace.table("numbers", Layout("id % 3", ("id",)))
+    for ids in [(0, 3), (3, 5), (0, 0), (9, 11), (6, 8)]:
+        table.replace_slices(spark.range(*ids))
+    with pytest.raises(PySparkException):
+        table.replace_slices(failing(spark))
+    assert rows_of(table.read()) == [(2,), (6,), (7,)]
+    assert [version.number for version in table.versions()] == [5, 4, 1]
+
+
+def test_a_catalog_name_is_never_dropped_for_the_same_columns(spark, workspace, monkeypatch):
+    def no_drop(statement, **arguments):
+        assert "DROP" not in statement
+        return sql(statement, **arguments)
+
+    sql = spark.sql
+    assert catalog.replace_table(workspace, "scratch", "steady", spark.range(3)).count() == 3
+    monkeypatch.setattr(spark, "sql", no_drop)
+    catalog.replace_table(workspace, "scratch", "steady", spark.range(5))
+    assert spark.table("scratch.steady").count() == 5
+
+
 def test_a_stopped_run_is_continued_and_a_finished_one_is_not(spark, workspace):
     with pytest.raises(PySparkException), workspace.resumable("job") as run:
         run.table("first").replace(spark.range(1))

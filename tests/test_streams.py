@@ -2,15 +2,17 @@
 
 import os
 import random
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from parkcast.jobs import all_jobs
+from parkcast.sinks import tables
 from parkcast.sinks.tables import StoredTable
 from parkcast.sinks.workspace import Workspace
-from parkcast.streaming import forecasts, games, stations
+from parkcast.streaming import forecasts, games, runner, stations
 from parkcast.streaming.runner import Pace
 from tests import awkward_data, support
 from tests.support import add_file, assert_matches_sql, observation, rows_of, write_tables
@@ -63,12 +65,12 @@ def test_a_stop_between_two_writes_of_a_batch(spark, tmp_path, out_dir, monkeypa
     next(deliver)
     append = StoredTable.append
 
-    def stop_at_result(table, rows):
+    def stop_at_result(table, *arguments):
         if table.folder.path.endswith(result):
             raise OSError("disk went away")
-        return append(table, rows)
+        return append(table, *arguments)
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="went away"):
         patch.setattr(StoredTable, "append", stop_at_result)
         STREAMS[name](spark, data, out_dir)
     assert_matches_sql(STREAMS[name](spark, data, out_dir), name, data)
@@ -111,6 +113,51 @@ def test_a_late_reading_joins_two_spells(spark, tmp_path, out_dir):
     assert spells() == [(3, 104)]
 
 
+def test_a_late_reading_extends_a_spell_of_several_days(spark, tmp_path, out_dir):
+    def hot(hour):
+        time = f"2025-07-0{1 + hour // 24}T{hour % 24:02}:30:00Z"
+        return observation(hour, time, temperature=35.0)
+
+    def lengths():
+        return rows_of(stations.stream_heat_spells(spark, data, out_dir), "hot_instants")
+
+    data = write_tables(tmp_path, station_observations=[hot(n) for n in range(150) if n != 120])
+    assert lengths() == [(29,), (120,)]
+    add_file(tmp_path, "station_observations", [hot(120)])
+    assert lengths() == [(150,)]
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["reading_ingest", "station_hourly", "wind_turns", "heat_spells", "forecast_vs_observed"],
+)
+def test_a_late_reading_opens_only_nearby_days(spark, tmp_path, out_dir, monkeypatch, name):
+    def reading(day, hour):
+        values = {"temperature": 35.0, "windSpeed": 9.0, "windDirection": 200.0 * (hour % 2)}
+        return observation(day * 24 + hour, f"2025-07-{day:02}T{hour}:00:00Z", **values)
+
+    def spy(*arguments):
+        opened.extend(found := paths(*arguments))
+        return found
+
+    history = [reading(day, hour) for day in range(1, 21) for hour in (10, 11)]
+    data = write_tables(tmp_path, station_observations=history)
+    STREAMS[f"stream_{name}"](spark, data, out_dir)
+    add_file(tmp_path, "station_observations", [reading(15, 12)])
+    opened, paths, run = [], tables._paths, runner.run_stream
+
+    def watched_run(*arguments):
+        with monkeypatch.context() as patch:
+            patch.setattr(tables, "_paths", spy)
+            run(*arguments)
+
+    for module in (stations, forecasts):
+        monkeypatch.setattr(module, "run_stream", watched_run)
+    STREAMS[f"stream_{name}"](spark, data, out_dir)
+    earlier = [path for path in opened if f".{name}-0." in path]
+    assert earlier and all(re.search("slice=2025-07-1[456]$", path) for path in earlier)
+
+
 def test_a_reading_of_the_next_day_overtakes_an_earlier_forecast(spark, tmp_path, out_dir):
     refresh = support.refresh(1, "2025-07-01 23:00", [support.period(None, 68)])
     data = write_tables(tmp_path, ballparks=[support.park(1, "S1")], forecast_refreshes=[refresh])
