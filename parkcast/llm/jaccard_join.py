@@ -33,6 +33,9 @@ from parkcast.llm.tables import pick, store
 # The most shingles that either side of a tile should hold. A set counts as at least a 500th.
 TILE_SHINGLES = 1_000_000
 
+# A set is in no more bands than this, even at a threshold of one percent.
+_MOST_BANDS = 16
+
 _LONGS = pa.list_(pa.int64())
 _PLACINGS = pa.list_(pa.struct({"band": pa.int64(), "reach": pa.int64(), "keys": _LONGS}))
 _PLACED = ["set_key", "band"]
@@ -52,7 +55,8 @@ def near_duplicate_groups(
     links others like any row, and other columns are ignored.
     """
     texts = docs.select("doc_id", text_of(text).alias("text"))
-    profiles = store(with_fields(texts, _profile(criterion)).drop("text"))
+    profiles = with_fields(texts, _profile(criterion)).drop("text")
+    profiles = store(profiles.withColumn("row", F.monotonically_increasing_id()))
     undecided = store(_undecided(profiles))
     sets = store(_shingle_sets(pick(texts, undecided), criterion))
     lookups = store(_allocate(_index(sets, undecided, criterion)))
@@ -116,23 +120,30 @@ def _profile(criterion: Criterion) -> Column:
     )
 
 
+def _without_copies(profiles: DataFrame) -> DataFrame:
+    """The first `row` of each set."""
+    counted = profiles.groupBy("set_key").agg(F.min("row").alias("first"), F.count("*").alias("n"))
+    copies = profiles.join(store(counted.where("n > 1")), "set_key").where("row != first")
+    return pick(profiles, store(copies.select("row")), "left_anti", on="row")
+
+
 def _undecided(profiles: DataFrame) -> DataFrame:
     """The sets and bands for which no allocation is free, each with a document that has the set."""
-    placed = profiles.select("doc_id", "set_key", F.inline("placings"))
-    owner = F.col("set_key").bitwiseXOR(F.col("band")).alias("owner")
+    placed = (
+        _without_copies(profiles)
+        .select("*", F.posexplode("placings").alias("number", "placing"))
+        .select("*", "placing.*", (F.col("row") * _MOST_BANDS + F.col("number")).alias("owner"))
+    )
     unshared = (
-        placed.select(owner, F.explode("keys").alias("key"))
+        placed.select("owner", F.explode("keys").alias("key"))
         .groupBy("key")
-        .agg(F.min("owner").alias("owner"), F.max("owner").alias("last"))
-        .where("owner = last")
+        .agg(F.min("owner").alias("owner"), F.count("*").alias("owners"))
+        .where("owners = 1")
         .groupBy("owner")
         .count()
     )
     return (
-        placed.groupBy(*_PLACED, "reach")
-        .agg(F.min("doc_id").alias("doc_id"))
-        .select("*", owner)
-        .join(unshared, "owner", "left")
+        placed.join(unshared, "owner", "left")
         .where("coalesce(count, 0) <= reach")
         .select(*_PLACED, "doc_id")
     )

@@ -32,13 +32,13 @@ def store(rows: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
-def pick(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The documents whose `doc_id` is in a stored table or, with `left_anti`, is not.
+def pick(rows: DataFrame, ids: DataFrame, how: str = "left_semi", on: str = "doc_id") -> DataFrame:
+    """The rows whose id is in a stored table or, with `left_anti`, is not.
 
-    Up to `MAX_BROADCAST_IDS` ids travel to the texts. Beyond that both sides are shuffled.
+    Up to `MAX_BROADCAST_IDS` ids travel to the rows. Beyond that both sides are shuffled.
     """
     name = spare_name()
-    wanted = ids.select(F.col("doc_id").alias(name))
+    wanted = ids.select(F.col(on).alias(name))
     if wanted.count() <= MAX_BROADCAST_IDS:
         wanted = F.broadcast(wanted)
-    return docs.join(wanted, F.col("doc_id").eqNullSafe(F.col(name)), how)
+    return rows.join(wanted, F.col(on).eqNullSafe(F.col(name)), how)
