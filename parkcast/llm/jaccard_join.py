@@ -303,11 +303,13 @@ def _remaining_links(members: DataFrame, criterion: Criterion, tile_shingles: in
     )
     own = F.pmod(F.xxhash64("set_key"), F.when(left, F.col("rows")).otherwise(F.col("columns")))
     facing = F.when(left, F.col("columns")).otherwise(F.col("rows"))
+    place = F.when(left, F.array(own, "facing")).otherwise(F.array("facing", own))
     return (
         sided.join(slices, ["centre", "task"])
         .withColumn("facing", F.explode(F.sequence(F.lit(0), facing - 1)))
-        .withColumn("tile", F.when(left, F.array(own, "facing")).otherwise(F.array("facing", own)))
-        .groupBy("centre", "task", "tile")
+        # As keys of their own, centre and task would keep all their tiles in the join's partition.
+        .withColumn("tile", F.concat(F.array("centre", "task"), place))
+        .groupBy("tile")
         .applyInArrow(lambda tile: _spanning_links(tile, criterion), "a long, b long")
     )
 
