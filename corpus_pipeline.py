@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkcast.llm import bpe, jobs, pii, toxicity
-from parkcast.llm.columns import text_of
+from parkcast.llm.columns import text_of, with_fields
 from parkcast.llm.decontamination import find_contamination
 from parkcast.llm.jaccard_join import drop_near_duplicates
 from parkcast.llm.tables import read_table, spread, store
@@ -49,11 +49,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add `token_ids`, `n_tokens` and `round_trip`: whether the ids decode to the text."""
-    tokenizer = bpe.Tokenizer(spark)
-    intact = tokenizer.decode(F.col("token_ids")) == text_of("text").cast("binary")
-    return bpe.encode_documents(spread(docs), tokenizer).withColumns(
-        {"n_tokens": F.size("token_ids").cast("long"), "round_trip": intact}
-    )
+    tokens = with_fields(spread(docs), bpe.Tokenizer(spark).encode_checked(text_of("text")))
+    return tokens.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [

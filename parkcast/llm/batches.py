@@ -1,5 +1,7 @@
 """Hands whole texts to Python tasks, a few megabytes at a time."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -14,12 +16,12 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Send Python 16 MB at a time unless the session says otherwise.
+    """Send Python 8 MB at a time unless the session says otherwise.
 
     Results can be several times the size of their texts, and sit outside the executor's heap.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "16m")
+        spark.conf.set(_BATCH_BYTES, "8m")
 
 
 def piece_slices(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[slice]:
@@ -46,6 +48,7 @@ def over_texts(
         encoded = texts.dictionary_encode()
         distinct = encoded.dictionary
         results = [compute(distinct[piece]) for piece in piece_slices(distinct, piece_bytes)]
+        _release_memory()
         return pa.concat_arrays(results).take(encoded.indices)
 
     use_small_batches(SparkSession.active())
@@ -61,3 +64,10 @@ def lists_of(values, rows: np.ndarray, n_rows: int) -> pa.ListArray:
     """One list for each row, from values sorted by the row that they belong to."""
     offsets = np.searchsorted(rows, np.arange(n_rows + 1)).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, values)
+
+
+def _release_memory() -> None:
+    """Give freed memory back. Workers are reused, and each would keep its peak for good."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

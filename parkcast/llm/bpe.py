@@ -8,13 +8,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkcast.errors import InputError
-from parkcast.llm.batches import over_texts, use_small_batches
+from parkcast.llm.batches import over_texts, struct_of, use_small_batches
 from parkcast.llm.columns import text_of, with_fields
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -49,27 +50,33 @@ class Tokenizer:
 
     def encode(self, text: Column, chunk_characters: int = CHUNK_CHARACTERS) -> Column:
         """The token ids of texts that aren't null."""
-        encodings = self._encodings
-
-        def encode(texts: pa.Array) -> pa.Array:
-            ids = [
-                _encode(each, *encodings.value, chunk_characters) for each in texts.to_pylist()
-            ]
-            offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            return pa.ListArray.from_arrays(offsets, np.concatenate(ids).view(np.int32))
-
-        return over_texts(encode, text, "array<int>")
+        return over_texts(lambda texts: self._ids_of(texts, chunk_characters), text, "array<int>")
 
     def decode(self, token_ids: Column) -> Column:
         """The bytes that token ids stand for, which need not be whole characters."""
-        encodings = self._encodings
+        return F.arrow_udf(lambda lists: self._bytes_of(lists), "binary")(token_ids)
+
+    def encode_checked(self, text: Column) -> Column:
+        """A struct of `token_ids` and `round_trip`: whether they decode to the text again.
+
+        It takes one Python worker for each task, where `encode` and then `decode` take two.
+        """
+
+        def both_ways(texts: pa.Array) -> pa.Array:
+            ids = self._ids_of(texts, CHUNK_CHARACTERS)
+            intact = pc.equal(self._bytes_of(ids), texts.cast(pa.binary()))
+            return struct_of(token_ids=ids, round_trip=intact)
+
+        return over_texts(both_ways, text, "token_ids array<int>, round_trip boolean")
 
-        def decode(lists: pa.Array) -> pa.Array:
-            to_bytes = encodings.value[0].decode_bytes
-            each = (ids.values.to_numpy().tolist() if ids.is_valid else [] for ids in lists)
-            return pa.array(map(to_bytes, each), pa.binary())
+    def _ids_of(self, texts: pa.Array, size: int) -> pa.Array:
+        ids = [_encode(text, *self._encodings.value, size) for text in texts.to_pylist()]
+        offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, np.concatenate(ids).view(np.int32))
 
-        return F.arrow_udf(decode, "binary")(token_ids)
+    def _bytes_of(self, lists: pa.Array) -> pa.Array:
+        each = (ids.values.to_numpy().tolist() if ids.is_valid else [] for ids in lists)
+        return pa.array(map(self._encodings.value[0].decode_bytes, each), pa.binary())
 
 
 def encode_documents(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
