@@ -57,8 +57,7 @@ def fit_span_classifier(
         own = [row for row in patterns if row.kind == number]
         features = np.array([row.features for row in own], int).reshape(-1, _FEATURES)
         counts = np.array([row["count"] for row in own], float)
-        belief = LabelModel(kind.prior, np.array(list(BELIEFS.values())))
-        label_models.append(fit_label_model(features[:, :_VOTES], counts, belief))
+        label_models.append(fit_label_model(features[:, :_VOTES], counts, _belief(kind)))
         weights.append(_train(features, counts, label_models[-1]))
     return SpanClassifier(kinds, label_models, weights)
 
@@ -179,6 +178,14 @@ def _features(kind: Kind, before: Column, value: Column, after: Column) -> Colum
     )
 
 
+def _belief(kind: Kind) -> LabelModel:
+    """A labeler that knows nothing of a kind always abstains, which must not count as evidence."""
+    rules = {"check": kind.check, "shape": kind.shape, "gazetteer": kind.known or kind.harmless}
+    silent = ((0.001, 0.998, 0.001),) * 2
+    rates = [rates if rules.get(name, True) else silent for name, rates in BELIEFS.items()]
+    return LabelModel(kind.prior, np.array(rates))
+
+
 def _train(features: np.ndarray, counts: np.ndarray, label_model: LabelModel) -> np.ndarray:
     """Fit the span classifier to the label model's posteriors.
 
