@@ -19,6 +19,9 @@ from parkcast.llm.columns import let, present, text_of, with_fields, words_of
 from parkcast.llm.common_words import COMMON_WORDS
 from parkcast.llm.tables import store
 
+# About how many sets either side of a tile holds, where many share a signature.
+TILE_SETS = 500
+
 # Anchors have run out after this many content words in a row.
 _BARREN_WORDS = 12
 _BARREN_SPACING = 8
@@ -103,13 +106,20 @@ def with_signatures(
 
 
 def match_fingerprints(
-    docs: DataFrame, threshold: float = 0.8, spots: Spots = Spots(), text: str = "text"
+    docs: DataFrame,
+    threshold: float = 0.8,
+    spots: Spots = Spots(),
+    text: str = "text",
+    tile_sets: int = TILE_SETS,
 ) -> tuple[DataFrame, DataFrame]:
     """All documents with signature sets at least `threshold` alike, as (members, links).
 
     Documents with equal sets form a class, named by its smallest id. `members` has `doc_id` and
     `class_id` for each row; one without words is a class of its own. `links` has `class_id`, a
     greater `other_id` and their `similarity`. A class without any id has no links.
+
+    Sets that share a signature meet in tiles of about `tile_sets` a side, so a large group of near
+    copies is spread over many tasks. The size of a tile never changes the result.
     """
     sets = with_signatures(docs.select("doc_id", text), spots, text).drop(text)
     digest = F.when(F.size("signatures") > 0, F.sha2(as_text(F.col("signatures")), 256))
@@ -122,7 +132,8 @@ def match_fingerprints(
     members = sets.drop("signatures").join(classes.drop("signatures"), "digest", "left")
     others = classes.select(F.col("class_id").alias("other_id"), F.col("signatures").alias("other"))
     similarity = likeness(F.col("signatures"), F.col("other"), threshold).alias("similarity")
-    pairs = _candidates(classes, threshold).join(classes, "class_id").join(others, "other_id")
+    candidates = _candidates(_index(classes, threshold), tile_sets)
+    pairs = candidates.join(classes, "class_id").join(others, "other_id")
     return (
         members.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id")),
         with_fields(pairs, F.struct(similarity))
@@ -131,8 +142,8 @@ def match_fingerprints(
     )
 
 
-def _candidates(classes: DataFrame, threshold: float) -> DataFrame:
-    """Pairs in neighbouring length partitions that share one of their rarest signatures.
+def _index(classes: DataFrame, threshold: float) -> DataFrame:
+    """The rarest signatures of each class that another has too, with its length partition.
 
     A set that shares none of its rarest `(1 - threshold) * size + 1` can't reach the threshold, so
     signatures that many documents have are hardly ever indexed.
@@ -142,17 +153,34 @@ def _candidates(classes: DataFrame, threshold: float) -> DataFrame:
     )
     repeated = store(held.groupBy("signature").count().where("count > 1"))
     commonest_first = Window.partitionBy("class_id").orderBy(F.desc("count"), "signature")
-    index = store(
+    return store(
         held.join(repeated, "signature")
         .withColumn("rank", F.row_number().over(commonest_first))
         .where(F.col("rank") >= threshold * F.col("size") - _ROUNDING)
         .select("class_id", "signature", length_partition(F.col("size"), threshold).alias("part"))
     )
-    own_and_next = F.explode(F.array("part", F.col("part") + 1)).alias("part")
-    probes = index.select(F.col("class_id").alias("other_id"), "signature", own_and_next)
+
+
+def _candidates(index: DataFrame, tile_sets: int) -> DataFrame:
+    """Pairs in neighbouring length partitions that share an indexed signature."""
+    slices = F.ceil(F.count("*") / tile_sets).alias("slices")
+    sliced = index.join(store(index.groupBy("signature").agg(slices)), "signature")
+
+    def side(own: str, facing: str) -> DataFrame:
+        placed = sliced.withColumn(own, F.pmod(F.xxhash64("class_id"), F.col("slices")))
+        every = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+        return placed.withColumn(facing, every).drop("slices")
+
+    own_and_next = F.explode(F.array("part", F.col("part") + 1))
+    probes = side("column", "row").withColumn("part", own_and_next)
+    tile = ["signature", "part", "row", "column"]
+    # Tiles are small to read but dear to expand, so Spark must not merge partitions by their size.
+    partitions = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ids = "class_id", "other_id"
     return (
-        index.join(probes, ["signature", "part"])
+        side("row", "column")
+        .repartition(partitions, *tile)
+        .join(probes.withColumnRenamed(*ids), tile)
         .where("class_id != other_id")
         .select(F.least(*ids).alias("class_id"), F.greatest(*ids).alias("other_id"))
         .distinct()

@@ -3,8 +3,9 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from parkcast.llm.spotsigs import Spots, likeness, match_fingerprints, with_signatures
+from parkcast.llm.spotsigs import TILE_SETS, Spots, likeness, match_fingerprints, with_signatures
 from tests.llm import plain
+from tests.support import frame, rows_of
 
 
 def test_signatures_are_chains_after_anchors(spark):
@@ -30,7 +31,8 @@ def test_likeness_is_jaccard_above_its_floor(spark):
     assert pairs.where(likeness(pairs.a, pairs.b, floor=0.5) == pairs.expected).count() == 4
 
 
-def test_matches_equal_all_pairs(spark):
+@pytest.mark.parametrize("tile_sets", [2, TILE_SETS])
+def test_matches_equal_all_pairs(spark, tile_sets):
     texts = [
         " ".join(plain.edited(plain.prose(source, 10 + 25 * source), seed, seed % 7))
         for source in range(8)
@@ -44,7 +46,21 @@ def test_matches_equal_all_pairs(spark):
         for a, b in combinations(sorted(set(classes.values())), 2)
         if sets[a] and (similarity := len(sets[a] & sets[b]) / len(sets[a] | sets[b])) >= 0.8
     }
-    members, links = match_fingerprints(docs)
+    members, links = match_fingerprints(docs, tile_sets=tile_sets)
     assert dict(members.collect()) == classes
     assert len(expected) > 50
     assert {(a, b): similarity for a, b, similarity in links.collect()} == pytest.approx(expected)
+
+
+def test_matching_takes_repeated_rows_null_ids_and_clashing_columns(spark):
+    text = " ".join(plain.prose(1, 200))
+    rows = [(1, text), (1, text), (None, text), (2, f"{text} and more"), (3, None), (None, None)]
+    clashing = dict.fromkeys(["row", "column", "part", "slices", "signatures"], F.lit("other"))
+    docs = frame(spark, "doc_id bigint, text string", rows).withColumns(clashing)
+    members, links = match_fingerprints(docs, tile_sets=1)
+    assert rows_of(members) == [(None, None), (None, 1), (1, 1), (1, 1), (2, 2), (3, 3)]
+    assert rows_of(links, "class_id", "other_id") == [(1, 2)]
+
+
+def test_an_empty_table_has_no_members_or_links(spark):
+    assert all(result.isEmpty() for result in match_fingerprints(plain.documents(spark, [])))
