@@ -10,6 +10,7 @@ Every word pair of the corpus is counted, so neither model fits in one place:
 2. Each block sends its counts of each distinct pair to the shard that owns the pair. A pair that is
    everywhere thus costs one entry per block.
 3. Each shard adds up the counts and answers every block with the totals of the pairs that it sent.
+   Many blocks ask through a tree of pools, so that no task hears from all of them.
 4. Each block scores its documents with those totals.
 
 What one block tells one shard travels as a single row of packed integers.
@@ -18,7 +19,6 @@ What one block tells one shard travels as a single row of packed integers.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,9 @@ BOUNDARY, UNKNOWN, _FIRST_WORD = 0, 1, 2
 # How many observations the word frequencies count as, and the corpus's in those of each model.
 PAIR_PRIOR, WORD_PRIOR = 500.0, 1_000.0
 
+_QUESTIONS = "shard long, block long, pairs binary, counts binary"
+_ANSWERS = "shard long, block long, totals binary"
+
 
 def cross_entropy_difference(
     docs: DataFrame,
@@ -45,6 +48,7 @@ def cross_entropy_difference(
     text: str = "text",
     block_bytes: int = 6 << 20,
     shard_tokens: int = 1_000_000,
+    pool_size: int = 1_000,
 ) -> DataFrame:
     """Score every row of `docs` against those whose `doc_id` is in `targets`.
 
@@ -54,21 +58,22 @@ def cross_entropy_difference(
 
     Words are split at white space. The vocabulary has those that occur twice and make up
     `min_share` of the corpus, so at most `1 / min_share`; all others count as one unknown word.
+    The sizes of blocks, shards and pools bound what a task holds, and never change a score.
 
     A null or empty text is one token. Repeated rows are counted and scored each time, a null id is
     never a target, and other columns are ignored. Without targets every difference is 0.
     """
+    if pool_size < 2:
+        raise ValueError("A pool needs room for two blocks")
     use_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), text_of(text).alias("text"))
     vocabulary = _vocabulary(texts, min_share)
-    blocks = _with_targets(_encode(texts, vocabulary, block_bytes), targets)
+    encoded = _encode(texts, vocabulary, block_bytes)
+    blocks = _with_targets(encoded, targets)
     word_counts = _word_counts(blocks, len(vocabulary) + _FIRST_WORD)
     models = _Models(word_counts, max(1, math.ceil(word_counts[1].sum() / shard_tokens)))
 
-    questions = blocks.mapInArrow(models.ask, "shard long, block long, pairs binary, counts binary")
-    answers = questions.groupBy("shard").applyInArrow(
-        _answer, "shard long, block long, totals binary"
-    )
+    answers = _answers(blocks.mapInArrow(models.ask, _QUESTIONS), encoded.count(), pool_size)
     return (
         blocks.groupBy("block")
         .cogroup(answers.groupBy("block"))
@@ -220,15 +225,52 @@ class _Models:
         return pairs, of_token, shards, np.argsort(shards, kind="stable")
 
 
-def _answer(questions: pa.Table) -> pa.Table:
-    """Give each block that asks one shard the corpus totals of its pairs, in its own order."""
-    asked = [np.cumsum(_unpack(packed)) for packed in questions["pairs"].to_pylist()]
-    _, same_pair = np.unique(np.concatenate(asked), return_inverse=True)
-    counts = _unpack_counts(questions["counts"])
-    totals = np.stack([np.bincount(same_pair, each)[same_pair] for each in counts])
-    bounds = np.cumsum([0, *map(len, asked)])
-    packed = pa.array([_pack(totals[:, start:end]) for start, end in pairwise(bounds)])
-    return questions.select(["shard", "block"]).append_column("totals", packed)
+def _answers(questions: DataFrame, n_blocks: int, pool_size: int) -> DataFrame:
+    """For each question, the corpus totals of its pairs.
+
+    No group has much more than `pool_size` rows. Beyond so many blocks, they are dealt into pools,
+    each of which asks as if it were one block and hands the answer down.
+    """
+    if n_blocks <= pool_size:
+        by_shard = questions.groupBy("shard")
+        return by_shard.applyInArrow(lambda asked: _Tally(asked).answer(), _ANSWERS)
+    n_pools = math.ceil(n_blocks / pool_size)
+    pool = F.pmod(F.xxhash64("block"), F.lit(n_pools))
+    pools = store(questions.withColumn("pool", pool)).groupBy("shard", "pool")
+    merged = pools.applyInArrow(lambda asked: _Tally(asked).as_one_question(), _QUESTIONS)
+    answered = store(_answers(merged, n_pools, pool_size)).groupBy("shard", "block")
+    return pools.cogroup(answered).applyInArrow(
+        lambda asked, told: _Tally(asked).answer(_unpack_counts(told["totals"])), _ANSWERS
+    )
+
+
+class _Tally:
+    """The distinct `pairs` of some questions to one shard, and the sums of their two `counts`."""
+
+    def __init__(self, questions: pa.Table):
+        asked = [np.cumsum(_unpack(packed)) for packed in questions["pairs"].to_pylist()]
+        self.pairs, same_pair = np.unique(np.concatenate(asked), return_inverse=True)
+        parts = _unpack_counts(questions["counts"])
+        self.counts = np.stack([np.bincount(same_pair, each) for each in parts])
+        self._questions = questions
+        self._wanted = np.split(same_pair, np.cumsum([*map(len, asked)])[:-1])
+
+    def as_one_question(self) -> pa.Table:
+        """What their pool asks for them all."""
+        return pa.table(
+            {
+                "shard": self._questions["shard"][:1],
+                "block": self._questions["pool"][:1],
+                "pairs": [_pack(np.diff(self.pairs, prepend=0))],
+                "counts": [_pack(self.counts)],
+            }
+        )
+
+    def answer(self, totals: np.ndarray | None = None) -> pa.Table:
+        """Give each question the `totals` of its pairs. If no others ask, those are the sums."""
+        totals = self.counts if totals is None else totals
+        packed = pa.array([_pack(totals[:, wanted]) for wanted in self._wanted])
+        return self._questions.select(["shard", "block"]).append_column("totals", packed)
 
 
 def _pack(values: np.ndarray) -> bytes:

@@ -40,16 +40,14 @@ def plain_losses(texts: list, targets: set[int], min_share: float) -> list[list[
     return [[loss(doc_id, *model) for model in models] for doc_id in range(len(texts))]
 
 
-def test_losses_equal_plain_counting_over_many_blocks_and_shards(spark):
+@pytest.mark.parametrize("pool_size", [3, 1_000])
+def test_losses_equal_plain_counting_over_many_blocks_and_shards(spark, pool_size):
     texts = [" ".join(plain.prose(seed, 80, 60 if seed % 3 else 900)) for seed in range(90)]
     texts += plain.ODD_TEXTS
     targets = {k for k in range(60) if k % 3}
     ids = frame(spark, "doc_id bigint", [(k,) for k in [*targets, 1, None, 5_000]])
-    found = plain.by_id(
-        cross_entropy_difference(
-            plain.documents(spark, texts), ids, 1e-4, block_bytes=3_000, shard_tokens=4_000
-        )
-    )
+    sizes = {"block_bytes": 3_000, "shard_tokens": 4_000, "pool_size": pool_size}
+    found = plain.by_id(cross_entropy_difference(plain.documents(spark, texts), ids, 1e-4, **sizes))
     for doc_id, (target, background) in enumerate(plain_losses(texts, targets, 1e-4)):
         row = found[doc_id]
         assert row.in_target == (doc_id in targets)
