@@ -16,9 +16,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a table of few files among all cores. A large one is never shuffled."""
+    """Share a table of few files among all cores. A large one is never shuffled.
+
+    The test reads no column, and stops at the first row that would fall to the last core.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    splits = rows.select(F.spark_partition_id().alias("split"))
+    return rows.repartition(cores) if splits.where(splits.split >= cores - 1).isEmpty() else rows
 
 
 def store(rows: DataFrame) -> DataFrame:

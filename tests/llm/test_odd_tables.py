@@ -13,6 +13,7 @@ from parkcast.llm.jaccard_join import near_duplicate_groups
 from parkcast.llm.licenses import scan_licenses
 from parkcast.llm.quality import fit_quality, score_quality
 from parkcast.llm.spotsigs import with_signatures
+from parkcast.llm.tables import spread
 from parkcast.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm import plain
 from tests.support import frame, physical_plan
@@ -76,3 +77,10 @@ def test_an_empty_table_stays_empty(spark, result):
 def test_built_in_operators_neither_shuffle_texts_nor_call_python(spark, sample_dir, result):
     plan = physical_plan(OPERATORS[result](spark.read.parquet(f"{sample_dir}/documents.parquet")))
     assert "Python" not in plan and "Exchange" not in plan
+
+
+def test_only_a_table_that_leaves_cores_idle_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    wide, narrow = (spark.range(10 * cores, numPartitions=splits) for splits in (cores, 1))
+    assert spread(wide) is wide
+    assert spread(narrow).select(F.spark_partition_id()).distinct().count() == cores
