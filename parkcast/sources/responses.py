@@ -1,5 +1,6 @@
 """Stored JSON responses of the weather services: archive, observations and forecasts."""
 
+import secrets
 from collections.abc import Mapping
 from functools import reduce
 from operator import and_
@@ -46,6 +47,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+# No body can know this key, so none can imitate the frame that it is parsed in.
+_FRAME = f"frame_{secrets.token_hex(8)}"
 
 
 def parse_observations(observations: DataFrame) -> DataFrame:
@@ -110,18 +113,16 @@ def _with_section(rows: DataFrame, body: str, key: str, fields: Mapping[str, str
     """Add the object under `key` in a JSON body as a column, null unless all the body is valid.
 
     By itself `from_json` returns what it read before an error and ignores text after the closing
-    brace. So the body must be the only element of a nested list, in a record that isn't corrupt.
+    brace. So the body is put in a list, before an end mark. It is one whole document only if the
+    record isn't corrupt and the mark is found in second place.
     """
-    nested = F.concat(F.lit('{"document":[['), body, F.lit("]]}"))
-    schema = f"document array<array<struct<{key} struct<{ddl(fields)}>>>>, corrupt string"
-    parsed = with_column_once(rows, key, F.from_json(nested, schema, _STRICT_JSON))
-    lists = F.col(f"{key}.document")
-    is_alone = (F.array_size(lists) == 1) & (F.array_size(F.get(lists, 0)) == 1)
-    # A body could close both lists itself. Within an object, such brackets are an error.
-    in_object = F.json_array_length(F.concat(F.lit('[{"document":'), body, F.lit("}]")))
-    stays_inside = ~F.col(body).rlike(r"\]\s*\]") | in_object.isNotNull()
-    is_valid = F.isnull(f"{key}.corrupt") & is_alone & stays_inside
-    return parsed.withColumn(key, F.when(is_valid, lists[0][0][key]))
+    framed = F.concat(F.lit(f'{{"{_FRAME}":['), body, F.lit(f',{{"{_FRAME}":true}}]}}'))
+    element = f"struct<{key} struct<{ddl(fields)}>, {_FRAME} boolean>"
+    schema = f"{_FRAME} array<{element}>, corrupt string"
+    parsed = with_column_once(rows, key, F.from_json(framed, schema, _STRICT_JSON))
+    document, mark = (F.get(f"{key}.{_FRAME}", place) for place in range(2))
+    is_valid = F.isnull(f"{key}.corrupt") & mark[_FRAME]
+    return parsed.withColumn(key, F.when(is_valid, document[key]))
 
 
 def _problem(section: str, otherwise: str) -> Column:

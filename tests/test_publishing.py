@@ -19,6 +19,7 @@ from tests.support import add_file, observation, period, refresh, rows_of, write
 def test_anything_after_a_document_breaks_it_in_every_feed(spark, tmp_path):
     def spoiled(row: dict, key: str, *bodies: str) -> list[dict]:
         tails = [" \n", "}", "}<html>502</html>", ',"x":1', "]", ",{}", "],[1", "]]}", ']],"x":[[1']
+        tails += ["]}", '],"x":[1', ',{"end":true}]}']
         nested = {body: row[body][:-1] + ', "shape": [[1, 2]]}' for body in bodies}
         return [
             row | {key: number} | {body: text + tail for body, text in nested.items()}
@@ -37,7 +38,7 @@ def test_anything_after_a_document_breaks_it_in_every_feed(spark, tmp_path):
     for job in (live.observation_readings, forecasts.forecast_periods, archive_unnest):
         assert job(spark, data).count() == 1
     health = quality.feed_health(spark, data)
-    assert rows_of(health, "usable_bodies", "broken_bodies") == [(1, 8)] * 4
+    assert rows_of(health, "usable_bodies", "broken_bodies") == [(1, 11)] * 4
 
 
 @pytest.fixture
