@@ -163,7 +163,7 @@ def report_documents_export(
 
 
 def _given(inputs: Inputs) -> tuple:
-    feeds = "forecast_refreshes", "station_observations"
+    feeds = "forecast_refreshes", "readings"
     return inputs.fingerprint("ballparks", *feeds, "gamestats", "gameday_weather")
 
 

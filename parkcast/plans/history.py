@@ -231,7 +231,7 @@ def station_weather_backfill(
     scheduled = inputs.schedule().select("site_id", padded_date(F.col("date")))
     days = inputs.games().select(PARK_DAY).union(scheduled).dropna().distinct()
     fetched = archive.current_days(accepted(parse_archive(inputs.archive())))
-    observed = stations.daily_measures(stations.readings_of(inputs.observations()), inputs.parks())
+    observed = stations.daily_measures(inputs.readings(), inputs.parks())
     filled = merges.fill_gaps(days, merges.merge_weather(inputs.weather(), fetched), observed)
     return Workspace(spark, out_dir).table("filled_weather", BY_SEASON).replace(filled)
 

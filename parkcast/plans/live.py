@@ -8,7 +8,6 @@ from parkcast.operators.baselines import weather_baselines
 from parkcast.operators.columns import accepted
 from parkcast.operators.forecasts import LOCATION
 from parkcast.operators.groups import latest_per
-from parkcast.operators.stations import readings_of
 from parkcast.sinks.workspace import Workspace
 from parkcast.sources.inputs import Inputs
 from parkcast.sources.responses import parse_observations
@@ -19,7 +18,7 @@ _GENERATED_AT = {"conditions": "generatedAt", "forecast": "todayForecast.generat
 
 def refresh_conditions(inputs: Inputs, every: bool = True) -> DataFrame:
     """Refreshes with their conditions or `problem`: `every` one, or back to the last success."""
-    readings = readings_of(inputs.observations())
+    readings = inputs.readings()
     if not every:
         refreshes = inputs.read("forecast_refreshes")
         return current.newest_conditions(refreshes, inputs.parks(), readings)
@@ -80,7 +79,7 @@ def observation_readings(
 def observation_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each refresh its park's station, that station's latest reading and the next hour."""
     inputs = Inputs(spark, data_dir)
-    refreshes, readings = inputs.refreshes(), readings_of(inputs.observations())
+    refreshes, readings = inputs.refreshes(), inputs.readings()
     context = current.with_latest_reading(
         refreshes, inputs.parks(), readings, details=current.with_next_hour(refreshes)
     )
@@ -146,7 +145,7 @@ def temperature_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how far each refresh's temperature lies from the park's average for the month."""
     inputs = Inputs(spark, data_dir)
     refreshes = inputs.read("forecast_refreshes")
-    readings = stations.in_us_units(readings_of(inputs.observations()))
+    readings = stations.in_us_units(inputs.readings())
     context = current.with_latest_reading(refreshes, inputs.parks(), readings, ["temperature_f"])
     compared = comparisons.with_month_baseline(
         context.where("timezone IS NOT NULL"),
@@ -167,16 +166,16 @@ def comfort_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose for each refresh the nearest listed station that has a fresh temperature."""
     inputs = Inputs(spark, data_dir)
-    readings = readings_of(inputs.observations())
+    readings = inputs.readings()
     return stations.nearest_fresh(inputs.read("forecast_refreshes"), inputs.parks(), readings)
 
 
 def observed_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll station readings up to park days, with the humidity that the archive lacks."""
     inputs = Inputs(spark, data_dir)
-    return stations.park_days(readings_of(inputs.observations()), inputs.parks())
+    return stations.park_days(inputs.readings(), inputs.parks())
 
 
 def reading_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each station's usual range of temperature, humidity and wind."""
-    return stations.percentiles(readings_of(Inputs(spark, data_dir).observations()))
+    return stations.percentiles(Inputs(spark, data_dir).readings())

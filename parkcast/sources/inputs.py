@@ -5,8 +5,8 @@ as one file or a folder of files. The two tables of raw lines may also be the fi
 `gamelogs/*.txt` and `csv/<namespace>/<table>/*.csv`. Targets may be forecast documents in
 `today_forecast.json`, one to a line or one to a file.
 
-A job's output folder is a data folder too: its stored games, weather and forecasts stand in for
-those tables. Given several folders, each table comes from the first that has it.
+A job's output folder is a data folder too: its stored games, weather, readings and forecasts stand
+in for those tables. Given several folders, each table comes from the first that has it.
 """
 
 from collections.abc import Sequence
@@ -18,6 +18,7 @@ from pyspark.sql.streaming import DataStreamReader
 from parkcast.errors import InputError
 from parkcast.files import Folder
 from parkcast.operators import documents
+from parkcast.operators.stations import readings_of
 from parkcast.schemas import INPUT_TABLES, ddl
 from parkcast.session import checkpoint
 from parkcast.sinks.tables import StoredTable
@@ -30,6 +31,8 @@ _ROW_NUMBERS = ("game_id", "line_no", "target_id")
 _FORMATS = ("parquet", "csv", "json")
 # The raw files that a table may come as.
 _RAW = {"gamelog_lines": "gamelogs", "csv_lines": "csv", "forecast_targets": "today_forecast.json"}
+# The input table that a derived one is made from, where it isn't stored.
+_MADE_FROM = {"readings": "station_observations"}
 
 
 class Inputs:
@@ -72,6 +75,13 @@ class Inputs:
         """Stored responses of weather stations."""
         return self._for_parsing("station_observations")
 
+    def readings(self) -> DataFrame:
+        """Valid observations, parsed now or, if its log comes first, by `stream_reading_ingest`."""
+        kind, source = self._locate("readings")
+        if kind == "stored":
+            return source.read().drop("body", "day")
+        return readings_of(self.observations())
+
     def refreshes(self) -> DataFrame:
         """Stored half-day and hourly forecasts."""
         return self._for_parsing("forecast_refreshes")
@@ -158,7 +168,8 @@ class Inputs:
 
     def _locate(self, name: str, kinds: Sequence[str] = _FORMATS) -> tuple[str, str | StoredTable]:
         """A table's format, or `raw` or `stored`, and its path or the stored table."""
-        entries = {"raw": _RAW.get(name)} | {kind: f"{name}.{kind}" for kind in kinds}
+        filed_as = _MADE_FROM.get(name, name)
+        entries = {"raw": _RAW.get(name)} | {kind: f"{filed_as}.{kind}" for kind in kinds}
         for folder in self.folders:
             for kind, entry in entries.items():
                 if entry and folder.has(entry):
@@ -167,7 +178,7 @@ class Inputs:
                 if table.exists():
                     return "stored", table
         searched = ", ".join(folder.path for folder in self.folders)
-        raise InputError(f"{searched} has no table {name} as {' or '.join(kinds)}")
+        raise InputError(f"{searched} has no table {filed_as} as {' or '.join(kinds)}")
 
 
 def _stored_as(name: str, outputs: Workspace) -> list[StoredTable]:
@@ -184,6 +195,7 @@ def _stored_as(name: str, outputs: Workspace) -> list[StoredTable]:
             outputs.table("enriched_weather"),
         ],
         "forecast_targets": [outputs.documents("today_forecast")],
+        "readings": [outputs.screened("polled_observations")],
     }.get(name, [])
 
 

@@ -18,14 +18,16 @@ _VALUES = ["temperature_c", "humidity", "wind_kmh", "bearing"]
 def stream_reading_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Turn polled observations into a clean table, without readings that were fetched again."""
+    """Turn polled observations into a clean table, without readings that were fetched again.
+
+    Other jobs take their readings from its log when `out_dir` leads their data folders.
+    """
     workspace = Workspace(spark, out_dir)
     reading = [*INSTANT, *_VALUES]
 
     def apply(batch: DataFrame, outputs: Workspace) -> None:
-        parsed = parse_observations(batch).select("observation_id", *reading, "problem", "body")
         log = outputs.screened("polled_observations", BY_DAY)
-        arrived = LoggedBatch(log, parsed, "observed_at")
+        arrived = LoggedBatch(log, parse_observations(batch), "observed_at")
         table = outputs.table("clean_readings", BY_DAY)
         new = arrived.rows.select(*reading, "day").distinct()
         if table.exists():
