@@ -40,6 +40,7 @@ _LONGS = pa.list_(pa.int64())
 _PLACINGS = pa.list_(pa.struct({"band": pa.int64(), "reach": pa.int64(), "keys": _LONGS}))
 _PLACED = ["set_key", "band"]
 _LIST = ["key", "whole"]
+_TILE = ["centre", "task", "tile"]
 
 
 def near_duplicate_groups(
@@ -74,8 +75,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the least id of each group, with all its columns.
 
-    Of rows that repeat an id and a text, one stays. Texts without words all stay, and so do rows
-    without an id.
+    Of rows that repeat an id and a text, one stays. Different texts under one id all stay if any
+    of them does. Texts without words all stay, and so do rows without an id.
     """
     verdicts = store(
         near_duplicate_groups(docs, criterion, text)
@@ -304,12 +305,17 @@ def _remaining_links(members: DataFrame, criterion: Criterion, tile_shingles: in
     own = F.pmod(F.xxhash64("set_key"), F.when(left, F.col("rows")).otherwise(F.col("columns")))
     facing = F.when(left, F.col("columns")).otherwise(F.col("rows"))
     place = F.when(left, F.array(own, "facing")).otherwise(F.array("facing", own))
+    # A centre's tiles go to the partitions in turn. Hashing would pile several on one, and Spark
+    # would merge partitions that are small to read but dear to verify.
+    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    turn = F.pmod(F.hash("centre", "task") + F.col("tile"), F.lit(partitions)).cast("int")
     return (
         sided.join(slices, ["centre", "task"])
         .withColumn("facing", F.explode(F.sequence(F.lit(0), facing - 1)))
-        # As keys of their own, centre and task would keep all their tiles in the join's partition.
-        .withColumn("tile", F.concat(F.array("centre", "task"), place))
-        .groupBy("tile")
+        .withColumn("tile", place[0] * F.col("columns") + place[1])
+        .select(turn.alias("turn"), *_TILE, "left", "set_key", "size", "changes")
+        .repartitionById(partitions, "turn")
+        .groupBy("turn", *_TILE)
         .applyInArrow(lambda tile: _spanning_links(tile, criterion), "a long, b long")
     )
 

@@ -61,9 +61,9 @@ def test_one_row_of_each_group_stays(spark):
     words = plain.prose(7, 200)
     text, near = " ".join(words), " ".join(words[:-2]).upper()
     rows = [(5, near), (3, text), (3, text), (9, text), (None, text)]
-    rows += [(1, None), (2, None), (4, "a")]
+    rows += [(1, None), (2, None), (4, "a"), (6, "a"), (6, "b"), (7, "a"), (7, "b")]
     kept = drop_near_duplicates(frame(spark, "doc_id bigint, text string", rows)).collect()
-    assert sorted(row.doc_id or 0 for row in kept) == [0, 1, 2, 3, 4]
+    assert sorted(row.doc_id or 0 for row in kept) == [0, 1, 2, 3, 4, 6, 6]
 
 
 def test_components_of_a_long_path_a_star_and_a_random_graph(spark):
