@@ -59,9 +59,10 @@ def near_duplicate_groups(
     profiles = with_fields(texts, _profile(criterion)).drop("text")
     profiles = store(profiles.withColumn("row", F.monotonically_increasing_id()))
     undecided = store(_undecided(profiles))
-    sets = store(_shingle_sets(pick(texts, undecided), criterion))
-    lookups = store(_allocate(_index(sets, undecided, criterion)))
-    members = store(_compare_with_centres(_gather(lookups), sets, criterion))
+    bands = undecided.groupBy("set_key").agg(F.collect_list("band").alias("bands"))
+    sets = store(_shingle_sets(pick(texts, undecided), criterion).join(bands, "set_key"))
+    lookups = store(_allocate(_index(sets, criterion)))
+    members = store(_compare_with_centres(_gather(lookups), sets.drop("bands"), criterion))
     spokes = members.where("attached").select(F.col("centre").alias("a"), "set_key").toDF("a", "b")
     links = spokes.union(_remaining_links(members, criterion, tile_shingles))
     names = store(_group_names(profiles, connected_components(links)))
@@ -160,7 +161,7 @@ def _shingle_sets(texts: DataFrame, criterion: Criterion) -> DataFrame:
     return with_fields(texts, shingled).select("set_key", "shingles").dropDuplicates(["set_key"])
 
 
-def _index(sets: DataFrame, undecided: DataFrame, criterion: Criterion) -> DataFrame:
+def _index(sets: DataFrame, criterion: Criterion) -> DataFrame:
     """The entries that can meet one of another set, with the lengths of their key's two lists.
 
     An entry is a `whole` subset, or one cut by a shingle. `spare` is the number of units, out of
@@ -188,8 +189,7 @@ def _index(sets: DataFrame, undecided: DataFrame, criterion: Criterion) -> DataF
                 unsigned = shingles.values.to_numpy().view(np.uint64)
                 yield from map(pa.record_batch, entries(key.as_py(), unsigned, bands.as_py()))
 
-    bands = undecided.groupBy("set_key").agg(F.collect_list("band").alias("bands"))
-    indexed = sets.join(bands, "set_key").mapInArrow(
+    indexed = sets.select("set_key", "shingles", "bands").mapInArrow(
         expand, "set_key long, band long, spare long, segment long, key long, whole boolean"
     )
     lengths = store(
