@@ -4,25 +4,25 @@ Two bigram models share one vocabulary and one smoothing: a target model of the
 wants more of, and a background model of all documents, with its counts scaled to the target's size.
 A document's score is its loss per token under the first less that under the second.
 
-Every word pair of the corpus is counted, so neither model fits in one place:
+Every word and word pair of the corpus is counted, so neither the vocabulary nor a model fits in one
+place:
 
-1. The texts are stored as token ids, in blocks of a few megabytes.
-2. Each block sends its counts of each distinct pair to the shard that owns the pair. A pair that is
-   everywhere thus costs one entry per block.
-3. Each shard adds up the counts and answers every block with the totals of the pairs that it sent.
-   Many blocks ask through a tree of pools, so that no task hears from all of them.
-4. Each block scores its documents with those totals.
+1. The texts are stored in blocks of a few megabytes, each with a lexicon of just its own words.
+2. Each block sends its counts of each distinct word to the shard that owns the word's hash. A word
+   that is everywhere thus costs one entry per block.
+3. Each shard adds up the counts and answers every block with the ids and totals of the words that
+   it sent. Many blocks ask through a tree of pools, so that no task hears from all of them.
+4. Pairs of ids are counted in the same way, and each block scores its documents with the totals.
 
 What one block tells one shard travels as a single row of packed integers.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,14 +37,21 @@ BOUNDARY, UNKNOWN, _FIRST_WORD = 0, 1, 2
 # How many observations the word frequencies count as, and the corpus's in those of each model.
 PAIR_PRIOR, WORD_PRIOR = 500.0, 1_000.0
 
-_QUESTIONS = "shard long, block long, pairs binary, counts binary"
+_QUESTIONS = "shard long, block long, keys binary, counts binary"
 _ANSWERS = "shard long, block long, totals binary"
+_TRANSLATED = (
+    "block long, doc_ids array<long>, target_rows array<int>, tokens binary, lexicon binary, "
+    "last_id long, kinds array<long>"
+)
+_SCORES = (
+    "doc_id long, in_target boolean, n_tokens long, target_bits double, background_bits double"
+)
 
 
 def cross_entropy_difference(
     docs: DataFrame,
     targets: DataFrame,
-    min_share: float = 1e-6,
+    min_count: int = 2,
     text: str = "text",
     block_bytes: int = 6 << 20,
     shard_tokens: int = 1_000_000,
@@ -56,8 +63,8 @@ def cross_entropy_difference(
     `background_bits` per token, and their `difference`: the lower, the more like the target. A
     document's own uses of a pair are left out of the counts that predict it.
 
-    Words are split at white space. The vocabulary has those that occur twice and make up
-    `min_share` of the corpus, so at most `1 / min_share`; all others count as one unknown word.
+    Words are split at white space. The vocabulary has all that occur `min_count` times, however
+    large the corpus; the others count as one unknown word.
     The sizes of blocks, shards and pools bound what a task holds, and never change a score.
 
     A null or empty text is one token. Repeated rows are counted and scored each time, a null id is
@@ -67,55 +74,43 @@ def cross_entropy_difference(
         raise ValueError("A pool needs room for two blocks")
     use_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), text_of(text).alias("text"))
-    vocabulary = _vocabulary(texts, min_share)
-    encoded = _encode(texts, vocabulary, block_bytes)
-    blocks = _with_targets(encoded, targets)
-    word_counts = _word_counts(blocks, len(vocabulary) + _FIRST_WORD)
-    models = _Models(word_counts, max(1, math.ceil(word_counts[1].sum() / shard_tokens)))
-
-    answers = _answers(blocks.mapInArrow(models.ask, _QUESTIONS), encoded.count(), pool_size)
-    return (
-        blocks.groupBy("block")
-        .cogroup(answers.groupBy("block"))
-        .applyInArrow(
-            lambda block, answered: models.score(block, answered),
-            "doc_id long, in_target boolean, n_tokens long, target_bits double, "
-            "background_bits double",
-        )
-        .withColumn("difference", F.round(F.col("target_bits") - F.col("background_bits"), 12))
-    )
-
+    encoded = _encode(texts, block_bytes)
+    n_blocks, n_entries = encoded.agg(F.count("*"), F.sum("n_entries")).first()
 
-def _vocabulary(texts: DataFrame, min_share: float) -> np.ndarray:
-    """The hashes of the frequent words, most frequent first."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in piece_slices(batch["text"], 8 << 20):
-                hashes = Words(batch["text"][piece], not_space).hashes().view(np.int64)
-                yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["word", "n"])
+    hashed = _with_targets(encoded, targets)
+    vocabulary = _Vocabulary(min_count, math.ceil((n_entries or 1) / shard_tokens))
+    questions = hashed.mapInArrow(vocabulary.ask, _QUESTIONS)
+    words = _answers(questions, n_blocks, pool_size, vocabulary.entries)
+    blocks = store(_deliver(words, hashed, vocabulary.translate, _TRANSLATED))
 
-    partial = texts.select("text").mapInArrow(count, "word long, n long")
-    counts = store(partial.groupBy("word").agg(F.sum("n").alias("n")))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    frequent = counts.where(F.col("n") >= max(2, min_share * total)).toArrow()
-    return frequent.sort_by([("n", "descending"), ("word", "ascending")])["word"].to_numpy()
+    models = _models(blocks, shard_tokens)
+    questions = blocks.mapInArrow(models.ask, _QUESTIONS)
+    pairs = _answers(questions, n_blocks, pool_size, lambda tally: tally.counts)
+    difference = F.round(F.col("target_bits") - F.col("background_bits"), 12)
+    return _deliver(pairs, blocks, models.score, _SCORES).withColumn("difference", difference)
 
 
-def _encode(texts: DataFrame, vocabulary: np.ndarray, block_bytes: int) -> DataFrame:
-    """Stored rows of `block`, `doc_ids` and their packed `tokens`."""
+def _encode(texts: DataFrame, block_bytes: int) -> DataFrame:
+    """Stored rows of `block`, `doc_ids`, their packed `tokens` and a `lexicon` of word hashes."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in piece_slices(batch["text"], block_bytes):
                 words = Words(batch["text"][piece], not_space)
-                known = pc.index_in(words.hashes().view(np.int64), pa.array(vocabulary))
-                tokens = known.fill_null(UNKNOWN - _FIRST_WORD).to_numpy() + _FIRST_WORD
-                packed = _pack(np.insert(tokens, words.firsts[1:], BOUNDARY))
+                hashes = pa.array(words.hashes().view(np.int64)).dictionary_encode()
+                tokens = hashes.indices.to_numpy() + _FIRST_WORD
                 ids = pa.ListArray.from_arrays([0, len(words.counts)], batch["doc_id"][piece])
-                yield pa.record_batch({"doc_ids": ids, "tokens": [packed]})
-
-    blocks = texts.mapInArrow(encode, "doc_ids array<long>, tokens binary")
+                yield pa.record_batch(
+                    {
+                        "doc_ids": ids,
+                        "tokens": [_pack(np.insert(tokens, words.firsts[1:], BOUNDARY))],
+                        "lexicon": [_pack(hashes.dictionary.to_numpy())],
+                        "n_entries": [len(hashes.dictionary)],
+                    }
+                )
+
+    schema = "doc_ids array<long>, tokens binary, lexicon binary, n_entries long"
+    blocks = texts.mapInArrow(encode, schema)
     return store(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
@@ -130,78 +125,100 @@ def _with_targets(blocks: DataFrame, targets: DataFrame) -> DataFrame:
     return blocks.join(store(chosen), "block", "left")
 
 
-def _word_counts(blocks: DataFrame, size: int) -> np.ndarray:
-    """How often each token occurs in the target (row 0) and in the whole corpus (row 1)."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target, background = np.zeros((2, size), np.int64)
-        for block in _each_block(batches):
-            target += np.bincount(block.tokens[block.in_target[block.rows]], minlength=size)
-            background += np.bincount(block.tokens, minlength=size)
-        seen = np.flatnonzero(background)
-        yield pa.record_batch([seen, target[seen], background[seen]], ["token", "a", "b"])
-
-    partial = blocks.mapInArrow(count, "token long, a long, b long")
-    tokens, *totals = partial.groupBy("token").sum("a", "b").toArrow().columns
-    counts = np.zeros((2, size))
-    counts[:, tokens.to_numpy()] = [column.to_numpy() for column in totals]
-    return counts
-
-
 class _Block:
     """A stored block, unpacked. `rows` gives each token's document."""
 
     def __init__(self, stored: dict):
         self.number, self.doc_ids = stored["block"], stored["doc_ids"]
-        self.tokens = _unpack(stored["tokens"])
+        [self.tokens], self.lexicon = _unpack(stored["tokens"]), _unpack(stored["lexicon"])
         self.lengths = np.diff(np.flatnonzero(self.tokens == BOUNDARY), prepend=-1)
         self.rows = np.repeat(np.arange(len(self.lengths)), self.lengths)
         self.in_target = np.zeros(len(self.lengths), bool)
         self.in_target[stored["target_rows"] or []] = True
 
+    def count(self, of_token: np.ndarray, size: int) -> np.ndarray:
+        """How many tokens have each value, in the target (row 0) and in all documents (row 1)."""
+        of_target = of_token[self.in_target[self.rows]]
+        return np.stack([np.bincount(each, minlength=size) for each in (of_target, of_token)])
+
 
 def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
     return (_Block(stored) for batch in batches for stored in batch.to_pylist())
 
 
+@dataclass(frozen=True)
+class _Vocabulary:
+    """Counts and numbers the words in shards, of which a block hears only about its own words."""
+
+    min_count: int
+    shards: int
+
+    def ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each block's questions about its words, if it has any."""
+        for block in _each_block(batches):
+            [hashes] = block.lexicon
+            if len(hashes):
+                counts = block.count(block.tokens, _FIRST_WORD + len(hashes))[:, _FIRST_WORD:]
+                yield _Keys(hashes, self.shards).questions(block.number, counts)
+
+    def entries(self, tally: "_Tally") -> np.ndarray:
+        """The id and two totals of each word of a shard. Frequent words get the small ids."""
+        ranks = np.argsort(np.argsort(-tally.counts[1], kind="stable"))
+        ids = _FIRST_WORD + ranks * self.shards + tally.shard
+        return np.vstack([np.where(tally.counts[1] >= self.min_count, ids, UNKNOWN), tally.counts])
+
+    def translate(self, stored: pa.Table, answers: pa.Table) -> pa.Table:
+        """One block with a lexicon of `entries` in the order of their ids, which its tokens index.
+
+        `kinds` counts its boundaries, unknown words and known words, in the target and in all.
+        """
+        [block] = _each_block(stored.to_batches())
+        [hashes] = block.lexicon
+        entries = np.array([[BOUNDARY, UNKNOWN], [0, 0], [0, 0]])
+        if len(hashes):
+            entries = np.hstack([entries, _Keys(hashes, self.shards).totals(answers)])
+        ids, firsts, places = np.unique(entries[0], return_index=True, return_inverse=True)
+        tokens = places[block.tokens]
+        return pa.table(
+            {
+                **{name: stored[name] for name in ("block", "doc_ids", "target_rows")},
+                "tokens": [_pack(tokens)],
+                "lexicon": [_pack(entries[:, firsts])],
+                "last_id": ids[-1:],
+                "kinds": [block.count(np.minimum(tokens, _FIRST_WORD), _FIRST_WORD + 1).ravel()],
+            }
+        )
+
+
 @dataclass(frozen=True)
 class _Models:
-    """The part of both models that every task holds, and the number of shards with the rest."""
+    """The few totals that every task holds, and the number of shards with the pairs."""
 
-    word_counts: np.ndarray
+    kinds: np.ndarray
+    n_ids: int
     shards: int
 
     def ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each block and shard: steps between its sorted pairs, and their two counts."""
+        """Each block's questions about its pairs."""
         for block in _each_block(batches):
-            pairs, of_token, shards, by_shard = self._pairs(block)
-            of_target = of_token[block.in_target[block.rows]]
-            counts = np.stack([np.bincount(of_target, minlength=len(pairs)), np.bincount(of_token)])
-            parts = np.split(by_shard, np.flatnonzero(run_starts(shards[by_shard]))[1:])
-            yield pa.record_batch(
-                {
-                    "shard": [int(shards[part[0]]) for part in parts],
-                    "block": [block.number] * len(parts),
-                    "pairs": [_pack(np.diff(pairs[part], prepend=0)) for part in parts],
-                    "counts": [_pack(counts[:, part]) for part in parts],
-                }
-            )
+            pairs, of_token, keys = self._pairs(block)
+            yield keys.questions(block.number, block.count(of_token, len(pairs)))
 
     def score(self, stored: pa.Table, answers: pa.Table) -> pa.Table:
         """The mean loss of each document of one block under both models."""
         [block] = _each_block(stored.to_batches())
-        pairs, of_token, _, by_shard = self._pairs(block)
-        totals = np.empty((2, len(pairs)))
-        totals[:, by_shard] = _unpack_counts(answers.sort_by("shard")["totals"])
+        pairs, of_token, keys = self._pairs(block)
+        totals = keys.totals(answers)
+        word_counts = np.hstack([self.kinds[:, :_FIRST_WORD], block.lexicon[1:, _FIRST_WORD:]])
 
         uses, own = np.unique(block.rows * len(pairs) + of_token, return_counts=True)
         rows, used = np.divmod(uses, len(pairs))
-        context, word = np.divmod(pairs[used], self.word_counts.shape[1])
-        sizes = self.word_counts.sum(axis=1)
-        frequencies = self.word_counts[1] / sizes[1]
+        context, word = np.divmod(pairs[used], word_counts.shape[1])
+        sizes = self.kinds.sum(axis=1)
+        frequencies = word_counts[1] / sizes[1]
 
         def bits(model: int, left_out: np.ndarray) -> np.ndarray:
-            scale, counts = sizes[0] / max(sizes[model], 1), self.word_counts[model]
+            scale, counts = sizes[0] / max(sizes[model], 1), word_counts[model]
             alone = (scale * counts + WORD_PRIOR * frequencies) / (sizes[0] + WORD_PRIOR)
             together = scale * (totals[model, used] - left_out) + PAIR_PRIOR * alone[word]
             chance = together / (scale * (counts[context] - left_out) + PAIR_PRIOR)
@@ -217,73 +234,125 @@ class _Models:
             }
         )
 
-    def _pairs(self, block: _Block) -> tuple[np.ndarray, ...]:
-        """A block's distinct pairs, each token's pair, each pair's shard and the order by shard."""
-        keys = np.roll(block.tokens, 1) * self.word_counts.shape[1] + block.tokens
-        pairs, of_token = np.unique(keys, return_inverse=True)
-        shards = (mix(pairs.view(np.uint64)) % self.shards).astype(np.min_scalar_type(self.shards))
-        return pairs, of_token, shards, np.argsort(shards, kind="stable")
+    def _pairs(self, block: _Block) -> tuple[np.ndarray, np.ndarray, "_Keys"]:
+        """A block's distinct pairs, each token's pair, and the keys that all blocks give them."""
+        ids = block.lexicon[0]
+        local = np.roll(block.tokens, 1) * len(ids) + block.tokens
+        pairs, of_token = np.unique(local, return_inverse=True)
+        context, word = np.divmod(pairs, len(ids))
+        return pairs, of_token, _Keys(ids[context] * self.n_ids + ids[word], self.shards)
+
+
+def _models(blocks: DataFrame, shard_tokens: int) -> _Models:
+    sums = (F.sum(F.col("kinds")[place]) for place in range(2 * (_FIRST_WORD + 1)))
+    last_id, *kinds = (value or 0 for value in blocks.agg(F.max("last_id"), *sums).first())
+    if last_id >= 1 << 32:
+        raise OverflowError("Two word ids no longer fit in the 64 bits of a pair's key")
+    kinds = np.array(kinds, float).reshape(2, -1)
+    return _Models(kinds, last_id + 1, max(1, math.ceil(kinds[1].sum() / shard_tokens)))
+
+
+class _Keys:
+    """The distinct words or pairs of one block, dealt to the shards that own them."""
+
+    def __init__(self, keys: np.ndarray, shards: int):
+        self._keys = keys
+        self._shards = (mix(keys.view(np.uint64)) % shards).astype(np.min_scalar_type(shards))
+        self._order = np.argsort(self._shards, kind="stable")
+
+    def questions(self, block: int, counts: np.ndarray) -> pa.RecordBatch:
+        """For each shard: the steps between its keys, and their two counts."""
+        parts = np.split(self._order, np.flatnonzero(run_starts(self._shards[self._order]))[1:])
+        return pa.record_batch(
+            {
+                "shard": [int(self._shards[part[0]]) for part in parts],
+                "block": [block] * len(parts),
+                "keys": [_pack(np.diff(self._keys[part], prepend=0)) for part in parts],
+                "counts": [_pack(counts[:, part]) for part in parts],
+            }
+        )
+
+    def totals(self, answers: pa.Table) -> np.ndarray:
+        """What the shards answered, in the order of the keys."""
+        told = _unpack_all(answers.sort_by("shard")["totals"])
+        totals = np.empty_like(told)
+        totals[:, self._order] = told
+        return totals
 
 
-def _answers(questions: DataFrame, n_blocks: int, pool_size: int) -> DataFrame:
-    """For each question, the corpus totals of its pairs.
+def _answers(
+    questions: DataFrame, n_blocks: int, pool_size: int, totals: Callable[["_Tally"], np.ndarray]
+) -> DataFrame:
+    """For each question, the `totals` of its keys, from their shard's tally of the whole corpus.
 
     No group has much more than `pool_size` rows. Beyond so many blocks, they are dealt into pools,
     each of which asks as if it were one block and hands the answer down.
     """
+
+    def answer(asked: pa.Table) -> pa.Table:
+        tally = _Tally(asked)
+        return tally.answer(totals(tally))
+
     if n_blocks <= pool_size:
-        by_shard = questions.groupBy("shard")
-        return by_shard.applyInArrow(lambda asked: _Tally(asked).answer(), _ANSWERS)
+        return questions.groupBy("shard").applyInArrow(answer, _ANSWERS)
     n_pools = math.ceil(n_blocks / pool_size)
     pool = F.pmod(F.xxhash64("block"), F.lit(n_pools))
     pools = store(questions.withColumn("pool", pool)).groupBy("shard", "pool")
     merged = pools.applyInArrow(lambda asked: _Tally(asked).as_one_question(), _QUESTIONS)
-    answered = store(_answers(merged, n_pools, pool_size)).groupBy("shard", "block")
+    answered = store(_answers(merged, n_pools, pool_size, totals)).groupBy("shard", "block")
     return pools.cogroup(answered).applyInArrow(
-        lambda asked, told: _Tally(asked).answer(_unpack_counts(told["totals"])), _ANSWERS
+        lambda asked, told: _Tally(asked).answer(_unpack_all(told["totals"])), _ANSWERS
     )
 
 
+def _deliver(answers: DataFrame, blocks: DataFrame, use: Callable, schema: str) -> DataFrame:
+    """Apply `use` to each stored block and the answers to its questions."""
+    together = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    return together.applyInArrow(lambda block, answered: use(block, answered), schema)
+
+
 class _Tally:
-    """The distinct `pairs` of some questions to one shard, and the sums of their two `counts`."""
+    """The distinct `keys` of some questions to one `shard`, and the sums of their two `counts`."""
 
     def __init__(self, questions: pa.Table):
-        asked = [np.cumsum(_unpack(packed)) for packed in questions["pairs"].to_pylist()]
-        self.pairs, same_pair = np.unique(np.concatenate(asked), return_inverse=True)
-        parts = _unpack_counts(questions["counts"])
-        self.counts = np.stack([np.bincount(same_pair, each) for each in parts])
+        asked = [np.cumsum(_unpack(packed)) for packed in questions["keys"].to_pylist()]
+        self.shard = questions["shard"][0].as_py()
+        self.keys, same_key = np.unique(np.concatenate(asked), return_inverse=True)
+        parts = _unpack_all(questions["counts"])
+        self.counts = np.stack([np.bincount(same_key, each) for each in parts])
         self._questions = questions
-        self._wanted = np.split(same_pair, np.cumsum([*map(len, asked)])[:-1])
+        self._wanted = np.split(same_key, np.cumsum([*map(len, asked)])[:-1])
 
     def as_one_question(self) -> pa.Table:
         """What their pool asks for them all."""
         return pa.table(
             {
-                "shard": self._questions["shard"][:1],
+                "shard": [self.shard],
                 "block": self._questions["pool"][:1],
-                "pairs": [_pack(np.diff(self.pairs, prepend=0))],
+                "keys": [_pack(np.diff(self.keys, prepend=0))],
                 "counts": [_pack(self.counts)],
             }
         )
 
-    def answer(self, totals: np.ndarray | None = None) -> pa.Table:
-        """Give each question the `totals` of its pairs. If no others ask, those are the sums."""
-        totals = self.counts if totals is None else totals
+    def answer(self, totals: np.ndarray) -> pa.Table:
+        """Give each question the `totals` of its keys."""
         packed = pa.array([_pack(totals[:, wanted]) for wanted in self._wanted])
         return self._questions.select(["shard", "block"]).append_column("totals", packed)
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Compress non-negative integers, with all their first bytes together, then all second."""
-    width = max(1, (int(values.max()).bit_length() + 7) // 8)
-    planes = values.ravel().astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T
-    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
+    """Compress a few rows of integers, with all their first bytes together, then all second."""
+    rows = np.atleast_2d(values)
+    flat = rows.ravel().astype("<i8").view("<u8")
+    width = max(1, (int(flat.max(initial=0)).bit_length() + 7) // 8)
+    planes = flat.view(np.uint8).reshape(-1, 8)[:, :width].T
+    return bytes([width, len(rows)]) + zstandard.compress(planes.tobytes(), 1)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    planes = np.frombuffer(zstandard.decompress(packed[2:]), np.uint8).reshape(*packed[:2], -1)
     return sum(plane.astype(np.int64) << 8 * place for place, plane in enumerate(planes))
 
 
-def _unpack_counts(column: pa.ChunkedArray) -> np.ndarray:
-    return np.hstack([_unpack(packed).reshape(2, -1) for packed in column.to_pylist()])
+def _unpack_all(column: pa.ChunkedArray) -> np.ndarray:
+    return np.hstack([_unpack(packed) for packed in column.to_pylist()])

@@ -11,11 +11,10 @@ from tests.llm import plain
 from tests.support import frame
 
 
-def plain_losses(texts: list, targets: set[int], min_share: float) -> list[list[float]]:
+def plain_losses(texts: list, targets: set[int], least: int) -> list[list[float]]:
     """Bits per token under the target and the background model, from counters."""
     split = [re.findall(r"[^\x20\x09-\x0D]+", plain.lowered(text)) for text in texts]
     seen = Counter(word for words in split for word in words)
-    least = max(2, min_share * seen.total())
     tokens = [[word if seen[word] >= least else " rare" for word in words] for words in split]
     pairs = [Counter(pairwise([" end", *each, " end"])) for each in tokens]
     models = []
@@ -47,8 +46,8 @@ def test_losses_equal_plain_counting_over_many_blocks_and_shards(spark, pool_siz
     targets = {k for k in range(60) if k % 3}
     ids = frame(spark, "doc_id bigint", [(k,) for k in [*targets, 1, None, 5_000]])
     sizes = {"block_bytes": 3_000, "shard_tokens": 4_000, "pool_size": pool_size}
-    found = plain.by_id(cross_entropy_difference(plain.documents(spark, texts), ids, 1e-4, **sizes))
-    for doc_id, (target, background) in enumerate(plain_losses(texts, targets, 1e-4)):
+    found = plain.by_id(cross_entropy_difference(plain.documents(spark, texts), ids, 3, **sizes))
+    for doc_id, (target, background) in enumerate(plain_losses(texts, targets, 3)):
         row = found[doc_id]
         assert row.in_target == (doc_id in targets)
         assert (row.target_bits, row.background_bits) == pytest.approx((target, background))
@@ -57,6 +56,29 @@ def test_losses_equal_plain_counting_over_many_blocks_and_shards(spark, pool_siz
     assert plain.ranking_quality(*zip(*unseen)) == 1
 
 
+def test_a_small_target_keeps_its_words_beside_millions_of_others(spark):
+    texts = ["ka lo mi", "ka lo mi", "xq zv wj", *["la " * 100_000] * 21]
+    docs = plain.documents(spark, texts)
+    found = plain.by_id(cross_entropy_difference(docs, docs.where("doc_id = 0")))
+    assert found[1].difference < 0 < found[2].difference - found[1].difference
+    for doc_id, losses in enumerate(plain_losses(texts, {0}, 2)):
+        assert [found[doc_id].target_bits, found[doc_id].background_bits] == pytest.approx(losses)
+
+
+def test_words_are_told_apart_over_many_shards(spark):
+    texts = [" ".join(plain.prose(seed, 40, 400)) for seed in range(30)]
+    docs = plain.documents(spark, texts)
+    sizes = {"block_bytes": 1_000, "shard_tokens": 60, "pool_size": 4}
+    found = plain.by_id(cross_entropy_difference(docs, docs.where("doc_id < 9"), **sizes))
+    for doc_id, losses in enumerate(plain_losses(texts, set(range(9)), 2)):
+        assert [found[doc_id].target_bits, found[doc_id].background_bits] == pytest.approx(losses)
+
+
+def test_texts_without_any_word_are_scored(spark):
+    docs = plain.documents(spark, [None, "", " "])
+    assert [row.n_tokens for row in cross_entropy_difference(docs, docs).collect()] == [1, 1, 1]
+
+
 def test_without_targets_no_document_stands_out(spark):
     docs = frame(spark, "doc_id bigint, text string", [(1, "a b"), (1, "a b"), (None, None)])
     rows = cross_entropy_difference(docs, docs.where("doc_id IS NULL")).collect()
