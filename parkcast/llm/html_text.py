@@ -9,6 +9,8 @@ nothing, and content within an `<article>` is all of that article.
 """
 
 import math
+import re
+from bisect import bisect_left
 from itertools import groupby
 
 import pyarrow as pa
@@ -34,8 +36,10 @@ NOISE_NAMES = COMMENT_NAMES | frozenset(
     "notice pager pagination popup promo recommended related share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar topbar widget".split()
 )
-# Content away from the densest subtree needs this share of its density sum, or the same markup.
-MIN_SIDE_SHARE = 0.5
+# The wording of a consent notice, for pages whose markup doesn't name it.
+CONSENT_WORDS = re.compile(r"\b(we use|this (web)?site uses) cookies\b", re.IGNORECASE)
+# Subtrees with this share of the greatest density sum tell the page's `<article>` from teasers.
+MAJOR_SHARE = 0.5
 # A container with this share of its characters in links is a menu.
 MENU_LINK_SHARE = 0.7
 
@@ -161,7 +165,8 @@ def _is_main(element: Element) -> bool:
 
 def _content(page: Page, sizes: Sizes) -> list[Element]:
     """The roots of the subtrees that make up the article."""
-    dense = _outermost(_dense_subtrees(page, sizes))
+    major, minor = _dense_subtrees(page, sizes)
+    dense = _outermost(major)
     total = sum(sizes.chars[element.index] for element in dense)
     titles = [each for each in page.elements if each.tag == "h1" and sizes.chars[each.index]][:1]
     for is_declared in (_is_article, _is_main):
@@ -172,16 +177,26 @@ def _content(page: Page, sizes: Sizes) -> list[Element]:
             return touched
     if not dense or sizes.is_menu(dense[0]):
         return []
+    minor = _without_notices(page, minor)
     # The title often stands beside the article's paragraphs, not among them.
-    beside = dense[0].parent or dense[0]
-    return dense + [each for each in titles if each.index < dense[0].index and beside.holds(each)]
+    for title in titles:
+        later = (part for part in (dense[0], *minor) if title.index < part.index)
+        if any(part.parent.holds(title) for part in later):
+            dense.append(title)
+    return dense + minor
 
 
-def _dense_subtrees(page: Page, sizes: Sizes) -> list[Element]:
-    """The subtrees that composite text density selects, in page order."""
+def _without_notices(page: Page, parts: list[Element]) -> list[Element]:
+    """The parts that hold no consent notice."""
+    found = sorted(element.index for element, _, text in page.texts if CONSENT_WORDS.search(text))
+    return [one for one in parts if bisect_left(found, one.index) == bisect_left(found, one.end)]
+
+
+def _dense_subtrees(page: Page, sizes: Sizes) -> tuple[list[Element], list[Element]]:
+    """The subtrees that composite text density selects: major ones in page order, and minor."""
     blocks = [each for each in page.elements if each.is_block and sizes.chars[each.index]]
     if not blocks:
-        return []
+        return [], []
     body = blocks[0]
     density = {block: sizes.density(*sizes.of(block)) for block in blocks}
 
@@ -206,15 +221,21 @@ def _dense_subtrees(page: Page, sizes: Sizes) -> list[Element]:
         on_path = on_path.parent.block
         threshold = min(threshold, density[on_path])
 
-    reached, chosen = {body}, {peak}
+    reached, in_menu, major, minor = {body}, set(), {peak}, []
     for block in blocks[1:]:
         if block.parent.block in reached and density[block] >= threshold:
             reached.add(block)
-            if density_sum[densest[block]] >= MIN_SIDE_SHARE * density_sum[peak]:
-                chosen.add(densest[block])
+            if density_sum[densest[block]] >= MAJOR_SHARE * density_sum[peak]:
+                major.add(densest[block])
+            beside_peak = peak is not body and block.parent.block is peak.parent.block
+            part = block if beside_peak else densest[block]
+            if block.parent.block in in_menu or sizes.is_menu(block) and not block.holds(peak):
+                in_menu.add(block)
+            elif not sizes.is_menu(part):
+                minor.append(part)
         if _continues(block, peak) and not sizes.is_menu(block):
-            chosen.add(block)
-    return sorted(chosen, key=lambda block: block.index)
+            major.add(block)
+    return sorted(major, key=lambda block: block.index), minor
 
 
 def _continues(block: Element, part: Element) -> bool:

@@ -38,6 +38,26 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<!DOCTYPE html><head><title>Site</title><body>{LAYOUTS[layout]}") == ARTICLE
 
 
+@pytest.mark.parametrize("paragraphs", [10, 40])
+@pytest.mark.parametrize("wrapper", ["{}", "<div class=column>{}</div>"])
+def test_a_lead_and_a_closing_stay_beside_a_long_body(wrapper, paragraphs):
+    body = wrapper.format(f"<div class=body>{f'<p>{SECOND}' * paragraphs}</div>")
+    story = f"<h1>Title</h1><div class=lead>{FIRST}</div>{body}<div class=end><p>{REMARK}</div>"
+    text = main_text(f"<ul>{LINKS}</ul><div>{story}<ul>{LINKS}</ul></div>")
+    assert text.split("\n") == ["Title", FIRST, *[SECOND] * paragraphs, REMARK]
+
+
+def test_a_lead_stays_whole_and_with_its_title():
+    lead = f"<div class=lead><p>{FIRST}<p>Short.</div>"
+    story = f"<h1>Title</h1>{lead}<div class=body>{f'<p>{SECOND}' * 10}</div>"
+    assert main_text(f"<ul>{LINKS}</ul><div>{story}</div>") == ARTICLE + f"\n{SECOND}" * 9
+
+
+def test_a_teaser_is_no_part_of_a_declared_article():
+    articles = f"<article>{f'<p>{SECOND}' * 10}</article><article><p>{REMARK}</article>"
+    assert main_text(f"<ul>{LINKS}</ul>{articles}").split("\n") == [SECOND] * 10
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
