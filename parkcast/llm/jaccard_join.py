@@ -12,6 +12,8 @@ lists, which steers it around boilerplate.
 4. All are verified against their centre. Only those that don't link to it are compared further, in
    tiles of bounded size, which report a spanning forest of their links.
 5. Connected components join the links into groups.
+6. Each set's links are counted without being listed. Sets so close to their centre that they must
+   link to each other are summed, and all other pairs are verified in tiles.
 
 Shingles and sets are compared by 64-bit hashes. Nothing is capped or sampled.
 """
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from parkcast.llm.batches import over_texts, struct_of
@@ -40,7 +42,7 @@ _LONGS = pa.list_(pa.int64())
 _PLACINGS = pa.list_(pa.struct({"band": pa.int64(), "reach": pa.int64(), "keys": _LONGS}))
 _PLACED = ["set_key", "band"]
 _LIST = ["key", "whole"]
-_TILE = ["centre", "task", "tile"]
+_MEETING = ["centre", "band"]
 
 
 def near_duplicate_groups(
@@ -49,25 +51,20 @@ def near_duplicate_groups(
     text: str = "text",
     tile_shingles: int = TILE_SHINGLES,
 ) -> DataFrame:
-    """For each row, its `doc_id`, `n_shingles` and `component_id`: the least id it is linked to.
+    """For each row, its `doc_id`, `n_shingles`, `component_id` and `n_links`.
+
+    `n_links` is the number of other rows that it links to directly, copies included, and
+    `component_id` the least id that it reaches by any chain of links.
 
     Words are split at ASCII white space, with A-Z lower-cased. A null, empty or blank text has no
     shingles and is linked to nothing. Repeated rows are copies of each other. A row with a null id
     links others like any row, and other columns are ignored.
     """
-    texts = docs.select("doc_id", text_of(text).alias("text"))
-    profiles = with_fields(texts, _profile(criterion)).drop("text")
-    profiles = store(profiles.withColumn("row", F.monotonically_increasing_id()))
-    undecided = store(_undecided(profiles))
-    bands = undecided.groupBy("set_key").agg(F.collect_list("band").alias("bands"))
-    sets = store(_shingle_sets(pick(texts, undecided), criterion).join(bands, "set_key"))
-    lookups = store(_allocate(_index(sets, criterion)))
-    members = store(_compare_with_centres(_gather(lookups), sets.drop("bands"), criterion))
-    spokes = members.where("attached").select(F.col("centre").alias("a"), "set_key").toDF("a", "b")
-    links = spokes.union(_remaining_links(members, criterion, tile_shingles))
-    names = store(_group_names(profiles, connected_components(links)))
-    return profiles.join(names, "set_key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+    profiles, meetings, members = _candidates(docs, criterion, text)
+    groups = _groups(profiles, members, criterion, tile_shingles)
+    counts = store(_link_counts(profiles, meetings, members, criterion, tile_shingles))
+    return groups.join(counts, "set_key", "left").select(
+        "doc_id", "n_shingles", "component_id", F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
 
 
@@ -79,8 +76,9 @@ def drop_near_duplicates(
     Of rows that repeat an id and a text, one stays. Different texts under one id all stay if any
     of them does. Texts without words all stay, and so do rows without an id.
     """
+    profiles, _, members = _candidates(docs, criterion, text)
     verdicts = store(
-        near_duplicate_groups(docs, criterion, text)
+        _groups(profiles, members, criterion, TILE_SHINGLES)
         .dropna(subset="doc_id")
         .groupBy("doc_id")
         .agg(F.expr("bool_or(component_id = doc_id) AS stays"), F.count("*").alias("rows"))
@@ -93,6 +91,31 @@ def drop_near_duplicates(
     return kept.union(pick(docs, repeated).dropDuplicates(["doc_id", text]))
 
 
+def _candidates(docs: DataFrame, criterion: Criterion, text: str) -> tuple[DataFrame, ...]:
+    """The rows' profiles, the sets that meet at each centre, and how they differ from it."""
+    texts = docs.select("doc_id", text_of(text).alias("text"))
+    profiles = with_fields(texts, _profile(criterion)).drop("text")
+    profiles = store(profiles.withColumn("row", F.monotonically_increasing_id()))
+    undecided = store(_undecided(profiles))
+    bands = undecided.groupBy("set_key").agg(F.collect_list("band").alias("bands"))
+    sets = store(_shingle_sets(pick(texts, undecided), criterion).join(bands, "set_key"))
+    meetings = _gather(store(_allocate(_index(sets, criterion))))
+    return profiles, meetings, store(_compare_with_centres(meetings, sets.drop("bands"), criterion))
+
+
+def _groups(
+    profiles: DataFrame, members: DataFrame, criterion: Criterion, tile_shingles: int
+) -> DataFrame:
+    """The profiles with their `component_id`."""
+    spokes = members.where("attached").select(F.col("centre").alias("a"), "set_key").toDF("a", "b")
+    remaining = _tiles(members, ["centre"], F.col("attached"), tile_shingles).applyInArrow(
+        lambda tile: _spanning_links(tile, criterion), "a long, b long"
+    )
+    names = store(_group_names(profiles, connected_components(spokes.union(remaining))))
+    named = profiles.join(names, "set_key", "left")
+    return named.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+
+
 def _set_keys(sets: list[np.ndarray]) -> pa.Array:
     keys = np.array([xxhash.xxh3_64_intdigest(each) for each in sets], np.uint64).view(np.int64)
     return pa.array(keys, mask=np.array([not len(each) for each in sets]))
@@ -242,7 +265,7 @@ def _allocate(index: DataFrame) -> DataFrame:
 
 
 def _gather(lookups: DataFrame) -> DataFrame:
-    """(centre, set_key, seeks): each seeking set with all its candidates, under a shared centre.
+    """(centre, band, set_key, seeks): each seeking set and all its candidates, with repeats.
 
     A set's centre is the most typical set in the lists that it looks up. A list is read once for
     each centre, however many sets look it up.
@@ -251,17 +274,13 @@ def _gather(lookups: DataFrame) -> DataFrame:
     best = F.min(F.struct("oddness", "set_key")).alias("best")
     typical = store(entries.groupBy(*_LIST).agg(best))
     centre = F.min("best").over(Window.partitionBy(*_PLACED))["set_key"].alias("centre")
-    seekers = lookups.where("looks_up").join(typical, _LIST).select(centre, "set_key", *_LIST)
+    seekers = lookups.where("looks_up").join(typical, _LIST).select(centre, *_PLACED, *_LIST)
     candidates = seekers.select("centre", *_LIST).distinct().join(entries, _LIST)
-    return (
-        seekers.select("centre", "set_key", F.lit(True).alias("seeks"))
-        .union(candidates.select("centre", "set_key", F.lit(False)))
-        .groupBy("centre", "set_key")
-        .agg(F.max("seeks").alias("seeks"))
-    )
+    seeking = seekers.select(*_MEETING, "set_key", F.lit(True).alias("seeks"))
+    return seeking.union(candidates.select(*_MEETING, "set_key", F.lit(False)))
 
 
-def _compare_with_centres(gathered: DataFrame, sets: DataFrame, criterion: Criterion) -> DataFrame:
+def _compare_with_centres(meetings: DataFrame, sets: DataFrame, criterion: Criterion) -> DataFrame:
     """Add each member's `size`, its `changes` from its centre, and whether it is `attached` to it.
 
     Two members differ in just the shingles in which their changes differ, and changes are few.
@@ -269,7 +288,9 @@ def _compare_with_centres(gathered: DataFrame, sets: DataFrame, criterion: Crite
     changes = F.concat(F.array_except("shingles", "central"), F.array_except("central", "shingles"))
     sizes = F.size("shingles").cast("long") + F.size("central")
     return (
-        gathered.where("set_key != centre")
+        meetings.groupBy("centre", "set_key")
+        .agg(F.max("seeks").alias("seeks"))
+        .where("set_key != centre")
         .join(sets, "set_key")
         .join(sets.toDF("centre", "central"), "centre")
         .withColumns({"size": F.size("shingles").cast("long"), "changes": changes})
@@ -278,69 +299,138 @@ def _compare_with_centres(gathered: DataFrame, sets: DataFrame, criterion: Crite
     )
 
 
-def _remaining_links(members: DataFrame, criterion: Criterion, tile_shingles: int) -> DataFrame:
-    """Links between a seeker and a member of its centre, unless both are attached to that."""
-
-    def side(applies: Column, task: int, left: bool) -> Column:
-        return F.when(applies, F.struct(F.lit(task).alias("task"), F.lit(left).alias("left")))
+def _link_counts(
+    profiles: DataFrame,
+    meetings: DataFrame,
+    members: DataFrame,
+    criterion: Criterion,
+    tile_shingles: int,
+) -> DataFrame:
+    """The `n_links` of each row of every set that has copies or links.
 
-    seeks, attached, left = F.col("seeks"), F.col("attached"), F.col("left")
-    sides = F.array(
-        side(seeks & ~attached, 0, True),
-        side(F.lit(True), 0, False),
-        side(~seeks & ~attached, 1, True),
-        side(seeks & attached, 1, False),
+    A pair counts only in the band in which its smaller set is `at_home`, and for each of its sets
+    only at the centre where that one seeks, so once however often the two meet. Two members differ
+    by at most the sum of their changes, so those that are `close` to their centre all link.
+    """
+    classes = store(
+        profiles.dropna(subset="set_key")
+        .groupBy("set_key")
+        .agg(F.count("*").alias("copies"), F.max("n_shingles").alias("size"))
     )
-    sided = members.select("centre", "set_key", "size", "changes", F.inline(present(sides)))
-    load = F.greatest(F.size("changes"), F.lit(tile_shingles // 500 + 1))
-    slices = store(
-        sided.groupBy("centre", "task")
-        .agg(
-            F.ceil(F.sum(F.when(left, load)) / tile_shingles).alias("rows"),
-            F.ceil(F.sum(F.when(~left, load)) / tile_shingles).alias("columns"),
-            (F.min("set_key") < F.max("set_key")).alias("several"),
+    placed = store(
+        meetings.groupBy(*_MEETING, "set_key")
+        .agg(F.max("seeks").alias("seeks"))
+        .join(classes, "set_key")
+        .join(members.select("centre", "set_key", "changes"), ["centre", "set_key"], "left")
+        .withColumn("changes", F.coalesce("changes", F.array()))
+        .withColumn("at_home", F.col("size") <= F.col("band"))
+        .withColumn("close", criterion.links(F.col("size"), F.size("changes")))
+    )
+    close = placed.where("close")
+    totals = store(
+        close.groupBy(*_MEETING).agg(
+            F.expr("sum(copies) AS all_rows"), F.expr("sum(if(at_home, copies, 0)) AS home_rows")
         )
-        .where("several AND rows > 0 AND columns > 0")
     )
+    certain = close.where("seeks").join(totals, _MEETING)
+    verified = _tiles(placed, _MEETING, F.col("close"), tile_shingles).applyInArrow(
+        lambda tile: _count_links(tile, criterion), "set_key long, n_links long"
+    )
+    return (
+        verified.union(certain.selectExpr("set_key", "if(at_home, all_rows - copies, home_rows)"))
+        .union(classes.selectExpr("set_key", "copies - 1"))
+        .where("n_links > 0")
+        .groupBy("set_key")
+        .agg(F.sum("n_links").alias("n_links"))
+    )
+
+
+def _tiles(members: DataFrame, by: list[str], settled: Column, tile_shingles: int) -> GroupedData:
+    """Tiles in which each seeker faces every member of its group, unless both are `settled`."""
+
+    def n_slices(side: Column, name: str) -> Column:
+        load = F.greatest(F.size("changes"), F.lit(tile_shingles // 500 + 1))
+        return F.ceil(F.sum(F.when(side, load)) / tile_shingles).alias(name)
+
+    def sides(task: Column) -> tuple[Column, Column]:
+        """Task 0 sets unsettled seekers against all, task 1 other unsettled against the rest."""
+        seeks = F.col("seeks")
+        return ~settled & (seeks == (task == 0)), (task == 0) | seeks & settled
+
+    def shape(task: Column) -> Column:
+        return F.struct(task.alias("task"), *map(n_slices, sides(task), ("rows", "columns")))
+
+    slices = store(
+        members.groupBy(*by)
+        .agg(F.array(shape(F.lit(0)), shape(F.lit(1))).alias("shapes"), F.count("*").alias("n"))
+        .where("n > 1")
+        .select(*by, F.inline("shapes"))
+        .where("rows > 0 AND columns > 0")
+    )
+    left, (on_left, on_right) = F.col("left"), sides(F.col("task"))
+    taken = present(F.array(F.when(on_left, True), F.when(on_right, False)))
     own = F.pmod(F.xxhash64("set_key"), F.when(left, F.col("rows")).otherwise(F.col("columns")))
     facing = F.when(left, F.col("columns")).otherwise(F.col("rows"))
     place = F.when(left, F.array(own, "facing")).otherwise(F.array("facing", own))
     # A centre's tiles go to the partitions in turn. Hashing would pile several on one, and Spark
     # would merge partitions that are small to read but dear to verify.
     partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    turn = F.pmod(F.hash("centre", "task") + F.col("tile"), F.lit(partitions)).cast("int")
+    turn = F.pmod(F.hash(*by, "task") + F.col("tile"), F.lit(partitions)).cast("int")
     return (
-        sided.join(slices, ["centre", "task"])
+        members.join(slices, by)
+        .where(on_left | on_right)
+        .withColumn("left", F.explode(taken))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), facing - 1)))
         .withColumn("tile", place[0] * F.col("columns") + place[1])
-        .select(turn.alias("turn"), *_TILE, "left", "set_key", "size", "changes")
+        .select(turn.alias("turn"), "task", "tile", "left", *members.columns)
         .repartitionById(partitions, "turn")
-        .groupBy("turn", *_TILE)
-        .applyInArrow(lambda tile: _spanning_links(tile, criterion), "a long, b long")
+        .groupBy("turn", *by, "task", "tile")
     )
 
 
-def _spanning_links(tile: pa.Table, criterion: Criterion) -> pa.Table:
-    """Verify a tile's left sets against its right ones, and keep enough links to connect them."""
-    keys, sizes, is_left = (tile[name].to_numpy() for name in ("set_key", "size", "left"))
+def _verify(tile: pa.Table, criterion: Criterion) -> Iterator[tuple[int, np.ndarray]]:
+    """Each left row of a tile, with the right rows that it links to."""
+    sizes, is_left = (tile[name].to_numpy() for name in ("size", "left"))
     changes = tile["changes"].combine_chunks()
     counts = changes.value_lengths().to_numpy().astype(np.int64)
     bounds = np.append(0, np.cumsum(counts))
     codes = changes.flatten().dictionary_encode().indices.to_numpy()
     right = np.flatnonzero(~is_left)
-    right_codes = codes[np.repeat(~is_left, counts)]
-    right_starts = np.cumsum(counts[right]) - counts[right]
+    # A centre has no changes. The spare code keeps its empty run in bounds if it comes last.
+    right_codes = np.append(codes[np.repeat(~is_left, counts)], len(codes))
+    right_counts, right_sizes = counts[right], sizes[right]
+    right_starts = np.cumsum(right_counts) - right_counts
 
-    marked = np.zeros(len(codes), bool)
-    tree = keys.copy()
-    links = []
+    marked = np.zeros(len(codes) + 1, bool)
     for one in np.flatnonzero(is_left):
         own = codes[bounds[one] : bounds[one + 1]]
         marked[own] = True
         shared = np.add.reduceat(marked[right_codes], right_starts, dtype=np.int64)
         marked[own] = False
-        differences = counts[one] + counts[right] - 2 * shared
-        linked = right[criterion.links(sizes[one] + sizes[right], differences)]
+        differences = counts[one] + right_counts - 2 * np.minimum(shared, right_counts)
+        yield one, right[criterion.links(sizes[one] + right_sizes, differences)]
+
+
+def _count_links(tile: pa.Table, criterion: Criterion) -> pa.Table:
+    """The rows that each seeker links to in a tile. Close ones count on the right, others left."""
+    keys, copies, at_home, seeks, close = (
+        tile[name].to_numpy() for name in ("set_key", "copies", "at_home", "seeks", "close")
+    )
+    counts = np.zeros(len(keys), np.int64)
+    for one, linked in _verify(tile, criterion):
+        others = linked[(keys[linked] != keys[one]) & (at_home[linked] | at_home[one])]
+        counts[one] = copies[others].sum()
+        counts[others[close[others]]] += copies[one]
+    counted = seeks & (counts > 0)
+    return pa.table({"set_key": keys[counted], "n_links": counts[counted]})
+
+
+def _spanning_links(tile: pa.Table, criterion: Criterion) -> pa.Table:
+    """Enough of a tile's links to connect its sets."""
+    keys = tile["set_key"].to_numpy()
+    tree = keys.copy()
+    links = []
+    for one, linked in _verify(tile, criterion):
         trees, firsts = np.unique(tree[linked], return_index=True)
         links += [(keys[one], keys[other]) for other in linked[firsts[trees != tree[one]]]]
         tree[np.isin(tree, trees)] = tree[one]

@@ -3,7 +3,7 @@
 import hashlib
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 from pathlib import Path
 
@@ -141,16 +141,17 @@ def least_reachable(nodes, links) -> dict:
 
 
 def duplicate_groups(texts: dict, size: int, percent: int) -> dict:
-    """id -> (shingles, component), by trying all pairs."""
+    """id -> (shingles, component, links), by trying all pairs."""
     sets = {key: shingles(text, size) for key, text in texts.items()}
-    links = (
+    links = [
         (a, b)
         for a, b in combinations(sorted(sets, key=lambda key: len(sets[key])), 2)
         if sets[a] and 100 * len(sets[a]) >= percent * len(sets[b])
         if 100 * (both := len(sets[a] & sets[b])) >= percent * (len(sets[a]) + len(sets[b]) - both)
-    )
+    ]
     groups = least_reachable(sets, links)
-    return {key: (len(sets[key]), groups[key]) for key in sets}
+    ends = Counter(key for link in links for key in link)
+    return {key: (len(sets[key]), groups[key], ends[key]) for key in sets}
 
 
 def contamination(texts: dict, items, window: int = 13) -> dict:

@@ -36,6 +36,14 @@ def test_groups_equal_all_pairs(spark, words, percent, tile):
     assert {key: row[1:] for key, row in plain.by_id(found).items()} == expected
 
 
+def test_links_count_copies_and_direct_neighbours_but_not_the_whole_group(spark):
+    words = [f"word{k}" for k in range(120)]
+    texts = [" ".join(words[start : start + 100]) for start in (0, 10, 10, 11, 20)] + ["", "", "a"]
+    found = plain.by_id(near_duplicate_groups(plain.documents(spark, texts), Criterion(1, 80)))
+    assert [found[k].component_id for k in range(8)] == [0, 0, 0, 0, 0, 5, 6, 7]
+    assert [found[k].n_links for k in range(8)] == [3, 4, 4, 4, 3, 0, 0, 0]
+
+
 def test_sample_groups_equal_all_pairs(spark, sample_dir):
     found = plain.by_id(jobs.near_duplicates(spark, sample_dir))
     expected = plain.duplicate_groups(plain.read_column(sample_dir, "documents"), 4, 85)
