@@ -38,7 +38,8 @@ def game_weather_pairs(games: DataFrame, weather: DataFrame) -> DataFrame:
 
 def games_in_weather(games: DataFrame, weather: DataFrame, how: str = "inner") -> DataFrame:
     """Every game once, with its day's weather and the number of `copies` of that."""
-    return lookup(with_totals(games), weather_days(weather), PARK_DAY, how)
+    # A few columns of the wide game table look small to Spark, which would broadcast them all.
+    return lookup(with_totals(games), weather_days(weather).hint("merge"), PARK_DAY, how)
 
 
 def daily_totals(games: DataFrame) -> DataFrame:

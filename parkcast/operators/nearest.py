@@ -4,6 +4,9 @@ Distance is Euclidean with each measure in units of its tolerance. Days are coun
 each split four ways per measure at the next level. At every level a question keeps only the cells
 that could still hold one of its nearest days, so in the end it meets the few days around it, and
 that holds for a forecast far from all recorded weather too.
+
+Questions, cells and days all grow with the input, and Spark's estimates of them are far too low.
+So they meet in merge joins, and none passes through the driver as a broadcast.
 """
 
 import math
@@ -53,22 +56,42 @@ def nearest(
     located = top_per(located, [*keys, *_AXES], ties, limit).drop("position")
     located = checkpoint(located.withColumn("_cell", _finest_cell(levels)))
 
-    asked = evenly(targets.where(is_complete()).select(question).distinct(), question)
-    open_cells = asked.withColumn("_open", F.explode(F.lit(_top_cells(levels))))
-    for below in reversed(range(levels)):
+    asked = targets.where(is_complete()).select(question).distinct()
+    boxes = _boxes(located, keys, levels - 1)
+    open_cells = _prune(_with_boxes(asked, boxes, keys, question), question, limit, unit)
+    for below in reversed(range(levels - 1)):
         boxes = _boxes(located, keys, below)
-        boxes = boxes.withColumn("_open", _ancestor(F.col("_cell"), min(below + 1, levels - 1)))
-        open_cells = _prune(open_cells.join(boxes, [*keys, "_open"]), question, limit, unit)
+        boxes = boxes.withColumn("_open", _ancestor(F.col("_cell"), below + 1))
+        inner = _with_boxes(open_cells, boxes, [*keys, "_open"], question)
+        open_cells = _prune(inner, question, limit, unit)
 
     squared = _squared_distance(_gaps([F.col(axis) for axis in _AXES]), unit)
     candidates = (
-        open_cells.join(located.withColumnRenamed("_cell", "_open"), [*keys, "_open"])
+        open_cells.join(located.withColumnRenamed("_cell", "_open").hint("merge"), [*keys, "_open"])
         .withColumn("_squared", squared)
         .where("_squared <= _bound")
     )
     found = top_per(candidates, question, ["_squared", *ties], limit)
     found = found.withColumn("distance", F.sqrt("_squared") / math.lcm(*_steps(unit)))
-    return lookup(targets, found.drop("_open", "_bound", "_squared", *_AXES), question)
+    found = found.drop("_open", "_bound", "_squared", *_AXES)
+    return lookup(targets, found.hint("merge"), question)
+
+
+def _with_boxes(
+    asked: DataFrame, boxes: DataFrame, parent: Sequence[str], question: Sequence[str]
+) -> DataFrame:
+    """Each question with every box that shares its `parent` columns.
+
+    The grid allows a parent at most 64 boxes. They travel as one list, which is unpacked only in
+    the task that prunes them.
+    """
+    listed = F.collect_list(F.struct(*boxes.drop(*parent).columns)).alias("_boxes")
+    lists = boxes.groupBy(*parent).agg(listed)
+    if parent:
+        met = lookup(asked, lists.hint("merge"), parent)
+    else:
+        met = asked.withColumn("_boxes", lists.scalar())
+    return evenly(met, question).select(*question, F.inline("_boxes"))
 
 
 def _prune(boxes: DataFrame, question: Sequence[str], limit: int, unit: Tolerance) -> DataFrame:
@@ -128,14 +151,6 @@ def _finest_cell(levels: int) -> Column:
     return cell
 
 
-def _top_cells(levels: int) -> list[int]:
-    splits = 2 ** (_BITS_PER_LEVEL * (levels - 1))
-    cells = [0]
-    for _, count in _AXES.values():
-        cells = [cell * 2**_BITS_PER_AXIS + i * splits for cell in cells for i in range(count)]
-    return cells
-
-
 def _ancestor(cell: Column, levels_up: int) -> Column:
     """The enclosing cell, which has the id of its first finest cell."""
     kept = 2**_BITS_PER_AXIS - 2 ** (_BITS_PER_LEVEL * levels_up)

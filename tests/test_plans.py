@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parkcast.operators import similarity
+from parkcast.operators.games import games_in_weather
 from parkcast.operators.groups import latest_per, lookup
 from parkcast.operators.weather import enrich
 from parkcast.plans import similarity as similarity_jobs
@@ -51,6 +52,18 @@ def test_the_search_joins_on_weather_cells_and_reads_few_game_columns(spark, sam
     assert len(read.split(",")) == 7
 
 
+def test_the_nearest_search_broadcasts_neither_questions_nor_games(spark, awkward_dir):
+    found = similarity_jobs.nearest_weather_games(spark, awkward_dir)
+    assert_matches_sql(found, "nearest_weather_games", awkward_dir)
+    assert "Broadcast" not in physical_plan(found)
+
+
+def test_games_meet_their_weather_without_a_broadcast(spark, awkward_dir):
+    games = games_in_weather(*Inputs(spark, awkward_dir).history()).select("game_id", "temp_f")
+    assert games.collect()
+    assert "Broadcast" not in physical_plan(games)
+
+
 @pytest.mark.parametrize(
     "job", [
         observed_daily_weather,
