@@ -78,7 +78,8 @@ def join_within(
     probes = probes.withColumn(cell, F.explode(touched)).withColumn(cell, F.pmod(cell, sectors))
     located = located.withColumn(cell, F.pmod(F.floor(F.col("bearing") / width), sectors))
 
-    candidates = probes.join(located, [*keys, *_CELLS]).drop(*_CELLS)
+    # Spark sizes the probes as if each forecast had one, and would broadcast millions of them.
+    candidates = probes.join(located.hint("merge"), [*keys, *_CELLS]).drop(*_CELLS)
     return with_deltas(candidates).where(tolerance.admits())
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from parkcast.operators import similarity
 from parkcast.operators.games import games_in_weather
 from parkcast.operators.groups import latest_per, lookup
-from parkcast.operators.weather import enrich
+from parkcast.operators.tolerance import FORECAST, join_within
+from parkcast.operators.weather import enrich, weather_days
 from parkcast.plans import similarity as similarity_jobs
 from parkcast.plans.forecasts import forecast_outlook, rain_windows, scheduled_game_forecasts
 from parkcast.plans.live import observed_daily_weather, reading_percentiles_approx
@@ -52,6 +53,22 @@ def test_the_search_joins_on_weather_cells_and_reads_few_game_columns(spark, sam
     assert len(read.split(",")) == 7
 
 
+@pytest.mark.parametrize("keys", [["site_id"], []], ids=["own park", "all parks"])
+def test_the_grid_join_broadcasts_neither_forecasts_nor_days(spark, awkward_dir, keys):
+    inputs = Inputs(spark, awkward_dir)
+    asked = inputs.targets().select(*keys, *FORECAST)
+    matches = join_within(asked, weather_days(inputs.weather()), keys=keys)
+    assert matches.collect()
+    assert "Broadcast" not in physical_plan(matches)
+
+
+def test_the_outlook_meets_past_days_without_a_broadcast(spark, awkward_dir):
+    found = similarity_jobs.outlook_similar_games(spark, awkward_dir)
+    assert_matches_sql(found, "outlook_similar_games", awkward_dir)
+    joins = re.findall(r"(\w+Join)\S* \[site_id\S+ _temperature_cell", physical_plan(found))
+    assert set(joins) == {"SortMergeJoin"}
+
+
 def test_the_nearest_search_broadcasts_neither_questions_nor_games(spark, awkward_dir):
     found = similarity_jobs.nearest_weather_games(spark, awkward_dir)
     assert_matches_sql(found, "nearest_weather_games", awkward_dir)
