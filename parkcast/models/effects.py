@@ -14,6 +14,7 @@ from parkcast.session import checkpoint
 
 MEAN = "mean"
 MAX_ITERATIONS = 1000
+PAIRS_PER_TASK = 1_000_000
 
 
 def fit(
@@ -37,7 +38,11 @@ def fit(
     model = cells.sparkSession.range(0, 1, 1, 1).select(*overall).dropna()
     if mean is not None:
         centred = cells.withColumn("label", F.col("label") - mean)
-        model = model.union(_solve(centred, float(penalty), precision))
+        pairs = _term_pairs(cells).persist()
+        try:
+            model = model.union(_solve(centred, pairs, float(penalty), precision))
+        finally:
+            pairs.unpersist()
     return model.selectExpr(
         "split(term, '=', 2)[0] AS factor", "split(term, '=', 2)[1] AS level", "effect"
     )
@@ -63,8 +68,12 @@ def with_prediction(
     )
 
 
-def _solve(cells: DataFrame, penalty: float, precision: float) -> DataFrame:
-    """Preconditioned conjugate gradients. Only four sums leave the cluster in each step."""
+def _solve(cells: DataFrame, pairs: DataFrame, penalty: float, precision: float) -> DataFrame:
+    """Preconditioned conjugate gradients. Only four sums leave the cluster in each step.
+
+    The joins are told to shuffle. Left alone, Spark would broadcast the state, which has a row per
+    term, and so send it through the driver twice a step.
+    """
     state = checkpoint(
         _per_term(cells)
         .groupBy("term")
@@ -73,18 +82,15 @@ def _solve(cells: DataFrame, penalty: float, precision: float) -> DataFrame:
     )
     goal = None
     for _ in range(MAX_ITERATIONS):
+        directions = state.selectExpr("term AS other", "direction")
         pull = (
-            _per_term(cells)
-            .join(state, "term")
-            .groupBy("terms")
-            .agg(F.expr("sum(direction * weight) AS pull"))
-            .transform(_per_term)
+            pairs.join(directions.hint("shuffle_hash"), "other")
             .groupBy("term")
-            .agg(F.sum("pull").alias("pull"))
+            .agg(F.expr("sum(direction * weight) AS pull"))
         )
         sums = Observation()
         state = checkpoint(
-            state.join(pull, "term")
+            state.join(pull.hint("shuffle_hash"), "term")
             .withColumn("pull", F.col("pull") + penalty * F.col("direction"))
             .observe(
                 sums,
@@ -111,6 +117,22 @@ def _solve(cells: DataFrame, penalty: float, precision: float) -> DataFrame:
     raise ConvergenceError(f"The effects did not settle in {MAX_ITERATIONS} steps")
 
 
+def _term_pairs(cells: DataFrame) -> DataFrame:
+    """The `weight` of the rows that have both a `term` and an `other`, which may be the same.
+
+    A level that most rows share has one pair per term, however many cells it is in. The pairs are
+    partitioned by `other`, so that once they are cached no step has to shuffle them again.
+    """
+    pairs = checkpoint(
+        _per_term(cells)
+        .select("term", F.explode("terms").alias("other"), "weight")
+        .groupBy("term", "other")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    cores = cells.sparkSession.sparkContext.defaultParallelism
+    return pairs.repartition(max(cores, pairs.count() // PAIRS_PER_TASK), "other")
+
+
 def _per_term(cells: DataFrame) -> DataFrame:
     return cells.withColumn("term", F.explode("terms"))
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parkcast.models import effects
 from parkcast.operators import similarity
 from parkcast.operators.games import games_in_weather
 from parkcast.operators.groups import latest_per, lookup
@@ -16,6 +17,7 @@ from parkcast.plans.forecasts import forecast_outlook, rain_windows, scheduled_g
 from parkcast.plans.live import observed_daily_weather, reading_percentiles_approx
 from parkcast.plans.steps.feeds import today_period
 from parkcast.plans.steps.games import similar_game_summary
+from parkcast.session import checkpoint
 from parkcast.sources.inputs import Inputs
 from tests.support import assert_matches_sql, input_frame, physical_plan, settings, target
 
@@ -81,6 +83,24 @@ def test_games_meet_their_weather_without_a_broadcast(spark, awkward_dir):
     assert "Broadcast" not in physical_plan(games)
 
 
+def test_no_step_of_fitting_effects_broadcasts_them(spark, monkeypatch):
+    plans = []
+
+    def recorded(rows: DataFrame) -> DataFrame:
+        plans.append(physical_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(effects, "checkpoint", recorded)
+    rows = spark.range(12).selectExpr("id % 2 AS park", "id % 3 AS team")
+    rows = rows.withColumn("runs", F.expr("4 * park + 3 * team"))
+    model = effects.fit(rows, ["park", "team"], "runs", penalty=2)
+    assert {f"{factor}{level}": effect for factor, level, effect in model.collect()} == (
+        pytest.approx({"mean": 5, "park0": -1.5, "park1": 1.5, "team0": -2, "team1": 0, "team2": 2})
+    )
+    assert any("Join" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 @pytest.mark.parametrize(
     "job", [
         observed_daily_weather,
