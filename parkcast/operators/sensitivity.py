similarity_backtest: shuffle each day twice, not eight times

Symptom: The backtest shuffled 96 MB for 38 MB of input.
Evidence: The search copied every park day into about eight weather cells before its join; that one shuffle held 2.1 million rows and 53 MB.
Fix: Key this join on park and wind sector only, and give both sides one row per day with that day's totals, which also saves the distinct.
Effect: at 1 GB of input CPU 392 -> 286 s, shuffle 1.08 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.08 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 445 -> 487 MB; at 6 GB of input CPU 887 -> 628 s, shuffle 6.79 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.49 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 300 -> 284 s, shuffle 0.91 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 411 -> 453 MB.

@@ -142,15 +142,26 @@ def backtest(
     in the same calendar month. Only games that have both are scored. Games of one day share their
     predictions, so these are made per day.
     """
-    scores = checkpoint(_daily_scores(games, weather))
     runs, count = F.col("total_runs"), F.col("count")
+    day = Window.partitionBy(PARK_DAY)
+    scores = checkpoint(
+        _daily_scores(games, weather).withColumns(
+            {
+                "day_games": F.sum(count).over(day),
+                "day_runs": F.sum(runs * count).over(day),
+                "is_lowest": runs == F.min(runs).over(day),
+            }
+        )
+    )
 
-    as_forecasts = scores.select("site_id", *CONDITIONS, "date").distinct().toDF(*QUESTION, "day")
+    # A day's lowest score stands for the whole day, and the calendar bounds a park's days.
+    days = scores.where("is_lowest")
+    as_forecasts = days.select("site_id", *CONDITIONS, "date").toDF(*QUESTION, "day")
     similar = (
-        join_within(as_forecasts, scores, tolerance)
+        join_within(as_forecasts, days, tolerance, sectors_only=True)
         .where("date < day")
         .groupBy("site_id", F.col("day").alias("date"))
-        .agg((F.sum(runs * count) / F.sum(count)).alias("similar"))
+        .agg((F.sum("day_runs") / F.sum("day_games")).alias("similar"))
     )
     earlier = (
         Window.partitionBy("site_id", F.month("date"))

@@ -53,19 +53,24 @@ def join_within(
     days: DataFrame,
     tolerance: Tolerance = DEFAULT_TOLERANCE,
     keys: Sequence[str] = ("site_id",),
+    sectors_only: bool = False,
 ) -> DataFrame:
     """Every forecast with each row of `days` that shares its keys and lies within tolerance.
 
     Weather is cut into cells as wide as a forecast's tolerance box. A day lies in one cell and a
     box touches about eight, so an equi-join on the cell finds each match exactly once. The cell is
     part of the join key, which spreads a busy park over many tasks.
+
+    With `sectors_only`, only the bearing is cut. A forecast is then shuffled twice, not eight
+    times, but tried against more days. That pays where forecasts are many and a key's days few.
     """
     probes, located = forecasts, days
+    cells = _CELLS[-1:] if sectors_only else _CELLS
     scales = [
         ("high_temperature_f", "temp_f", tolerance.temperature),
         ("wind_speed_mph", "wind_mph", tolerance.speed),
     ]
-    for cell, (asked, measured, reach) in zip(_CELLS, scales):
+    for cell, (asked, measured, reach) in zip(cells[:-1], scales):
         width = max(2 * reach, 1)
         touched = _cells_around(asked, reach + _ROUNDING_MARGIN, width)
         probes = probes.withColumn(cell, F.explode(touched))
@@ -73,13 +78,13 @@ def join_within(
 
     narrowest = min(2 * tolerance.bearing + 1, 360)
     width = next(degrees for degrees in range(narrowest, 361) if 360 % degrees == 0)
-    sectors, cell = 360 // width, _CELLS[-1]
+    sectors, cell = 360 // width, cells[-1]
     touched = F.slice(_cells_around("wind_direction_degrees", tolerance.bearing, width), 1, sectors)
     probes = probes.withColumn(cell, F.explode(touched)).withColumn(cell, F.pmod(cell, sectors))
     located = located.withColumn(cell, F.pmod(F.floor(F.col("bearing") / width), sectors))
 
     # Spark sizes the probes as if each forecast had one, and would broadcast millions of them.
-    candidates = probes.join(located.hint("merge"), [*keys, *_CELLS]).drop(*_CELLS)
+    candidates = probes.join(located.hint("merge"), [*keys, *cells]).drop(*cells)
     return with_deltas(candidates).where(tolerance.admits())
 
 

@@ -82,6 +82,17 @@ def test_the_backtest_predicts_from_earlier_days_only(spark, tmp_path):
     assert rows_of(similarity.similarity_backtest(spark, data)) == [(1, 5, 2, 4, 2)]
 
 
+def test_the_backtest_counts_repeated_games_and_leaves_out_incomplete_ones(spark, tmp_path):
+    first_day = [game(1, "2024-07-01", 2), game(1, "2024-07-01", 2), game(2, "2024-07-01", 8)]
+    second_day = [game(3, "2024-07-02", 1), game(4, "2024-07-02", 9), game(5, "2024-07-02", None)]
+    left_out = [game(6, None), game(7, "2024-07-01", site_id=None), game(8, "2024-07-03")]
+    days = [weather("2024-07-01"), weather("2024-07-02"), weather("2024-07-03", bearing=None)]
+    games = [*first_day, *second_day, *left_out]
+    data = write_tables(tmp_path / "odd", gamestats=games, gameday_weather=days * 2)
+    assert rows_of(similarity.similarity_backtest(spark, data)) == [(1, 5, 2, 4, 4)]
+    assert rows_of(similarity.similarity_backtest(spark, write_tables(tmp_path / "empty"))) == []
+
+
 def test_the_first_field_sector_spans_north(spark, tmp_path):
     winds = [(11, 2), (12, 5), (349, 6), (348, 8), (None, 10)]
     data = daily_games(tmp_path, [({"runs": runs}, {"bearing": wind}) for wind, runs in winds])

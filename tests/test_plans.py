@@ -71,6 +71,12 @@ def test_the_outlook_meets_past_days_without_a_broadcast(spark, awkward_dir):
     assert set(joins) == {"SortMergeJoin"}
 
 
+def test_the_backtest_repeats_a_day_only_for_its_wind_sectors(spark, awkward_dir):
+    found = similarity_jobs.similarity_backtest(spark, awkward_dir)
+    assert_matches_sql(found, "similarity_backtest", awkward_dir)
+    assert set(re.findall(r"_\w+_cell", physical_plan(found))) == {"_bearing_cell"}
+
+
 def test_the_nearest_search_broadcasts_neither_questions_nor_games(spark, awkward_dir):
     found = similarity_jobs.nearest_weather_games(spark, awkward_dir)
     assert_matches_sql(found, "nearest_weather_games", awkward_dir)

@@ -56,8 +56,9 @@ def frames(spark, points, asked):
     return input_frame(spark, "forecast_targets", targets), frame(spark, DAYS, days)
 
 
+@pytest.mark.parametrize("sectors_only", [False, True], ids=["cells", "sectors"])
 @pytest.mark.parametrize("tolerance", TOLERANCES, ids=str)
-def test_the_grid_join_finds_each_match_once(spark, tolerance):
+def test_the_grid_join_finds_each_match_once(spark, tolerance, sectors_only):
     points, asked = random_search(1)
     limits = (tolerance.temperature, tolerance.speed, tolerance.bearing)
     expected = [
@@ -69,9 +70,8 @@ def test_the_grid_join_finds_each_match_once(spark, tolerance):
         )
     ]
     assert expected
-    assert rows_of(
-        join_within(*frames(spark, points, asked), tolerance), "target_id", "day"
-    ) == expected
+    found = join_within(*frames(spark, points, asked), tolerance, sectors_only=sectors_only)
+    assert rows_of(found, "target_id", "day") == expected
 
 
 @pytest.mark.parametrize("levels", [1, 2, 5])
