nearest_weather_games: send weather cells once per batch of forecasts

Symptom: The nearest-weather search shuffled 157 MB for 38 MB of input.
Evidence: Every distinct forecast carried its own copy of each list of cells that it had to prune, and the finest cells were shuffled three times; the largest stage alone read 48 MB.
Fix: Send each list once per batch of 64 neighbouring forecasts, build the finest lists in one shuffle and derive the axes after the first shuffle. To hold memory down, drop cells beyond the known bound before sorting and keep the candidate join's tasks apart.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 445 -> 436 s, shuffle 2.11 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 168 -> 126 MB; at 6 GB of input CPU 1201 -> 949 s, shuffle 12.40 -> 6.52 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 503 -> 403 MB; with hot keys, at 1 GB of input CPU 388 -> 507 s, shuffle 1.76 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 134 -> 126 MB.

@@ -27,6 +27,7 @@ from parkcast.session import checkpoint
 _AXES = {"_heat": (200, 6), "_wind": (200, 2), "_turn": (90, 4)}
 _BITS_PER_AXIS = 20
 _BITS_PER_LEVEL = 2
+QUESTIONS_PER_BATCH = 64
 
 
 def levels_for(days: int, limit: int) -> int:
@@ -51,51 +52,70 @@ def nearest(
     """
     question = [*keys, *FORECAST]
     point = [F.rint(F.col("temp_f") * 10), F.rint(F.col("wind_mph") * 10), F.pmod("bearing", 360)]
-    located = days.dropna(subset=CONDITIONS).withColumns(dict(zip(_AXES, point)))
     # Rows with the very same weather tie, so only the first few of them can ever be chosen.
-    located = top_per(located, [*keys, *_AXES], ties, limit).drop("position")
+    located = top_per(days.dropna(subset=CONDITIONS), [*keys, *CONDITIONS], ties, limit)
+    located = located.drop("position").withColumns(dict(zip(_AXES, point)))
     located = checkpoint(located.withColumn("_cell", _finest_cell(levels)))
 
+    # Batches hold neighbouring questions, which open much the same cells.
+    group = keys or FORECAST[:1]
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*FORECAST))
+    batch, batched = [*group, "_batch"], [*question, "_batch"]
     asked = targets.where(is_complete()).select(question).distinct()
+    asked = asked.withColumns(
+        {"_batch": F.ceil(place / QUESTIONS_PER_BATCH), "_bound": F.lit(math.inf)}
+    )
+
     boxes = _boxes(located, keys, levels - 1)
-    open_cells = _prune(_with_boxes(asked, boxes, keys, question), question, limit, unit)
+    open_cells = _prune(_with_boxes(asked, boxes, keys, batch), batched, limit, unit)
     for below in reversed(range(levels - 1)):
-        boxes = _boxes(located, keys, below)
-        boxes = boxes.withColumn("_open", _ancestor(F.col("_cell"), below + 1))
-        inner = _with_boxes(open_cells, boxes, [*keys, "_open"], question)
-        open_cells = _prune(inner, question, limit, unit)
+        parent = [*keys, "_open"]
+        inside = located.withColumn("_open", _ancestor(F.col("_cell"), below + 1))
+        if below == 0:
+            # Finest cells hold too few days to merge early, so one shuffle serves boxes and lists.
+            inside = inside.repartition(*parent)
+        inner = _with_boxes(open_cells, _boxes(inside, parent, below), parent, batch)
+        open_cells = _prune(inner, batched, limit, unit)
 
     squared = _squared_distance(_gaps([F.col(axis) for axis in _AXES]), unit)
     candidates = (
-        open_cells.join(located.withColumnRenamed("_cell", "_open").hint("merge"), [*keys, "_open"])
+        evenly(open_cells, ["_open", *keys])
+        .join(located.withColumnRenamed("_cell", "_open").hint("merge"), [*keys, "_open"])
         .withColumn("_squared", squared)
         .where("_squared <= _bound")
     )
     found = top_per(candidates, question, ["_squared", *ties], limit)
     found = found.withColumn("distance", F.sqrt("_squared") / math.lcm(*_steps(unit)))
-    found = found.drop("_open", "_bound", "_squared", *_AXES)
+    found = found.drop("_batch", "_open", "_bound", "_squared", *_AXES)
     return lookup(targets, found.hint("merge"), question)
 
 
 def _with_boxes(
-    asked: DataFrame, boxes: DataFrame, parent: Sequence[str], question: Sequence[str]
+    asked: DataFrame, boxes: DataFrame, parent: Sequence[str], batch: Sequence[str]
 ) -> DataFrame:
     """Each question with every box that shares its `parent` columns.
 
-    The grid allows a parent at most 64 boxes. They travel as one list, which is unpacked only in
-    the task that prunes them.
+    The grid allows a parent at most 64 boxes. They travel as one list, once for a whole `batch` of
+    questions, and are paired with those only in the task that prunes them.
     """
     listed = F.collect_list(F.struct(*boxes.drop(*parent).columns)).alias("_boxes")
     lists = boxes.groupBy(*parent).agg(listed)
+    shared = list(dict.fromkeys([*batch, *parent]))
+    members = F.collect_list(F.struct(*asked.drop(*shared).columns)).alias("_asked")
+    batches = asked.groupBy(*shared).agg(members)
     if parent:
-        met = lookup(asked, lists.hint("merge"), parent)
+        met = lookup(batches, lists.hint("merge"), parent)
     else:
-        met = asked.withColumn("_boxes", lists.scalar())
-    return evenly(met, question).select(*question, F.inline("_boxes"))
+        met = batches.withColumn("_boxes", lists.scalar())
+    met = evenly(met, batch).select(*batch, "_asked", F.inline("_boxes"))
+    return met.select("*", F.inline("_asked")).drop("_asked")
 
 
 def _prune(boxes: DataFrame, question: Sequence[str], limit: int, unit: Tolerance) -> DataFrame:
-    """Keep the boxes that reach inside the `_bound`, within which `limit` days are sure to lie."""
+    """Keep the boxes that reach inside the `_bound`, within which `limit` days are sure to lie.
+
+    The bound of the level above rules boxes out before they are sorted to find a tighter one.
+    """
     gaps = _gaps([F.col(f"{axis}_middle") for axis in _AXES])
     spans = list(zip(gaps, (F.col(f"{axis}_reach") for axis in _AXES)))
     near = _squared_distance([F.greatest(gap - reach, F.lit(0)) for gap, reach in spans], unit)
@@ -104,6 +124,7 @@ def _prune(boxes: DataFrame, question: Sequence[str], limit: int, unit: Toleranc
     suffices = F.sum("_days").over(all_boxes.orderBy("_far")) >= limit
     return (
         boxes.withColumns({"_near": near, "_far": far})
+        .where("_near <= _bound")
         .withColumn("_bound", F.when(suffices, F.col("_far")).otherwise(math.inf))
         .withColumn("_bound", F.min("_bound").over(all_boxes))
         .where("_near <= _bound")

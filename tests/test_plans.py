@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parkcast.models import effects
-from parkcast.operators import similarity
+from parkcast.operators import nearest, similarity
 from parkcast.operators.games import games_in_weather
-from parkcast.operators.groups import latest_per, lookup
+from parkcast.operators.groups import evenly, latest_per, lookup
 from parkcast.operators.tolerance import FORECAST, join_within
 from parkcast.operators.weather import enrich, weather_days
 from parkcast.plans import similarity as similarity_jobs
@@ -19,7 +19,7 @@ from parkcast.plans.steps.feeds import today_period
 from parkcast.plans.steps.games import similar_game_summary
 from parkcast.session import checkpoint
 from parkcast.sources.inputs import Inputs
-from tests.support import assert_matches_sql, input_frame, physical_plan, settings, target
+from tests.support import assert_matches_sql, frame, input_frame, physical_plan, settings, target
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -83,6 +83,28 @@ def test_the_nearest_search_broadcasts_neither_questions_nor_games(spark, awkwar
     assert "Broadcast" not in physical_plan(found)
 
 
+def test_a_list_of_boxes_is_shuffled_once_for_a_batch_of_questions(spark, monkeypatch):
+    shuffled = []
+
+    def counted(rows: DataFrame, keys: list[str]) -> DataFrame:
+        shuffled.append(rows.count())
+        return evenly(rows, keys)
+
+    monkeypatch.setattr(nearest, "evenly", counted)
+    targets = input_frame(spark, "forecast_targets", [target(n, high=n) for n in range(100)])
+    columns = "site_id bigint, day int, temp_f double, wind_mph double, bearing int"
+    days = frame(spark, columns, [(1, 1, 68.0, 10.0, 200)])
+    assert nearest.nearest(targets, days, ["site_id"], ["day"]).count() == 100
+    # Two batches at each of the two levels, then every question's open cell.
+    assert shuffled == [2, 2, 100]
+
+
+def test_small_batches_of_questions_change_no_nearest_game(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(nearest, "QUESTIONS_PER_BATCH", 2)
+    found = similarity_jobs.nearest_weather_games(spark, awkward_dir)
+    assert_matches_sql(found, "nearest_weather_games", awkward_dir)
+
+
 def test_games_meet_their_weather_without_a_broadcast(spark, awkward_dir):
     games = games_in_weather(*Inputs(spark, awkward_dir).history()).select("game_id", "temp_f")
     assert games.collect()

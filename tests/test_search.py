@@ -96,6 +96,17 @@ def test_nearest_is_exact_at_any_depth(spark, keys, levels):
     assert rows_of(found, "target_id", "position", "day") == expected
 
 
+def test_nearest_answers_repeated_targets_and_leaves_out_incomplete_rows(spark):
+    asked = [target(1), target(1), target(2, site_id=None), target(3, high=None)]
+    targets = input_frame(spark, "forecast_targets", asked)
+    north = [(1, 1, 68.0, 10.0, 360), (1, 2, 68.0, 10.0, 0), (1, 2, 68.0, 10.0, 0)]
+    days = frame(spark, DAYS, [*north, (1, 0, None, 10.0, 200), (None, 0, 68.0, 10.0, 200)])
+    found = nearest(targets, days, ["site_id"], ["day"], limit=2)
+    assert rows_of(found, "target_id", "position", "day") == [(1, 1, 1)] * 2 + [(1, 2, 2)] * 2
+    assert nearest(targets, days.limit(0), ["site_id"], ["day"]).isEmpty()
+    assert nearest(targets.limit(0), days, ["site_id"], ["day"]).isEmpty()
+
+
 @pytest.mark.parametrize("tolerance", TOLERANCES, ids=str)
 def test_pooled_sums_equal_a_search_of_all_parks(spark, tolerance):
     points, asked = random_search(3)
